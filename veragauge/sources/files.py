@@ -1,0 +1,60 @@
+"""Small file operations through Hadoop, so that they work on any file system Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is at ``path``."""
+        return self._fs.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob."""
+        return [match.getPath().getName() for match in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the matches of a glob."""
+        matches = self._glob(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, folder: str, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft, target = self._path(folder, f"_{uuid.uuid4().hex}"), self._path(folder, name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{folder}/{name} was written by another job")
+
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a new, uniquely named folder in ``parent`` that lasts until Spark exits."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._path(pattern)) or []

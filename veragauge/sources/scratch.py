@@ -1,0 +1,47 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from veragauge.sources.files import Files
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder for this application under the cluster's ``spark.checkpoint.dir``."""
+    root = _shared_root(spark)
+    return Files(spark, root).temporary_folder(root, f"veragauge-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return a scan of the result.
+
+    Every later use sees the same rows, and Spark knows their true size when it decides whether a
+    join may broadcast them.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
