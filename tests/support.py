@@ -2,19 +2,46 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from veragauge.sources.files import Files
 from veragauge.sources.schemas import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, *, after: bool = False, skip: int = 0) -> Iterator[None]:
+    """Stop the job just before, or just ``after``, a change to ``table`` takes effect.
+
+    The first ``skip`` changes go through.
+    """
+    publish, seen = Files.publish_text, count()
+
+    def publish_or_stop(files: Files, folder: str, name: str, text: str) -> None:
+        stops = folder.endswith(f"/{table}/versions") and next(seen) >= skip
+        if after or not stops:
+            publish(files, folder, name, text)
+        if stops:
+            raise Stopped(table)
+
+    with mock.patch.object(Files, "publish_text", publish_or_stop):
+        yield
+
+
 def data_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -40,6 +67,14 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, dtype: str = "string"
+) -> list:
+    """What a column function gives for each of ``values``, computed in tasks like real data."""
+    rows = frame(spark, f"place int, value {dtype}", enumerate(values)).repartition(2)
+    return [result for _, result in sorted(tuples(rows.select("place", function(rows["value"]))))]
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
@@ -66,6 +101,12 @@ def assert_rows(
         assert same, f"found {row}, expected {tuple(model)}"
 
 
+def assert_records(result: DataFrame, expected: Iterable[Mapping], tolerance: float = 1e-9) -> None:
+    """:func:`assert_rows` for mappings, which may hold more than the result's columns."""
+    columns = result.columns
+    assert_rows(result, [[row[column] for column in columns] for row in expected], tolerance)
+
+
 def assert_matches_sql(
     result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
 ) -> None:
@@ -85,4 +126,4 @@ def _same(a: object, b: object, tolerance: float) -> bool:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)], repr(row)
+    return exact, [round(value, 6) for value in row if isinstance(value, float)], repr(tuple(row))

@@ -55,7 +55,7 @@ def month_start(month: Column) -> Column:
 
 def month_name(number: Column) -> Column:
     """The full English name of month 1 to 12."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), number)
+    return F.elt(number, *map(F.lit, MONTH_NAMES))
 
 
 def read_month(label: Column) -> Column:

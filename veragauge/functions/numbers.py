@@ -44,11 +44,11 @@ def plain_decimal(text: Column, dtype: str = "double") -> Column:
 
 def whole_number(text: Column) -> Column:
     """A text that is a whole 64-bit number, such as ``765000.0`` or ``7.65e5``, or else null."""
+    plain = text.rlike(r"\A *+[+-]?[0-9]++(?:\.0++)?+ *+\z")
+    scientific = text.rlike(rf"\A *+[+-]?{_NUMBER}[eE][+-]?[0-9]{{1,3}} *+\z")
     exact = text.try_cast("decimal(38, 19)")
-    return F.when(
-        text.rlike(r"\A *+[+-]?[0-9]++(?:\.0++)?+ *+\z"),
-        F.substring_index(text, ".", 1).try_cast("bigint"),
-    ).when(
-        text.rlike(rf"\A *+[+-]?{_NUMBER}[eE][+-]?[0-9]{{1,3}} *+\z") & (exact % 1 == 0),
-        exact.try_cast("bigint"),
+    # A tiny fraction rounds to a whole decimal, but not to a whole double.
+    is_whole = (exact % 1 == 0) & (text.try_cast("double") % 1 == 0)
+    return F.when(plain, F.substring_index(text, ".", 1).try_cast("bigint")).when(
+        scientific & is_whole, exact.try_cast("bigint")
     )

@@ -8,7 +8,7 @@ from veragauge.operators import accuracy, kpis, ratings
 from veragauge.operators.normality import normality_report
 from veragauge.operators.pairing import compare_monthly, monthly_errors
 from veragauge.rules import EVALUATION_MONTHS, Bounds
-from veragauge.sources.inputs import read_table, require_paths, table_path
+from veragauge.sources.inputs import read_table, require_inputs
 from veragauge.sources.warehouse import Warehouse
 
 ERROR_MOMENTS = {"mean": "mean_error", "stddev": "std_error"}
@@ -22,7 +22,7 @@ def kpi_report(
     ``data_dir`` holds ``area_map`` and ``generated_prices``. Returns the model leaderboard.
     """
     spark, inputs = warehouse.spark, ("area_map", "generated_prices")
-    require_paths(spark, sheet_path, *(table_path(data_dir, name) for name in inputs))
+    require_inputs(spark, data_dir, inputs, [sheet_path])
     area_map, generated = (read_table(spark, data_dir, name) for name in inputs)
 
     actual = load_ground_truth(warehouse, sheet_path, area_map, month_column)

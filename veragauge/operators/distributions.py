@@ -173,12 +173,12 @@ def kernel_density(
         attach_summary(values, grids, by)
         .where("_low < _high")
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
-        .selectExpr("*", f"_low + (_high - _low) * point / {points - 1} AS x")
+        .selectExpr("*", f"_low + (_high - _low) * point / {points - 1} AS _x")
     )
     bandwidth = F.col("bandwidth")
-    density = F.avg(normal_density((F.col("x") - F.col(column)) / bandwidth) / bandwidth)
+    density = F.avg(normal_density((F.col("_x") - F.col(column)) / bandwidth) / bandwidth)
     return on_grid.groupBy(*by, "point").agg(
-        F.max("x").alias("x"),
+        F.max("_x").alias("x"),
         F.when(density < _SMALLEST_DENSITY, 0.0).otherwise(density).alias("density"),
         F.max("bandwidth").alias("bandwidth"),
     )

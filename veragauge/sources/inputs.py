@@ -1,9 +1,17 @@
-"""Reading the input tables, which lie in one folder as ``NAME.parquet`` files or folders."""
+"""Reading the input tables, which lie in one folder as ``NAME.parquet`` files or folders.
+
+The folder may also be a warehouse. A table stored there is read in place of ``NAME.parquet``, so
+the reports see what the jobs have ingested.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.sources.files import Files
 from veragauge.sources.schemas import SCHEMAS
+from veragauge.sources.tables import StoredTable
 
 # Compressed text below the first size is not worth a task of its own. Above the second size per
 # core, the scan splits into enough tasks by itself.
@@ -16,8 +24,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds the table ``name`` in either form."""
+    plain = Files(spark, data_dir).exists(table_path(data_dir, name))
+    return plain or StoredTable(spark, f"{data_dir}/{name}").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, or with its own if none is declared."""
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.read()
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
@@ -34,17 +51,20 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A small table in a few files is spread over the idle cores. A large one is never shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    paths, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
         return rows
-    size = Files(spark, data_dir).size(table_path(data_dir, name))
+    size = sum(map(Files(spark, data_dir).size, map(unquote, paths)))
     tasks = min(cores, size // _SPREAD_FROM_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SPREAD_UP_TO_BYTES else rows
 
 
-def require_paths(spark: SparkSession, *paths: str) -> None:
-    """Fail before any work is done if inputs are missing, naming all of them at once."""
-    missing = [path for path in paths if not Files(spark, path).exists(path)]
+def require_inputs(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], paths: Sequence[str] = ()
+) -> None:
+    """Fail before any work is done if tables or other paths are missing, naming all at once."""
+    missing = [table_path(data_dir, name) for name in tables if not has_table(spark, data_dir, name)]
+    missing += [path for path in paths if not Files(spark, path).exists(path)]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 

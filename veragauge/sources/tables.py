@@ -10,10 +10,10 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,7 @@ GRAINS = {"month": 10**8, "day": 10**6, "hour": 10**4}
 _PERIOD = "_period"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Version:
     number: int
     schema: StructType | None
@@ -103,6 +103,8 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and the schema, and return what the table then holds."""
         version = self._current()
+        if version.partition_by not in rows.columns:
+            version = dataclasses.replace(version, partition_by=None)
         return self._commit(version, rows, superseded=set(version.folders))
 
     def append(self, rows: DataFrame) -> DataFrame:
