@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import evaluate, frame
+from tests.support import evaluate, frame, tuples
 from veragauge.functions import arithmetic, kolmogorov, months, normal, numbers, text
 
 few_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -128,9 +128,11 @@ def test_normal_distribution(spark):
     assert found == pytest.approx(list(map(brute_force.NORMAL.cdf, points)), abs=1e-14, rel=0)
 
     levels = [1e-300, 1e-14, 1e-9, *np.linspace(0.001, 0.999, 200).tolist(), 1 - 1e-12]
-    found = evaluate(spark, normal.normal_quantile, levels, "double")
-    assert found == pytest.approx(list(map(brute_force.NORMAL.inv_cdf, levels)), rel=1e-13)
-    assert evaluate(spark, normal.normal_quantile, [0.0, 0.5, 1.0], "double") == [None, 0.0, None]
+    rows = frame(spark, "p double", zip([*levels, 0.0, 0.5, 1.0]))
+    found = dict(tuples(normal.with_normal_quantile(rows, "p", "z")))
+    expected = list(map(brute_force.NORMAL.inv_cdf, levels))
+    assert [found[level] for level in levels] == pytest.approx(expected, rel=1e-13)
+    assert [found[0.0], found[0.5], found[1.0]] == [None, 0.0, None]
 
 
 def test_kolmogorov_published_values():

@@ -7,6 +7,8 @@ number. These helpers build SQL text, so that stored views and DataFrame code sh
 _LIMB = 2**32
 _WHOLE = "DECIMAL(38, 0)"
 _GUARD_DIGITS = 8
+# Below this dividend, a division of doubles cannot land on the wrong side of a half.
+_EXACT_IN_DOUBLES = 2**50
 
 
 def exact_sum(value: str) -> str:
@@ -23,12 +25,16 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
 
     The result is a BIGINT for zero places and a DOUBLE for one to five. A zero divisor gives null.
     """
+    units = f"try_divide(double({numerator}) * {10**places}, double({denominator}))"
+    quick = f"bigint({units} + sign({units}) / 2)" + (f" / {10**places}" if places else "")
+
     shift = 10 ** (places + 1)
     scaled = f"(CAST({numerator} AS {_WHOLE}) * {shift})"
     divisor = f"CAST({denominator} AS {_WHOLE})"
     # Decimal division rounds by itself, so cut the quotient off after the deciding digit first.
     truncated = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor} * {shift})"
-    return f"try_cast(round({truncated}, {places}) AS {_result_type(places)})"
+    wide = f"try_cast(round({truncated}, {places}) AS {_result_type(places)})"
+    return f"if(abs(double({numerator})) < {_EXACT_IN_DOUBLES // 10**places}, {quick}, {wide})"
 
 
 def settled(value: str, places: int = 2) -> str:

@@ -1,12 +1,9 @@
-"""The standard normal distribution as column expressions, since Spark has no ``erf``.
-
-Both functions repeat their argument many times, so pass a plain column.
-"""
+"""The standard normal distribution as column expressions, since Spark has no ``erf``."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hart (1968), approximation 5666: the upper tail divided by exp(-z^2 / 2), as the coefficients of
@@ -60,21 +57,29 @@ def normal_density(z: Column) -> Column:
 
 
 def normal_cdf(z: Column) -> Column:
-    """The probability of a standard normal value up to ``z``, to within 1e-14."""
+    """The probability of a standard normal value up to a plain column ``z``, to within 1e-14."""
     size = F.abs(z)
     tail = F.when(size > _TAIL_END, 0.0).otherwise(F.exp(z * z / -2) * _rational(size, _TAIL))
     return F.when(z > 0, 1 - tail).otherwise(tail)
 
 
-def normal_quantile(p: Column) -> Column:
-    """The inverse of :func:`normal_cdf`; exactly 0 at one half, and null unless 0 < p < 1."""
-    offset = p - 0.5
-    depth = F.sqrt(-F.ln(F.least(p, 1 - p)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _NEAR_TAIL)).otherwise(
-        _rational(depth - 5, _FAR_TAIL)
+def with_normal_quantile(rows: DataFrame, level: str, name: str) -> DataFrame:
+    """Add the inverse of :func:`normal_cdf` at ``level``; 0 at one half, null outside 0 to 1.
+
+    The polynomials' argument gets a column of its own. Inlined, it would make the generated code
+    too long for the JVM to compile.
+    """
+    offset, argument = F.col(level) - 0.5, F.col("_argument")
+    central = F.abs(offset) <= 0.425
+    depth = F.expr(f"sqrt(-ln(least({level}, 1 - {level})))")
+    quantile = (
+        F.when(central, offset * _rational(argument, _CENTRE))
+        .when(depth <= 5, F.signum(offset) * _rational(argument, _NEAR_TAIL))
+        .when(depth > 5, F.signum(offset) * _rational(argument, _FAR_TAIL))
     )
-    centre = offset * _rational(0.180625 - offset * offset, _CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    by_region = F.when(central, 0.180625 - offset * offset).when(depth <= 5, depth - 1.6)
+    prepared = rows.withColumn("_argument", F.coalesce(by_region, depth - 5, F.lit(0.0)))
+    return prepared.withColumn(name, quantile).drop("_argument")
 
 
 def _rational(x: Column, parts: tuple[Sequence[float], Sequence[float]]) -> Column:

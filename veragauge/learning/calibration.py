@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from veragauge.operators.grouping import join_null_safe
+from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
 from veragauge.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def robust_calibration(generated: DataFrame, actual: DataFrame, delta: float = 0
 def _evaluate(points: DataFrame, lines: pa.Table, delta: float) -> DataFrame:
     """The mean loss of each line, the pull on it, and its curvature from near and far points."""
     residuals = (
-        join_null_safe(points, points.sparkSession.createDataFrame(lines), ["model"])
+        attach_summary(points, points.sparkSession.createDataFrame(lines), ["model"])
         .selectExpr("*", "x - centre AS dx", "y - level - slope * (x - centre) AS r")
         .selectExpr("*", f"greatest(least(r, {delta}D), -{delta}D) AS pull")
         .selectExpr("*", "if(pull = r, 1, 0) AS near", "if(pull = r, 0, pull / r) AS far")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from veragauge.functions.months import is_month, month_index
 from veragauge.operators.cleaning import valid_rows
-from veragauge.operators.grouping import join_null_safe
+from veragauge.operators.grouping import broadcast_if_small, join_null_safe
 from veragauge.operators.pairing import monthly_mean, pair_with_truth
 
 # Added to the variance of log prices, so that a narrow range of prices cannot support a steep tilt.
@@ -27,7 +27,7 @@ def learn_correction(
     The line has the height ``shift`` at ``centre`` and the slope ``tilt``. A model's bias moves as
     the market does, so a month's weight halves with every ``half_life`` months of age.
     """
-    pairs = pair_with_truth(valid_rows(generated), actual.where(F.col("month") < before))
+    pairs = pair_with_truth(valid_rows(generated).where(F.col("month") < before), actual)
     terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
     months = (
         pairs.selectExpr("*", "ln(price_usd) AS x", "ln(actual_cents / 100 / price_usd) AS y")
@@ -56,7 +56,7 @@ def apply_correction(generated: DataFrame, correction: DataFrame, since: str) ->
     A model that the correction does not know keeps its prices.
     """
     factor = "coalesce(exp(shift + tilt * (ln(price_usd) - centre)), 1)"
-    return join_null_safe(_usable_since(generated, since), correction, ["model"], "left").selectExpr(
+    return _with_learned(_usable_since(generated, since), correction).selectExpr(
         "run_id", "area", "month", "model", "price_usd", f"price_usd * {factor} AS corrected_price"
     )
 
@@ -81,7 +81,7 @@ def blend_prices(generated: DataFrame, weights: DataFrame, since: str) -> DataFr
     estimates = monthly_mean(_usable_since(generated, since))
     blend = "sum(weight * predicted_price) / sum(weight)"
     return (
-        join_null_safe(estimates, weights.select("model", "weight"), ["model"], "left")
+        _with_learned(estimates, weights)
         .fillna(_UNKNOWN_ERROR**-2, "weight")
         .groupBy("area", "month")
         .agg(
@@ -94,5 +94,9 @@ def blend_prices(generated: DataFrame, weights: DataFrame, since: str) -> DataFr
     )
 
 
+def _with_learned(rows: DataFrame, per_model: DataFrame) -> DataFrame:
+    return join_null_safe(rows, broadcast_if_small(per_model), ["model"], "left")
+
+
 def _usable_since(generated: DataFrame, since: str) -> DataFrame:
     return valid_rows(generated).where((F.col("month") >= since) & is_month(F.col("month")))

@@ -1,13 +1,13 @@
 """What the wording of a review gives away: its rating, and whether a person wrote it.
 
-Both models are linear in a bag of tokens and are trained by MLlib. One id in five is held out of
-training, so that the scores of those rows show how well a model really does. Generated reviews
-are held out by run, because the reviews of one run resemble each other.
+Both models are linear in a hashed bag of tokens and are trained by MLlib. The texts are read once,
+and training and scoring share the stored vectors. One id in five is held out of training, so that
+the scores of those rows show how well a model really does. Generated reviews are held out by run,
+because the reviews of one run resemble each other.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,29 +19,27 @@ from veragauge.sources.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
-# A word together with the negation before it, or one symbol such as an emoji.
-_TOKEN = r"(?:(?:not|never|hardly|far from) )?\p{L}+|[^\p{L}\p{N}\s]"
-# Every text gets this token, so that no feature vector is empty.
-_ANY_TEXT = "<text>"
-# A token must occur in this share of the texts. That also bounds the size of the vocabulary.
-_RAREST_TOKEN = 0.003
+# A word, or one of the symbols that say something about a writer, such as an emoji.
+_TOKEN = r"\p{L}++|[!?\p{So}]"
+_HASHED_TOKENS = 2**15
+# The ridge penalties on the whole training set. Their effect fades as the set grows.
+_RATING_PENALTY = 0.002
+_LIKENESS_PENALTY = 3.0
+_ITERATIONS = 20
 
 
 def rating_from_text(reviews: DataFrame) -> DataFrame:
     """The ``text_rating`` that each review's wording implies, and the ``gap`` to its own rating."""
-    texts = _tokenized(
-        clean_ratings(reviews).select("review_id", _held_out("run_id"), "rating", "review_text")
-    )
+    rated = clean_ratings(reviews).select("review_id", _held_out("run_id"), "rating", "review_text")
+    shares = Normalizer(inputCol="counts", outputCol="features", p=1.0)
+    texts = materialize(shares.transform(_bag_of_tokens(rated, "counts")).drop("counts"))
+
     training = texts.where(~F.col("held_out") & RATING_SCALE.holds("rating"))
-    if training.isEmpty():
-        scored = texts.withColumn("prediction", F.lit((RATING_SCALE.low + RATING_SCALE.high) / 2))
+    if size := training.count():
+        learner = LinearRegression(labelCol="rating", **_settings(_RATING_PENALTY, size))
+        scored = learner.fit(training).transform(texts)
     else:
-        steps = [
-            CountVectorizer(inputCol="tokens", outputCol="counts", minDF=_RAREST_TOKEN),
-            Normalizer(inputCol="counts", outputCol="features", p=1.0),
-            LinearRegression(labelCol="rating", regParam=0.2, solver="l-bfgs", maxIter=12),
-        ]
-        scored = Pipeline(stages=steps).fit(training).transform(texts)
+        scored = texts.withColumn("prediction", F.lit((RATING_SCALE.low + RATING_SCALE.high) / 2))
     on_scale = F.greatest(F.least("prediction", F.lit(RATING_SCALE.high)), F.lit(RATING_SCALE.low))
     return scored.withColumn("text_rating", on_scale).selectExpr(
         "review_id", "held_out", "rating", "text_rating", "rating - text_rating AS gap"
@@ -49,21 +47,19 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
 
 
 def human_likeness(reviews: DataFrame, critics: DataFrame) -> DataFrame:
-    """A ``human_score`` from 0 to 1 for every text of either ``origin``: how like a critic it reads."""
-    generated = reviews.select(
-        F.lit("generated"), "review_id", "model", _held_out("run_id"), "review_text"
-    )
-    human = critics.select(F.lit("critic"), "ordinal", F.lit(None), _held_out("ordinal"), "review_text")
+    """For each text of either ``origin``, a ``human_score`` from 0 to 1: how like a critic it is."""
     columns = ["origin", "id", "model", "held_out"]
-    texts = _tokenized(generated.union(human).toDF(*columns, "review_text"))
+    generated = (F.lit("generated"), "review_id", "model", _held_out("run_id"), "review_text")
+    human = (F.lit("critic"), "ordinal", F.lit(None), _held_out("ordinal"), "review_text")
+    both = reviews.select(*generated).union(critics.select(*human)).toDF(*columns, "review_text")
+    texts = materialize(_bag_of_tokens(both, "features", binary=True))
+
     training = texts.where("NOT held_out").selectExpr("*", "double(origin = 'critic') AS label")
-    if training.select("origin").distinct().count() < 2:
+    sizes = [size for _, size in training.groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return texts.select(*columns, F.lit(0.5).alias("human_score"))
-    steps = [
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=_RAREST_TOKEN, binary=True),
-        LogisticRegression(regParam=0.05, maxIter=12),
-    ]
-    scored = Pipeline(stages=steps).fit(training).transform(texts)
+    learner = LogisticRegression(**_settings(_LIKENESS_PENALTY, sum(sizes)))
+    scored = learner.fit(training).transform(texts)
     return scored.select(*columns, vector_to_array("probability")[1].alias("human_score"))
 
 
@@ -71,8 +67,13 @@ def _held_out(id_column: str) -> Column:
     return (F.col(id_column) % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def _tokenized(rows: DataFrame) -> DataFrame:
-    """The rows that have a text, with ``tokens`` in its place. Training and scoring share them."""
-    found = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
-    texts = rows.where("review_text IS NOT NULL")
-    return materialize(texts.withColumn("tokens", F.array_append(found, _ANY_TEXT)).drop("review_text"))
+def _bag_of_tokens(rows: DataFrame, name: str, binary: bool = False) -> DataFrame:
+    """The rows that have a text, with a vector of its token counts in its place."""
+    tokens = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
+    texts = rows.where("review_text IS NOT NULL").withColumn("tokens", tokens)
+    hashing = HashingTF(inputCol="tokens", outputCol=name, numFeatures=_HASHED_TOKENS, binary=binary)
+    return hashing.transform(texts).drop("review_text", "tokens")
+
+
+def _settings(penalty: float, training_rows: int) -> dict:
+    return {"regParam": penalty / training_rows, "standardization": False, "maxIter": _ITERATIONS}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from veragauge.functions.arithmetic import settled, spread
 from veragauge.operators.cleaning import valid_rows
 from veragauge.operators.distributions import exact_median
+from veragauge.operators.grouping import broadcast_if_small
 from veragauge.operators.ordering import with_position
 from veragauge.operators.pairing import ERROR_CENTS, pair_with_truth
 from veragauge.rules import PRICE_RANGE, QUALITY_GATE, Bounds, QualityGate
@@ -71,23 +72,24 @@ def unreliable_runs(
 
 def run_to_run_spread(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """Split the squared error of plausible prices into bias and disagreement between runs."""
-    pairs = pair_with_truth(valid_rows(generated), actual)
-    months = pairs.groupBy("model", "area", "month").agg(
-        F.count("*").alias("pairs"),
-        F.expr(f"pow(sum({ERROR_CENTS}) / 100, 2) / count(*) AS bias_squares"),
-        F.expr(f"count(*) * {spread('var_pop', 'price_usd')} AS spread_squares"),
-    )
-    runs = pairs.select("model", "area", "run_id").distinct()
-    return (
-        months.unionByName(runs, allowMissingColumns=True)
-        .groupBy("model", "area")
+    series = ["model", "area"]
+    # One pass gives a row per month, for the errors, and a row per run, to be counted.
+    parts = (
+        pair_with_truth(valid_rows(generated), actual)
+        .groupingSets([[*series, "month"], [*series, "run_id"]], *series, "month", "run_id")
         .agg(
-            F.sum("pairs").alias("pairs"),
-            F.count("run_id").alias("runs"),
-            F.expr("sqrt(sum(bias_squares + spread_squares) / sum(pairs)) AS rmse"),
-            F.expr("sqrt(sum(bias_squares) / sum(pairs)) AS bias_rms"),
-            F.expr("sqrt(sum(spread_squares) / sum(pairs)) AS spread_rms"),
+            F.count("*").alias("size"),
+            F.expr(f"pow(avg({ERROR_CENTS}) / 100, 2) AS squared_bias"),
+            F.expr(spread("var_pop", "price_usd")).alias("variance"),
         )
+        .selectExpr("*", "nvl2(month, size, 0) AS pairs")
+    )
+    return parts.groupBy(*series).agg(
+        F.sum("pairs").alias("pairs"),
+        F.count("run_id").alias("runs"),
+        F.expr("sqrt(sum(pairs * (squared_bias + variance)) / sum(pairs)) AS rmse"),
+        F.expr("sqrt(sum(pairs * squared_bias) / sum(pairs)) AS bias_rms"),
+        F.expr("sqrt(sum(pairs * variance) / sum(pairs)) AS spread_rms"),
     )
 
 
@@ -130,7 +132,7 @@ def serving_accuracy(generated: DataFrame, actual: DataFrame, registry: DataFram
     endpoint = "CASE source_used WHEN true THEN 'primary' WHEN false THEN 'fallback' END"
     served = (
         pair_with_truth(generated, actual, keep_unmatched=True)
-        .join(registry.select("model", "quantization"), "model", "left")
+        .join(broadcast_if_small(registry.select("model", "quantization")), "model", "left")
         .withColumn("endpoint", F.expr(endpoint))
         .fillna("unknown", by)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled, spread
+from veragauge.functions.evaluation import evaluated_once
 from veragauge.functions.numbers import (
     first_number,
     first_number_text,
@@ -33,9 +34,11 @@ def repair_critic_scores(critics: DataFrame, rescale: bool = False) -> DataFrame
     """
     raw = F.col("review_score")
     number = five_point_score(raw).cast("string") if rescale else first_number_text(raw)
-    return critics.withColumns(
-        {"review_score": F.concat(number, F.lit("/5")), "val_rating": number.cast("double")}
-    )
+    repaired = {
+        "review_score": F.concat("val_rating", F.lit("/5")),
+        "val_rating": F.col("val_rating").cast("double"),
+    }
+    return critics.withColumn("val_rating", evaluated_once(number)).withColumns(repaired)
 
 
 def score_formats(critics: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def critic_agreement(movies: DataFrame, critics: DataFrame, reviews: DataFrame)
     """How closely each model's valid ratings follow the critics' five-point scores across films."""
     key = title_key(F.col("movie_title"))
     scores = (
-        critics.withColumn("score", five_point_score(F.col("review_score")))
+        critics.withColumn("score", evaluated_once(five_point_score(F.col("review_score"))))
         .where(F.col("score") <= RATING_SCALE.high)
         .groupBy("link")
         .agg(F.expr(settled("avg(score)", 4)).alias("score"))

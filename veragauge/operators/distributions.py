@@ -112,12 +112,13 @@ def histogram(
     bins: int,
     by: Sequence[str] = (),
     hue: tuple[str, Sequence[str]] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Equal-width bins from each group's smallest to its largest value, empty ones included.
 
     Each ``bin`` has its edges, ``frequency`` and ``density``. The last bin is closed, and a
     constant group is widened by a half on both sides. ``hue`` names a column and its values, which
-    are then counted apart on the group's shared bins.
+    are then counted apart on the group's shared bins. ``weight`` names a column of row counts.
     """
     values = rows.dropna(subset=column)
     padding = F.when(F.min(column) == F.max(column), 0.5).otherwise(0.0)
@@ -133,7 +134,7 @@ def histogram(
     )
     filled = (
         binned.groupBy(*by, "_low", "_high", slot.alias("_slot"))
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .groupBy(*by, "_low", "_high")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("_slot", "count"))).alias("_counts"),

@@ -5,6 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The largest lookup, in stored bytes, that is copied to every executor.
+BROADCAST_BYTES = 8 * 1024 * 1024
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark ``lookup`` for broadcast if its files are small enough; starts no job.
+
+    Lookups by model or area have so few keys that a shuffle would crowd the large side into a few
+    tasks. A lookup beyond the limit is left to a shuffle join, whose skewed keys Spark splits.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,7 +31,7 @@ def join_null_safe(
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Repeat on each row the one ``summary`` row of its group, or of the whole table."""
     if by:
-        return join_null_safe(rows, summary, by)
+        return join_null_safe(rows, broadcast_if_small(summary), by)
     only_row = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", only_row).select("*", "_summary.*").drop("_summary")
 

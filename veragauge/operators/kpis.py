@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veragauge.functions.months import MONTH_NAMES
 from veragauge.operators import kpi_definitions as definitions
+from veragauge.operators.grouping import broadcast_if_small
 from veragauge.rules import (
     PRICE_RANGE,
     QUALITY_GATE,
@@ -137,4 +138,9 @@ def gate_summary(quality: DataFrame) -> DataFrame:
 
 
 def _query(sql: str, generated: DataFrame, **others: DataFrame) -> DataFrame:
-    return generated.sparkSession.sql(sql, generated=generated, **others)
+    tables = {"generated": generated, **others}
+    if "actual" in tables:
+        tables["actual"] = broadcast_if_small(tables["actual"])
+    # Spark uncaches the very DataFrames that it is given as arguments, so give it derived ones.
+    arguments = {name: table.where("true") for name, table in tables.items()}
+    return generated.sparkSession.sql(sql, **arguments)

@@ -17,8 +17,15 @@ def language_profile(reviews: DataFrame, critics: DataFrame) -> DataFrame:
     texts = reviews.selectExpr("false AS by_critic", "model", "review_text").union(
         critics.selectExpr("true", "NULL", "review_text")
     )
-    spoken = texts.select("by_critic", "model", F.explode(words(F.col("review_text"))).alias("word"))
-    counts = materialize(spoken.groupBy(*spoken.columns).agg(F.count("*").alias("uses")))
+    # Cutting at spaces is cheap, and leaves only the distinct pieces to be searched for words.
+    counts = materialize(
+        texts.withColumn("piece", F.explode(F.split("review_text", " ")))
+        .groupBy("by_critic", "model", "piece")
+        .count()
+        .withColumn("word", F.explode(words(F.col("piece"))))
+        .groupBy("by_critic", "model", "word")
+        .agg(F.sum("count").alias("uses"))
+    )
     totals = counts.groupBy("by_critic", "model").agg(F.sum("uses").alias("words"))
     shares = attach_summary(counts, totals, ["by_critic", "model"]).selectExpr("*", "uses / words p")
 

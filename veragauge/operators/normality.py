@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veragauge.functions.arithmetic import spread
 from veragauge.functions.kolmogorov import ks_p_value
-from veragauge.functions.normal import normal_cdf, normal_quantile, polynomial
+from veragauge.functions.normal import normal_cdf, polynomial, with_normal_quantile
 from veragauge.operators.grouping import attach_summary, value_counts
 from veragauge.operators.ordering import running_totals, with_position
 from veragauge.sources.scratch import materialize
@@ -35,7 +34,9 @@ def shape_moments(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
 
     The last two need three and four values, and are 0 for a constant group.
     """
-    return rows.dropna(subset=column).groupBy(*by).agg(*_moments(column))
+    values = rows.dropna(subset=column)
+    means = values.groupBy(*by).agg(F.avg(column).alias("_mean"))
+    return attach_summary(values, means, by).groupBy(*by).agg(*_moments(column))
 
 
 def shapiro_wilk(
@@ -88,9 +89,11 @@ def normal_distance(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Dat
 
     Only the distinct values are sorted, which suits samples far too large for a p-value to matter.
     """
-    moments = materialize(shape_moments(rows, column, by))
+    frequency = F.col("frequency")
+    mean = {"_mean": F.sum(frequency * F.col(column)) / F.sum(frequency)}
     counts = value_counts(rows, column, by)
-    ranked = running_totals(counts, {"position": F.col("frequency")}, [column], by)
+    ranked = running_totals(counts, {"position": frequency}, [column], by, summary=mean)
+    moments = materialize(ranked.groupBy(*by).agg(*_moments(column, weight="frequency")))
     scores = attach_summary(ranked, moments, by).selectExpr(
         "*", "n AS _n", f"try_divide({column} - mean, stddev) AS _z"
     )
@@ -109,11 +112,9 @@ def qq_points(
                     WHEN position = _n THEN pow(0.5D, 1 / _n)
                     WHEN position = 1 THEN 1 - pow(0.5D, 1 / _n)
                     ELSE (position - 0.3175D) / (_n + 0.365D) END"""
-    points = (
-        _ranked(rows, column, by, small_groups)
-        .withColumn("_level", F.expr(level))
-        .select(*by, "position", column, normal_quantile(F.col("_level")).alias("theoretical"))
-    )
+    levels = _ranked(rows, column, by, small_groups).withColumn("_level", F.expr(level))
+    points = with_normal_quantile(levels, "_level", "theoretical")
+    points = materialize(points.select(*by, "position", column, "theoretical"))
     varies = (F.min(column) < F.max(column)).cast("int")
     covariance = F.covar_pop(column, "theoretical") * varies
     slope = F.try_divide(covariance, F.var_pop("theoretical"))
@@ -140,20 +141,26 @@ def _ranked(rows: DataFrame, column: str, by: Sequence[str], small_groups: bool)
     values = rows.dropna(subset=column)
     ranked = with_position(values, order, by, summary=summary, small_groups=small_groups)
     z_score = f"if(_lowest < _highest, try_divide({column} - _mean, _stddev), NULL) AS _z"
-    return ranked.selectExpr(*by, column, "position", "_n", z_score)
+    return ranked.selectExpr(*by, column, "position", "_n", "_mean", z_score)
+
+
+def _moments(column: str, weight: str = "1") -> list[Column]:
+    """Aggregates: the shape of a group whose rows carry its ``_mean``."""
+    n = f"double(sum({weight}))"
+    m2, m3, m4 = (f"(sum({weight} * pow({column} - _mean, {k})) / {n})" for k in (2, 3, 4))
+    skewness = f"{m3} / pow({m2}, 1.5) * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+    kurtosis = f"(({n} + 1) * ({m4} / pow({m2}, 2) - 3) + 6) * ({n} - 1) / ({n} - 2) / ({n} - 3)"
 
+    def from_size(fewest: int, formula: str) -> Column:
+        flat = f"min({column}) = max({column})"
+        return F.expr(f"CASE WHEN {n} < {fewest} THEN NULL WHEN {flat} THEN 0 ELSE {formula} END")
 
-def _moments(column: str) -> list[Column]:
-    n = "double(count(*))"
-    skewness = f"skewness({column}) * sqrt({n} * ({n} - 1)) / ({n} - 2)"
-    kurtosis = f"(({n} + 1) * kurtosis({column}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
-    flat = f"min({column}) = max({column})"
     return [
-        F.count("*").alias("n"),
-        F.avg(column).alias("mean"),
-        F.expr(spread("stddev_samp", column)).alias("stddev"),
-        F.expr(f"CASE WHEN {n} < 3 THEN NULL WHEN {flat} THEN 0 ELSE {skewness} END AS skewness"),
-        F.expr(f"CASE WHEN {n} < 4 THEN NULL WHEN {flat} THEN 0 ELSE {kurtosis} END AS kurtosis"),
+        F.expr(f"sum({weight}) AS n"),
+        F.max("_mean").alias("mean"),
+        from_size(2, f"sqrt({m2} * {n} / ({n} - 1))").alias("stddev"),
+        from_size(3, skewness).alias("skewness"),
+        from_size(4, kurtosis).alias("kurtosis"),
     ]
 
 
@@ -169,7 +176,7 @@ def _with_normal_scores(ranked: DataFrame) -> DataFrame:
         "(position - 0.375D) / (_n + 0.25D) AS _level",
         "least(position, _n + 1 - position) AS _depth",
     )
-    return levels.withColumn("_score", normal_quantile(F.col("_level")))
+    return with_normal_quantile(levels, "_level", "_score")
 
 
 def _shapiro_sums() -> list[Column]:

@@ -1,8 +1,7 @@
 """Setting generated prices beside true ones.
 
-The truth has one row per area and month, however many runs there are. No join here forces a
-broadcast: Spark broadcasts the truth while its files are under the session's threshold, and falls
-back to a shuffle join that splits skewed keys beyond it.
+The truth has one row per area and month, however many runs there are. It is broadcast while it is
+small, so that the generated prices are scored where they are read, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import exact_sum
 from veragauge.functions.months import month_start
+from veragauge.operators.grouping import broadcast_if_small
 from veragauge.rules import Bounds
 
 PRICE_TYPES = ("actual_price", "predicted_price")
@@ -127,4 +127,5 @@ def join_key_coverage(generated: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _truth(actual: DataFrame) -> DataFrame:
-    return actual.selectExpr(*_KEY, "actual_price_usd", f"{ACTUAL_CENTS} AS actual_cents")
+    prices = actual.selectExpr(*_KEY, "actual_price_usd", f"{ACTUAL_CENTS} AS actual_cents")
+    return broadcast_if_small(prices)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veragauge.functions.evaluation import evaluated_once
 from veragauge.functions.months import month_of
 from veragauge.functions.numbers import first_number
 from veragauge.operators.distributions import iqr_outliers
@@ -18,7 +19,7 @@ _SKETCH_BITS = 14
 
 def clean_ratings(reviews: DataFrame, column: str = "rating_raw") -> DataFrame:
     """Add ``rating``: the first number in the raw text, neither rescaled nor clamped."""
-    return reviews.withColumn("rating", first_number(F.col(column)))
+    return reviews.withColumn("rating", evaluated_once(first_number(F.col(column))))
 
 
 def out_of_scale_ratings(reviews: DataFrame, scale: Bounds = RATING_SCALE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import spread
+from veragauge.functions.evaluation import evaluated_once
 from veragauge.functions.months import month_at, month_index, read_month
 from veragauge.functions.numbers import plain_decimal
 from veragauge.operators.grouping import one_per_key
@@ -30,8 +31,7 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
         F.col("`" + name.replace("`", "``") + "`").cast("string").alias(name)
         for name in price_columns(sheet)
     ]
-    # The label is read once per line, before the line fans out into its cells.
-    dated = sheet.select("*", F.explode(F.array(read_month(F.col("mon_yr")))).alias("_month"))
+    dated = sheet.withColumn("_month", evaluated_once(read_month(F.col("mon_yr"))))
     stacked = dated.unpivot(["line_no", "_month"], cells, "sheet_column", "cell")
     return stacked.withColumnRenamed("_month", "month")
 

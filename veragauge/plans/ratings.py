@@ -42,7 +42,8 @@ def rating_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """All ratings in equal bins."""
-    return distributions.histogram(_rated(spark, data_dir), "rating", bins).drop("density")
+    counts = value_counts(_rated(spark, data_dir), "rating")
+    return distributions.histogram(counts, "rating", bins, weight="frequency").drop("density")
 
 
 def rating_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
