@@ -138,7 +138,8 @@ def _wide_prices(chance: random.Random) -> pa.Table:
         *("450000", "612345.675", " 700000 ", "100000", "5000000", "99999.999", "5000000.001"),
         *("-5", "NaN", "$412,500", "1e6", "n/a", "", " ", None),
     ]
-    prices = {name: chance.choices(cells, k=len(labels)) for name in ("north", "n.e. coast", "south")}
+    headers = ("north", "n.e. coast", "south", "statewide")
+    prices = {header: chance.choices(cells, k=len(labels)) for header in headers}
     return pa.table(
         {
             "line_no": chance.sample(range(1, 200), len(labels)),

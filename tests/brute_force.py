@@ -109,12 +109,15 @@ def parsed_reviews(answers: Iterable[dict]) -> list[dict]:
         found = strict_json(answer["response"], "{}")
         if found is not None:
             names = (answer["model"], found.get("model"), "unknown_model")
-            title = found.get("movie")
+            title, rating = found.get("movie"), first_number(found.get("ratings"))
+            numeric_class = "valid" if 1 <= (rating or 0) <= 5 else "out_of_range"
             fields = {
                 "model": next(name for name in names if name is not None)[:64],
                 "movie_title": title and title[:256],
                 "rating_raw": found.get("ratings"),
                 "review_text": found.get("review"),
+                "rating": rating,
+                "rating_class": "non_numeric" if rating is None else numeric_class,
             }
             reviews.append({**answer, **fields})
     return reviews

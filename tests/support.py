@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from veragauge.sources.files import Files
+from veragauge.files import Files
 from veragauge.sources.schemas import SCHEMAS
 
 

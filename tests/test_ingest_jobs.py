@@ -1,11 +1,20 @@
 """The ingest jobs: what they store, and that replays and stops do no harm."""
 
+from datetime import datetime
 from statistics import fmean
 
 import pytest
 
 from tests import brute_force as plain
-from tests.support import Stopped, assert_records, assert_rows, records, stop_at_commit, tuples
+from tests.support import (
+    Stopped,
+    assert_records,
+    assert_rows,
+    frame,
+    records,
+    stop_at_commit,
+    tuples,
+)
 from veragauge.jobs import ingest
 from veragauge.plans import intake
 from veragauge.sources.inputs import read_table
@@ -50,6 +59,24 @@ def test_reviews_are_appended_under_new_ids(spark, data_dir):
     assert_records(intake.ingest_review_responses(spark, data_dir), expected)
 
 
+def test_review_payloads_become_runs(spark, warehouse):
+    # Made-up bodies of the review service; the first is delivered twice.
+    good = '[{"movie": "Tide", "model": "m", "ratings": 4.50, "review": "fine"}, {}]'
+    noon = datetime(2025, 9, 1, 12)
+    bodies = [(7, good, noon), (7, good, noon), (8, f"Sure: {good}", noon), (9, "[]", noon)]
+    payloads = frame(spark, "review_payloads", bodies)
+    assert_rows(
+        ingest.ingest_review_payloads(warehouse, payloads),
+        [
+            (1, 20250901120000, "m", "Tide", "4.50", "fine", noon, 7),
+            (2, 20250901120000, "unknown_model", None, None, None, noon, 7),
+        ],
+    )
+    assert ingest.ingest_review_payloads(warehouse, payloads).isEmpty()
+    quarantined = warehouse.quarantine("review_payloads").read().select("payload_id", "reason")
+    assert_rows(quarantined, [(8, "unreadable"), (9, "empty")])
+
+
 def test_run_cycle_scores_the_touched_runs(spark, data_dir):
     (prices, touched), truth = merged_prices(data_dir), plain.true_prices(data_dir)
     expected = []

@@ -9,6 +9,7 @@ from veragauge.operators import kpis
 from veragauge.operators.audit import audit_checks
 from veragauge.operators.cleaning import slice_report
 from veragauge.plans.kpis import kpi_view_slice
+from veragauge.scratch import cached
 from veragauge.sources import catalog
 
 
@@ -41,7 +42,7 @@ def generated(spark):
 
 
 def test_monthly_error_is_the_error_of_the_mean(generated, actual):
-    report = slice_report(kpis.monthly_accuracy(generated, actual), year=2023, model="A")
+    report = slice_report(kpis.monthly_accuracy(generated, actual), {"model": "A"}, year=2023)
     assert_rows(
         report.select("month", "avg_llm_price", "percent_error", "llm_sample_count"),
         [("2023-01", 790_000, 1.25, 2), ("2023-02", 900_000, 10, 1), ("2023-04", 900_000, 0, 1)],
@@ -105,6 +106,12 @@ def test_the_largest_prices_overflow_nothing(spark, actual):
     assert max(row.avg_llm for row in reports["kpi_quarterly_trend"]) == 2**63 - 2
 
 
+def test_a_cached_input_stays_cached(generated, actual):
+    with cached(generated):
+        kpis.model_leaderboard(generated, actual)
+        assert generated.storageLevel.useMemory
+
+
 def test_gate_boundaries(spark):
     valid_rows = {1: 19, 2: 16, 3: 15}
     rows = [

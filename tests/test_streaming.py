@@ -64,10 +64,6 @@ def test_price_ingest(run_with_a_stop, warehouse, awkward_dir):
 
 def test_review_ingest(run_with_a_stop, awkward_dir):
     expected = plain.parsed_reviews(plain.once_each(awkward_dir, "review_responses"))
-    for review in expected:
-        rating = review["rating"] = plain.first_number(review["rating_raw"])
-        numeric_class = "valid" if 1 <= (rating or 0) <= 5 else "out_of_range"
-        review["rating_class"] = "non_numeric" if rating is None else numeric_class
     stored = run_with_a_stop(ingest.ingest_reviews, "review_responses", "live_reviews")
     assert_records(stored, expected)
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, frame, stop_at_commit
+from veragauge.files import Files
+from veragauge.scratch import scratch_folder
 from veragauge.sources import inputs
-from veragauge.sources.files import Files
-from veragauge.sources.scratch import scratch_folder
 
 SCHEMA = "run_id bigint, name string, value int"
 JANUARY, FEBRUARY = 20240115000000, 20240215000000
@@ -43,6 +43,12 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["_period=202401"]
 
 
+def test_upserting_new_keys_rewrites_nothing(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(JANUARY, "b", 4)]), KEY)
+    assert table.read().count() == 4
+    assert table.unused_folders() == []
+
+
 def test_upsert_can_let_newer_stored_rows_stand(spark, table):
     batch = frame(spark, SCHEMA, [(JANUARY, "a", 9), (FEBRUARY, "a", 2)])
     table.upsert(batch, KEY, newest_by=["value"])

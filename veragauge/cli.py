@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.jobs import audit, database_sync, generation, ingest, loading, reporting, training
+from veragauge.operators import cleaning
 from veragauge.operators.inference import Endpoints
 from veragauge.plans.index import PLANS
 from veragauge.session import build_session
@@ -39,6 +40,12 @@ _OPTIONS = {
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
     "name": {"required": True, "choices": sorted(PLANS), "metavar": "REPORT"},
     "table": {"required": True, "help": "name of a table in the warehouse"},
+    "where": {"nargs": "+", "default": [], "metavar": "COLUMN=VALUE"},
+    "year": {"help": "only the months of this year"},
+    "title": {"help": "only this film, in any case and padding"},
+    "order-by": {"nargs": "+", "metavar": "COLUMN"},
+    "rows": {"type": int, "default": 20},
+    "last": {"action": "store_true", "help": "take the rows from the end of the order"},
     "to": {"required": True, "help": "new folder to write plain files to"},
     "format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
 }
@@ -111,6 +118,13 @@ def ingest_review_responses(run: _Run) -> None:
     ingest.ingest_review_responses(run.warehouse, run.read("review_responses"))
 
 
+@_command("input")
+def ingest_review_payloads(run: _Run) -> None:
+    """Append the review service's bodies to the review table."""
+    run.warehouse.reviews(run.history("reviews"))
+    ingest.ingest_review_payloads(run.warehouse, run.read("review_payloads"))
+
+
 @_command("input")
 def price_run_cycle(run: _Run) -> None:
     """Ingest raw price answers, then audit and score the runs they touch."""
@@ -251,10 +265,23 @@ def report(run: _Run) -> None:
     run.warehouse.table(run.args.name).replace(PLANS[run.args.name](run.spark, run.args.input))
 
 
-@_command("table")
+@_command("table", "where", "year", "title", "order-by", "rows", "last")
 def show(run: _Run) -> None:
-    """Print the first rows of a stored table."""
-    run.warehouse.table(run.args.table).read().show()
+    """Print the first or last rows of a slice of a stored table."""
+    args = run.args
+    equal_to = dict(condition.split("=", 1) for condition in args.where)
+    rows = cleaning.slice_report(run.warehouse.table(args.table).read(), equal_to, args.year)
+    if args.title:
+        rows = cleaning.match_title(rows, args.title)
+    cleaning.preview(rows, args.order_by or rows.columns, args.rows, args.last).show(args.rows, 60)
+
+
+@_command("table")
+def compact(run: _Run) -> None:
+    """Merge a stored table's scattered folders, and print those that may now be removed."""
+    table = run.warehouse.table(run.args.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
 
 
 @_command("table", "to", "format")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veragauge.functions.months import utc_now
 from veragauge.operators import prompts
 from veragauge.operators.inference import Endpoints, call_endpoints
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 from veragauge.sources.tables import StoredTable
 from veragauge.sources.warehouse import Warehouse
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from veragauge.functions.months import utc_now
 from veragauge.operators import truth
 from veragauge.operators.critics import critic_benchmark
+from veragauge.scratch import materialize
 from veragauge.sources.csv_files import read_csv, read_price_sheet
 from veragauge.sources.schemas import SCHEMAS, conform
-from veragauge.sources.scratch import materialize
 from veragauge.sources.warehouse import Warehouse
 
 

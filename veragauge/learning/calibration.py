@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 # How much curvature each trial step credits to the points in the linear part of the loss. Full
 # credit is reweighted least squares, which always descends; none would be Newton's method.

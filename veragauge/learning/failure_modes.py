@@ -13,7 +13,7 @@ from veragauge.functions.arithmetic import settled, spread
 from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
 from veragauge.rules import PRICE_RANGE
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 FEATURES = ("invalid_share", "log_bias", "log_spread")
 

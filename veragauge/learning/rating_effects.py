@@ -17,7 +17,7 @@ from veragauge.functions.text import title_key
 from veragauge.operators.cleaning import valid_rows
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 _MOST_PASSES = 500
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 

@@ -1,6 +1,6 @@
 """Column cleaning and the row filters that reports are narrowed with."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ def valid_rows(
     return rows.where(valid.holds(column))
 
 
-def slice_report(report: DataFrame, year: int | str | None = None, **equal_to: object) -> DataFrame:
+def slice_report(
+    report: DataFrame, equal_to: Mapping[str, object], year: int | str | None = None
+) -> DataFrame:
     """The rows with the given column values, and with a ``month`` in ``year`` if one is given.
 
-    ``model=None`` selects the rows without a model.
+    ``{"model": None}`` selects the rows without a model.
     """
     for column, value in equal_to.items():
         report = report.where(F.col(column).eqNullSafe(value))

@@ -13,7 +13,7 @@ from veragauge.functions.arithmetic import settled
 from veragauge.functions.normal import normal_density
 from veragauge.operators.grouping import attach_summary, value_counts
 from veragauge.operators.ordering import running_totals
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -16,32 +16,42 @@ from veragauge.rules import (
     QualityGate,
     SmoothingBands,
 )
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 _CELLS = f"({definitions.cells('{generated}', '{actual}')})"
 
 
+def run_definition(sql: str, generated: DataFrame, **others: DataFrame) -> DataFrame:
+    """Run a KPI definition with DataFrames in place of its ``{placeholders}``."""
+    tables = {"generated": generated, **others}
+    if "actual" in tables:
+        tables["actual"] = broadcast_if_small(tables["actual"])
+    # Spark uncaches the very DataFrames that it is given as arguments, so give it derived ones.
+    arguments = {name: table.where("true") for name, table in tables.items()}
+    return generated.sparkSession.sql(sql, **arguments)
+
+
 def monthly_accuracy(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """How far each model's mean price lies from the true price, per area and month."""
-    return _query(definitions.monthly_accuracy(_CELLS), generated, actual=actual)
+    return run_definition(definitions.monthly_accuracy(_CELLS), generated, actual=actual)
 
 
 def model_leaderboard(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """The models ranked by mean absolute percentage error, with the direction of their bias."""
     sql = definitions.model_leaderboard("{generated}", "{actual}")
-    return _query(sql, generated, actual=actual)
+    return run_definition(sql, generated, actual=actual)
 
 
 def quarterly_trend(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """True against generated quarter-over-quarter growth, per model and area."""
-    return _query(definitions.quarterly_trend(_CELLS), generated, actual=actual)
+    return run_definition(definitions.quarterly_trend(_CELLS), generated, actual=actual)
 
 
 def variance_suppression(
     generated: DataFrame, actual: DataFrame, bands: SmoothingBands = SMOOTHING_BANDS
 ) -> DataFrame:
     """How much of the true volatility each model smooths away in each area."""
-    return _query(definitions.variance_suppression(_CELLS, bands), generated, actual=actual)
+    return run_definition(definitions.variance_suppression(_CELLS, bands), generated, actual=actual)
 
 
 def run_quality(
@@ -51,24 +61,24 @@ def run_quality(
 
     ``generated`` may be a stream.
     """
-    return _query(definitions.run_quality("{generated}", valid, gate), generated)
+    return run_definition(definitions.run_quality("{generated}", valid, gate), generated)
 
 
 def seasonal_bias(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """Bias and percentage error by calendar month, per model and area."""
-    return _query(definitions.seasonal_bias(_CELLS), generated, actual=actual)
+    return run_definition(definitions.seasonal_bias(_CELLS), generated, actual=actual)
 
 
 def annual_summary(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """Price level, bias and percentage error by year, per model and area."""
-    return _query(definitions.annual_summary(_CELLS), generated, actual=actual)
+    return run_definition(definitions.annual_summary(_CELLS), generated, actual=actual)
 
 
 def all_kpis(generated: DataFrame, actual: DataFrame) -> dict[str, DataFrame]:
     """All seven KPIs by name. The five that roll up monthly totals share one pass over the data."""
-    cells = materialize(_query(_CELLS, generated, actual=actual))
+    cells = materialize(run_definition(_CELLS, generated, actual=actual))
     return {
-        name: _query(sql, generated, actual=actual, cells=cells)
+        name: run_definition(sql, generated, actual=actual, cells=cells)
         for name, sql in definitions.all_kpis("{generated}", "{actual}", "{cells}").items()
     }
 
@@ -135,12 +145,3 @@ def gate_summary(quality: DataFrame) -> DataFrame:
     )
     of_model = F.sum("series_count").over(Window.partitionBy("model"))
     return counts.withColumn("share", F.col("series_count") / of_model)
-
-
-def _query(sql: str, generated: DataFrame, **others: DataFrame) -> DataFrame:
-    tables = {"generated": generated, **others}
-    if "actual" in tables:
-        tables["actual"] = broadcast_if_small(tables["actual"])
-    # Spark uncaches the very DataFrames that it is given as arguments, so give it derived ones.
-    arguments = {name: table.where("true") for name, table in tables.items()}
-    return generated.sparkSession.sql(sql, **arguments)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from veragauge.functions.text import words
 from veragauge.operators.grouping import attach_summary
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 
 def language_profile(reviews: DataFrame, critics: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from veragauge.functions.kolmogorov import ks_p_value
 from veragauge.functions.normal import normal_cdf, polynomial, with_normal_quantile
 from veragauge.operators.grouping import attach_summary, value_counts
 from veragauge.operators.ordering import running_totals, with_position
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 # Royston (1995), algorithm AS R94, as polynomials in ascending powers. The two outermost weights
 # are corrected in 1 / sqrt(n). The transformed statistic is normal with a mean and log deviation

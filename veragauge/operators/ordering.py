@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 _PIECE = ["_slice", "_group"]
 

@@ -28,10 +28,10 @@ def out_of_scale_ratings(reviews: DataFrame, scale: Bounds = RATING_SCALE) -> Da
     return rated.where(~scale.holds("rating"))
 
 
-def outlier_ratings(reviews: DataFrame) -> DataFrame:
-    """The reviews rated beyond the interquartile fences of all ratings."""
+def outlier_ratings(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The reviews rated beyond the interquartile fences of all ratings, or of their group's."""
     rated = clean_ratings(reviews).select("review_id", "run_id", "model", "rating")
-    return iqr_outliers(rated, "rating")
+    return iqr_outliers(rated, "rating", by)
 
 
 def rating_statistics(reviews: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:

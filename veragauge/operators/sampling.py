@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from veragauge.functions.arithmetic import settled
 from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 # An interval from fewer runs than this would not deserve its confidence level.
 FEWEST_RUNS = 30

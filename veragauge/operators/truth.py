@@ -3,7 +3,7 @@
 A sheet has ``line_no``, the month label ``mon_yr`` and one text column of prices per area.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import spread
@@ -26,11 +26,7 @@ def price_columns(sheet: DataFrame) -> list[str]:
 
 def sheet_cells(sheet: DataFrame) -> DataFrame:
     """One row per ``line_no`` and ``sheet_column``: its raw ``cell`` and readable ``month``."""
-    # Headers such as "N.E. Coast" hold dots, which Spark would take for field access.
-    cells = [
-        F.col("`" + name.replace("`", "``") + "`").cast("string").alias(name)
-        for name in price_columns(sheet)
-    ]
+    cells = [_literally(name).cast("string").alias(name) for name in price_columns(sheet)]
     dated = sheet.withColumn("_month", evaluated_once(read_month(F.col("mon_yr"))))
     stacked = dated.unpivot(["line_no", "_month"], cells, "sheet_column", "cell")
     return stacked.withColumnRenamed("_month", "month")
@@ -38,7 +34,7 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
 
 def select_series(sheet: DataFrame, sheet_column: str, area: str) -> DataFrame:
     """One column of the sheet as the series of ``area``, without range checks."""
-    cells = sheet_cells(sheet).where(F.col("sheet_column") == sheet_column)
+    cells = sheet_cells(sheet.select(*_LINE_COLUMNS, _literally(sheet_column)))
     price = plain_decimal(F.col("cell")).alias("actual_price")
     return cells.select("line_no", F.lit(area).alias("area"), "month", price).dropna()
 
@@ -132,3 +128,8 @@ def impute_gaps(actual: DataFrame) -> DataFrame:
         F.expr("step > 0 AS imputed"),
         F.expr("if(step > 0, length - 1, 0) AS gap_months"),
     )
+
+
+def _literally(header: str) -> Column:
+    """Headers such as "N.E. Coast" hold dots, which Spark would take for field access."""
+    return F.col("`" + header.replace("`", "``") + "`")

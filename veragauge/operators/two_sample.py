@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veragauge.operators.grouping import value_counts
 from veragauge.operators.ordering import running_totals
-from veragauge.sources.scratch import materialize
+from veragauge.scratch import materialize
 
 
 def distribution_distance(

@@ -47,6 +47,12 @@ def error_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return normality.qq_points(_errors(spark, data_dir), "error", ["model"])
 
 
+def error_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, deviation, skewness and kurtosis of each model's monthly errors in each area."""
+    shape = normality.shape_moments(_errors(spark, data_dir), "error", ["model", "area"])
+    return shape.withColumnsRenamed(reporting.ERROR_MOMENTS)
+
+
 def error_shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shapiro-Wilk test on each model's monthly errors in each area."""
     errors = _errors(spark, data_dir)

@@ -47,6 +47,15 @@ MEAN_ERROR_DENSITY = f"""
                     / bandwidth / sqrt(2 * pi()) AS height
           FROM grid)"""
 
+ERROR_SHAPE = f"""
+    WITH {MONTHS}
+    SELECT model, area, count(*) AS n, avg(error) AS mean_error, stddev_samp(error) AS std_error,
+           if(n < 3, NULL, if(std_error = 0, 0, skewness(error - centre))) AS skewness,
+           if(n < 4, NULL, if(std_error = 0, 0, kurtosis(error - centre))) AS kurtosis
+    FROM (SELECT *, avg(error) OVER (PARTITION BY model, area) AS centre
+          FROM months WHERE error IS NOT NULL)
+    GROUP BY model, area"""
+
 PRICE_DISTRIBUTION_DISTANCE = f"""
     WITH {PAIRS},
     samples AS (

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from veragauge.jobs import audit as audit_jobs
 from veragauge.jobs import reporting
 from veragauge.operators import audit
+from veragauge.scratch import scratch_folder
 from veragauge.sources import catalog
 from veragauge.sources.inputs import read_prices, read_table, table_path
-from veragauge.sources.scratch import scratch_folder
 from veragauge.sources.warehouse import Warehouse
 
 

@@ -35,6 +35,11 @@ def rating_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.outlier_ratings(_reviews(spark, data_dir))
 
 
+def model_rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose rating is out of character for the model that gave it."""
+    return ratings.outlier_ratings(_reviews(spark, data_dir), by=["model"])
+
+
 def rating_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each exact rating was given."""
     return value_counts(_rated(spark, data_dir), "rating", normalize=True)

@@ -2,6 +2,17 @@
 
 from veragauge.plans.shared_sql import RATED, box_summary, histogram
 
+
+def _outliers(among: str) -> str:
+    return f"""
+        WITH {RATED}
+        SELECT review_id, run_id, model, rating, round(q1 - 1.5 * (q3 - q1), 12) AS lower_fence,
+               round(q3 + 1.5 * (q3 - q1), 12) AS upper_fence
+        FROM (SELECT *, quantile_cont(rating, 0.25) OVER ({among}) AS q1,
+                     quantile_cont(rating, 0.75) OVER ({among}) AS q3 FROM rated)
+        WHERE rating < lower_fence OR rating > upper_fence"""
+
+
 RATING_ANALYSIS = f"""
     WITH {RATED}
     SELECT model, count(*) AS review_count, count(rating) AS rated_count,
@@ -34,13 +45,9 @@ OUT_OF_SCALE_RATINGS = f"""
     WITH {RATED}
     SELECT review_id, run_id, model, rating_raw, rating FROM rated WHERE rating < 1 OR rating > 5"""
 
-RATING_IQR_OUTLIERS = f"""
-    WITH {RATED}
-    SELECT review_id, run_id, model, rating, round(q1 - 1.5 * (q3 - q1), 12) AS lower_fence,
-           round(q3 + 1.5 * (q3 - q1), 12) AS upper_fence
-    FROM (SELECT *, quantile_cont(rating, 0.25) OVER () AS q1,
-                 quantile_cont(rating, 0.75) OVER () AS q3 FROM rated)
-    WHERE rating < lower_fence OR rating > upper_fence"""
+RATING_IQR_OUTLIERS = _outliers(among="")
+
+MODEL_RATING_OUTLIERS = _outliers(among="PARTITION BY model")
 
 RATING_FREQUENCIES = f"""
     WITH {RATED}

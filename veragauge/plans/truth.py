@@ -17,6 +17,13 @@ def sheet_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return truth.load_report(truth.validate_cells(sheet, area_map), area_map, sheet)
 
 
+def sheet_area_series(
+    spark: SparkSession, data_dir: str, sheet_column: str = "statewide", area: str = "Statewide"
+) -> DataFrame:
+    """One column of the sheet as a monthly series under an area's name."""
+    return truth.select_series(read_table(spark, data_dir, "wide_prices"), sheet_column, area)
+
+
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets ranked by the volatility of their true prices."""
     return truth.volatility_ranking(read_table(spark, data_dir, "actual_prices"))

@@ -45,6 +45,11 @@ SHEET_LOAD_REPORT = f"""
            count(month) FILTER (price {PLAUSIBLE}) AS cells_valid
     FROM area_map LEFT JOIN cells USING (sheet_column) GROUP BY sheet_column, area"""
 
+SHEET_AREA_SERIES = f"""
+    WITH {CELLS}
+    SELECT line_no, 'Statewide' AS area, month, CAST(price AS DOUBLE) AS actual_price
+    FROM cells WHERE sheet_column = 'statewide' AND month IS NOT NULL AND price IS NOT NULL"""
+
 VOLATILITY_RANKING = """
     SELECT *, CAST(rank() OVER (ORDER BY round(cv_pct, 10) DESC) AS INT) AS volatility_rank
     FROM (SELECT area, count(*) AS months, avg(actual_price_usd) AS mean_price,

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veragauge.sources.files import Files
+from veragauge.files import Files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veragauge.operators.kpi_definitions import all_kpis
+from veragauge.operators.kpis import run_definition
 from veragauge.operators.truth import SHEET_SOURCE
-from veragauge.sources.schemas import SCHEMAS, conform
+from veragauge.sources.schemas import SCHEMAS, conform, no_rows
 
 _NOW = "convert_timezone('UTC', localtimestamp())"
 
@@ -27,8 +28,7 @@ def register_kpi_views(
     """Offer the KPIs of two DataFrames to this session's SQL as ``vw_kpi_*``, storing nothing."""
     for name, sql in all_kpis("{generated}", "{actual}").items():
         if only is None or f"vw_{name}" in only:
-            kpi = generated.sparkSession.sql(sql, generated=generated, actual=actual)
-            kpi.createOrReplaceTempView(f"vw_{name}")
+            run_definition(sql, generated, actual=actual).createOrReplaceTempView(f"vw_{name}")
 
 
 def publish_schema(
@@ -56,7 +56,7 @@ def ensure_table(
 ) -> None:
     """Create one of the four tables with its declared schema and defaults, unless it exists."""
     table = f"{_quoted(database)}.{name}"
-    first_rows = spark.createDataFrame([], SCHEMAS[name]).limit(0) if rows is None else rows
+    first_rows = no_rows(spark, SCHEMAS[name]) if rows is None else rows
     conform(first_rows, SCHEMAS[name]).write.saveAsTable(table, format="parquet", mode="ignore")
     for column, default in TABLE_DEFAULTS[name].items():
         spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} SET DEFAULT {default}")
@@ -77,8 +77,8 @@ def list_objects(spark: SparkSession, database: str) -> DataFrame:
         )
         for name in sorted(stored("TABLES") - views) + sorted(views)
     ]
-    nothing = spark.createDataFrame([], "object_name string, object_type string, row_count bigint")
-    return reduce(DataFrame.union, counts, nothing.limit(0))
+    nothing = no_rows(spark, "object_name string, object_type string, row_count bigint")
+    return reduce(DataFrame.union, counts, nothing)
 
 
 def _quoted(identifier: str) -> str:

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veragauge.sources.files import Files
+from veragauge.files import Files
 from veragauge.sources.schemas import SCHEMAS
 from veragauge.sources.tables import StoredTable
 

@@ -1,6 +1,6 @@
 """The declared schemas of the input tables. Times are UTC and carry no zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,10 @@ SCHEMAS = {
         "loaded_at timestamp_ntz"
     ),
     "area_map": "sheet_column string, area string",
+    "price_specs": (
+        "request_id bigint, run_id bigint, model string, area string, start_month string, "
+        "end_month string, requested_at timestamp_ntz"
+    ),
     "price_responses": (
         "request_id bigint, run_id bigint, model string, area string, start_month string, "
         "end_month string, requested_at timestamp_ntz, response string, source_used boolean, "
@@ -35,6 +39,7 @@ SCHEMAS = {
         "request_id bigint, batch_id bigint, model string, movie_title string, response string, "
         "call_error string, received_at timestamp_ntz"
     ),
+    "review_payloads": "payload_id bigint, body string, received_at timestamp_ntz",
     "movies": "link string, movie_title string, ordinal bigint, genres string, release_date date",
     "critic_reviews": "ordinal bigint, link string, review_score string, review_text string",
     "model_registry": (
@@ -44,7 +49,16 @@ SCHEMAS = {
 }
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """``schema`` parsed, if it is DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Return exactly the columns of ``schema``, in its order and with its types."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(schema)))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, and so removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -13,19 +13,19 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from veragauge.files import Files
 from veragauge.functions.months import clock_stamp
 from veragauge.operators.grouping import join_null_safe, one_per_key
 from veragauge.operators.ordering import with_position
-from veragauge.sources.files import Files
-from veragauge.sources.schemas import conform
-from veragauge.sources.scratch import cached
+from veragauge.scratch import cached
+from veragauge.sources.schemas import as_struct, conform, no_rows
 
 # What a yyyyMMddHHmmss stamp is divided by to name its period.
 GRAINS = {"month": 10**8, "day": 10**6, "hour": 10**4}
@@ -39,7 +39,7 @@ class _Version:
     schema: StructType | None
     partition_by: str | None
     grain: str
-    folders: dict[str, list[str]]
+    folders: Sequence[str] = ()
 
     def period(self, rows: DataFrame) -> Column:
         if self.partition_by is None:
@@ -48,13 +48,12 @@ class _Version:
         is_time = dict(rows.dtypes)[self.partition_by].startswith("timestamp")
         return F.floor((clock_stamp(moment) if is_time else moment) / GRAINS[self.grain])
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        if self.partition_by is None or not self.folders:
-            return set(self.folders)
-        return {str(row[0]) for row in rows.select(self.period(rows)).distinct().collect()}
-
-    def folders_of(self, periods: Iterable[str]) -> list[str]:
-        return [folder for period in periods for folder in self.folders.get(period, ())]
+    def folders_around(self, rows: DataFrame) -> Sequence[str]:
+        """The folders of the periods in which ``rows`` fall, or all if that cannot be told."""
+        if not self.folders or self.partition_by not in rows.columns:
+            return self.folders
+        periods = {str(row[0]) for row in rows.select(self.period(rows)).distinct().collect()}
+        return [folder for folder in self.folders if _period_of(folder) in periods]
 
 
 class StoredTable:
@@ -77,7 +76,7 @@ class StoredTable:
         self.path = path
         self._spark = spark
         self._files = Files(spark, path)
-        self._unwritten = _Version(0, None, partition_by, grain, {})
+        self._unwritten = _Version(0, None, partition_by, grain)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -88,14 +87,14 @@ class StoredTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        periods = version.folders if around is None else version.periods_of(around)
-        return self._scan(version.schema, version.folders_of(periods))
+        folders = version.folders if around is None else version.folders_around(around)
+        return self._scan(version.schema, folders)
 
     def create(self, schema: StructType | str, rows: DataFrame | None = None) -> StoredTable:
         """Create the table with ``schema`` and its first ``rows``, unless it exists."""
         if not self.exists():
             if rows is None:
-                self._publish(self._unwritten, self._scan(schema, []).schema, {})
+                self._publish(self._unwritten, as_struct(schema), [])
             else:
                 self.replace(conform(rows, schema))
         return self
@@ -105,12 +104,12 @@ class StoredTable:
         version = self._current()
         if version.partition_by not in rows.columns:
             version = dataclasses.replace(version, partition_by=None)
-        return self._commit(version, rows, superseded=set(version.folders))
+        return self._commit(version, rows, superseded=version.folders)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         version = self._current()
-        return self._commit(version, conform(rows, version.schema or rows.schema), superseded=set())
+        return self._commit(version, conform(rows, version.schema or rows.schema))
 
     def append_numbered(self, rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
         """Add ``rows`` under ids that follow the highest stored one without gaps, in ``order``."""
@@ -123,7 +122,7 @@ class StoredTable:
         version = self._current()
         if not version.folders:
             return rows
-        stored = self.read(around=rows if version.partition_by in rows.columns else None)
+        stored = self._scan(version.schema, version.folders_around(rows))
         return join_null_safe(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
     def upsert(
@@ -136,6 +135,8 @@ class StoredTable:
     ) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same key.
 
+        Only the folders that hold such a key are rewritten, so new keys cost no more than an append.
+
         Args:
             newest_by: If given, a stored row stays where it is greater in these columns.
             keep: If given, a key whose new row fails this condition leaves the table.
@@ -143,9 +144,9 @@ class StoredTable:
         version = self._current()
         schema = version.schema or rows.schema
         with cached(conform(rows, schema)) as batch:
-            touched = version.periods_of(batch)
-            stored = self._scan(schema, version.folders_of(touched))
             batch_keys = batch.select(*keys)
+            outdated = self._folders_holding(version, batch_keys, version.folders_around(batch))
+            stored = self._scan(schema, outdated)
             winners = batch
             if newest_by:
                 rivals = join_null_safe(stored, batch_keys, keys, "left_semi")
@@ -154,32 +155,38 @@ class StoredTable:
             if keep is not None:
                 winners = winners.where(keep)
             merged = join_null_safe(stored, batch_keys, keys, "left_anti").unionByName(winners)
-            self._commit(version, merged, superseded=touched)
+            self._commit(version, merged, superseded=outdated)
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the periods that appends have scattered over more than ``above`` folders."""
         version = self._current()
-        scattered = {period for period, folders in version.folders.items() if len(folders) > above}
+        per_period = Counter(map(_period_of, version.folders))
+        scattered = [folder for folder in version.folders if per_period[_period_of(folder)] > above]
         if scattered:
-            rows = self._scan(version.schema, version.folders_of(scattered))
-            self._commit(version, rows, superseded=scattered)
+            self._commit(version, self._scan(version.schema, scattered), superseded=scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped jobs use, for a retention job to remove."""
-        live = set(chain.from_iterable(self._current().folders.values()))
-        written = (
-            folder
-            for change in self._files.names(f"{self.path}/data/*")
-            for folder in self._written_folders(change).values()
-        )
-        return [f"{self.path}/{folder}" for folder in written if folder not in live]
+        changes = self._files.names(f"{self.path}/data/*")
+        written = {folder for change in changes for folder in self._written_folders(change)}
+        return sorted(f"{self.path}/{name}" for name in written.difference(self._current().folders))
+
+    def _folders_holding(
+        self, version: _Version, keys: DataFrame, candidates: Sequence[str]
+    ) -> list[str]:
+        if not candidates:
+            return []
+        folder = F.regexp_extract("file", r"(data/[^/]+/[^/]+)/[^/]+$", 1)
+        stored = self._scan(version.schema, candidates).withColumn("file", F.col("_metadata.file_path"))
+        files = join_null_safe(stored, keys, keys.columns, "left_semi").select("file").distinct()
+        return files.agg(F.collect_set(folder)).first()[0]
 
     def _scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _commit(self, base: _Version, rows: DataFrame, superseded: set[str]) -> DataFrame:
+    def _commit(self, base: _Version, rows: DataFrame, superseded: Sequence[str] = ()) -> DataFrame:
         change = uuid.uuid4().hex
         placed = rows.withColumn(_PERIOD, base.period(rows))
         if base.partition_by:
@@ -187,17 +194,14 @@ class StoredTable:
             placed = placed.hint("rebalance", _PERIOD)
         placed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{change}")
         written = self._written_folders(change)
-        folders = {key: value for key, value in base.folders.items() if key not in superseded}
-        for period, folder in written.items():
-            folders[period] = [*folders.get(period, ()), folder]
-        self._publish(base, rows.schema, folders)
-        return self._scan(rows.schema, list(written.values()))
+        self._publish(base, rows.schema, sorted({*base.folders, *written}.difference(superseded)))
+        return self._scan(rows.schema, written)
 
-    def _written_folders(self, change: str) -> dict[str, str]:
+    def _written_folders(self, change: str) -> list[str]:
         names = self._files.names(f"{self.path}/data/{change}/{_PERIOD}=*")
-        return {name.partition("=")[2]: f"data/{change}/{name}" for name in names}
+        return [f"data/{change}/{name}" for name in names]
 
-    def _publish(self, base: _Version, schema: StructType, folders: dict[str, list[str]]) -> None:
+    def _publish(self, base: _Version, schema: StructType, folders: list[str]) -> None:
         listing = {
             "schema": schema.jsonValue(),
             "partition_by": base.partition_by,
@@ -214,3 +218,7 @@ class StoredTable:
         listing = json.loads(self._files.read_text(f"{self.path}/versions/{name}"))
         listing["schema"] = StructType.fromJson(listing["schema"])
         return _Version(int(name.removesuffix(".json")), **listing)
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

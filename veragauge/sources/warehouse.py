@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veragauge.scratch import scratch_folder
 from veragauge.sources.schemas import SCHEMAS
-from veragauge.sources.scratch import scratch_folder
 from veragauge.sources.tables import StoredTable
 
 
@@ -16,8 +16,8 @@ from veragauge.sources.tables import StoredTable
 class Warehouse:
     """The stored tables under ``root``.
 
-    ``grain`` is the period by which new growing tables are partitioned. An upsert rewrites the
-    periods it touches, so choose ``day`` or ``hour`` once a month is too much to rewrite.
+    ``grain`` is the period by which new growing tables are partitioned. Replacing a stored row
+    may rewrite its whole period, so choose ``day`` or ``hour`` once a month is too much for that.
     """
 
     spark: SparkSession

@@ -14,7 +14,7 @@ def watch_run_quality(
 ) -> LiveTable:
     """Keep ``run_alerts``: the series that miss the quality gate, withdrawn once they pass.
 
-    The state is a few counters per series. A batch rewrites only the periods of its own runs.
+    The state is a few counters per series. A batch rewrites only alerts near its own.
     """
     changed = kpis.run_quality(prices).drop("valid_records", "validity_rate_pct")
     alerts = warehouse.table("run_alerts", partition_by="run_id").create(changed.schema)
