@@ -27,7 +27,7 @@ RATINGS = [
 ]
 TEXTS = [
     *("A fine, moving film.", "dull and\xa0LONG — don't\tgo", "Café 42 naïve", "", " \n", None),
-    *("word " * 49, "word " * 50, "word " * 100, "word " * 101, 'say "hi",\r\nback\\slash\\'),
+    *("word " * 49, "word " * 50, "word " * 100, "word " * 101, 'say "hi",\r\nback\\slash\\\0'),
 ]
 
 _ELEMENT = '{"area": "Flat", "month": "2023-01", "median_price_usd": 500000}'
@@ -113,7 +113,8 @@ def _generated_prices(chance: random.Random) -> list[tuple]:
     for run in range(30):
         model, first = chance.choice(MODELS), chance.randrange(30)
         for area in chance.sample([*AREAS, "port halvane"], 2):
-            for month in [*MONTHS[first : first + chance.choice([1, 3, 19, 31])], *ODD_MONTHS[run:][:1]]:
+            length = chance.choice([1, 3, 19, 31])
+            for month in MONTHS[first : first + length] + ODD_MONTHS[run : run + 1]:
                 usual = chance.randrange(600_000, 900_000, 20_005)
                 price = chance.choice(ODD_PRICES) if chance.random() < run / 100 else usual
                 if chance.random() < 0.95:
@@ -192,8 +193,10 @@ def _quality_audit(chance: random.Random, generated: list[tuple]) -> list[tuple]
     series = [(row[0], row[3], row[1]) for row in chance.sample(generated, 20)]
     series += [(_run_id(31), "constant", "Flat"), (_run_id(99), None, None)] * 5
     return [
-        (3 * number, *chance.choice(series), chance.choice(["null_price_check", "out_of_range_check"]),
-         chance.choice([8, 8, None]), chance.choice([0, 0, 1]), chance.choice([Decimal("0.125"), None]),
+        (3 * number, *chance.choice(series),
+         chance.choice(["null_price_check", "out_of_range_check"]),
+         chance.choice([8, 8, None]), chance.choice([0, 0, 1]),
+         chance.choice([Decimal("0.125"), None]),
          "info", START + timedelta(hours=chance.randrange(5)))
         for number in range(70)
     ]

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from operator import itemgetter
 from statistics import NormalDist
 
 import numpy as np
@@ -90,7 +91,7 @@ def price_key(row: dict) -> tuple:
 
 def latest_elements(elements: Iterable[dict]) -> dict[tuple, dict]:
     """The winning element of each key, with the columns of the price table."""
-    in_order = sorted(elements, key=lambda e: (e["received_at"], e["request_id"], e["element_index"]))
+    in_order = sorted(elements, key=itemgetter("received_at", "request_id", "element_index"))
     return {
         price_key(element): {
             **element,

@@ -68,7 +68,10 @@ def records(data_dir: str, name: str) -> list[dict]:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, dtype: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    dtype: str = "string",
 ) -> list:
     """What a column function gives for each of ``values``, computed in tasks like real data."""
     rows = frame(spark, f"place int, value {dtype}", enumerate(values)).repartition(2)

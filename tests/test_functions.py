@@ -23,14 +23,16 @@ def check(spark, function, expected: dict):
 
 
 def test_first_number_is_never_signed_or_rescaled(spark):
-    found = {"4": 4, "3.5/5": 3.5, "8/10": 8, "5-Mar": 5, "-3": 3, ".5": 5, "3,5/5": 3, "a 4.5": 4.5}
+    found = {"4": 4, "3.5/5": 3.5, "8/10": 8, "5-Mar": 5, "a 4.5": 4.5}
+    found |= {"-3": 3, ".5": 5, "3,5/5": 3}
     check(spark, numbers.first_number, found | dict.fromkeys(["B+", "４", "nan", "", None]))
 
 
 @few_batches
 @given(st.lists(st.text("0123456789./ -a\n٤"), min_size=40))
 def test_first_number_agrees_with_python(spark, texts):
-    assert evaluate(spark, numbers.first_number, texts) == list(map(brute_force.first_number, texts))
+    expected = [brute_force.first_number(raw) for raw in texts]
+    assert evaluate(spark, numbers.first_number, texts) == expected
 
 
 def test_strict_score_takes_only_plain_numbers_and_fifths(spark):
@@ -66,7 +68,7 @@ def test_month_labels(spark):
         "2024-02-29": "2024-02",
     }
     unreadable = ["2023-13", "2023-1", "2023/01", "2023-02-29", "Jan-9", "January-90", "2023-01\n"]
-    check(spark, months.read_month, readable | dict.fromkeys([*unreadable, "", None]))
+    check(spark, months.read_month, readable | dict.fromkeys([*unreadable, "0000-01", "", None]))
 
 
 def test_month_index_round_trips(spark):

@@ -52,7 +52,8 @@ def test_a_restart_repeats_no_stored_call(spark, warehouse, tmp_path):
 
     def generate():
         endpoints = counting_endpoint(tmp_path)
-        generation.generate_responses(table, requests, endpoints, calls_in_flight=2, calls_per_task=7)
+        small_waves = {"calls_in_flight": 2, "calls_per_task": 7}
+        generation.generate_responses(table, requests, endpoints, **small_waves)
 
     with stop_at_commit("answers", skip=1), pytest.raises(Stopped):
         generate()
@@ -81,7 +82,8 @@ def test_generated_price_answers_can_be_ingested(spark, warehouse, awkward_dir):
         return json.dumps([{"area": request["prompt"], "month": request["last_month"]}])
 
     specs = read_table(spark, awkward_dir, "price_responses")
-    answers = generation.generate_price_responses(warehouse, specs, Endpoints(endpoint), "in {area}")
+    endpoints = Endpoints(endpoint)
+    answers = generation.generate_price_responses(warehouse, specs, endpoints, "in {area}")
     assert answers.count() == specs.select("request_id").distinct().count()
     prices = ingest.ingest_price_responses(warehouse, answers).select("area", "month").distinct()
     assert_rows(prices, [("in Flat", "2023-12"), ("in Flat", "2024-03")])

@@ -42,7 +42,8 @@ def test_price_payloads_become_runs(spark, data_dir):
             "model": envelope.get("model_used"),
         }
         for index, element in enumerate(plain.objects(envelope.get("data")) or []):
-            elements.append(payload | run | plain.element_fields(element) | {"element_index": index})
+            fields = plain.element_fields(element) | {"element_index": index}
+            elements.append(payload | run | fields)
     expected = plain.latest_elements(elements).values()
     assert_records(intake.ingest_price_payloads(spark, data_dir), expected)
 
@@ -53,7 +54,7 @@ def test_reviews_are_appended_under_new_ids(spark, data_dir):
     runs = {row["batch_id"]: int(f"{row['received_at']:%Y%m%d%H%M%S}") for row in answers}
     highest = max(row["review_id"] for row in records(data_dir, "reviews"))
     expected = [
-        row | {"review_id": number, "run_id": runs[row["batch_id"]], "inserted_at": row["received_at"]}
+        dict(row, review_id=number, run_id=runs[row["batch_id"]], inserted_at=row["received_at"])
         for number, row in enumerate(plain.parsed_reviews(answers), start=highest + 1)
     ]
     assert_records(intake.ingest_review_responses(spark, data_dir), expected)
@@ -82,7 +83,8 @@ def test_run_cycle_scores_the_touched_runs(spark, data_dir):
     expected = []
     for key, rows in plain.grouped(prices, lambda r: (r["run_id"], r["model"], r["area"])).items():
         valid = sum(plain.is_plausible(row["price_usd"]) for row in rows)
-        gate = "PASS" if valid / len(rows) >= 0.95 else "WARN" if valid / len(rows) >= 0.8 else "FAIL"
+        share = valid / len(rows)
+        gate = "PASS" if share >= 0.95 else "WARN" if share >= 0.8 else "FAIL"
         known = [{"g": row["price_usd"], "a": truth.get((key[2], row["month"]))} for row in rows]
         errors = [plain.pct_error(pair) for pair in known if None not in pair.values()]
         if key[0] in touched:
@@ -98,7 +100,8 @@ def test_unusable_price_answers_are_quarantined_once(spark, warehouse, awkward_d
     expected = []
     for row in plain.once_each(awkward_dir, "price_responses"):
         found = plain.objects(plain.strict_json(row["response"], "[]"))
-        reason = "call_failed" if row["response"] is None else "empty" if found == [] else "unreadable"
+        answered = "empty" if found == [] else "unreadable"
+        reason = "call_failed" if row["response"] is None else answered
         expected += [] if found else [row | {"reason": reason}]
     assert_records(warehouse.quarantine("price_responses").read(), expected)
 

@@ -3,8 +3,11 @@
 import csv
 import uuid
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.awkward_tables import RATINGS, TEXTS
@@ -51,9 +54,10 @@ def test_ground_truth_is_loaded_with_a_report(spark, warehouse, awkward_dir, she
     )
     superseded = warehouse.table("actual_prices_superseded").read()
     assert_rows(superseded.select("line_no", "sheet_column"), [(1, "south"), (3, "north")])
-    report = {row[0]: row[2:] for row in tuples(warehouse.table("actual_prices_load_report").read())}
+    entries = tuples(warehouse.table("actual_prices_load_report").read())
+    report = {entry[0]: entry[2:] for entry in entries}
     assert report["north"] == (False, 5, 0, 1, 1, 0, 3)
-    assert {name for name, (skipped, *_) in report.items() if skipped} == {"NORTH", "mon_yr", "gone"}
+    assert {name for name, _, skipped, *_ in entries if skipped} == {"NORTH", "mon_yr", "gone"}
 
 
 def test_one_series_of_the_sheet(spark, sheet):
@@ -113,7 +117,8 @@ def test_rating_analysis_writes_both_lists(spark, warehouse, awkward_dir):
 def test_every_price_ends_up_trusted_or_quarantined(spark, warehouse, awkward_dir):
     generated, actual = read_prices(spark, awkward_dir)
     reporting.quarantine_unreliable_runs(warehouse, generated, actual, error_limit=0)
-    listed = {row[0] for row in tuples(reporting.quarantine_unreliable_runs(warehouse, generated, actual))}
+    unreliable = reporting.quarantine_unreliable_runs(warehouse, generated, actual)
+    listed = {row.run_id for row in unreliable.collect()}
     halves = plain.grouped(tuples(generated), lambda row: row[0] in listed)
     assert_rows(warehouse.table("quarantined_prices").read(), halves[True])
     assert_rows(warehouse.table("trusted_prices").read(), halves[False])
@@ -141,11 +146,34 @@ def test_auditing_continues_on_a_migrated_log(spark, warehouse, awkward_dir):
     assert_rows(log.read().where("logged_at IS NOT NULL").select("log_id"), zip(range(1, due + 1)))
 
 
-def test_syncing_twice_with_a_database_repeats_nothing(spark, warehouse, awkward_dir):
-    # Spark's bundled Derby runs inside this process, without a server or a log file.
+@pytest.fixture
+def database(spark):
+    """Spark's bundled Derby, which runs inside this process without a server or a log file."""
     silence = "java.io.OutputStream.nullOutputStream"
     spark._jvm.System.setProperty("derby.stream.error.method", silence)
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
+def test_database_reads_are_balanced_across_gaps_in_the_ids(spark, database):
+    ids = spark.range(300).selectExpr("id * 1000 + if(id < 290, 0, 10000000) AS id")
+    database.replace_table("runs", ids)
+    per_task = database.read_table("runs", "id").groupBy(F.spark_partition_id()).count()
+    assert [size for _, size in tuples(per_task)] == [100, 100, 100]
+
+
+def test_rows_loaded_twice_never_reach_the_database_table(spark, database):
+    write, repeats = DataFrameWriter.jdbc, iter([2])
+
+    def write_with_one_retry(writer, url, table, mode, properties):
+        for _ in range(next(repeats, 1) if mode == "append" else 1):
+            write(writer, url, table, mode, properties)
+
+    with mock.patch.object(DataFrameWriter, "jdbc", write_with_one_retry):
+        database.append_missing("runs", spark.range(5), "id")
+    assert database.count("runs") == 5
+
+
+def test_syncing_twice_with_a_database_repeats_nothing(spark, warehouse, awkward_dir, database):
     generated, actual = read_prices(spark, awkward_dir)
     reviews = read_table(spark, awkward_dir, "reviews")
     generated.withColumnRenamed("model", "version").write.jdbc(database.url, "generated_prices")
@@ -159,5 +187,4 @@ def test_syncing_twice_with_a_database_repeats_nothing(spark, warehouse, awkward
     assert_rows(warehouse.reviews().read().drop("request_id"), tuples(reviews))
     assert_rows(database.query("SELECT * FROM actual_prices"), tuples(actual))
     pushed_log = database.read_table("quality_audit", split_by="log_id")
-    assert pushed_log.rdd.getNumPartitions() == 3
     assert_rows(pushed_log, tuples(warehouse.audit_log().read()))

@@ -15,14 +15,14 @@ from veragauge.sources import catalog
 
 def in_one_area(spark, rows):
     names = ("run_id", "model", "month", "price_usd")
-    named = [{"area": "LA", **dict(zip(names, row, strict=True))} for row in rows]
+    named = [{"area": "Bay", **dict(zip(names, row, strict=True))} for row in rows]
     return frame(spark, "generated_prices", named)
 
 
 @pytest.fixture(scope="module")
 def actual(spark):
     prices = {"2023-01": 800_000, "2023-02": 1_000_000, "2023-04": 900_000}
-    rows = [("LA", month, Decimal(price), None, None) for month, price in prices.items()]
+    rows = [("Bay", month, Decimal(price), None, None) for month, price in prices.items()]
     return frame(spark, "actual_prices", rows)
 
 
@@ -75,14 +75,18 @@ def test_variance_suppression_uses_population_deviations(generated, actual):
     columns = ("actual_stddev", "llm_stddev", "variance_suppression_ratio", "smoothing_label")
     assert_rows(
         kpis.variance_suppression(generated, actual).select(*columns),
-        [(82_916, 58_949, 0.289, "MODERATE_SMOOTHING"), (81_650, 2_505_000, -29.6799, "LOW_SMOOTHING")],
+        [
+            (82_916, 58_949, 0.289, "MODERATE_SMOOTHING"),
+            (81_650, 2_505_000, -29.6799, "LOW_SMOOTHING"),
+        ],
     )
 
 
 def test_a_ratio_exactly_on_a_threshold_is_not_above_it(spark, actual):
     rows = [(1, "A", "2023-01", 800_000), (1, "A", "2023-02", 940_000)]
     report = kpis.variance_suppression(in_one_area(spark, rows), actual).first()
-    assert (report.variance_suppression_ratio, report.smoothing_label) == (0.3, "MODERATE_SMOOTHING")
+    assert report.variance_suppression_ratio == 0.3
+    assert report.smoothing_label == "MODERATE_SMOOTHING"
 
 
 def test_tied_models_share_a_rank_and_unscored_ones_come_first(spark, actual):
@@ -128,7 +132,8 @@ def test_gate_boundaries(spark):
 
 def test_audit_rates_round_half_to_even(spark):
     prices = [None, 1, 2, 3, *[500_000] * 28]
-    quality = kpis.run_quality(in_one_area(spark, [(1, "A", str(i), p) for i, p in enumerate(prices)]))
+    rows = [(1, "A", str(month), price) for month, price in enumerate(prices)]
+    quality = kpis.run_quality(in_one_area(spark, rows))
     assert_rows(
         audit_checks(quality).select("check_name", "failure_rate", "severity"),
         [
@@ -144,7 +149,9 @@ def test_published_views_follow_their_tables(spark, tmp_path, generated, actual)
     for name, report in kpis.all_kpis(generated, actual).items():
         assert_rows(spark.table(f"published.vw_{name}"), tuples(report))
 
-    spark.sql("INSERT INTO published.generated_prices (run_id, area, month) VALUES (9, 'LA', '2023-01')")
+    spark.sql(
+        "INSERT INTO published.generated_prices (run_id, area, month) VALUES (9, 'Bay', '2023-01')"
+    )
     catalog.publish_schema(spark, "published", str(tmp_path), tables)
     counts = {name: rows for name, _, rows in tuples(catalog.list_objects(spark, "published"))}
     assert len(counts) == 11

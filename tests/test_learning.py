@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as plain
 from tests.support import assert_rows, data_folder, frame, records, tuples
 from veragauge.jobs import training
-from veragauge.learning import failure_modes, regimes, wording
+from veragauge.learning import calibration, failure_modes, regimes, wording
 from veragauge.plans import learned
 from veragauge.sources.inputs import read_prices, read_table
 
@@ -43,11 +43,39 @@ def test_calibration_reaches_the_smallest_huber_loss(spark, data_dir):
         assert loss <= huber_loss(residuals) * 1.0001 + 1e-12
 
 
+def test_calibration_copes_with_a_few_wild_or_nearly_equal_prices(spark):
+    chance = random.Random(4)
+    truth = {f"2000-{month:02d}": chance.randint(100_000, 5_000_000) for month in range(1, 7)}
+    prices = {
+        f"model {number}": [
+            chance.randint(1, 10 ** chance.randint(1, 18)) if number % 2 else 500_000 + place % 3
+            for place in range(chance.randint(2, 6))
+        ]
+        for number in range(40)
+    }
+    generated = [
+        {"model": model, "area": "a", "month": month, "price_usd": price}
+        for model, series in prices.items()
+        for month, price in zip(truth, series, strict=False)
+    ]
+    actual = [("a", month, Decimal(price), None, None) for month, price in truth.items()]
+    tables = frame(spark, "generated_prices", generated), frame(spark, "actual_prices", actual)
+
+    lines = calibration.robust_calibration(*tables).collect()
+    assert len(lines) == len(prices)
+    for line in lines:
+        x, y = np.log(np.array(prices[line.model], float)), np.log(list(truth.values()))[: line.n]
+        pull = np.clip(y - line.intercept - line.slope * x, -0.1, 0.1)
+        # The loss is convex, so it is smallest where its gradient vanishes.
+        assert np.abs([pull.mean(), (pull * (x - x.mean()) / x.std()).mean()]).max() < 1e-4
+
+
 def test_rating_effects_solve_the_ridge_problem(spark, data_dir):
     rated = [
         ([("model", row["model"]), ("title", row["movie_title"].strip().lower())], rating)
         for row in records(data_dir, "reviews")
-        if row["movie_title"] is not None and 1 <= (rating := plain.first_number(row["rating_raw"]) or 0) <= 5
+        if row["movie_title"] is not None
+        and 1 <= (rating := plain.first_number(row["rating_raw"]) or 0) <= 5
     ]
     effects = sorted({effect for pair, _ in rated for effect in pair})
     design = np.array([[effect in pair for effect in effects] for pair, _ in rated], dtype=float)
@@ -58,6 +86,19 @@ def test_rating_effects_solve_the_ridge_problem(spark, data_dir):
     assert_rows(learned.rating_bias_effects(spark, data_dir), expected, tolerance=1e-4)
 
 
+def best_known_scatter(points: np.ndarray) -> float:
+    """The smallest within-cluster sum of squares that many plain k-means runs find."""
+    chance, scatters = np.random.default_rng(0), []
+    for _ in range(100):
+        centres = chance.choice(points, 5, replace=False)
+        for _ in range(30):
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            owner = distances.argmin(axis=1)
+            centres = np.array([points[owner == index].mean(axis=0) for index in set(owner)])
+        scatters.append(distances.min(axis=1).sum())
+    return min(scatters)
+
+
 def test_failure_modes_are_a_stable_k_means(spark, data_dir):
     stored = plain.grouped(records(data_dir, "generated_prices"), lambda row: row["run_id"])
     scored = plain.grouped((p for p in plain.pairs(data_dir) if p["g"] > 0), lambda p: p["run_id"])
@@ -74,6 +115,8 @@ def test_failure_modes_are_a_stable_k_means(spark, data_dir):
     means = points.groupby(runs.cluster).mean().to_numpy()
     nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == runs.cluster).mean() >= 0.99
+    scatter = ((points.to_numpy() - means[runs.cluster]) ** 2).sum()
+    assert scatter <= 1.2 * best_known_scatter(points.to_numpy())
     order = [(-len(members), members.min()) for _, members in runs.groupby("cluster").run_id]
     assert len(order) == 5 and order == sorted(order)
 
@@ -118,7 +161,8 @@ def test_a_model_that_ignores_a_boom_loses_a_regime(spark):
 def test_regime_weights_add_up_for_every_series(spark, data_dir):
     series = {(p["model"], p["area"]) for p in plain.pairs(data_dir) if plain.is_plausible(p["g"])}
     found = learned.price_regimes(spark, data_dir).groupBy("model", "area", "origin").sum("weight")
-    assert_rows(found, [(*key, origin, 1.0) for key in series for origin in ("actual", "generated")])
+    origins = ("actual", "generated")
+    assert_rows(found, [(*key, origin, 1.0) for key in series for origin in origins])
 
 
 def mape(rows, column: str, truth: dict) -> float:
@@ -184,18 +228,21 @@ def test_wording_predicts_held_out_ratings(spark, larger_dir):
 def test_held_out_ratings_have_no_influence(spark):
     reviews = read_table(spark, data_folder("sf0.001"), "reviews")
     tampered = reviews.withColumn("rating_raw", F.expr("if(run_id % 5 = 0, '1', rating_raw)"))
-    before, after = (wording.rating_from_text(rows).drop("rating", "gap") for rows in (reviews, tampered))
+    before = wording.rating_from_text(reviews).drop("rating", "gap")
+    after = wording.rating_from_text(tampered).drop("rating", "gap")
     assert_rows(after, tuples(before))
 
 
 def test_held_out_critics_read_more_human(spark, larger_dir):
     scored = learned.human_likeness_score(spark, larger_dir).toArrow().to_pandas()
-    texts = [row["review_text"] for n in ("reviews", "critic_reviews") for row in records(larger_dir, n)]
+    rows = records(larger_dir, "reviews") + records(larger_dir, "critic_reviews")
+    texts = [row["review_text"] for row in rows]
     assert len(scored) == sum(text is not None for text in texts)
     assert scored.human_score.between(0, 1).all()
 
     held_out = scored[scored.held_out]
-    human, made = (held_out.human_score[held_out.origin == o].to_numpy() for o in ("critic", "generated"))
+    human = held_out.human_score[held_out.origin == "critic"].to_numpy()
+    made = held_out.human_score[held_out.origin == "generated"].to_numpy()
     assert (np.sign(human[:, None] - made).mean() + 1) / 2 >= 0.9
 
 
@@ -203,4 +250,5 @@ def test_wording_models_stay_neutral_without_training_rows(spark):
     # A made-up review in a held-out run.
     reviews = frame(spark, "reviews", [{"review_id": 1, "run_id": 5, "review_text": "fine"}])
     assert wording.rating_from_text(reviews).first().text_rating == 3
-    assert wording.human_likeness(reviews, frame(spark, "critic_reviews", [])).first().human_score == 0.5
+    no_critics = frame(spark, "critic_reviews", [])
+    assert wording.human_likeness(reviews, no_critics).first().human_score == 0.5

@@ -24,7 +24,8 @@ def skewed(spark):
 @pytest.mark.parametrize("by", [[], ["grp"]])
 def test_positions_and_summaries(skewed, by):
     order, group = [F.desc_nulls_last("value"), "id"], Window.partitionBy(*by)
-    expected = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.max("id").over(group))
+    position = F.row_number().over(group.orderBy(*order))
+    expected = skewed.select("*", position, F.max("id").over(group))
     found = ordering.with_position(skewed, order, by, summary={"top": F.max("id")})
     assert_rows(found.select(*skewed.columns, "position", "top"), tuples(expected))
 
@@ -57,11 +58,13 @@ def test_ranks_see_through_rounding_noise(spark):
 
 
 def test_one_row_per_key(spark):
-    rows = frame(spark, "k string, at int, v string", [(None, 1, "x"), (None, 2, None), ("k", 0, "y")])
+    versions = [(None, 1, "x"), (None, 2, None), ("k", 0, "y")]
+    rows = frame(spark, "k string, at int, v string", versions)
     assert_rows(one_per_key(rows, ["k"], ["at"]), [(None, 2, None), ("k", 0, "y")])
     assert_rows(one_per_key(rows, ["k"], ["at"], "first"), [(None, 1, "x"), ("k", 0, "y")])
 
 
 def test_previews(skewed):
     assert [row.id for row in cleaning.preview(skewed, ["id"], 2).collect()] == [0, 1]
-    assert [row.id for row in cleaning.preview(skewed, ["id"], 2, last=True).collect()] == [1498, 1499]
+    tail = cleaning.preview(skewed, ["id"], 2, last=True)
+    assert [row.id for row in tail.collect()] == [1498, 1499]

@@ -50,7 +50,8 @@ def test_shapiro_wilk_at_every_small_size(spark, small_groups):
     samples += [[1.0, 2.0, 3.0], [1.0, 1.0, 9.0], [0.1] * 7, [0.0, 0.0, 0.0, 1.0]]
     rows = frame(spark, "g int, x double", [(g, x) for g, xs in enumerate(samples) for x in xs])
     found = normality.shapiro_wilk(rows, "x", ["g"], small_groups=small_groups)
-    assert_rows(found, [(g, len(xs), *plain.shapiro_wilk(xs)) for g, xs in enumerate(samples)], 1e-7)
+    expected = [(g, len(xs), *plain.shapiro_wilk(xs)) for g, xs in enumerate(samples)]
+    assert_rows(found, expected, 1e-7)
 
 
 def test_error_shapiro_wilk(spark, data_dir):
@@ -154,7 +155,8 @@ def test_review_variety_is_within_five_percent(spark, data_dir):
     found = {row[:2]: row[2:] for row in tuples(ratings.approx_review_variety(spark, data_dir))}
     assert found.keys() == periods.keys()
     for key, rows in periods.items():
-        exact = [len({row[name] for row in rows} - {None}) for name in ("movie_title", "review_text")]
+        columns = ("movie_title", "review_text")
+        exact = [len({row[column] for row in rows} - {None}) for column in columns]
         assert found[key][0] == len(rows)
         assert found[key][1:] == pytest.approx(exact, rel=0.05)
 
@@ -181,7 +183,7 @@ def test_bootstrap_matches_a_plain_bootstrap_over_runs(spark):
 def test_bootstrap_keeps_its_width_when_runs_share_buckets(spark):
     runs = 100_000
     generated = spark.range(runs).selectExpr(
-        "id AS run_id", "'m' AS model", "'a' AS area", "'2023-01' AS month", "100000 + id AS price_usd"
+        "id run_id", "'m' model", "'a' area", "'2023-01' AS month", "100000 + id price_usd"
     )
     actual = frame(spark, "actual_prices", [("a", "2023-01", Decimal(100_000), None, None)])
     interval = sampling.bootstrap_mape_interval(generated, actual).first()
@@ -202,6 +204,7 @@ def test_balanced_sample(spark):
         assert abs(np.mean(places) - (len(ids) - 1) / 2) <= 0.15 * len(ids)
 
     shuffled = read_table(spark, data_dir, "reviews").repartition(7)
-    again, other = (sampling.balanced_sample(shuffled, "review_id", ["model"], seed=s) for s in (42, 1))
-    chosen = [{row.review_id for row in rows} for rows in (sampled, again.collect(), other.collect())]
+    redrawn = (sampling.balanced_sample(shuffled, "review_id", ["model"], seed=s) for s in (42, 1))
+    samples = [sampled, *(rows.collect() for rows in redrawn)]
+    chosen = [{row.review_id for row in rows} for rows in samples]
     assert chosen[0] == chosen[1] != chosen[2]

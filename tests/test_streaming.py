@@ -90,7 +90,8 @@ def test_rating_windows(spark, run_with_a_stop, awkward_dir):
 
 
 def test_fallback_outages(run_with_a_stop, awkward_dir):
-    outages = run_with_a_stop(monitors.watch_fallback_outages, "price_responses", "fallback_outages")
+    watch = monitors.watch_fallback_outages
+    outages = run_with_a_stop(watch, "price_responses", "fallback_outages")
     assert_matches_sql(outages, duckdb_over(awkward_dir), FALLBACK_OUTAGES)
 
 

@@ -40,13 +40,14 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     (shared,) = set(before.inputFiles()) & set(table.read().inputFiles())
     assert "202402" in shared
     assert before.count() == 3
-    assert [Path(folder).name for folder in table.unused_folders()] == ["_period=202401"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["_period=202401", "000000000001.json"]
 
 
 def test_upserting_new_keys_rewrites_nothing(spark, table):
     table.upsert(frame(spark, SCHEMA, [(JANUARY, "b", 4)]), KEY)
     assert table.read().count() == 4
-    assert table.unused_folders() == []
+    assert not any("/data/" in path for path in table.unused_paths())
 
 
 def test_upsert_can_let_newer_stored_rows_stand(spark, table):
@@ -68,8 +69,10 @@ def test_a_stopped_change_leaves_no_trace(spark, table):
 
 def test_ids_continue_after_the_highest(spark, table, warehouse):
     rows = frame(spark, "run_id bigint, name string", [(JANUARY, "z"), (FEBRUARY, "y")])
-    assert_rows(table.append_numbered(rows, "value", ["name"]), [(FEBRUARY, "y", 4), (JANUARY, "z", 5)])
-    assert_rows(warehouse.table("new").append_numbered(rows, "id", ["name"]).select("id"), [[1], [2]])
+    added = table.append_numbered(rows, "value", ["name"])
+    assert_rows(added, [(FEBRUARY, "y", 4), (JANUARY, "z", 5)])
+    first_ever = warehouse.table("new").append_numbered(rows, "id", ["name"])
+    assert_rows(first_ever.select("id"), [(1,), (2,)])
 
 
 def test_compacting_keeps_the_rows(spark, table):
@@ -90,7 +93,8 @@ def test_a_second_writer_of_one_version_is_refused(spark, tmp_path):
 def test_a_warehouse_serves_as_an_input_folder(spark, warehouse, table):
     assert inputs.read_texts(spark, warehouse.root, "t").count() == table.read().count()
     with pytest.raises(FileNotFoundError, match=r"movies\.parquet, .*sheet\.csv"):
-        inputs.require_inputs(spark, warehouse.root, ["t", "movies"], [f"{warehouse.root}/sheet.csv"])
+        sheet = f"{warehouse.root}/sheet.csv"
+        inputs.require_inputs(spark, warehouse.root, ["t", "movies"], [sheet])
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -163,6 +164,7 @@ def migrate_audit_log(run: _Run) -> None:
 def kpi_report(run: _Run) -> None:
     """Reload the truth, write all KPI reports, audit the runs and show the model ranking."""
     args = run.args
+    run.warehouse.audit_log(run.history("quality_audit"))
     ranking = reporting.kpi_report(run.warehouse, args.input, args.sheet, args.month_column)
     ranking.orderBy("accuracy_rank").show(truncate=False)
 
@@ -278,10 +280,10 @@ def show(run: _Run) -> None:
 
 @_command("table")
 def compact(run: _Run) -> None:
-    """Merge a stored table's scattered folders, and print those that may now be removed."""
+    """Merge a stored table's scattered folders, and print the paths that may now be removed."""
     table = run.warehouse.table(run.args.table)
     table.compact()
-    print(*table.unused_folders(), sep="\n")
+    print(*table.unused_paths(), sep="\n")
 
 
 @_command("table", "to", "format")
@@ -302,5 +304,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("veragauge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     args.function(_Run(spark, args, Warehouse(spark, args.output, args.grain)))

@@ -23,8 +23,8 @@ _CENTURY_PIVOT = 69
 
 _KEY = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
 _NAME = "(?i:" + "|".join(name[:3] for name in MONTH_NAMES) + ")"
-_NUMERIC_LABEL = rf"\A{_KEY}(?:-[0-9]{{2}})?\z"
-_NAMED_LABEL = rf"\A(?:{_NAME}-(?:[0-9]{{4}}|[0-9]{{2}})|[0-9]{{1,2}}-{_NAME})\z"
+_NUMERIC_LABEL = rf"\A(?!0000){_KEY}(?:-[0-9]{{2}})?\z"
+_NAMED_LABEL = rf"\A(?:{_NAME}-(?!0000)(?:[0-9]{{4}}|[0-9]{{2}})|[0-9]{{1,2}}-{_NAME})\z"
 
 
 def is_month(text: Column) -> Column:

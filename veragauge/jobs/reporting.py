@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from veragauge.jobs.audit import log_checks
 from veragauge.jobs.loading import load_ground_truth
 from veragauge.operators import accuracy, kpis, ratings
+from veragauge.operators.grouping import broadcast_if_small
 from veragauge.operators.normality import normality_report
 from veragauge.operators.pairing import compare_monthly, monthly_errors
 from veragauge.rules import EVALUATION_MONTHS, Bounds
@@ -36,9 +37,12 @@ def kpi_report(
 
 
 def price_error_analysis(
-    warehouse: Warehouse, generated: DataFrame, actual: DataFrame, months: Bounds = EVALUATION_MONTHS
+    warehouse: Warehouse,
+    generated: DataFrame,
+    actual: DataFrame,
+    months: Bounds = EVALUATION_MONTHS,
 ) -> DataFrame:
-    """Write the monthly comparison and run accuracy, and report each model's errors in ``months``."""
+    """Write the monthly comparison and run accuracy; report each model's errors in ``months``."""
     compared = warehouse.table("monthly_comparison").replace(compare_monthly(generated, actual))
     warehouse.table("run_accuracy").replace(accuracy.run_accuracy(generated, actual))
     report = normality_report(monthly_errors(compared, months), "error", ["model"])
@@ -61,6 +65,7 @@ def quarantine_unreliable_runs(
     """
     verdicts = accuracy.unreliable_runs(generated, actual, error_limit)
     unreliable = warehouse.table("unreliable_runs").replace(verdicts)
+    listed = broadcast_if_small(unreliable.select("run_id"))
     for name, how in (("quarantined_prices", "left_semi"), ("trusted_prices", "left_anti")):
-        warehouse.table(name).replace(generated.join(unreliable.select("run_id"), "run_id", how))
+        warehouse.table(name).replace(generated.join(listed, "run_id", how))
     return unreliable

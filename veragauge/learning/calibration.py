@@ -5,6 +5,8 @@ fitted together: one Spark pass evaluates the loss and its derivatives at a few
 model, and only those sums come back to choose the next trials.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -14,18 +16,27 @@ from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
 from veragauge.scratch import materialize
 
-# How much curvature each trial step credits to the points in the linear part of the loss. Full
-# credit is reweighted least squares, which always descends; none would be Newton's method.
-_DAMPING = (1.0, 0.3, 0.06, 0.005, 1e-5)
-_RELATIVE_GAIN = 1e-7
-_NEGLIGIBLE_LOSS = 1e-14
+# How much curvature a trial step credits to the points in the linear part of the loss. Full credit
+# is reweighted least squares, which always descends; none would be Newton's method. Most models
+# settle in the first passes, and the few that do not get a finer choice of steps.
+_FIRST_DAMPINGS = (1.0, 0.2, 1e-6)
+_LATER_DAMPINGS = tuple(3.0**-power for power in range(20))
+_FIRST_PASSES = 4
 _MOST_PASSES = 200
 
-_LINES = pa.schema({"model": pa.string(), "centre": "f8", "level": "f8", "slope": "f8"})
+# A gain below this share of the loss, or below this amount, is not worth another pass.
+_RELATIVE_GAIN = 1e-8
+_ABSOLUTE_GAIN = 1e-15
+
+# A line has the height ``level`` at ``centre``, and climbs by ``rise`` over ``span``. Measuring
+# from the middle of a model's own prices keeps the steps well conditioned.
+_LINES = pa.schema(
+    {"model": pa.string(), **dict.fromkeys(("centre", "span", "level", "rise"), pa.float64())}
+)
 
 
 def robust_calibration(generated: DataFrame, actual: DataFrame, delta: float = 0.1) -> DataFrame:
-    """``n``, ``intercept``, ``slope`` and ``mean_loss`` per model with two distinct positive prices.
+    """``n``, ``intercept``, ``slope`` and ``mean_loss`` of each model whose positive prices vary.
 
     Residuals up to ``delta`` count by their square, and larger ones only by their size.
     """
@@ -33,22 +44,24 @@ def robust_calibration(generated: DataFrame, actual: DataFrame, delta: float = 0
         pair_with_truth(generated.where("price_usd > 0"), actual)
         .groupBy("model", "price_usd", "actual_cents")
         .count()
-        .selectExpr("model", "price_usd", "ln(price_usd) x", "ln(actual_cents / 100) y", "count")
-    )
+    ).selectExpr("*", "ln(price_usd) AS x", "ln(actual_cents / 100) AS y")
     starts = points.groupBy("model").agg(
         F.expr("min(price_usd) < max(price_usd) AS varied"),
         F.expr("sum(count * x) / sum(count) AS centre"),
+        F.expr("coalesce(nullif(max(x) - min(x), 0), 1) AS span"),
         F.expr("sum(count * y) / sum(count) AS level"),
     )
-    trials = starts.where("varied").selectExpr("model", "centre", "level", "1D AS slope").toArrow()
+    trials = starts.where("varied").drop("varied").withColumn("rise", F.col("span")).toArrow()
 
     best: dict[str | None, Row] = {}
-    for _ in range(_MOST_PASSES):
-        improved = {}
-        for fit in _evaluate(points, trials, delta).collect():
-            if fit.model not in best or fit.mean_loss < best[fit.model].mean_loss:
-                best[fit.model] = improved[fit.model] = fit
-        lines = [line for fit in improved.values() for line in _next_lines(fit)]
+    for passes in range(_MOST_PASSES):
+        dampings = _FIRST_DAMPINGS if passes < _FIRST_PASSES else _LATER_DAMPINGS
+        worst_first = sorted(_evaluate(points, trials, delta).collect(), key=lambda f: -f.mean_loss)
+        lines = []
+        for model, fit in {fit.model: fit for fit in worst_first}.items():
+            if model not in best or _is_worthwhile(best[model].mean_loss - fit.mean_loss, fit):
+                best[model] = fit
+                lines += _next_lines(fit, dampings)
         if not lines:
             break
         trials = pa.Table.from_pylist(lines, _LINES)
@@ -57,7 +70,7 @@ def robust_calibration(generated: DataFrame, actual: DataFrame, delta: float = 0
 
     chosen = pa.Table.from_pylist([fit.asDict() for fit in best.values()], _LINES)
     return _evaluate(points, chosen, delta).selectExpr(
-        "model", "n", "level - slope * centre AS intercept", "slope", "mean_loss"
+        "model", "n", "level - rise / span * centre intercept", "rise / span slope", "mean_loss"
     )
 
 
@@ -65,7 +78,7 @@ def _evaluate(points: DataFrame, lines: pa.Table, delta: float) -> DataFrame:
     """The mean loss of each line, the pull on it, and its curvature from near and far points."""
     residuals = (
         attach_summary(points, points.sparkSession.createDataFrame(lines), ["model"])
-        .selectExpr("*", "x - centre AS dx", "y - level - slope * (x - centre) AS r")
+        .selectExpr("*", "(x - centre) / span AS dx", "y - level - rise * dx AS r")
         .selectExpr("*", f"greatest(least(r, {delta}D), -{delta}D) AS pull")
         .selectExpr("*", "if(pull = r, 1, 0) AS near", "if(pull = r, 0, pull / r) AS far")
     )
@@ -86,13 +99,16 @@ def _evaluate(points: DataFrame, lines: pa.Table, delta: float) -> DataFrame:
     )
 
 
-def _next_lines(fit: Row) -> list[dict]:
+def _next_lines(fit: Row, dampings: Sequence[float]) -> list[dict]:
     """The lines to try next, or none if even the boldest step promises no real gain."""
     near, far, pull = np.array(fit.near), np.array(fit.far), np.array(fit.pull)
-    steps = [np.linalg.pinv(near + damping * far) @ pull for damping in _DAMPING]
-    if pull @ steps[-1] <= _RELATIVE_GAIN * fit.mean_loss + _NEGLIGIBLE_LOSS:
+    steps = [np.linalg.pinv(near + damping * far) @ pull for damping in dampings]
+    if not _is_worthwhile(pull @ steps[-1], fit):
         return []
     return [
-        {**fit.asDict(), "level": fit.level + lift, "slope": fit.slope + turn}
-        for lift, turn in steps
+        {**fit.asDict(), "level": fit.level + lift, "rise": fit.rise + turn} for lift, turn in steps
     ]
+
+
+def _is_worthwhile(gain: float, fit: Row) -> bool:
+    return gain > _RELATIVE_GAIN * fit.mean_loss + _ABSOLUTE_GAIN

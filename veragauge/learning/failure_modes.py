@@ -6,7 +6,7 @@ fixed size that summarises all runs. Lloyd's steps then run on Spark until the c
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled, spread
@@ -94,28 +94,37 @@ def _settle(runs: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Run Lloyd's steps until almost no run is nearer to the mean of another cluster."""
     earlier = None
     for _ in range(_MOST_PASSES):
-        before = F.lit(-1) if earlier is None else _nearest(earlier)["centre"]
-        clusters = sorted(
-            runs.withColumn("_own", _nearest(centres))
-            .groupBy("_own.centre")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("_own.centre") != before).alias("moved"),
-                F.array(*(F.avg(axis) for axis in _AXES)).alias("mean"),
-                F.max(F.array("_own.distance", *_AXES)).alias("farthest"),
-            )
-            .collect()
-        )
+        clusters = _assign(runs, centres, earlier)
         if sum(c.moved for c in clusters) <= _STABLE_SHARE * sum(c.size for c in clusters):
             return earlier
-        earlier, centres = centres, np.array([c.mean for c in clusters]).round(12)
-        distance, *outlier = max(c.farthest for c in clusters)
-        if len(centres) < k and distance > 0:
+        means = np.array([c.mean for c in clusters]).round(12)
+        varied = [c.centre for c in clusters if c.varied]
+        if len(means) < k and varied:
             # A cluster is missing or has emptied, so the worst-placed run starts a new one.
-            earlier, centres = None, np.vstack([centres, outlier])
+            own = _nearest(centres)
+            worst = runs.where(own["centre"].isin(varied)).orderBy(own["distance"].desc(), *_AXES)
+            earlier, centres = None, np.vstack([means, tuple(worst.select(*_AXES).first())])
+        else:
+            earlier, centres = centres, means
     raise RuntimeError(f"The clusters did not settle in {_MOST_PASSES} passes")
 
 
+def _assign(runs: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> list[Row]:
+    """A summary of the runs nearest to each centre, and how many have left an ``earlier`` one."""
+    before = F.lit(-1) if earlier is None else _nearest(earlier)["centre"]
+    clusters = (
+        runs.withColumn("_own", _nearest(centres))
+        .groupBy("_own.centre")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(F.col("_own.centre") != before).alias("moved"),
+            F.array(*(F.avg(axis) for axis in _AXES)).alias("mean"),
+            F.greatest(*(F.max(axis) > F.min(axis) for axis in _AXES)).alias("varied"),
+        )
+    )
+    return sorted(clusters.collect())
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` to the nearest ``centre``, and that centre's index."""
     options = []

@@ -77,7 +77,7 @@ def learn_weights(generated: DataFrame, actual: DataFrame, before: str) -> DataF
 
 
 def blend_prices(generated: DataFrame, weights: DataFrame, since: str) -> DataFrame:
-    """Per area and month from ``since`` on, the plain and the weighted mean of the models' means."""
+    """Per area and month from ``since`` on, the plain and weighted mean of the models' means."""
     estimates = monthly_mean(_usable_since(generated, since))
     blend = "sum(weight * predicted_price) / sum(weight)"
     return (

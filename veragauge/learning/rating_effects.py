@@ -73,7 +73,8 @@ def rating_bias_effects(
         # No eigenvalue of the system is below the penalty, so this residual bounds the error.
         enough=tolerance * penalty,
     )
-    model_effects = per_model.select(F.lit("model"), "model", "sum(n)", lookup(effects)[F.col("model")])
+    own_effect = lookup(effects)[F.col("model")]
+    model_effects = per_model.select(F.lit("model"), "model", "sum(n)", own_effect)
     title_effects = titles.select(
         F.lit("title"), "title", "title_n", shrunk(title_excess - explained_by(effects))
     )

@@ -47,7 +47,7 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
 
 
 def human_likeness(reviews: DataFrame, critics: DataFrame) -> DataFrame:
-    """For each text of either ``origin``, a ``human_score`` from 0 to 1: how like a critic it is."""
+    """A ``human_score`` from 0 to 1 for each text of either ``origin``: how critic-like it is."""
     columns = ["origin", "id", "model", "held_out"]
     generated = (F.lit("generated"), "review_id", "model", _held_out("run_id"), "review_text")
     human = (F.lit("critic"), "ordinal", F.lit(None), _held_out("ordinal"), "review_text")
@@ -71,7 +71,9 @@ def _bag_of_tokens(rows: DataFrame, name: str, binary: bool = False) -> DataFram
     """The rows that have a text, with a vector of its token counts in its place."""
     tokens = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
     texts = rows.where("review_text IS NOT NULL").withColumn("tokens", tokens)
-    hashing = HashingTF(inputCol="tokens", outputCol=name, numFeatures=_HASHED_TOKENS, binary=binary)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol=name, numFeatures=_HASHED_TOKENS, binary=binary
+    )
     return hashing.transform(texts).drop("review_text", "tokens")
 
 

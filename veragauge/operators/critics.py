@@ -18,6 +18,7 @@ from veragauge.functions.numbers import (
 )
 from veragauge.functions.text import title_key
 from veragauge.operators.cleaning import valid_rows
+from veragauge.operators.grouping import broadcast_if_small
 from veragauge.operators.ordering import with_position
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
@@ -60,7 +61,8 @@ def score_formats(critics: DataFrame) -> DataFrame:
 
 def critic_benchmark(movies: DataFrame, critics: DataFrame) -> DataFrame:
     """Every critic's review with its repaired score and the title of its film, if known."""
-    titled = repair_critic_scores(critics).join(movies.select("link", "movie_title"), "link", "left")
+    titles = broadcast_if_small(movies.select("link", "movie_title"))
+    titled = repair_critic_scores(critics).join(titles, "link", "left")
     return titled.select(
         "ordinal", "link", "movie_title", "review_score", "val_rating", "review_text"
     )
@@ -69,7 +71,7 @@ def critic_benchmark(movies: DataFrame, critics: DataFrame) -> DataFrame:
 def critic_reviews_for(movies: DataFrame, critics: DataFrame, *titles: str) -> DataFrame:
     """The critics' reviews of the films with exactly these titles, or of every title if none."""
     wanted = movies.where(F.col("movie_title").isin(*titles)) if titles else movies
-    return critics.join(_first_links(wanted, F.col("movie_title")), "link")
+    return critics.join(broadcast_if_small(_first_links(wanted, F.col("movie_title"))), "link")
 
 
 def critic_validation(movies: DataFrame, critics: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def align_entries(movies: DataFrame, critics: DataFrame, reviews: DataFrame) ->
         .selectExpr("movie_title", "stack(2, true, link, false, key) AS (by_critic, film)")
     )
     return (
-        numbered.join(series, ["by_critic", "film"])
+        numbered.join(broadcast_if_small(series), ["by_critic", "film"])
         .groupBy("movie_title", (F.col("position") - 1).alias("entry_index"))
         .agg(
             F.expr("max(value) FILTER (WHERE by_critic) AS val_rating"),

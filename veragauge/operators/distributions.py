@@ -23,8 +23,8 @@ _EDGE_SLACK = 1e-9
 _FENCE_SLACK = 1e-14
 _SMALLEST_DENSITY = 1e-300
 
-# A sketch places a quantile to within 1 / accuracy of the rows; the margin is ten times that.
-_SKETCH_ACCURACY = 10_000
+# A sketch places a quantile to within 1 / accuracy of the rows; the margin is five times that.
+_SKETCH_ACCURACY = 5_000
 _SKETCH_MARGIN = 0.001
 
 
@@ -64,9 +64,11 @@ def exact_median(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     cannot change the median, and leaves about one value in five hundred to be ranked.
     """
     values = rows.select(*by, column).dropna(subset=column)
-    ends = F.percentile_approx(column, [0.5 - _SKETCH_MARGIN, 0.5 + _SKETCH_MARGIN], _SKETCH_ACCURACY)
+    around_middle = [0.5 - _SKETCH_MARGIN, 0.5 + _SKETCH_MARGIN]
+    ends = F.percentile_approx(column, around_middle, _SKETCH_ACCURACY)
     bracket = F.when(F.count("*") >= _SKETCH_ACCURACY, ends).alias("_bracket")
-    bracketed = attach_summary(values, materialize(values.groupBy(*by).agg(bracket)), by)
+    brackets = materialize(_in_few_tasks(values).groupBy(*by).agg(bracket))
+    bracketed = attach_summary(values, brackets, by)
     clamped = F.least(F.greatest(column, F.col("_bracket")[0]), F.col("_bracket")[1])
     counts = value_counts(bracketed.withColumn(column, clamped), column, by)
     return quantiles_of_counts(counts, column, {"median": 0.5}, by).drop("n")
@@ -78,7 +80,8 @@ def approximate_quantiles(
     """One row per group and ``percentile``, from a mergeable sketch built in a single pass."""
     shares = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx(column, shares, _SKETCH_ACCURACY).alias("_estimates")
-    sketches = rows.dropna(subset=column).groupBy(*by).agg(F.count("*").alias("n"), estimates)
+    values = _in_few_tasks(rows.dropna(subset=column))
+    sketches = values.groupBy(*by).agg(F.count("*").alias("n"), estimates)
     listed = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "_estimates"))
     lines = sketches.select(*by, "n", listed.alias("percentile", column))
     return lines.select(*by, "percentile", "n", column)
@@ -185,6 +188,13 @@ def kernel_density(
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so their number follows the cluster and not the data."""
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_width))
+
+
 def _fences(k: float) -> tuple[str, str]:
     return f"q1 - {k} * (q3 - q1)", f"q3 + {k} * (q3 - q1)"
 

@@ -12,8 +12,9 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if its files are small enough; starts no job.
 
-    Lookups by model or area have so few keys that a shuffle would crowd the large side into a few
-    tasks. A lookup beyond the limit is left to a shuffle join, whose skewed keys Spark splits.
+    A shuffle would crowd the rows of a busy model, run or film into a few tasks. A lookup beyond
+    the limit is left to a shuffle join, in which Spark splits such keys. It can only do so if the
+    lookup is not an aggregate on the join key, so materialize one of those first.
     """
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup

@@ -97,7 +97,7 @@ def mape_summary(accuracy: DataFrame) -> DataFrame:
 
 
 def block_bias(accuracy: DataFrame, block_size: int = 20) -> DataFrame:
-    """Drift between eras: the mean bias in :func:`monthly_accuracy` per block of observed months."""
+    """Drift between eras: the mean bias in :func:`monthly_accuracy` per block of months seen."""
     series = Window.partitionBy("model", "area").orderBy("month")
     block = F.floor((F.row_number().over(series) - 1) / block_size).cast("int")
     return (

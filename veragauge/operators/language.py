@@ -27,7 +27,8 @@ def language_profile(reviews: DataFrame, critics: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("uses"))
     )
     totals = counts.groupBy("by_critic", "model").agg(F.sum("uses").alias("words"))
-    shares = attach_summary(counts, totals, ["by_critic", "model"]).selectExpr("*", "uses / words p")
+    shares = attach_summary(counts, totals, ["by_critic", "model"])
+    shares = shares.withColumn("p", F.col("uses") / F.col("words"))
 
     # A word has one row per model, so the critics' share q is found within a small window.
     critic_share = F.max(F.when(F.col("by_critic"), F.col("p"))).over(Window.partitionBy("word"))
@@ -41,4 +42,5 @@ def language_profile(reviews: DataFrame, critics: DataFrame) -> DataFrame:
         F.expr(f"greatest(1 - coalesce({overlap}, 0), 0) AS critic_divergence"),
     )
     critics_wrote = totals.select(F.bool_or("by_critic")).scalar()
-    return profile.withColumn("critic_divergence", F.when(critics_wrote, F.col("critic_divergence")))
+    divergence = F.when(critics_wrote, F.col("critic_divergence"))
+    return profile.withColumn("critic_divergence", divergence)

@@ -213,7 +213,8 @@ def _finish_shapiro(sums: DataFrame) -> DataFrame:
     log_gap = F.ln(1 - w)
     squeezed = -F.ln(F.greatest(polynomial(n, _SMALL_LIMIT) - log_gap, F.lit(1e-300)))
     small = (squeezed - polynomial(n, _SMALL_MEAN)) * F.exp(-polynomial(n, _SMALL_LOG_SD))
-    large = (log_gap - polynomial(F.ln(n), _LARGE_MEAN)) * F.exp(-polynomial(F.ln(n), _LARGE_LOG_SD))
+    log_n = F.ln(n)
+    large = (log_gap - polynomial(log_n, _LARGE_MEAN)) * F.exp(-polynomial(log_n, _LARGE_LOG_SD))
     p_value = (
         F.when(w.isNull(), None)
         .when(w == 1, 1.0)

@@ -15,6 +15,8 @@ from veragauge.rules import RATING_SCALE, Bounds
 
 # Distinct counts use sketches of 2^14 registers, whose standard error is under one percent.
 _SKETCH_BITS = 14
+# The sketches of all tasks are merged in this many lanes first, not all in one place.
+_SKETCH_LANES = 128
 
 
 def clean_ratings(reviews: DataFrame, column: str = "rating_raw") -> DataFrame:
@@ -80,7 +82,7 @@ def daily_mean_rating(reviews: DataFrame) -> DataFrame:
 
 
 def rating_windows(reviews: DataFrame, days: int = 7, scale: Bounds = RATING_SCALE) -> DataFrame:
-    """Each model's ratings over windows of ``days`` that start every midnight. Takes a stream too."""
+    """Each model's ratings over windows of ``days`` starting every midnight. Takes a stream too."""
     starts = f"explode(transform(sequence(0, {days - 1}), age -> date_sub(date(inserted_at), age)))"
     return (
         clean_ratings(reviews)
@@ -148,9 +150,11 @@ def review_variety(reviews: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(nvl2({of}, xxhash64({of}), NULL), {_SKETCH_BITS}) AS {name}")
         for name, of in counted.items()
     )
-    months = reviews.groupBy("model", month_of(F.col("inserted_at")).alias("month"))
+    lane = (F.spark_partition_id() % _SKETCH_LANES).alias("lane")
+    dated = reviews.select("*", month_of(F.col("inserted_at")).alias("month"), lane)
     return (
-        months.agg(F.count("*").alias("review_count"), *sketches)
+        dated.groupBy("model", "month", "lane")
+        .agg(F.count("*").alias("review_count"), *sketches)
         .withColumn("period", F.explode(F.array("month", F.lit("all"))))
         .groupBy("model", "period")
         .agg(

@@ -108,7 +108,7 @@ def volatility_ranking(actual: DataFrame) -> DataFrame:
 
 
 def impute_gaps(actual: DataFrame) -> DataFrame:
-    """Fill the missing months inside each series along a straight line, marking them ``imputed``."""
+    """Fill the missing months inside each series along a straight line, marked as ``imputed``."""
     known = actual.select(
         "area",
         month_index(F.col("month")).alias("start"),

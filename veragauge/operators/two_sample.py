@@ -74,7 +74,8 @@ def mann_whitney(rows: DataFrame, column: str, group: str) -> DataFrame:
         .selectExpr("groups[a] AS a", "groups[b] AS b", "duel.*")
         .selectExpr("*", "double(a.n) * b.n AS combinations", "double(a.n + b.n) AS pooled")
     )
-    variance = "combinations * (pow(pooled, 3) - b.cubes - added_cubes) / 12 / pooled / (pooled - 1)"
+    untied = "pow(pooled, 3) - b.cubes - added_cubes"
+    variance = f"combinations * ({untied}) / (12 * pooled * (pooled - 1))"
     varied = "least(a.lowest, b.lowest) < greatest(a.highest, b.highest)"
     return duels.selectExpr(
         f"a.name AS {group}_a",

@@ -26,6 +26,7 @@ FALLBACK_OUTAGES = """
         WINDOW w AS (PARTITION BY model ORDER BY received_at, request_id))
     SELECT model, min(received_at) AS started_at, max(received_at) AS ended_at,
            count(*) AS requests, count(call_error) AS failed_calls
-    FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY model ORDER BY received_at) AS outage
+    FROM (SELECT *,
+                 count(*) FILTER (begins) OVER (PARTITION BY model ORDER BY received_at) AS outage
           FROM calls)
     GROUP BY model, outage"""

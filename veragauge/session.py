@@ -25,5 +25,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the session, leaving the choice of cluster to ``spark-submit`` by default."""
-    builder = SparkSession.builder.appName("veragauge").config(map={**_SETTINGS, **(settings or {})})
+    chosen = {**_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("veragauge").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from veragauge.operators.ordering import with_position
 from veragauge.sources.schemas import conform
 
+# A quote inside a cell is doubled, and no other character is special. All headers must agree.
+_DIALECT = {"header": True, "enforceSchema": False, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_csv(
     spark: SparkSession,
@@ -27,11 +30,10 @@ def read_csv(
         order_column: A column that holds the order of the lines. If the files lack it, lines are
             numbered from 1 by file name and place in the file.
         multi_line: Whether quoted cells may hold line breaks. Such a file is read by one task, so
-            large inputs should come as many files.
+            large inputs should come as many files. In a CRLF file those breaks are read as LF.
     """
-    lines = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    ).withColumnsRenamed(dict(renames or {}))
+    lines = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    lines = lines.withColumnsRenamed(dict(renames or {}))
     if order_column in lines.columns:
         lines = lines.withColumn(order_column, F.col(order_column).cast("bigint"))
     elif order_column:

@@ -63,7 +63,8 @@ def require_inputs(
     spark: SparkSession, data_dir: str, tables: Sequence[str], paths: Sequence[str] = ()
 ) -> None:
     """Fail before any work is done if tables or other paths are missing, naming all at once."""
-    missing = [table_path(data_dir, name) for name in tables if not has_table(spark, data_dir, name)]
+    absent = (name for name in tables if not has_table(spark, data_dir, name))
+    missing = [table_path(data_dir, name) for name in absent]
     missing += [path for path in paths if not Files(spark, path).exists(path)]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")

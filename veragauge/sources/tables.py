@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Sequence
@@ -32,6 +33,8 @@ GRAINS = {"month": 10**8, "day": 10**6, "hour": 10**4}
 
 _PERIOD = "_period"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
@@ -135,7 +138,7 @@ class StoredTable:
     ) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same key.
 
-        Only the folders that hold such a key are rewritten, so new keys cost no more than an append.
+        Only the folders that hold such a key are rewritten, so new keys are merely appended.
 
         Args:
             newest_by: If given, a stored row stays where it is greater in these columns.
@@ -165,11 +168,17 @@ class StoredTable:
         if scattered:
             self._commit(version, self._scan(version.schema, scattered), superseded=scattered)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that only older versions or stopped jobs use, for a retention job to remove."""
+    def unused_paths(self) -> list[str]:
+        """What only older versions or stopped jobs use, for a retention job to remove.
+
+        Ask while no job is writing, as a change under way is not part of the table yet.
+        """
         changes = self._files.names(f"{self.path}/data/*")
         written = {folder for change in changes for folder in self._written_folders(change)}
-        return sorted(f"{self.path}/{name}" for name in written.difference(self._current().folders))
+        older = sorted(self._files.names(f"{self.path}/versions/*.json"))[:-1]
+        unused = sorted(written.difference(self._current().folders))
+        unused += [f"versions/{name}" for name in older]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _folders_holding(
         self, version: _Version, keys: DataFrame, candidates: Sequence[str]
@@ -177,7 +186,7 @@ class StoredTable:
         if not candidates:
             return []
         folder = F.regexp_extract("file", r"(data/[^/]+/[^/]+)/[^/]+$", 1)
-        stored = self._scan(version.schema, candidates).withColumn("file", F.col("_metadata.file_path"))
+        stored = self._scan(version.schema, candidates).selectExpr("*", "_metadata.file_path file")
         files = join_null_safe(stored, keys, keys.columns, "left_semi").select("file").distinct()
         return files.agg(F.collect_set(folder)).first()[0]
 
@@ -210,6 +219,7 @@ class StoredTable:
         }
         name = f"{base.number + 1:012d}.json"
         self._files.publish_text(f"{self.path}/versions", name, json.dumps(listing))
+        _log.info("%s is now at version %d", self.path, base.number + 1)
 
     def _current(self) -> _Version:
         name = self._files.last_name(f"{self.path}/versions/*.json")
