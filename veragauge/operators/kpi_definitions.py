@@ -8,6 +8,7 @@ Five KPIs are rolled up from *cells*, which hold the totals of one model, area a
 number of cells does not grow with the number of runs, so all exact decimal arithmetic and every
 window happens after the large table has been reduced. A difference or bias is the true price minus
 the generated one. Null prices count as samples and weigh the true means, but enter no other mean.
+Multiplying by a ``BD`` literal moves a product into decimals, where it cannot overflow.
 """
 
 from veragauge.functions.arithmetic import exact_sum, rounded, rounded_ratio, settled
@@ -22,6 +23,10 @@ from veragauge.rules import (
     SmoothingBands,
 )
 
+_PRICE_TOTALS = f"""
+    count(*) AS pairs, count(price_usd) AS priced, {exact_sum("price_usd")} AS price_total,
+    var_pop(price_usd) AS price_variance
+"""
 _MONTH_NUM = "CAST(substring(month, 6, 2) AS INT)"
 _MEAN_ACTUAL = rounded_ratio("sum(actual_cents_total)", "100 * sum(pairs)", 0)
 _MEAN_GENERATED = rounded_ratio("sum(price_total)", "sum(priced)", 0)
@@ -29,21 +34,20 @@ _MEAN_BIAS = rounded_ratio("sum(bias_cents_total)", "100 * sum(priced)", 0)
 _MEAN_PCT_ERROR = "try_divide(sum(pct_error_total), sum(priced))"
 
 
-def cells(generated: str, actual: str) -> str:
-    """The totals of each model, area and month that has a true price."""
-    return f"""
-        SELECT model, area, month, actual_cents,
-               count(*) AS pairs,
-               count(price_usd) AS priced,
-               {exact_sum("price_usd")} AS price_total,
-               CAST(actual_cents AS DECIMAL(18, 0)) * count(*) AS actual_cents_total,
-               CAST(actual_cents AS DECIMAL(18, 0)) * count(price_usd)
-                   - 100 * {exact_sum("price_usd")} AS bias_cents_total,
-               sum({PCT_ERROR}) AS pct_error_total,
-               var_pop(price_usd) AS price_variance
+def price_cells(generated: str, actual: str) -> str:
+    """The totals of each model, area and month that has a true price, summed before the join."""
+    totals = f"SELECT model, area, month, {_PRICE_TOTALS} FROM {generated} GROUP BY ALL"
+    return _with_true_totals(_pairs(f"({totals})", actual))
+
+
+def scored_cells(generated: str, actual: str) -> str:
+    """:func:`price_cells` with ``pct_error_total``, for which each price has to meet the truth."""
+    return _with_true_totals(f"""(
+        SELECT model, area, month, actual_cents, {_PRICE_TOTALS},
+               sum({PCT_ERROR}) AS pct_error_total
         FROM {_pairs(generated, actual)}
-        GROUP BY model, area, month, actual_cents
-    """
+        GROUP BY ALL
+    )""")
 
 
 def monthly_accuracy(cells: str) -> str:
@@ -209,19 +213,28 @@ def annual_summary(cells: str) -> str:
 
 
 def all_kpis(generated: str, actual: str, stored_cells: str | None = None) -> dict[str, str]:
-    """The SQL of every KPI by name, reading ``stored_cells`` if they were computed already."""
-    totals = stored_cells or f"({cells(generated, actual)})"
+    """The SQL of every KPI by name. ``stored_cells`` holds :func:`scored_cells`, if computed."""
+    prices = stored_cells or price_cells(generated, actual)
+    scored = stored_cells or scored_cells(generated, actual)
     return {
-        "kpi_monthly_accuracy": monthly_accuracy(totals),
+        "kpi_monthly_accuracy": monthly_accuracy(prices),
         "kpi_model_leaderboard": model_leaderboard(generated, actual),
-        "kpi_quarterly_trend": quarterly_trend(totals),
-        "kpi_variance_suppression": variance_suppression(totals),
+        "kpi_quarterly_trend": quarterly_trend(prices),
+        "kpi_variance_suppression": variance_suppression(prices),
         "kpi_run_quality": run_quality(generated),
-        "kpi_seasonal_bias": seasonal_bias(totals),
-        "kpi_annual_summary": annual_summary(totals),
+        "kpi_seasonal_bias": seasonal_bias(scored),
+        "kpi_annual_summary": annual_summary(scored),
     }
 
 
+def _with_true_totals(totals: str) -> str:
+    return f"""(
+        SELECT *, actual_cents * 1BD * pairs AS actual_cents_total,
+               actual_cents * 1BD * priced - 100 * price_total AS bias_cents_total
+        FROM {totals}
+    )"""
+
+
 def _pairs(generated: str, actual: str) -> str:
     truth = f"SELECT area, month, {ACTUAL_CENTS} AS actual_cents FROM {actual}"
     return f"{generated} JOIN ({truth}) USING (area, month)"

@@ -18,7 +18,8 @@ from veragauge.rules import (
 )
 from veragauge.scratch import materialize
 
-_CELLS = f"({definitions.cells('{generated}', '{actual}')})"
+_PRICE_CELLS = definitions.price_cells("{generated}", "{actual}")
+_SCORED_CELLS = definitions.scored_cells("{generated}", "{actual}")
 
 
 def run_definition(sql: str, generated: DataFrame, **others: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def run_definition(sql: str, generated: DataFrame, **others: DataFrame) -> DataF
 
 def monthly_accuracy(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """How far each model's mean price lies from the true price, per area and month."""
-    return run_definition(definitions.monthly_accuracy(_CELLS), generated, actual=actual)
+    return run_definition(definitions.monthly_accuracy(_PRICE_CELLS), generated, actual=actual)
 
 
 def model_leaderboard(generated: DataFrame, actual: DataFrame) -> DataFrame:
@@ -44,14 +45,15 @@ def model_leaderboard(generated: DataFrame, actual: DataFrame) -> DataFrame:
 
 def quarterly_trend(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """True against generated quarter-over-quarter growth, per model and area."""
-    return run_definition(definitions.quarterly_trend(_CELLS), generated, actual=actual)
+    return run_definition(definitions.quarterly_trend(_PRICE_CELLS), generated, actual=actual)
 
 
 def variance_suppression(
     generated: DataFrame, actual: DataFrame, bands: SmoothingBands = SMOOTHING_BANDS
 ) -> DataFrame:
     """How much of the true volatility each model smooths away in each area."""
-    return run_definition(definitions.variance_suppression(_CELLS, bands), generated, actual=actual)
+    sql = definitions.variance_suppression(_PRICE_CELLS, bands)
+    return run_definition(sql, generated, actual=actual)
 
 
 def run_quality(
@@ -66,17 +68,17 @@ def run_quality(
 
 def seasonal_bias(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """Bias and percentage error by calendar month, per model and area."""
-    return run_definition(definitions.seasonal_bias(_CELLS), generated, actual=actual)
+    return run_definition(definitions.seasonal_bias(_SCORED_CELLS), generated, actual=actual)
 
 
 def annual_summary(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """Price level, bias and percentage error by year, per model and area."""
-    return run_definition(definitions.annual_summary(_CELLS), generated, actual=actual)
+    return run_definition(definitions.annual_summary(_SCORED_CELLS), generated, actual=actual)
 
 
 def all_kpis(generated: DataFrame, actual: DataFrame) -> dict[str, DataFrame]:
     """All seven KPIs by name. The five that roll up monthly totals share one pass over the data."""
-    cells = materialize(run_definition(_CELLS, generated, actual=actual))
+    cells = materialize(run_definition(_SCORED_CELLS, generated, actual=actual))
     return {
         name: run_definition(sql, generated, actual=actual, cells=cells)
         for name, sql in definitions.all_kpis("{generated}", "{actual}", "{cells}").items()

@@ -30,6 +30,8 @@ from veragauge.sources.schemas import as_struct, conform, no_rows
 
 # What a yyyyMMddHHmmss stamp is divided by to name its period.
 GRAINS = {"month": 10**8, "day": 10**6, "hour": 10**4}
+# Run ids outside this range are no clock times. They share period 0 instead of one folder each.
+_CLOCK_IDS = (1970_01_01_000000, 2099_12_31_235959)
 
 _PERIOD = "_period"
 
@@ -49,7 +51,8 @@ class _Version:
             return F.lit(0)
         moment = F.col(self.partition_by)
         is_time = dict(rows.dtypes)[self.partition_by].startswith("timestamp")
-        return F.floor((clock_stamp(moment) if is_time else moment) / GRAINS[self.grain])
+        stamp = clock_stamp(moment) if is_time else F.when(moment.between(*_CLOCK_IDS), moment)
+        return F.coalesce(F.floor(stamp / GRAINS[self.grain]), F.lit(0))
 
     def folders_around(self, rows: DataFrame) -> Sequence[str]:
         """The folders of the periods in which ``rows`` fall, or all if that cannot be told."""
@@ -63,9 +66,8 @@ class StoredTable:
     """The table at ``path``.
 
     Args:
-        partition_by: A never-null run id or timestamp that splits the table into periods, so that
-            a change reads and rewrites only the periods it touches. Rows with one key must agree
-            on it.
+        partition_by: A run id or timestamp that splits the table into periods, so that a change
+            reads and rewrites only the periods it touches. Rows with one key must agree on it.
         grain: The length of a period: ``month``, ``day`` or ``hour``.
 
     Both are fixed when the table is first written; an existing table keeps its own.
