@@ -14,6 +14,7 @@ from tests.awkward_tables import RATINGS, TEXTS
 from tests.support import Stopped, assert_rows, frame, stop_at_commit, tuples
 from veragauge.jobs import audit, database_sync, loading, reporting
 from veragauge.operators import cleaning, critics, kpis, ratings, truth
+from veragauge.plans.governance import recent_audit
 from veragauge.sources.csv_files import read_price_sheet
 from veragauge.sources.database import Database
 from veragauge.sources.inputs import read_prices, read_table
@@ -137,13 +138,14 @@ def test_a_stopped_migration_is_finished_by_a_rerun(spark, warehouse, awkward_di
     assert sorted(audit.migrate_audit_log(log).inputFiles()) == sorted(migrated.inputFiles())
 
 
-def test_auditing_continues_on_a_migrated_log(spark, warehouse, awkward_dir):
+def test_auditing_and_reporting_continue_on_a_migrated_log(spark, warehouse, awkward_dir):
     generated, log = read_table(spark, awkward_dir, "generated_prices"), warehouse.audit_log()
     audit.audit_runs(log, generated.where("area = 'Flat'"))
     audit.migrate_audit_log(log)
     audit.audit_runs(log, generated)
     due = 2 * kpis.run_quality(generated).count()
     assert_rows(log.read().where("logged_at IS NOT NULL").select("log_id"), zip(range(1, due + 1)))
+    assert recent_audit(spark, warehouse.root).where("model IS NOT NULL").count() > 0
 
 
 @pytest.fixture

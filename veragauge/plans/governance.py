@@ -12,7 +12,7 @@ from veragauge.jobs import reporting
 from veragauge.operators import audit
 from veragauge.scratch import scratch_folder
 from veragauge.sources import catalog
-from veragauge.sources.inputs import read_prices, read_table, table_path
+from veragauge.sources.inputs import read_prices, read_table
 from veragauge.sources.warehouse import Warehouse
 
 
@@ -36,8 +36,8 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after it was stored as it is and migrated to its later layout."""
-    as_written = spark.read.parquet(table_path(data_dir, "quality_audit"))
-    log = Warehouse.temporary(spark).table("quality_audit").create(as_written.schema, as_written)
+    entries = read_table(spark, data_dir, "quality_audit", as_written=True)
+    log = Warehouse.temporary(spark).table("quality_audit").create(entries.schema, entries)
     return audit_jobs.migrate_audit_log(log)
 
 

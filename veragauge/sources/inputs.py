@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.files import Files
-from veragauge.sources.schemas import SCHEMAS
+from veragauge.sources.schemas import OTHER_NAMES, SCHEMAS
 from veragauge.sources.tables import StoredTable
 
 # Compressed text below the first size is not worth a task of its own. Above the second size per
@@ -30,12 +30,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return plain or StoredTable(spark, f"{data_dir}/{name}").exists()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, or with its own if none is declared."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, as_written: bool = False
+) -> DataFrame:
+    """Read an input table with its declared columns, or else ``as_written``."""
+    declared = name in SCHEMAS and not as_written
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists():
-        return stored.read()
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+        return stored.read().withColumnsRenamed(OTHER_NAMES if declared else {})
+    reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 

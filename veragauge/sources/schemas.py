@@ -48,6 +48,14 @@ SCHEMAS = {
     ),
 }
 
+# Other names under which a migrated table or an outside database may hold some columns.
+OTHER_NAMES = {
+    "version": "model",
+    "median_price_usd": "price_usd",
+    "movie_id": "review_id",
+    "ratings": "rating_raw",
+}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """``schema`` parsed, if it is DDL text."""
