@@ -78,13 +78,13 @@ def evaluate(
     return [result for _, result in sorted(tuples(rows.select("place", function(rows["value"]))))]
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in ``data_dir``."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """What an in-process DuckDB returns for ``sql``, with a view for each table in ``data_dir``."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -110,12 +110,10 @@ def assert_records(result: DataFrame, expected: Iterable[Mapping], tolerance: fl
     assert_rows(result, [[row[column] for column in columns] for row in expected], tolerance)
 
 
-def assert_matches_sql(
-    result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
-) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB query."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
-    wanted = connection.sql(sql).to_arrow_table()
+    wanted = run_sql(data_dir, sql)
     columns = [[(field.name, field.type) for field in table.schema] for table in (found, wanted)]
     assert columns[0] == columns[1], f"found {columns[0]}, expected {columns[1]}"
     assert_rows(found, tuples(wanted))

@@ -1,11 +1,14 @@
 """The command line, end to end on small tables."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, records, tuples
 from veragauge.cli import main
 from veragauge.operators.kpis import run_quality
+from veragauge.plans.index import PLANS
 
 
 def test_reports_read_what_the_jobs_stored(spark, warehouse, awkward_dir, tmp_path):
@@ -30,3 +33,8 @@ def test_missing_locations_are_named(capsys):
     with pytest.raises(SystemExit):
         main(["kpi-report"])
     assert "--input, --sheet, --output" in capsys.readouterr().err
+
+
+def test_every_report_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in documented] == []

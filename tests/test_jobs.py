@@ -15,7 +15,7 @@ from tests.support import Stopped, assert_rows, frame, stop_at_commit, tuples
 from veragauge.jobs import audit, database_sync, loading, reporting
 from veragauge.operators import cleaning, critics, kpis, ratings, truth
 from veragauge.plans.governance import recent_audit
-from veragauge.sources.csv_files import read_price_sheet
+from veragauge.sources.csv_files import read_csv, read_price_sheet
 from veragauge.sources.database import Database
 from veragauge.sources.inputs import read_prices, read_table
 
@@ -66,6 +66,11 @@ def test_one_series_of_the_sheet(spark, sheet):
     assert_rows(series, [(1, "Coast", "2023-01", 200_000), (2, "Coast", "2023-02", 99_999)])
 
 
+def test_csv_types_are_declared_or_guessed(spark, sheet):
+    assert dict(read_csv(spark, sheet, infer_types=True).dtypes)["south"] == "int"
+    assert read_csv(spark, sheet, "south double").dtypes == [("south", "double")]
+
+
 def test_critic_texts_survive_the_csv_file(warehouse, tmp_path):
     movie_lines = [["movie_title", "link", "genres", "release_date"], ['A, "B"', "m/1", "", ""]]
     review_lines = [["link", "review_score", "review_text"], *(["m/1", "8/10", t] for t in TEXTS)]

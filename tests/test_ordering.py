@@ -64,6 +64,17 @@ def test_one_row_per_key(spark):
     assert_rows(one_per_key(rows, ["k"], ["at"], "first"), [(None, 1, "x"), ("k", 0, "y")])
 
 
+def test_reports_sort_with_nulls_at_either_end(spark):
+    report = frame(spark, "x int", [(1,), (None,), (2,)])
+
+    def in_order(key, **options):
+        return [row.x for row in cleaning.sort_report(report, [key], **options).collect()]
+
+    assert in_order("x") == [None, 1, 2]
+    assert in_order("x desc", nulls_last=True) == [2, 1, None]
+    assert in_order("x desc", reverse=True) == [1, 2, None]
+
+
 def test_previews(skewed):
     assert [row.id for row in cleaning.preview(skewed, ["id"], 2).collect()] == [0, 1]
     tail = cleaning.preview(skewed, ["id"], 2, last=True)

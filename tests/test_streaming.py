@@ -13,7 +13,6 @@ from tests.support import (
     assert_matches_sql,
     assert_records,
     assert_rows,
-    duckdb_over,
     records,
     stop_at_commit,
     tuples,
@@ -86,13 +85,16 @@ def test_area_leaderboard(spark, run_with_a_stop, awkward_dir):
 
 def test_rating_windows(spark, run_with_a_stop, awkward_dir):
     windows = run_with_a_stop(monitors.watch_ratings, "reviews", "rating_windows")
-    assert_rows(windows, tuples(ratings.rating_windows(read_table(spark, awkward_dir, "reviews"))))
+    daily = ratings.daily_totals(read_table(spark, awkward_dir, "reviews"))
+    assert_rows(windows, tuples(ratings.rating_windows(daily)))
+    counted = sum(window.review_count for window in windows.collect())
+    assert counted == 7 * len(records(awkward_dir, "reviews"))
 
 
 def test_fallback_outages(run_with_a_stop, awkward_dir):
     watch = monitors.watch_fallback_outages
     outages = run_with_a_stop(watch, "price_responses", "fallback_outages")
-    assert_matches_sql(outages, duckdb_over(awkward_dir), FALLBACK_OUTAGES)
+    assert_matches_sql(outages, awkward_dir, FALLBACK_OUTAGES)
 
 
 def test_an_alert_is_updated_and_then_withdrawn(deliver, warehouse):

@@ -44,7 +44,7 @@ _OPTIONS = {
     "where": {"nargs": "+", "default": [], "metavar": "COLUMN=VALUE"},
     "year": {"help": "only the months of this year"},
     "title": {"help": "only this film, in any case and padding"},
-    "order-by": {"nargs": "+", "metavar": "COLUMN"},
+    "order-by": {"nargs": "+", "metavar": "KEY", "help": 'such as model or "month desc"'},
     "rows": {"type": int, "default": 20},
     "last": {"action": "store_true", "help": "take the rows from the end of the order"},
     "to": {"required": True, "help": "new folder to write plain files to"},

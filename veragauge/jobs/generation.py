@@ -27,10 +27,12 @@ def generate_responses(
     way. A wave has ``calls_in_flight`` tasks, by default one per core.
     """
     tasks = calls_in_flight or requests.sparkSession.sparkContext.defaultParallelism
-    pending = materialize(responses.unseen(requests, ["request_id"]))
-    waves = max(math.ceil(pending.count() / (tasks * calls_per_task)), 1)
+    unanswered = responses.unseen(requests, ["request_id"])
+    waves = max(math.ceil(unanswered.count() / (tasks * calls_per_task)), 1)
+    dealt = unanswered.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
+    pending = materialize(dealt, partition_by="wave")
     for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
+        due = pending.where(F.col("wave") == wave).drop("wave")
         answered = call_endpoints(due.repartition(tasks, "request_id"), endpoints)
         responses.append(answered.withColumn("received_at", utc_now()))
     return responses.read()

@@ -26,11 +26,14 @@ def load_ground_truth(
     """
     sheet = read_price_sheet(warehouse.spark, sheet_path, month_column)
     cells = materialize(truth.validate_cells(sheet, area_map))
-    warehouse.table("actual_prices_load_report").replace(truth.load_report(cells, area_map, sheet))
-    warehouse.table("actual_prices_superseded").replace(truth.superseded_cells(cells))
     provenance = {"data_source": F.lit(source), "loaded_at": utc_now()}
-    prices = conform(truth.ground_truth(cells).withColumns(provenance), SCHEMAS["actual_prices"])
-    return warehouse.table("actual_prices").replace(prices)
+    prices = truth.ground_truth(cells).withColumns(provenance)
+    tables = {
+        "actual_prices": conform(prices, SCHEMAS["actual_prices"]),
+        "actual_prices_load_report": truth.load_report(cells, area_map, sheet),
+        "actual_prices_superseded": truth.superseded_cells(cells),
+    }
+    return warehouse.replace_tables(tables)["actual_prices"]
 
 
 def load_critic_benchmark(warehouse: Warehouse, movies_path: str, critics_path: str) -> DataFrame:

@@ -27,10 +27,7 @@ def kpi_report(
     area_map, generated = (read_table(spark, data_dir, name) for name in inputs)
 
     actual = load_ground_truth(warehouse, sheet_path, area_map, month_column)
-    reports = {
-        name: warehouse.table(name).replace(report)
-        for name, report in kpis.all_kpis(generated, actual).items()
-    }
+    reports = warehouse.replace_tables(kpis.all_kpis(generated, actual))
     warehouse.table("block_bias").replace(kpis.block_bias(reports["kpi_monthly_accuracy"]))
     log_checks(warehouse.audit_log(), reports["kpi_run_quality"])
     return reports["kpi_model_leaderboard"]
@@ -43,17 +40,23 @@ def price_error_analysis(
     months: Bounds = EVALUATION_MONTHS,
 ) -> DataFrame:
     """Write the monthly comparison and run accuracy; report each model's errors in ``months``."""
-    compared = warehouse.table("monthly_comparison").replace(compare_monthly(generated, actual))
-    warehouse.table("run_accuracy").replace(accuracy.run_accuracy(generated, actual))
+    details = {
+        "monthly_comparison": compare_monthly(generated, actual),
+        "run_accuracy": accuracy.run_accuracy(generated, actual),
+    }
+    compared = warehouse.replace_tables(details)["monthly_comparison"]
     report = normality_report(monthly_errors(compared, months), "error", ["model"])
     return warehouse.table("price_error_report").replace(report.withColumnsRenamed(ERROR_MOMENTS))
 
 
 def rating_analysis(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Write the lists of out-of-scale and outlying ratings, and report each model's ratings."""
-    warehouse.table("out_of_scale_ratings").replace(ratings.out_of_scale_ratings(reviews))
-    warehouse.table("outlier_ratings").replace(ratings.outlier_ratings(reviews))
-    return warehouse.table("rating_report").replace(ratings.rating_statistics(reviews))
+    reports = {
+        "out_of_scale_ratings": ratings.out_of_scale_ratings(reviews),
+        "outlier_ratings": ratings.outlier_ratings(reviews),
+        "rating_report": ratings.rating_statistics(reviews),
+    }
+    return warehouse.replace_tables(reports)["rating_report"]
 
 
 def quarantine_unreliable_runs(
@@ -66,6 +69,9 @@ def quarantine_unreliable_runs(
     verdicts = accuracy.unreliable_runs(generated, actual, error_limit)
     unreliable = warehouse.table("unreliable_runs").replace(verdicts)
     listed = broadcast_if_small(unreliable.select("run_id"))
-    for name, how in (("quarantined_prices", "left_semi"), ("trusted_prices", "left_anti")):
-        warehouse.table(name).replace(generated.join(listed, "run_id", how))
+    halves = {
+        "quarantined_prices": generated.join(listed, "run_id", "left_semi"),
+        "trusted_prices": generated.join(listed, "run_id", "left_anti"),
+    }
+    warehouse.replace_tables(halves)
     return unreliable

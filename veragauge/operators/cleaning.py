@@ -34,11 +34,23 @@ def match_title(reviews: DataFrame, title: str) -> DataFrame:
     return reviews.where(title_key(F.col("movie_title")) == title_key(F.lit(title)))
 
 
+def sort_report(
+    report: DataFrame, order: Sequence[str], nulls_last: bool = False, reverse: bool = False
+) -> DataFrame:
+    """Sort by keys such as ``"model"`` or ``"month desc"``; ``reverse`` turns the result around."""
+    null_last = nulls_last != reverse
+    ascending = F.asc_nulls_last if null_last else F.asc_nulls_first
+    descending = F.desc_nulls_last if null_last else F.desc_nulls_first
+    keys = [
+        (descending if key.endswith(" desc") != reverse else ascending)(key.removesuffix(" desc"))
+        for key in order
+    ]
+    return report.orderBy(*keys)
+
+
 def preview(report: DataFrame, order: Sequence[str], n: int = 5, last: bool = False) -> DataFrame:
-    """The first or last ``n`` rows in ascending ``order``, nulls first, without a full sort."""
-    if last:
-        report = report.orderBy(*map(F.desc, order)).limit(n)
-    return report.orderBy(*order).limit(n)
+    """The first or last ``n`` rows of :func:`sort_report`, found without a full sort."""
+    return sort_report(sort_report(report, order, reverse=last).limit(n), order)
 
 
 def calendar_fields(rows: DataFrame, month: str = "month") -> DataFrame:

@@ -129,35 +129,19 @@ def histogram(
         (F.min(column) - padding).alias("_low"), (F.max(column) + padding).alias("_high")
     )
     place = f"try_divide({bins} * ({column} - _low), _high - _low) + {_EDGE_SLACK}"
-    hue_column, hues = hue or ("_hue", [""])
-    slot = F.struct(F.col(hue_column).alias("hue"), "bin")
-
-    binned = attach_summary(values, ranges, by).withColumns(
-        {"_hue": F.lit(""), "bin": F.expr(f"int(least(floor({place}), {bins - 1}))")}
-    )
-    filled = (
-        binned.groupBy(*by, "_low", "_high", slot.alias("_slot"))
-        .agg(F.sum(weight or F.lit(1)).alias("count"))
-        .groupBy(*by, "_low", "_high")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("_slot", "count"))).alias("_counts"),
-            F.sum("count").alias("_n"),
-        )
-    )
-    every_bin = filled.withColumn(hue_column, F.explode(F.lit(list(hues)))).withColumn(
-        "bin", F.expr(f"explode(sequence(0, {bins - 1}))")
+    binned = attach_summary(values, ranges, by).selectExpr(
+        "*", f"int(least(floor({place}), {bins - 1})) AS bin", f"{weight or 1} AS _weight"
     )
-    frequency = F.coalesce(F.try_element_at("_counts", slot), F.lit(0))
-    span = F.col("_high") - F.col("_low")
-    return every_bin.select(
+    axes = dict([hue] if hue else [], bin=range(bins))
+    counts = _count_on_grid(binned, [*by, "_low", "_high"], axes)
+    return counts.selectExpr(
         *by,
-        hue_column,
-        "bin",
-        (F.col("_low") + span * F.col("bin") / bins).alias("bin_start"),
-        (F.col("_low") + span * (F.col("bin") + 1) / bins).alias("bin_end"),
-        frequency.alias("frequency"),
-        F.try_divide(frequency * bins / F.col("_n"), span).alias("density"),
-    ).drop("_hue")
+        *axes,
+        f"_low + (_high - _low) * bin / {bins} AS bin_start",
+        f"_low + (_high - _low) * (bin + 1) / {bins} AS bin_end",
+        "frequency",
+        f"try_divide(frequency * {bins} / _total, _high - _low) AS density",
+    )
 
 
 def kernel_density(
@@ -188,6 +172,23 @@ def kernel_density(
     )
 
 
+def _count_on_grid(rows: DataFrame, by: Sequence[str], axes: Mapping[str, Sequence]) -> DataFrame:
+    """Each group's ``_total`` weight and its ``frequency`` at every combination of the ``axes``."""
+    point = F.struct(*axes)
+    grid = (
+        rows.groupBy(*by, point.alias("_point"))
+        .agg(F.sum("_weight").alias("_weight"))
+        .groupBy(*by)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("_point", "_weight"))).alias("_weights"),
+            F.sum("_weight").alias("_total"),
+        )
+    )
+    for axis, ticks in axes.items():
+        grid = grid.withColumn(axis, F.explode(F.lit(list(ticks))))
+    return grid.withColumn("frequency", F.coalesce(F.try_element_at("_weights", point), F.lit(0)))
+
+
 def _in_few_tasks(rows: DataFrame) -> DataFrame:
     """One task merges a group's sketches, so their number follows the cluster and not the data."""
     spark = rows.sparkSession

@@ -81,18 +81,29 @@ def daily_mean_rating(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_windows(reviews: DataFrame, days: int = 7, scale: Bounds = RATING_SCALE) -> DataFrame:
-    """Each model's ratings over windows of ``days`` starting every midnight. Takes a stream too."""
-    starts = f"explode(transform(sequence(0, {days - 1}), age -> date_sub(date(inserted_at), age)))"
+def daily_totals(reviews: DataFrame, scale: Bounds = RATING_SCALE) -> DataFrame:
+    """Each model's rating counts and sum per day. Takes a stream too."""
     return (
         clean_ratings(reviews)
-        .withColumn("window_start", F.expr(starts))
-        .groupBy("model", "window_start")
+        .groupBy("model", F.col("inserted_at").cast("date").alias("day"))
         .agg(
             F.count("*").alias("review_count"),
             F.count_if(F.col("rating").isNull()).alias("non_numeric"),
             F.count_if(~scale.holds("rating")).alias("out_of_range"),
-            F.avg("rating").alias("mean_rating"),
+            F.sum("rating").alias("rating_total"),
+        )
+    )
+
+
+def rating_windows(daily: DataFrame, days: int = 7) -> DataFrame:
+    """:func:`daily_totals` added up over windows of ``days`` that start every midnight."""
+    counts = ("review_count", "non_numeric", "out_of_range")
+    return (
+        daily.withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
+        .groupBy("model", F.date_sub("day", "age").alias("window_start"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("try_divide(sum(rating_total), sum(review_count - non_numeric)) AS mean_rating"),
         )
     )
 

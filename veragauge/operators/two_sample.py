@@ -48,27 +48,8 @@ def mann_whitney(rows: DataFrame, column: str, group: str) -> DataFrame:
         F.max(column).cast("double").alias("highest"),
     )
     names = sorted(row["name"] for row in totals.select("name").collect()) or [None]
-    places = range(len(names))
-
-    per_value = counts.groupBy(column).agg(
-        *(
-            F.sum(F.when(F.col(group) == name, F.col("frequency")).otherwise(0)).alias(f"at_{i}")
-            for i, name in enumerate(names)
-        )
-    )
-    ranked = running_totals(per_value, {f"through_{i}": F.col(f"at_{i}") for i in places}, [column])
-    present = ranked.select(
-        "*", F.posexplode(F.array(*(f"at_{i}" for i in places))).alias("a", "at_a")
-    ).where("at_a > 0")
-    against = ", ".join(
-        f"struct(sum(at_a * (through_{i} - at_{i} / 2)) AS u,"
-        f" sum(pow(at_a + at_{i}, 3) - pow(at_{i}, 3)) AS added_cubes)"
-        for i in places
-    )
     duels = (
-        present.groupBy("a")
-        .agg(F.expr(f"array({against}) AS against"))
-        .selectExpr("a", "posexplode(against) AS (b, duel)")
+        _sums_against_each_group(counts, column, group, names)
         .where("a < b")
         .withColumn("groups", totals.select(F.sort_array(F.collect_list(F.struct("*")))).scalar())
         .selectExpr("groups[a] AS a", "groups[b] AS b", "duel.*")
@@ -86,3 +67,33 @@ def mann_whitney(rows: DataFrame, column: str, group: str) -> DataFrame:
         "u / combinations AS a_larger_share",
         f"if({varied}, try_divide(u - combinations / 2, sqrt({variance})), NULL) AS z",
     )
+
+
+def _sums_against_each_group(
+    counts: DataFrame, column: str, group: str, names: Sequence
+) -> DataFrame:
+    """The ``duel`` of the groups at places ``a`` and ``b`` of ``names``.
+
+    It holds ``u``, and ``added_cubes``: how much a's values add to the cubed sizes of b's ties.
+    """
+    places = range(len(names))
+    per_value = counts.groupBy(column).agg(
+        *(
+            F.sum(F.when(F.col(group) == name, F.col("frequency")).otherwise(0)).alias(f"at_{i}")
+            for i, name in enumerate(names)
+        )
+    )
+    ranked = running_totals(per_value, {f"through_{i}": F.col(f"at_{i}") for i in places}, [column])
+    own_count = F.posexplode(F.array(*(f"at_{i}" for i in places))).alias("a", "at_a")
+    against = ", ".join(
+        f"struct(sum(at_a * (through_{i} - at_{i} / 2)) AS u,"
+        f" sum(pow(at_a + at_{i}, 3) - pow(at_{i}, 3)) AS added_cubes)"
+        for i in places
+    )
+    return (
+        ranked.select("*", own_count)
+        .where("at_a > 0")
+        .groupBy("a")
+        .agg(F.expr(f"array({against}) AS against"))
+        .selectExpr("a", "posexplode(against) AS (b, duel)")
+    )

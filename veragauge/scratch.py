@@ -15,15 +15,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, root).temporary_folder(root, f"veragauge-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     Every later use sees the same rows, and Spark knows their true size when it decides whether a
-    join may broadcast them.
+    join may broadcast them. A filter on ``partition_by`` reads only its own part.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    placed = rows.hint("rebalance", partition_by) if partition_by else rows
+    placed.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

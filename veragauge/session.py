@@ -16,6 +16,10 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Micro-batches and fitting passes repeat the same plans. These two keep their generated code
+    # compiled: the default cache is too small for one batch, and is split by session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,8 +20,9 @@ def read_csv(
     renames: Mapping[str, str] | None = None,
     order_column: str | None = None,
     multi_line: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read one CSV file or a folder of them. Empty cells are null, and no type is guessed.
+    """Read one CSV file or a folder of them. Empty cells are null.
 
     Args:
         schema: The columns to keep and their types, found by header name. A cell that does not
@@ -31,8 +32,9 @@ def read_csv(
             numbered from 1 by file name and place in the file.
         multi_line: Whether quoted cells may hold line breaks. Such a file is read by one task, so
             large inputs should come as many files. In a CRLF file those breaks are read as LF.
+        infer_types: Guess the types in a second pass over the files, for exploring new data.
     """
-    lines = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    lines = spark.read.csv(path, multiLine=multi_line, inferSchema=infer_types, **_DIALECT)
     lines = lines.withColumnsRenamed(dict(renames or {}))
     if order_column in lines.columns:
         lines = lines.withColumn(order_column, F.col(order_column).cast("bigint"))

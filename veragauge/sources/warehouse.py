@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,23 @@ class Warehouse:
         """The table ``name``, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root}/{name}", partition_by, self.grain)
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side, as small reports cannot fill a cluster one by one.
+
+        Returns what each table then holds. Each is replaced whole, but not all at the same instant.
+        """
+
+        def replace(name: str) -> DataFrame:
+            return self.table(name).replace(tables[name])
+
+        with ThreadPoolExecutor() as pool:
+            # Each thread needs its own copy of this thread's job group and scheduler pool.
+            pending = {
+                name: pool.submit(inheritable_thread_target(self.spark)(replace), name)
+                for name in tables
+            }
+        return {name: write.result() for name, write in pending.items()}
+
     def prices(self, start_from: DataFrame | None = None) -> StoredTable:
         """The generated prices, created from ``start_from`` if absent."""
         table = self.table("generated_prices", partition_by="run_id")

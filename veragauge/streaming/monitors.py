@@ -39,10 +39,17 @@ def watch_model_accuracy(
 
 
 def watch_ratings(warehouse: Warehouse, reviews: DataFrame, every: str | None = None) -> LiveTable:
-    """Keep ``rating_windows``: each model's ratings over sliding weeks, one row per day."""
-    windows = ratings.rating_windows(reviews)
-    table = warehouse.table("rating_windows").create(windows.schema)
-    return maintain(table, windows, table.replace, "complete", every)
+    """Keep ``rating_windows``: each model's ratings over sliding weeks.
+
+    The state holds days, so a review is counted once and not once for each of its windows.
+    """
+    daily = ratings.daily_totals(reviews)
+    table = warehouse.table("rating_windows").create(ratings.rating_windows(daily).schema)
+
+    def refresh(batch: DataFrame) -> None:
+        table.replace(ratings.rating_windows(batch))
+
+    return maintain(table, daily, refresh, "complete", every)
 
 
 def watch_fallback_outages(
