@@ -13,7 +13,7 @@ Multiplying by a ``BD`` literal moves a product into decimals, where it cannot o
 
 from veragauge.functions.arithmetic import exact_sum, rounded, rounded_ratio, settled
 from veragauge.functions.months import MONTH_NAMES
-from veragauge.operators.pairing import ACTUAL_CENTS, PCT_ERROR
+from veragauge.operators.pairing import ACTUAL_CENTS, MAY_HAVE_TRUTH, PCT_ERROR
 from veragauge.rules import (
     PRICE_RANGE,
     QUALITY_GATE,
@@ -36,8 +36,13 @@ _MEAN_PCT_ERROR = "try_divide(sum(pct_error_total), sum(priced))"
 
 def price_cells(generated: str, actual: str) -> str:
     """The totals of each model, area and month that has a true price, summed before the join."""
-    totals = f"SELECT model, area, month, {_PRICE_TOTALS} FROM {generated} GROUP BY ALL"
-    return _with_true_totals(_pairs(f"({totals})", actual))
+    totals = f"""(
+        SELECT model, area, month, {_PRICE_TOTALS}
+        FROM {generated}
+        WHERE {MAY_HAVE_TRUTH}
+        GROUP BY ALL
+    )"""
+    return _with_true_totals(_pairs(totals, actual))
 
 
 def scored_cells(generated: str, actual: str) -> str:

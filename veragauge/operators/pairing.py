@@ -20,6 +20,9 @@ ERROR_CENTS = "(price_usd * 100D - actual_cents)"
 PCT_ERROR = f"try_divide(100 * abs({ERROR_CENTS}), actual_cents)"
 _BIAS_PCT = "try_divide(100 * (actual_cents - price_usd * 100D), actual_cents)"
 
+# True months are YYYY-MM, so this drops most malformed months before they are ever shuffled.
+MAY_HAVE_TRUTH = "octet_length(month) = 7"
+
 _KEY = ["area", "month"]
 
 
@@ -65,7 +68,7 @@ def compare_monthly(generated: DataFrame, actual: DataFrame) -> DataFrame:
     Prices are averaged before the join, so only one row per model, area and month meets the truth.
     """
     error = "try_divide(double(100 * price_total - actual_cents * 1BD * priced), 100 * priced)"
-    months = monthly_mean(generated).join(_truth(actual), _KEY)
+    months = monthly_mean(generated.where(MAY_HAVE_TRUTH)).join(_truth(actual), _KEY)
     months = months.withColumns(
         {
             "month_start": month_start(F.col("month")),
