@@ -159,6 +159,12 @@ def test_published_views_follow_their_tables(spark, tmp_path, generated, actual)
     assert spark.table("published.generated_prices").where("run_id = 9").first().inserted_at
 
 
+def test_a_new_catalog_adopts_the_stored_rows(spark, tmp_path, generated):
+    catalog.publish_schema(spark, "first_session", str(tmp_path), {"generated_prices": generated})
+    catalog.publish_schema(spark, "second_session", str(tmp_path))
+    assert_rows(spark.table("second_session.generated_prices"), tuples(generated))
+
+
 def test_view_questions_take_any_area_as_a_parameter(spark, awkward_dir):
     assert kpi_view_slice(spark, awkward_dir, "St. Orrel's Bay").count() > 0
     assert kpi_view_slice(spark, awkward_dir, "x' OR '1' = '1").count() == 0

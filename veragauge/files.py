@@ -40,14 +40,18 @@ class Files:
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
-        draft, target = self._path(folder, f"_{uuid.uuid4().hex}"), self._path(folder, name)
-        stream = self._fs.create(draft, False)
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{folder}/{name} was written by another job")
+        self.publish(draft, f"{folder}/{name}")
+
+    def publish(self, draft: str, target: str) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
+            raise FileExistsError(f"{target} was written by another job")
 
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that lasts until Spark exits."""

@@ -1,15 +1,17 @@
 """Publishing the tables and the KPI views in Spark's catalog, for ad-hoc SQL."""
 
+import uuid
 from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veragauge.files import Files
 from veragauge.operators.kpi_definitions import all_kpis
 from veragauge.operators.kpis import run_definition
 from veragauge.operators.truth import SHEET_SOURCE
-from veragauge.sources.schemas import SCHEMAS, conform, no_rows
+from veragauge.sources.schemas import SCHEMAS, as_struct, conform, no_rows
 
 _NOW = "convert_timezone('UTC', localtimestamp())"
 
@@ -43,23 +45,35 @@ def publish_schema(
     are stored as SQL over the tables, so they always show the current rows.
     """
     schema = _quoted(database)
-    folder = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{folder}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {_literal(location)}")
     for name in TABLE_DEFAULTS:
-        ensure_table(spark, database, name, (start_from or {}).get(name))
+        ensure_table(spark, database, name, f"{location}/{name}", (start_from or {}).get(name))
     for name, sql in all_kpis(f"{schema}.generated_prices", f"{schema}.actual_prices").items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.vw_{name} AS {sql}")
 
 
 def ensure_table(
-    spark: SparkSession, database: str, name: str, rows: DataFrame | None = None
+    spark: SparkSession, database: str, name: str, folder: str, rows: DataFrame | None = None
 ) -> None:
-    """Create one of the four tables with its declared schema and defaults, unless it exists."""
-    table = f"{_quoted(database)}.{name}"
-    first_rows = no_rows(spark, SCHEMAS[name]) if rows is None else rows
-    conform(first_rows, SCHEMAS[name]).write.saveAsTable(table, format="parquet", mode="ignore")
-    for column, default in TABLE_DEFAULTS[name].items():
-        spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} SET DEFAULT {default}")
+    """Create one of the four tables with its declared schema and defaults, unless it exists.
+
+    A ``folder`` that is already there is adopted with its rows, since Spark's default catalog
+    forgets its tables when the application ends.
+    """
+    table, files = f"{_quoted(database)}.{name}", Files(spark, folder)
+    if spark.catalog.tableExists(table):
+        return
+    declared = as_struct(SCHEMAS[name])
+    if not files.exists(folder):
+        draft = f"{folder}-{uuid.uuid4().hex}"
+        conform(no_rows(spark, declared) if rows is None else rows, declared).write.parquet(draft)
+        files.publish(draft, folder)
+    defaults = {column: f"DEFAULT {value}" for column, value in TABLE_DEFAULTS[name].items()}
+    columns = ", ".join(
+        f"{field.name} {field.dataType.simpleString()} {defaults.get(field.name, '')}"
+        for field in declared
+    )
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_literal(folder)}")
 
 
 def list_objects(spark: SparkSession, database: str) -> DataFrame:
@@ -83,3 +97,7 @@ def list_objects(spark: SparkSession, database: str) -> DataFrame:
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -105,22 +105,27 @@ class StoredTable:
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows and the schema, and return what the table then holds."""
+        """Replace all rows and the schema, and return what the table then holds.
+
+        Nothing is shuffled, so rows for a partitioned table should come roughly in time order.
+        """
         version = self._current()
         if version.partition_by not in rows.columns:
             version = dataclasses.replace(version, partition_by=None)
-        return self._commit(version, rows, superseded=version.folders)
+        return self._commit(version, rows, superseded=version.folders, in_time_order=True)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
+    def append(self, rows: DataFrame, in_time_order: bool = False) -> DataFrame:
+        """Add ``rows`` and return them as stored. Rows ``in_time_order`` need no shuffle."""
         version = self._current()
-        return self._commit(version, conform(rows, version.schema or rows.schema))
+        fitted = conform(rows, version.schema or rows.schema)
+        return self._commit(version, fitted, in_time_order=in_time_order)
 
     def append_numbered(self, rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
         """Add ``rows`` under ids that follow the highest stored one without gaps, in ``order``."""
         highest = self.read().agg(F.max(id_column)).first()[0] if self.exists() else None
         numbered = with_position(rows, order, name=id_column)
-        return self.append(numbered.withColumn(id_column, F.col(id_column) + (highest or 0)))
+        numbered = numbered.withColumn(id_column, F.col(id_column) + (highest or 0))
+        return self.append(numbered, in_time_order=order[0] == self._current().partition_by)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet, which makes a replayed append harmless."""
@@ -163,7 +168,7 @@ class StoredTable:
             self._commit(version, merged, superseded=outdated)
 
     def compact(self, above: int = 1) -> None:
-        """Rewrite the periods that appends have scattered over more than ``above`` folders."""
+        """Rewrite the periods that changes have scattered over more than ``above`` folders."""
         version = self._current()
         per_period = Counter(map(_period_of, version.folders))
         scattered = [folder for folder in version.folders if per_period[_period_of(folder)] > above]
@@ -197,10 +202,16 @@ class StoredTable:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _commit(self, base: _Version, rows: DataFrame, superseded: Sequence[str] = ()) -> DataFrame:
+    def _commit(
+        self,
+        base: _Version,
+        rows: DataFrame,
+        superseded: Sequence[str] = (),
+        in_time_order: bool = False,
+    ) -> DataFrame:
         change = uuid.uuid4().hex
         placed = rows.withColumn(_PERIOD, base.period(rows))
-        if base.partition_by:
+        if base.partition_by and not in_time_order:
             # Rebalancing gathers a small period in one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PERIOD)
         placed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{change}")
