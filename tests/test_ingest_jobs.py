@@ -48,6 +48,15 @@ def test_price_payloads_become_runs(spark, data_dir):
     assert_records(intake.ingest_price_payloads(spark, data_dir), expected)
 
 
+def test_the_later_body_wins_across_loads(spark, warehouse):
+    for price, microsecond in ((200_000, 2), (100_000, 1)):
+        # A made-up body of the price service.
+        body = f'[{{"area": "a", "month": "2023-01", "median_price_usd": {price}}}]'
+        payload = (microsecond, body, True, datetime(2025, 9, 1, 12, 0, 0, microsecond))
+        stored = ingest.ingest_price_payloads(warehouse, frame(spark, "price_payloads", [payload]))
+    assert tuples(stored.select("price_usd")) == [(200_000,)]
+
+
 def test_reviews_are_appended_under_new_ids(spark, data_dir):
     answers = plain.once_each(data_dir, "review_responses")
     answers.sort(key=lambda row: (row["received_at"], row["request_id"]))

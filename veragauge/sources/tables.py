@@ -158,7 +158,7 @@ class StoredTable:
             outdated = self._folders_holding(version, batch_keys, version.folders_around(batch))
             stored = self._scan(schema, outdated)
             winners = batch
-            if newest_by:
+            if newest_by and outdated:
                 rivals = join_null_safe(stored, batch_keys, keys, "left_semi")
                 both = rivals.withColumn("_new", F.lit(0)).union(batch.withColumn("_new", F.lit(1)))
                 winners = one_per_key(both, keys, [*newest_by, "_new"]).drop("_new")
