@@ -17,6 +17,10 @@ class Files:
         """Whether a file or folder is at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """``path`` in full, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -38,14 +42,18 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, folder: str, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
         self.publish(draft, f"{folder}/{name}")
 
     def publish(self, draft: str, target: str) -> None:
@@ -53,10 +61,14 @@ class Files:
         if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"{target} was written by another job")
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that lasts until Spark exits."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
