@@ -4,14 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veragauge.llm.decontamination import find_contamination
+from veragauge.llm.html_extraction import extract_main_text, fit_block_classifier
 from veragauge.llm.jaccard_join import near_duplicate_groups
 from veragauge.llm.kneser_ney import score_documents, train_language_model
 from veragauge.llm.language_id import identify_languages, train_language_classifier
+from veragauge.llm.licenses import scan_licenses
 from veragauge.llm.packing import pack_documents
+from veragauge.llm.quality_rules import assess_quality, learn_quality_rules
+from veragauge.llm.sharding import assign_shards
 from veragauge.llm.tokenizer import Tokenizer
 from veragauge.sources.inputs import read_table, read_texts
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_texts(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     found = find_contamination(
@@ -44,6 +54,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of near equal bytes that keep equal texts together.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, as a further shard means a new layout.
+    """
+    return assign_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(read_texts(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the base rules and the rules learned from the labels."""
+    documents = read_texts(spark, data_dir, "documents")
+    rules = learn_quality_rules(documents, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdict = ["base_failed", "kept", "rejected_by"]
+    return assess_quality(documents, rules).select("doc_id", *counts, *verdict)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model that has not seen the held-out seventh."""
     documents, held_out = read_texts(spark, data_dir, "documents"), _in_fold(2, of=7)
