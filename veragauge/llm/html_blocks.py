@@ -5,7 +5,21 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
+
+# A comment, a declaration, or a tag with its slash, name and attributes. None needs to be closed.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond Unicode, and thousands would be refused as a number.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 
 # Elements by how they are rendered.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,9 +99,18 @@ class Block:
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """All elements and all blocks, in page order. Unbalanced markup is repaired, never refused."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        slash, name, attributes = markup.groups("")
+        tag, position = name.lower(), markup.end()
+        if tag and not slash:
+            reader.open_element(tag, attributes)
+        if slash or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+            reader.close_element(tag)
+        elif tag in _RAW_TEXT_END:
+            position = _RAW_TEXT_END[tag].search(html, position).start()
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.elements, reader.blocks
 
@@ -112,25 +135,24 @@ def _announced_part(tag: str, role: str, names: str) -> Part:
     return Part.CONTENT if words & _CONTENT_WORDS else Part.UNSAID
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.open = Element("", "", Part.UNSAID)
         self.open.box = self.open
         self.open_tags = Counter()
         self.elements, self.blocks = [self.open], []
         self.pieces, self.link_length = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def open_element(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             while self.open.box.tag == "p" or self.open.box.tag in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(self.open.box.tag)
+                self.close_element(self.open.box.tag)
         if (tag in _BLOCKS or tag == "br") and not self.open.unseen:
             self.end_block()
         if tag in _VOID:
             return
-        given, parent = {name: value or "" for name, value in attrs}, self.open
-        classes = given.get("class", "")
+        given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        classes, parent = given.get("class", ""), self.open
         part = _announced_part(tag, given.get("role", ""), f"{classes} {given.get('id', '')}")
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         self.open = element = Element(tag, classes, part, parent, parent.box, parent.depth + 1)
@@ -141,7 +163,7 @@ class _BlockReader(HTMLParser):
         self.open_tags[tag] += 1
         self.elements.append(element)
 
-    def handle_endtag(self, tag):
+    def close_element(self, tag: str) -> None:
         still_open = self.open_tags[tag] - 1
         while 0 <= still_open < self.open_tags[tag]:
             if self.open.box is self.open and not self.open.unseen:
@@ -149,14 +171,13 @@ class _BlockReader(HTMLParser):
             self.open_tags[self.open.tag] -= 1
             self.open = self.open.parent
 
-    def handle_data(self, data):
-        if not self.open.unseen:
-            self.pieces.append(data)
+    def add_text(self, source: str) -> None:
+        if source and not self.open.unseen:
+            self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
             if self.open.linked:
-                self.link_length += len(data.strip())
+                self.link_length += len(self.pieces[-1].strip())
 
-    def end_block(self):
-        """Close the block being read, unless it is blank."""
+    def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(text, self.open.box, min(self.link_length / len(text), 1)))
         self.pieces, self.link_length = [], 0
