@@ -153,7 +153,8 @@ def test_kolmogorov_matches_simulation(n):
         assert kolmogorov.survival(n, distance) == pytest.approx(share, abs=0.02)
 
 
-def test_kolmogorov_methods_meet_where_they_change_over():
-    for x in np.linspace(0.05, 3, 60):
-        exact, limit = (kolmogorov.survival(n, x / math.sqrt(n)) for n in (1000, 1001))
-        assert limit == pytest.approx(exact, abs=5e-5)
+def test_kolmogorov_is_exact_for_large_samples():
+    # From the tables of Marsaglia, Tsang and Wang (2003).
+    assert kolmogorov.survival(2000, 0.04) == pytest.approx(1 - 0.99676943191713, abs=1e-9)
+    neighbours = [kolmogorov.survival(n, 1 / math.sqrt(n)) for n in (999, 1000, 1001)]
+    assert np.diff(neighbours, 2) == pytest.approx(0, abs=1e-7)

@@ -136,6 +136,31 @@ def test_clusters_are_only_fewer_when_points_are(spark, prices, clusters):
     assert {row.cluster for row in modes.collect()} == set(range(clusters))
 
 
+def test_a_few_wild_runs_do_not_merge_two_common_modes(spark):
+    chance, cell = random.Random(1), {"area": "a", "month": "2023-01"}
+    prices = [level + chance.randint(-3000, 3000) for level in (510_000, 675_000) * 5000]
+    prices += [1, 500, 5000, 5_000_001]
+    rows = [cell | {"run_id": run, "price_usd": price} for run, price in enumerate(prices)]
+    actual = frame(spark, "actual_prices", [cell | {"actual_price_usd": Decimal(500_000)}])
+    modes = failure_modes.run_failure_modes(frame(spark, "generated_prices", rows), actual)
+    assert_rows(modes.groupBy("cluster").count(), enumerate([5000, 5000, 2, 1, 1]))
+
+
+def test_the_number_of_regimes_has_no_ceiling(spark):
+    levels = [120_000 * 2**step for step in range(6)] * 12
+    cells = [{"area": "a", "month": f"{2000 + i // 12}-{i % 12 + 1:02d}"} for i in range(72)]
+    true = [cell | {"actual_price_usd": Decimal(level)} for cell, level in zip(cells, levels)]
+    generated = frame(spark, "generated_prices", [cell | {"price_usd": 500_000} for cell in cells])
+    found = regimes.price_regimes(generated, frame(spark, "actual_prices", true))
+    assert_rows(found.select("origin", "regimes").distinct(), [("actual", 6), ("generated", 1)])
+
+
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(wording, "_MOST_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        wording.rating_from_text(read_table(spark, data_folder("sf0.001"), "reviews"), 2**10)
+
+
 def test_a_model_that_ignores_a_boom_loses_a_regime(spark):
     chance, actual, generated = random.Random(2), [], []
     for index in range(240):

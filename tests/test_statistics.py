@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests import brute_force as plain
 from tests.support import assert_rows, data_folder, frame, records, tuples
 from veragauge.functions.kolmogorov import survival
-from veragauge.operators import accuracy, distributions, normality, sampling, two_sample
+from veragauge.operators import distributions, normality, sampling, two_sample
 from veragauge.plans import errors, ratings
-from veragauge.sources.inputs import read_prices, read_table
+from veragauge.sources.inputs import read_table
 
 
 def sample(spark, values):
@@ -125,10 +125,15 @@ def test_the_bracketed_median_is_exact(spark):
     assert_rows(distributions.exact_median(values, "x", ["g"]), expected, 1e-14)
 
 
-def test_run_medians_are_the_same_by_either_method(spark, awkward_dir):
-    tables = read_prices(spark, awkward_dir)
-    distributed = accuracy.run_accuracy(*tables, median_in_memory=0)
-    assert_rows(distributed, tuples(accuracy.run_accuracy(*tables)))
+def test_the_bootstrap_weighs_each_of_many_runs(spark):
+    cell = "'a' AS area", "'2023-01' AS month"
+    price = "if(id % 2 = 0, 110000, 130000) AS price_usd"
+    generated = spark.range(12_100).selectExpr("id AS run_id", "'m' AS model", price, *cell)
+    actual = spark.range(1).selectExpr("100000.00 AS actual_price_usd", *cell)
+    # Errors of 10 and 30 percent have a deviation of 10, so their mean has one of 10 / 110.
+    margin = 1.96 * 10 / 110
+    interval = sampling.bootstrap_mape_interval(generated, actual)
+    assert_rows(interval, [("m", 12_100, 20.0, 20 - margin, 20 + margin)], tolerance=0.001)
 
 
 def test_rank_test_without_any_difference(spark):

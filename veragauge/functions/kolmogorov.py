@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 # Tasks receive this module's code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Up to this sample size the distribution is computed exactly. Beyond it, the corrected limit
-# distribution is within 0.00003.
-_EXACT_UP_TO = 1000
 # From this n * distance^2 on, crossing both bounds is less likely than 1e-7.
 _ONE_SIDED_FROM = 2.2
 
@@ -42,9 +39,7 @@ def survival(n: int, distance: float) -> float:
         return 0.0
     if n * distance <= 0.5:
         return 1.0
-    if n > _EXACT_UP_TO:
-        chance = _limit_survival(n, distance)
-    elif distance >= 0.5 or n * distance**2 >= _ONE_SIDED_FROM:
+    if distance >= 0.5 or n * distance**2 >= _ONE_SIDED_FROM:
         chance = 2 * _one_sided_survival(n, distance)
     else:
         chance = 1 - _exact_cdf(n, distance)
@@ -80,13 +75,3 @@ def _exact_cdf(n: int, distance: float) -> float:
     matrix *= np.exp(-1 - _log_factorials(size)[steps.clip(0)])
     staying = np.linalg.matrix_power(matrix, n)[k - 1, k - 1]
     return float(staying * math.exp(math.lgamma(n + 1) + n - n * math.log(n)))
-
-
-def _limit_survival(n: int, distance: float) -> float:
-    """Kolmogorov's series, with the finite-sample shift of Vrbik (2018)."""
-    x = math.sqrt(n) * distance
-    x += 1 / (6 * math.sqrt(n)) + (x - 1) / (4 * n)
-    if x < 0.1:
-        return 1.0
-    k = np.arange(1, 61)
-    return float(2 * ((-1.0) ** (k - 1) * np.exp(-2 * (k * x) ** 2)).sum())

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from veragauge.operators.grouping import attach_summary
+from veragauge.operators.grouping import attach_summary, gather_models
 from veragauge.operators.pairing import pair_with_truth
 from veragauge.scratch import materialize
 
@@ -51,7 +51,7 @@ def robust_calibration(generated: DataFrame, actual: DataFrame, delta: float = 0
         F.expr("coalesce(nullif(max(x) - min(x), 0), 1) AS span"),
         F.expr("sum(count * y) / sum(count) AS level"),
     )
-    trials = starts.where("varied").drop("varied").withColumn("rise", F.col("span")).toArrow()
+    trials = gather_models(starts.where("varied").drop("varied").withColumn("rise", F.col("span")))
 
     best: dict[str | None, Row] = {}
     for passes in range(_MOST_PASSES):

@@ -1,16 +1,18 @@
 """Grouping price runs into a few typical ways of going wrong, with k-means.
 
 MLlib's k-means draws its seeds per partition, so its clusters change with the file layout, and a
-single draw can miss a rare failure. Here the seeds are the best of many tries on a coarse grid of
-fixed size that summarises all runs. Lloyd's steps then run on Spark until the clusters are stable.
+single draw can miss a rare failure. Here candidates are drawn from the runs themselves by k-means||
+(Bahmani et al., 2012), with hashes for randomness. The seeds are the best of many fits to those
+candidates, judged on all runs. Lloyd's steps then run on Spark until the clusters are stable.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled, spread
-from veragauge.operators.grouping import attach_summary
 from veragauge.operators.pairing import pair_with_truth
 from veragauge.rules import PRICE_RANGE
 from veragauge.scratch import materialize
@@ -18,9 +20,10 @@ from veragauge.scratch import materialize
 FEATURES = ("invalid_share", "log_bias", "log_spread")
 
 _AXES = [f"_{name}" for name in FEATURES]
-_GRID_STEPS = 40
+_DRAWS_PER_PASS = 64
+# Candidates are drawn until they hide no more than this share of the clusters' sum of squares.
+_HIDDEN_SHARE = 0.05
 _SEED_TRIES = 20
-_SEED_STEPS = 25
 _STABLE_SHARE = 0.002
 _MOST_PASSES = 300
 
@@ -46,11 +49,10 @@ def run_failure_modes(
     """:func:`run_features` with each run's ``cluster``, numbered from 0 by descending size."""
     axes = (f"{settled(name, 4)} AS _{name}" for name in FEATURES)
     runs = materialize(run_features(generated, actual).selectExpr("*", *axes))
-    cells = _grid(runs)
-    if len(cells) == 0:
+    if runs.isEmpty():
         return runs.drop(*_AXES).withColumn("cluster", F.lit(0))
 
-    centres = _best_seeds(cells[:, 1:], cells[:, 0], k, np.random.default_rng(seed))
+    centres = _seeds(runs, k, seed)
     clustered = runs.withColumn("cluster", _nearest(_settle(runs, centres, k))["centre"])
     sizes = clustered.groupBy("cluster").agg(-F.count("*"), F.min("run_id")).collect()
     by_size = [row["cluster"] for row in sorted(sizes, key=lambda row: row[1:])]
@@ -58,36 +60,65 @@ def run_failure_modes(
     return clustered.withColumn("cluster", number.cast("int")).drop(*_AXES)
 
 
-def _grid(runs: DataFrame) -> np.ndarray:
-    """The weight and mean point of each occupied cell of a grid laid over all the runs."""
-    longest = F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES))
-    scaled = attach_summary(runs, runs.agg((longest / _GRID_STEPS).alias("_step")))
-    cells = scaled.groupBy(F.array(*(F.floor(F.try_divide(axis, "_step")) for axis in _AXES)))
-    summary = cells.agg(F.count("*"), *(F.avg(axis) for axis in _AXES)).collect()
-    return np.array([row[1:] for row in sorted(summary)], dtype=float).round(12)
+def _seeds(runs: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` centres with a sum of squares near the least possible."""
+    random, candidates = np.random.default_rng(seed), np.empty((0, len(_AXES)))
+    for number in range(_MOST_PASSES):
+        drawn = _draw(runs, candidates, seed, number)
+        candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
+        weights, means, hidden = _summarise(runs, candidates)
+        fits = dict(_weighted_fit(means, weights, k, random) for _ in range(_SEED_TRIES))
+        if hidden <= _HIDDEN_SHARE * min(fits):
+            starts = list(fits.values())
+            costs = runs.agg(*(F.sum(_nearest(centres)["distance"]) for centres in starts)).first()
+            return starts[np.float32(costs).argmin()]
+    raise RuntimeError(f"The candidates did not cover the runs in {_MOST_PASSES} passes")
+
+
+def _draw(runs: DataFrame, candidates: np.ndarray, seed: int, number: int) -> np.ndarray:
+    """Some runs, each drawn with odds that grow with its squared distance from the candidates."""
+    odds = _nearest(candidates)["distance"] if len(candidates) else F.lit(1.0)
+    chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "run_id"), F.lit(2**52)) + 0.5) / 2**52
+    race = runs.withColumn("_speed", odds / -F.log(chance)).orderBy(F.desc("_speed"), "run_id")
+    return np.array(race.limit(_DRAWS_PER_PASS).select(*_AXES).collect())
+
 
+def _summarise(runs: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The number and mean of the runs nearest to each candidate, and their sum of squares."""
+    cells = runs.withColumn("_own", _nearest(candidates)).groupBy("_own.centre")
+    cells = cells.agg(F.count("*"), F.sum("_own.distance"), *(F.avg(axis) for axis in _AXES))
+    summary = np.array(sorted(cells.collect()), dtype=float).round(12)
+    return summary[:, 1], summary[:, 3:], summary[:, 2].sum()
 
-def _best_seeds(
+
+def _weighted_fit(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of several weighted k-means++ fits to the grid cells."""
+) -> tuple[float, np.ndarray]:
+    """The sum of squares and the centres of one k-means++ fit, run until it stops improving."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def fit() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_SEED_STEPS):
-            owner = distances(centres).argmin(axis=1)
-            members = (owner == np.unique(owner)[:, None]) * weights
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return centres
+    centres, odds, cost = points[:0], weights, np.inf
+    while len(centres) < k and odds.sum() > 0:
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(axis=1)
+    while (lower := weights @ distances(centres).min(axis=1)) < cost:
+        cost, owner = lower, distances(centres).argmin(axis=1)
+        members = (owner == np.unique(owner)[:, None]) * weights
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return cost, centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The squared ``distance`` to the nearest ``centre``, and that centre's index."""
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
 
-    fits = [fit() for _ in range(_SEED_TRIES)]
-    return min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))
+    def option(centre: Column, index: Column) -> Column:
+        gaps = [F.col(axis) - centre[place] for place, axis in enumerate(_AXES)]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), index.alias("centre"))
+
+    return F.array_min(F.transform(listed, option))
 
 
 def _settle(runs: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
@@ -123,12 +154,3 @@ def _assign(runs: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) ->
         )
     )
     return sorted(clusters.collect())
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest ``centre``, and that centre's index."""
-    options = []
-    for index, centre in enumerate(centres.tolist()):
-        gaps = (f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        options.append(f"struct({' + '.join(gaps)} AS distance, {index} AS centre)")
-    return F.expr(f"array_min(array({', '.join(options)}))")

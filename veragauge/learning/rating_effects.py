@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from veragauge.functions.text import title_key
 from veragauge.operators.cleaning import valid_rows
+from veragauge.operators.grouping import gather_models
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
 from veragauge.scratch import materialize
@@ -41,9 +42,8 @@ def rating_bias_effects(
         )
     )
     per_model = titles.select(F.inline("by_model")).groupBy("model").sum("n", "total")
-    models = per_model.collect()
-    names = [row[0] for row in models]
-    counts, totals = (np.array([row[i] for row in models], dtype=float) for i in (1, 2))
+    names, *sums = gather_models(per_model).to_pydict().values()
+    counts, totals = np.array(sums, dtype=float)
     mean = float(totals.sum() / max(counts.sum(), 1))
 
     def lookup(effects: np.ndarray) -> Column:

@@ -6,6 +6,7 @@ cost of fitting does not depend on the number of runs.
 """
 
 import sys
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,16 +22,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The width of a histogram bin in log price, which is also the narrowest a regime can be.
 _BIN_WIDTH = 0.02
-_EM_STEPS = 60
+# A fit has converged when a step adds less than this to its log likelihood per month.
+_TOLERANCE = 1e-6
 
 
-def price_regimes(generated: DataFrame, actual: DataFrame, most_regimes: int = 4) -> DataFrame:
+def price_regimes(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """One row per model, area, ``origin`` (``actual`` or ``generated``) and ``regime``.
 
     Regimes are numbered from the cheapest, and have a ``weight``, a ``typical_price`` and a
-    ``log_spread``. ``regimes`` is their number, chosen by the Bayesian information criterion, and
-    ``regimes_lost`` is how many fewer the generated prices have. Both origins cover the ``months``
-    in which the model gave a plausible price, and every month weighs the same.
+    ``log_spread``. ``regimes`` is their number, chosen without a ceiling by the Bayesian
+    information criterion, and ``regimes_lost`` is how many fewer the generated prices have. Both
+    origins cover the ``months`` in which the model gave a plausible price, each weighing the same.
     """
     series = ["model", "area"]
     prices = pair_with_truth(valid_rows(generated), actual).selectExpr(
@@ -57,7 +59,7 @@ def price_regimes(generated: DataFrame, actual: DataFrame, most_regimes: int = 4
 
     @F.pandas_udf("array<array<double>>")
     def mixtures(bins: pd.Series, masses: pd.Series) -> pd.Series:
-        return pd.Series(_best_mixtures(bins.tolist(), masses.tolist(), most_regimes))
+        return pd.Series(_best_mixtures(bins.tolist(), masses.tolist()))
 
     fitted = histograms.withColumn("mixture", mixtures("bins.bin", "bins.mass"))
     signed = F.expr("size(mixture) * if(origin = 'actual', 1, -1)")
@@ -78,19 +80,56 @@ def price_regimes(generated: DataFrame, actual: DataFrame, most_regimes: int = 4
     )
 
 
-def _best_mixtures(bins: list[np.ndarray], masses: list[np.ndarray], most: int) -> list[list]:
-    """For each histogram, the (mean, deviation, weight) of the components of its best mixture."""
-    lengths = np.array([len(histogram) for histogram in bins])
-    x, mass = np.concatenate(bins) * _BIN_WIDTH, np.concatenate(masses)
-    fits = [_fit(x, mass, lengths, k) for k in range(1, most + 1)]
-    best = np.argmin([criterion for criterion, _ in fits], axis=0)
-    return [sorted(fits[choice][1][row].tolist()) for row, choice in enumerate(best)]
+def _best_mixtures(bins: list[np.ndarray], masses: list[np.ndarray]) -> list[list]:
+    """For each histogram, the (mean, deviation, weight) of the components of its best mixture.
+
+    No mixture fits better than the histogram itself, so components are added until even that fit
+    could not pay for them.
+    """
+    months = np.array([mass.sum() for mass in masses])
+    perfect = np.array([mass @ np.log(mass / mass.sum() / _BIN_WIDTH) for mass in masses])
+    best = [(np.inf, [])] * len(bins)
+    for k in count(1):
+        rows = np.flatnonzero(_criterion(perfect, months, k) < [fit[0] for fit in best])
+        if not len(rows):
+            return [components for _, components in best]
+        fits = _fit([bins[row] for row in rows], [masses[row] for row in rows], k)
+        for row, fit in zip(rows, fits, strict=True):
+            best[row] = min(best[row], fit)
+
+
+def _criterion(likelihood: np.ndarray, months: np.ndarray, k: int) -> np.ndarray:
+    return (3 * k - 1) * np.log1p(months) - 2 * likelihood
+
 
+def _fit(bins: list[np.ndarray], masses: list[np.ndarray], k: int) -> list[tuple[float, list]]:
+    """Each histogram's criterion and sorted components, with ``k`` of them fitted until converged.
 
-def _fit(
-    x: np.ndarray, mass: np.ndarray, lengths: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fit ``k`` components to histograms laid end to end; return their criteria and components."""
+    The histograms lie end to end and take their steps together; each drops out when it is done. The
+    likelihood never falls and is bounded, so all do.
+    """
+    lengths = np.array([len(histogram) for histogram in bins])
+    x, mass = np.concatenate(bins) * _BIN_WIDTH, np.concatenate(masses)
+    # Each component starts out owning an equal part of the occupied bins.
+    part = np.concatenate([np.arange(length) * k // length for length in lengths])
+    share = (part == np.arange(k)[:, None]) + 1e-9
+    rows, before, fits = np.arange(len(bins)), -np.inf, [None] * len(bins)
+    while len(rows):
+        share, likelihood, months, components = _step(x, mass, lengths, share)
+        going = likelihood - before > _TOLERANCE * months
+        criterion = _criterion(likelihood, months, k)
+        for done in np.flatnonzero(~going):
+            fits[rows[done]] = criterion[done], sorted(components[done].tolist())
+        kept = np.repeat(going, lengths)
+        x, mass, share = x[kept], mass[kept], share[:, kept]
+        rows, lengths, before = rows[going], lengths[going], likelihood[going]
+    return fits
+
+
+def _step(
+    x: np.ndarray, mass: np.ndarray, lengths: np.ndarray, share: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """One EM step: the bins' new shares, and each histogram's likelihood, months and components."""
     starts = lengths.cumsum() - lengths
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -99,18 +138,13 @@ def _fit(
     def per_bin(values: np.ndarray) -> np.ndarray:
         return np.repeat(values, lengths, axis=-1)
 
-    # Each component starts out owning an equal part of the occupied bins.
-    part = (np.arange(len(x)) - per_bin(starts)) * k // per_bin(lengths)
-    share = (part == np.arange(k)[:, None]) + 1e-9
-    months = total(mass)
-    for _ in range(_EM_STEPS):
-        owned = share * mass
-        size = total(owned)
-        mean = total(owned * x) / size
-        squares = (x - per_bin(mean)) ** 2
-        variance = np.maximum(total(owned * squares) / size, _BIN_WIDTH**2)
-        height = size / months / np.sqrt(2 * np.pi * variance)
-        density = per_bin(height) * np.exp(-squares / per_bin(2 * variance)) + 1e-200
-        share = density / density.sum(axis=0)
-    criterion = (3 * k - 1) * np.log1p(months) - 2 * total(mass * np.log(density.sum(axis=0)))
-    return criterion, np.stack([mean, np.sqrt(variance), size / months]).T
+    owned, months = share * mass, total(mass)
+    size = total(owned)
+    mean = total(owned * x) / size
+    squares = (x - per_bin(mean)) ** 2
+    variance = np.maximum(total(owned * squares) / size, _BIN_WIDTH**2)
+    height = size / months / np.sqrt(2 * np.pi * variance)
+    density = per_bin(height) * np.exp(-squares / per_bin(2 * variance)) + 1e-200
+    likelihood = total(mass * np.log(density.sum(axis=0)))
+    components = np.stack([mean, np.sqrt(variance), size / months]).T
+    return density / density.sum(axis=0), likelihood, months, components

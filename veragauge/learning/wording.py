@@ -6,6 +6,7 @@ the scores of those rows show how well a model really does. Generated reviews ar
 because the reviews of one run resemble each other.
 """
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -18,26 +19,29 @@ from veragauge.rules import RATING_SCALE
 from veragauge.scratch import materialize
 
 HOLD_OUT_EVERY = 5
+# Tokens are hashed into this many ``features`` by default. More keep a larger vocabulary apart, and
+# cost eight bytes each per task and iteration.
+HASHED_TOKENS = 2**18
 
 # A word, or one of the symbols that say something about a writer, such as an emoji.
 _TOKEN = r"\p{L}++|[!?\p{So}]"
-_HASHED_TOKENS = 2**15
-# The ridge penalties on the whole training set. Their effect fades as the set grows.
-_RATING_PENALTY = 0.002
-_LIKENESS_PENALTY = 3.0
-_ITERATIONS = 20
+# Ridge penalties on standardised features. They keep the fits well conditioned at any size.
+_RATING_PENALTY = 0.3
+_LIKENESS_PENALTY = 0.05
+# A fit ends when its loss or gradient changes by less than this, and fails if it never does.
+_TOLERANCE = 1e-6
+_MOST_ITERATIONS = 1000
 
 
-def rating_from_text(reviews: DataFrame) -> DataFrame:
+def rating_from_text(reviews: DataFrame, features: int = HASHED_TOKENS) -> DataFrame:
     """The ``text_rating`` that each review's wording implies, and the ``gap`` to its own rating."""
     rated = clean_ratings(reviews).select("review_id", _held_out("run_id"), "rating", "review_text")
-    shares = Normalizer(inputCol="counts", outputCol="features", p=1.0)
-    texts = materialize(shares.transform(_bag_of_tokens(rated, "counts")).drop("counts"))
+    texts = materialize(_bag_of_tokens(rated, features))
 
     training = texts.where(~F.col("held_out") & RATING_SCALE.holds("rating"))
-    if size := training.count():
-        learner = LinearRegression(labelCol="rating", **_settings(_RATING_PENALTY, size))
-        scored = learner.fit(training).transform(texts)
+    if not training.isEmpty():
+        learner = LinearRegression(labelCol="rating", regParam=_RATING_PENALTY, solver="l-bfgs")
+        scored = _converged_fit(learner, training).transform(texts)
     else:
         scored = texts.withColumn("prediction", F.lit((RATING_SCALE.low + RATING_SCALE.high) / 2))
     on_scale = F.greatest(F.least("prediction", F.lit(RATING_SCALE.high)), F.lit(RATING_SCALE.low))
@@ -46,20 +50,21 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
     )
 
 
-def human_likeness(reviews: DataFrame, critics: DataFrame) -> DataFrame:
+def human_likeness(
+    reviews: DataFrame, critics: DataFrame, features: int = HASHED_TOKENS
+) -> DataFrame:
     """A ``human_score`` from 0 to 1 for each text of either ``origin``: how critic-like it is."""
     columns = ["origin", "id", "model", "held_out"]
     generated = (F.lit("generated"), "review_id", "model", _held_out("run_id"), "review_text")
     human = (F.lit("critic"), "ordinal", F.lit(None), _held_out("ordinal"), "review_text")
     both = reviews.select(*generated).union(critics.select(*human)).toDF(*columns, "review_text")
-    texts = materialize(_bag_of_tokens(both, "features", binary=True))
+    texts = materialize(_bag_of_tokens(both, features, binary=True))
 
     training = texts.where("NOT held_out").selectExpr("*", "double(origin = 'critic') AS label")
-    sizes = [size for _, size in training.groupBy("label").count().collect()]
-    if len(sizes) < 2:
+    if training.select("label").distinct().count() < 2:
         return texts.select(*columns, F.lit(0.5).alias("human_score"))
-    learner = LogisticRegression(**_settings(_LIKENESS_PENALTY, sum(sizes)))
-    scored = learner.fit(training).transform(texts)
+    learner = LogisticRegression(regParam=_LIKENESS_PENALTY)
+    scored = _converged_fit(learner, training).transform(texts)
     return scored.select(*columns, vector_to_array("probability")[1].alias("human_score"))
 
 
@@ -67,15 +72,17 @@ def _held_out(id_column: str) -> Column:
     return (F.col(id_column) % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def _bag_of_tokens(rows: DataFrame, name: str, binary: bool = False) -> DataFrame:
-    """The rows that have a text, with a vector of its token counts in its place."""
+def _bag_of_tokens(rows: DataFrame, features: int, binary: bool = False) -> DataFrame:
+    """The rows that have a text, with a unit vector of its token counts in its place."""
     tokens = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
     texts = rows.where("review_text IS NOT NULL").withColumn("tokens", tokens)
-    hashing = HashingTF(
-        inputCol="tokens", outputCol=name, numFeatures=_HASHED_TOKENS, binary=binary
-    )
-    return hashing.transform(texts).drop("review_text", "tokens")
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features, binary=binary)
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    return scaling.transform(hashing.transform(texts)).drop("review_text", "tokens", "counts")
 
 
-def _settings(penalty: float, training_rows: int) -> dict:
-    return {"regParam": penalty / training_rows, "standardization": False, "maxIter": _ITERATIONS}
+def _converged_fit(learner: Estimator, training: DataFrame) -> Model:
+    model = learner.setTol(_TOLERANCE).setMaxIter(_MOST_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"The fit did not converge in {_MOST_ITERATIONS} iterations")
+    return model

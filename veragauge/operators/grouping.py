@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The largest lookup, in stored bytes, that is copied to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
+# The most models that a fit or a comparison keeps a few numbers for on the driver.
+MOST_MODELS = 10_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -20,6 +23,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
 
 
+def gather_models(per_model: DataFrame, most: int = MOST_MODELS) -> pa.Table:
+    """Bring a table with one row per model to the driver, refusing more than ``most`` rows.
+
+    A model's name can be free text from an answer, so their number is not bounded by itself.
+    """
+    gathered = per_model.limit(most + 1).toArrow()
+    if len(gathered) > most:
+        raise ValueError(f"There are over {most} model names; keep only the registered ones first")
+    return gathered
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

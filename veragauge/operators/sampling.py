@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled
@@ -16,8 +15,6 @@ from veragauge.scratch import materialize
 # An interval from fewer runs than this would not deserve its confidence level.
 FEWEST_RUNS = 30
 
-_BOOTSTRAP_BUCKETS = 8192
-
 
 def balanced_sample(
     rows: DataFrame, id_column: str, by: Sequence[str], size: int = 100, seed: int = 42
@@ -45,42 +42,44 @@ def bootstrap_mape_interval(
     generated: DataFrame,
     actual: DataFrame,
     confidence: float = 0.95,
-    resamples: int = 2000,
+    resamples: int = 1000,
     seed: int = 42,
 ) -> DataFrame:
     """An interval around each model's mean percentage error, from resampling whole runs.
 
-    The errors of one run are not independent, so runs are drawn, not rows. Runs are first dealt at
-    random into a fixed number of buckets. Buckets of independent runs are independent too, so
-    drawing them estimates the same interval at a cost that does not grow with the data.
+    The errors of one run are not independent, so runs are drawn, not rows. In each resample a run
+    is drawn a Poisson number of times, fixed by a hash (Hanley and MacGibbon, 2006). A resample is
+    then a weighted sum, which tasks add up before the shuffle.
     """
     runs = (
         pair_with_truth(generated.where("price_usd IS NOT NULL"), actual)
         .groupBy("model", "run_id")
         .agg(F.sum("pct_error").alias("total"), F.count("*").alias("errors"))
     )
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "run_id"), F.lit(_BOOTSTRAP_BUCKETS))
-    buckets = runs.groupBy("model", bucket.alias("bucket")).agg(
-        F.count("*").alias("runs"), F.sum("total").alias("total"), F.sum("errors").alias("errors")
-    )
-    models = buckets.groupBy("model").agg(
-        F.sum("runs").alias("runs"),
-        F.expr("sum(total) / sum(errors) AS mape_pct"),
-        F.expr("sort_array(collect_list(struct(bucket, total, errors))) AS buckets"),
+    # Resample 0 is the data itself.
+    drawn = runs.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    is_data = F.col("resample") == 0
+    times = F.when(is_data, 1).otherwise(_poisson(F.xxhash64(F.lit(seed), "run_id", "resample")))
+    means = drawn.withColumn("times", times).groupBy("model", "resample")
+    means = means.agg(
+        F.count("*").alias("runs"),
+        F.expr("try_divide(sum(times * total), sum(times * errors)) AS mean"),
     )
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    @F.pandas_udf("array<double>")
-    def intervals(all_totals: pd.Series, all_errors: pd.Series) -> pd.Series:
-        found = []
-        for totals, errors in zip(all_totals, all_errors, strict=True):
-            random = np.random.default_rng(seed)
-            draws = (random.integers(len(totals), size=len(totals)) for _ in range(resamples))
-            means = [totals[drawn].sum() / errors[drawn].sum() for drawn in draws]
-            found.append(np.quantile(means, tails))
-        return pd.Series(found)
-
-    interval = F.when(F.col("runs") >= FEWEST_RUNS, intervals("buckets.total", "buckets.errors"))
-    return models.withColumn("ci", interval).selectExpr(
+    interval = F.percentile(F.when(~is_data & (F.col("runs") >= FEWEST_RUNS), F.col("mean")), tails)
+    models = means.groupBy("model", "runs").agg(
+        F.max(F.when(is_data, F.col("mean"))).alias("mape_pct"), interval.alias("ci")
+    )
+    return models.selectExpr(
         "model", "runs", "mape_pct", f"{settled('ci[0]')} ci_low", f"{settled('ci[1]')} ci_high"
     )
+
+
+def _poisson(ticket: Column) -> Column:
+    """The count of mean 1 that a 64-bit hash stands for. Counts above 17 are beyond a double."""
+    chance = ticket / 2.0**64 + 0.5
+    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(17))
+    drawn = F.when(F.lit(False), 0)
+    for count, bound in enumerate(at_most):
+        drawn = drawn.when(chance < bound, count)
+    return drawn.otherwise(17)

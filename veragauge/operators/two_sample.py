@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veragauge.operators.grouping import value_counts
+from veragauge.operators.grouping import gather_models, value_counts
 from veragauge.operators.ordering import running_totals
 from veragauge.scratch import materialize
 
@@ -47,7 +47,7 @@ def mann_whitney(rows: DataFrame, column: str, group: str) -> DataFrame:
         F.min(column).cast("double").alias("lowest"),
         F.max(column).cast("double").alias("highest"),
     )
-    names = sorted(row["name"] for row in totals.select("name").collect()) or [None]
+    names = sorted(gather_models(totals.select("name"), most=1000)["name"].to_pylist()) or [None]
     duels = (
         _sums_against_each_group(counts, column, group, names)
         .where("a < b")
