@@ -51,12 +51,7 @@ def price_error_analysis(
 
 def rating_analysis(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Write the lists of out-of-scale and outlying ratings, and report each model's ratings."""
-    reports = {
-        "out_of_scale_ratings": ratings.out_of_scale_ratings(reviews),
-        "outlier_ratings": ratings.outlier_ratings(reviews),
-        "rating_report": ratings.rating_statistics(reviews),
-    }
-    return warehouse.replace_tables(reports)["rating_report"]
+    return warehouse.replace_tables(ratings.rating_reports(reviews))["rating_report"]
 
 
 def quarantine_unreliable_runs(

@@ -1,6 +1,6 @@
 """Price errors by run, by day and by the way a model was served."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veragauge.functions.arithmetic import settled, spread
@@ -10,18 +10,14 @@ from veragauge.operators.grouping import broadcast_if_small
 from veragauge.operators.ordering import with_position
 from veragauge.operators.pairing import ERROR_CENTS, pair_with_truth
 from veragauge.rules import PRICE_RANGE, QUALITY_GATE, Bounds, QualityGate
+from veragauge.scratch import materialize
 
-# The most values of one group that Spark's own exact median is given to hold in memory.
-MEDIAN_IN_MEMORY = 1_000_000
 
-
-def run_accuracy(
-    generated: DataFrame, actual: DataFrame, median_in_memory: int = MEDIAN_IN_MEMORY
-) -> DataFrame:
+def run_accuracy(generated: DataFrame, actual: DataFrame) -> DataFrame:
     """The percentage errors of each run, with the runs numbered from the most accurate.
 
-    A run has one price per area and month, so it has no more errors than the truth has rows. That
-    bound decides between the built-in median and the distributed one.
+    A run has one price per area and month, so its median is taken over no more errors than the
+    truth has rows, however many prices there are.
     """
     pairs = pair_with_truth(generated, actual)
     measures = {
@@ -32,9 +28,6 @@ def run_accuracy(
         "min_pct_error": F.min,
     }
     runs = pairs.groupBy("run_id").agg(*(of("pct_error").alias(n) for n, of in measures.items()))
-    if actual.count() > median_in_memory:
-        medians = exact_median(pairs, "pct_error", ["run_id"]).toDF("run_id", "median_pct_error")
-        runs = runs.drop("median_pct_error").join(medians, "run_id", "left")
     ranked = runs.select("run_id", *measures, F.expr(settled("mean_pct_error")).alias("_error"))
     order = [F.asc_nulls_last("_error"), "run_id"]
     return with_position(ranked, order, name="accuracy_order").drop("_error")
@@ -136,10 +129,12 @@ def serving_accuracy(generated: DataFrame, actual: DataFrame, registry: DataFram
         .withColumn("endpoint", F.expr(endpoint))
         .fillna("unknown", by)
     )
+    valid = PRICE_RANGE.holds("price_usd").alias("valid")
+    served = materialize(served.select(*by, "run_id", valid, "pct_error"))
     totals = served.groupBy(*by).agg(
         F.count_distinct("run_id").alias("runs"),
         F.count("*").alias("records"),
-        _valid_records(PRICE_RANGE),
+        F.count_if("valid").alias("valid_records"),
         F.count("pct_error").alias("scored_records"),
         F.avg("pct_error").alias("mean_pct_error"),
     )
@@ -155,11 +150,7 @@ def _validity_and_error(
         .groupBy(*by)
         .agg(
             F.count("*").alias("total_records"),
-            _valid_records(valid),
+            F.count_if(valid.holds("price_usd")).alias("valid_records"),
             F.avg("pct_error").alias("mean_pct_error"),
         )
     )
-
-
-def _valid_records(valid: Bounds) -> Column:
-    return F.count_if(valid.holds("price_usd")).alias("valid_records")

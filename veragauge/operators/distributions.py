@@ -99,13 +99,23 @@ def box_summary(rows: DataFrame, column: str, by: Sequence[str] = (), k: float =
     )
 
 
-def iqr_outliers(rows: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
-    """The rows strictly outside their group's ``lower_fence`` and ``upper_fence``."""
+def iqr_outliers(
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    k: float = 1.5,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """The rows strictly outside their group's ``lower_fence`` and ``upper_fence``.
+
+    Passing the value ``counts`` of ``rows``, where they are at hand, saves a pass.
+    """
     lower, upper = _fences(k)
-    fences = quartiles(rows, column, by).selectExpr(
+    counts = value_counts(rows, column, by) if counts is None else counts
+    fences = quantiles_of_counts(counts, column, _QUARTILES, by).selectExpr(
         *by, "q1", "q3", f"{settled(lower, 4)} lower_fence", f"{settled(upper, 4)} upper_fence"
     )
-    fenced = attach_summary(rows, materialize(fences) if by else fences, by)
+    fenced = attach_summary(rows, materialize(fences), by)
     return fenced.dropna(subset=column).where(~_within_fences(column, k)).drop("q1", "q3")
 
 

@@ -12,6 +12,7 @@ from veragauge.operators.distributions import iqr_outliers
 from veragauge.operators.grouping import attach_summary, value_counts
 from veragauge.operators.ordering import moving_average
 from veragauge.rules import RATING_SCALE, Bounds
+from veragauge.scratch import materialize
 
 # Distinct counts use sketches of 2^14 registers, whose standard error is under one percent.
 _SKETCH_BITS = 14
@@ -41,7 +42,26 @@ def rating_statistics(reviews: DataFrame, by: Sequence[str] = ("model",)) -> Dat
 
     ``stability_score`` is the inverse of the deviation, so a constant rater's is infinite.
     """
-    counts = clean_ratings(reviews).groupBy(*by, "rating").agg(F.count("*").alias("times"))
+    return _statistics_of_counts(_rating_counts(clean_ratings(reviews), by), by)
+
+
+def rating_reports(reviews: DataFrame) -> dict[str, DataFrame]:
+    """The two lists of odd ratings and each model's statistics, from one pass over the reviews."""
+    rated = materialize(clean_ratings(reviews.select("review_id", "run_id", "model", "rating_raw")))
+    counts = materialize(_rating_counts(rated, ["model"]))
+    overall = counts.groupBy("rating").agg(F.sum("times").alias("frequency")).dropna()
+    return {
+        "out_of_scale_ratings": rated.where(~RATING_SCALE.holds("rating")),
+        "outlier_ratings": iqr_outliers(rated.drop("rating_raw"), "rating", counts=overall),
+        "rating_report": _statistics_of_counts(counts, ["model"]),
+    }
+
+
+def _rating_counts(rated: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rated.groupBy(*by, "rating").agg(F.count("*").alias("times"))
+
+
+def _statistics_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     rated = "sum(if(rating IS NULL, 0, times))"
     totals = counts.groupBy(*by).agg(
         F.sum("times").alias("review_count"),
