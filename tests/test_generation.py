@@ -1,12 +1,16 @@
 """Batch inference with made-up endpoints."""
 
+import errno
 import json
+import threading
 import uuid
+from urllib.error import HTTPError, URLError
 
 import pytest
 
 from tests.support import Stopped, assert_rows, frame, stop_at_commit
 from veragauge.jobs import generation, ingest
+from veragauge.operators import prompts
 from veragauge.operators.inference import Endpoints, call_endpoints
 from veragauge.sources.inputs import read_table
 
@@ -47,13 +51,53 @@ def test_the_fallback_is_only_for_connection_errors(spark):
     )
 
 
+def raised_from(cause: Exception) -> Exception:
+    error = RuntimeError("the client's own error")
+    error.__cause__ = cause
+    return error
+
+
+@pytest.mark.parametrize(
+    ("error", "falls_back"),
+    [
+        (URLError(ConnectionRefusedError()), True),
+        (raised_from(OSError(raised_from(ConnectionResetError()))), True),
+        (raised_from(ExceptionGroup("tried all", [OSError(errno.EHOSTUNREACH, "no route")])), True),
+        (HTTPError("http://model.example", 400, "Bad Request", {}, None), False),
+        (raised_from(ValueError()), False),
+    ],
+)
+def test_wrapped_connection_errors_reach_the_fallback(error, falls_back):
+    def primary(request):
+        raise error
+
+    assert Endpoints(primary, lambda request: "fallback").ask({})["source_used"] != falls_back
+
+
+def test_a_task_keeps_several_calls_in_flight(spark):
+    meeting = {}
+
+    def endpoint(request):
+        return str(meeting.setdefault("all four", threading.Barrier(4)).wait(timeout=20))
+
+    answered = call_endpoints(spark.range(4, numPartitions=1), Endpoints(endpoint), concurrency=4)
+    assert_rows(answered.select("response"), zip("0123"))
+
+
+def test_default_prompts_name_the_fields_that_are_ingested(spark, awkward_dir):
+    tables = ("price_responses", "movies", "model_registry")
+    specs, movies, registry = (read_table(spark, awkward_dir, name) for name in tables)
+    assert '"month": "YYYY-MM", "median_price_usd"' in prompts.price_requests(specs).first().prompt
+    assert '"ratings"' in prompts.review_requests(movies, registry).first().prompt
+
+
 def test_a_restart_repeats_no_stored_call(spark, warehouse, tmp_path):
     requests, table = spark.range(40).toDF("request_id"), warehouse.table("answers")
 
     def generate():
         endpoints = counting_endpoint(tmp_path)
-        small_waves = {"calls_in_flight": 2, "calls_per_task": 7}
-        generation.generate_responses(table, requests, endpoints, **small_waves)
+        small_waves = generation.Pace(tasks=2, commit_calls=7, commit_seconds=0)
+        generation.generate_responses(table, requests, endpoints, small_waves)
 
     with stop_at_commit("answers", skip=1), pytest.raises(Stopped):
         generate()

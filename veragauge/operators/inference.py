@@ -1,7 +1,10 @@
 """Calling the caller's model endpoints from Spark tasks."""
 
+import errno
+import socket
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Endpoint = Callable[[Mapping[str, Any]], str]
 
 _OUTCOME = "response string, source_used boolean, error_kind string, call_error string"
+_UNREACHABLE = (errno.EHOSTDOWN, errno.EHOSTUNREACH, errno.ENETDOWN, errno.ENETUNREACH)
+
+CONNECTION_ERRORS = (ConnectionError, socket.gaierror)
 
 
 @dataclass(frozen=True)
@@ -23,12 +29,13 @@ class Endpoints:
     """Where requests are sent. An endpoint takes a request's columns and returns the answer.
 
     The ``fallback`` is only tried after one of the ``connection_errors``: any other failure is
-    about the request and would happen there too.
+    about the request and would happen there too. HTTP clients wrap such errors in their own, so
+    what an error was raised from, or carries as its reason, counts as well.
     """
 
     primary: Endpoint
     fallback: Endpoint | None = None
-    connection_errors: tuple[type[Exception], ...] = (ConnectionError,)
+    connection_errors: tuple[type[Exception], ...] = CONNECTION_ERRORS
 
     def ask(self, request: Mapping[str, Any]) -> dict[str, Any]:
         """The outcome of one request. A failure is recorded, not raised."""
@@ -42,22 +49,39 @@ class Endpoints:
             # Encoding here turns an answer that is not valid text into one failed request.
             return {"response": str.encode(endpoint(request)), "error_kind": None}
         except Exception as error:
-            kind = "connection" if isinstance(error, self.connection_errors) else "other"
+            kind = "connection" if any(map(self._is_connection_error, _causes(error))) else "other"
             return {"error_kind": kind, "call_error": ascii(error)}
 
+    def _is_connection_error(self, error: BaseException) -> bool:
+        is_unreachable = isinstance(error, OSError) and error.errno in _UNREACHABLE
+        return is_unreachable or isinstance(error, self.connection_errors)
+
+
+def _causes(error: BaseException) -> Iterator[BaseException]:
+    """``error`` and every error that it wraps, once each."""
+    pending, seen = [error], set()
+    while pending:
+        error = pending.pop()
+        if isinstance(error, BaseException) and id(error) not in seen:
+            seen.add(id(error))
+            yield error
+            pending += [error.__cause__, error.__context__, getattr(error, "reason", None)]
+            pending += [*error.args, *getattr(error, "exceptions", ())]
+
 
-def call_endpoints(requests: DataFrame, endpoints: Endpoints) -> DataFrame:
+def call_endpoints(requests: DataFrame, endpoints: Endpoints, concurrency: int = 1) -> DataFrame:
     """Add ``response``, ``source_used``, ``error_kind`` and ``call_error`` to each request.
 
-    Every action on the result calls the endpoints again, so write it before using it. The number
-    of partitions is the number of calls in flight.
+    Every action on the result calls the endpoints again, so write it before using it. Each task
+    keeps up to ``concurrency`` calls in flight, on threads.
     """
     added = StructType.fromDDL(_OUTCOME)
     types = {field.name: pa.string() for field in added} | {"source_used": pa.bool_()}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [endpoints.ask(request) for request in batch.to_pylist()]
+            with ThreadPoolExecutor(concurrency) as threads:
+                outcomes = list(threads.map(endpoints.ask, batch.to_pylist()))
             answers = pa.RecordBatch.from_pylist(outcomes, pa.schema(types))
             yield pa.RecordBatch.from_arrays(
                 batch.columns + answers.columns, batch.schema.names + answers.schema.names

@@ -6,10 +6,22 @@ from pyspark.sql import functions as F
 from veragauge.functions.months import month_at, month_index, month_of
 from veragauge.functions.text import fill_template
 
+# What models are sent by default. These name the fields that the ingest jobs read.
 PRICE_TEMPLATE = (
-    "Give monthly median prices for {area} from {start_month} to {last_month} as a JSON array."
+    "Estimate the median house price in {area} for each of the {month_count} months from "
+    "{start_month} to {last_month}. Reply with nothing but a JSON array that has one object per "
+    'month: {{"area": "{area}", "month": "YYYY-MM", "median_price_usd": whole dollars}}.'
 )
 REVIEW_TEMPLATE = (
+    'Write your own review of the film "{movie_title}". Reply with nothing but one JSON object: '
+    '{{"movie": the title, "model": "{model}", "ratings": a number from 1 to 5, '
+    '"review": 50 to 100 words}}. Randomness seed: {seed}'
+)
+# For endpoints that impose the answer's format themselves.
+BRIEF_PRICE_TEMPLATE = (
+    "Give monthly median prices for {area} from {start_month} to {last_month} as a JSON array."
+)
+BRIEF_REVIEW_TEMPLATE = (
     'As {model}, rate "{movie_title}" from 1 to 5 and review it in 50 to 100 words, as JSON. '
     "Randomness seed: {seed}"
 )
