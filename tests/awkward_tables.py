@@ -84,6 +84,7 @@ def build(seed: int = 7) -> dict[str, pa.Table]:
         "quality_audit": _quality_audit(chance, generated),
         "reviews": _reviews(chance),
         "review_responses": _review_responses(chance),
+        "review_payloads": _review_payloads(random.Random(seed)),
         "movies": [(f"m/{i}", title, 50 - 3 * i, None, None) for i, title in enumerate(TITLES * 2)
                    if title != "Unlisted"],
         "critic_reviews": _critic_reviews(chance),
@@ -139,7 +140,7 @@ def _wide_prices(chance: random.Random) -> pa.Table:
         *("450000", "612345.675", " 700000 ", "100000", "5000000", "99999.999", "5000000.001"),
         *("-5", "NaN", "$412,500", "1e6", "n/a", "", " ", None),
     ]
-    headers = ("north", "n.e. coast", "south", "statewide")
+    headers = ("north", "n.e. coast", "south", "port_halvane")
     prices = {header: chance.choices(cells, k=len(labels)) for header in headers}
     return pa.table(
         {
@@ -189,6 +190,22 @@ def _price_payloads(chance: random.Random) -> list[tuple]:
     return _with_repeats(chance, rows)
 
 
+def _review_payloads(chance: random.Random) -> list[tuple]:
+    one = '{"movie": "Tide", "model": "m", "ratings": 4.50, "review": "a \\"ratings\\": 1.50"}'
+    nested = '{"ratings": {"plot": 4.5, "cast": [1, true]}, "review": [ "so", "so" ], "movie": 1e3}'
+    overlong = f'{{"movie": "{"🙂" * 300}", "model": "{"m" * 70}", "r\\u0061tings": 3.0, "id": 1}}'
+    bodies = [
+        *(f"[{one}, {{}}, {one}]", f" [\n{nested}\n] ", f"[{overlong}]", '[{"model": null}]'),
+        *(one, f"[{one}, null]", f'[{one}, "text"]', f"[{one}][{one}]", f"[{one}", f"[[{one}]]"),
+        *(f'{{"data": [{one}]}}', f'[{one}, ""]', "<html>502</html>", "[]", "", None),
+    ]
+    rows = [
+        (number, body, START + timedelta(milliseconds=500 * chance.randrange(6)))
+        for number, body in enumerate(bodies * 2)
+    ]
+    return _with_repeats(chance, rows)
+
+
 def _quality_audit(chance: random.Random, generated: list[tuple]) -> list[tuple]:
     series = [(row[0], row[3], row[1]) for row in chance.sample(generated, 20)]
     series += [(_run_id(31), "constant", "Flat"), (_run_id(99), None, None)] * 5

@@ -1,5 +1,7 @@
 """The command line, end to end on small tables."""
 
+import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,6 +31,44 @@ def test_a_new_review_table_starts_from_the_input(warehouse, awkward_dir):
     assert warehouse.reviews().read().count() > len(records(awkward_dir, "reviews"))
 
 
+def test_reports_take_parameters(warehouse, awkward_dir):
+    report = ["report", "--input", awkward_dir, "--output", warehouse.root, "--name"]
+    main([*report, "sheet_area_series", "--param", "sheet_column=n.e. coast", "area=2"])
+    main([*report, "quarterly_pivot", "--param", 'models={"mine": "Quillon2:7B"}'])
+    assert warehouse.table("sheet_area_series").read().first().area == "2"
+    assert warehouse.table("quarterly_pivot").read().where("mine IS NOT NULL").count() > 0
+    with pytest.raises(SystemExit, match="block_size"):
+        main([*report, "block_bias", "--param", "size=5"])
+
+
+def test_sql_sees_what_a_job_stored(warehouse, awkward_dir, capsys):
+    main(["ingest-price-payloads", "--input", awkward_dir, "--output", warehouse.root])
+    question = "SELECT sum(total_records) || :unit FROM vw_kpi_run_quality"
+    main(["sql", "--query", question, "--param", "unit= prices", "--output", warehouse.root])
+    assert f"|{warehouse.prices().read().count()} prices" in capsys.readouterr().out
+
+
+def test_the_review_cycle_reads_the_callers_columns(warehouse, awkward_dir, tmp_path):
+    needed = {"movies": "link movie_title ordinal", "critic_reviews": "link review_score"}
+    for name, columns in needed.items():
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet", columns=columns.split())
+        pq.write_table(table.rename_columns({"link": "url"}), tmp_path / f"{name}.parquet")
+    shutil.copy(f"{awkward_dir}/review_responses.parquet", tmp_path)
+    places = ["--input", str(tmp_path), "--output", warehouse.root]
+    main(["review-run-cycle", *places, "--rename", "url=link"])
+    assert warehouse.table("review_scorecard").read().where("new_reviews > 0").count() > 0
+
+
+def test_generation_takes_a_template_and_a_pace(warehouse, awkward_dir, tmp_path):
+    (template := tmp_path / "prompt.txt").write_text("Judge {movie_title}!")
+    places = ["--input", awkward_dir, "--output", warehouse.root, "--template", str(template)]
+    calling = ["--primary", "json:dumps", "--connection-errors", "builtins:TimeoutError"]
+    main(["generate-reviews", *places, *calling, "--concurrency", "2", "--commit-calls", "20"])
+    answers = warehouse.table("review_responses").read().collect()
+    assert len(answers) == warehouse.table("review_requests").read().count()
+    assert all(json.loads(row.response)["prompt"] == f"Judge {row.movie_title}!" for row in answers)
+
+
 def test_missing_locations_are_named(capsys):
     with pytest.raises(SystemExit):
         main(["kpi-report"])

@@ -1,5 +1,6 @@
 """The ingest jobs: what they store, and that replays and stops do no harm."""
 
+import json
 from datetime import datetime
 from statistics import fmean
 
@@ -16,7 +17,7 @@ from tests.support import (
     tuples,
 )
 from veragauge.jobs import ingest
-from veragauge.plans import intake
+from veragauge.plans import governance, intake
 from veragauge.sources.inputs import read_table
 from veragauge.sources.warehouse import Warehouse
 
@@ -57,6 +58,24 @@ def test_the_later_body_wins_across_loads(spark, warehouse):
     assert tuples(stored.select("price_usd")) == [(200_000,)]
 
 
+@pytest.mark.parametrize("delay", [0, 1])
+@pytest.mark.parametrize("table", ["price_responses", "price_payloads"])
+def test_replaying_an_older_answer_undoes_nothing(spark, warehouse, table, delay):
+    def answer(number: int) -> dict:
+        # A made-up answer, which serves as a response and as a service body.
+        text = f'[{{"area": "a", "month": "2023-01", "median_price_usd": {number}}}]'
+        ids = {"request_id": number, "payload_id": number, "run_id": 20250901120000}
+        received_at = datetime(2025, 9, 1, 12, microsecond=delay * number)
+        return ids | {"response": text, "body": text, "received_at": received_at}
+
+    taken_over = (20250901120000, "a", "2023-01", "m", 9, None, None, datetime(2030, 1, 1))
+    warehouse.prices(start_from=frame(spark, "generated_prices", [taken_over]))
+    for number in (1, 2, 1):
+        load = frame(spark, table, [answer(number)])
+        stored = getattr(ingest, f"ingest_{table}")(warehouse, load)
+    assert tuples(stored.select("price_usd")) == [(2,)]
+
+
 def test_reviews_are_appended_under_new_ids(spark, data_dir):
     answers = plain.once_each(data_dir, "review_responses")
     answers.sort(key=lambda row: (row["received_at"], row["request_id"]))
@@ -76,10 +95,10 @@ def test_review_payloads_become_runs(spark, warehouse):
     bodies = [(7, good, noon), (7, good, noon), (8, f"Sure: {good}", noon), (9, "[]", noon)]
     payloads = frame(spark, "review_payloads", bodies)
     assert_rows(
-        ingest.ingest_review_payloads(warehouse, payloads),
+        ingest.ingest_review_payloads(warehouse, payloads).drop("request_id", "batch_id"),
         [
-            (1, 20250901120000, "m", "Tide", "4.50", "fine", noon, 7),
-            (2, 20250901120000, "unknown_model", None, None, None, noon, 7),
+            (1, 20250901120000, "m", "Tide", "4.50", "fine", noon, 7, 0),
+            (2, 20250901120000, "unknown_model", None, None, None, noon, 7, 1),
         ],
     )
     assert ingest.ingest_review_payloads(warehouse, payloads).isEmpty()
@@ -87,6 +106,77 @@ def test_review_payloads_become_runs(spark, warehouse):
     assert_rows(quarantined, [(8, "unreadable"), (9, "empty")])
 
 
+def test_review_payloads_keep_values_as_written(spark, data_dir):
+    def as_text(written: object, parsed: object) -> str | None:
+        is_plain = written is None or isinstance(written, str)
+        return written if is_plain else json.dumps(parsed, separators=",:", ensure_ascii=False)
+
+    payloads, expected = plain.once_each(data_dir, "review_payloads", "payload_id"), []
+    for payload in sorted(payloads, key=lambda row: (row["received_at"], row["payload_id"])):
+        body, at = payload["body"], payload["received_at"]
+        for index, written in enumerate(plain.objects(plain.strict_json(body)) or []):
+            model, title, *rest = (
+                as_text(written.get(name), json.loads(body)[index].get(name))
+                for name in ("model", "movie", "ratings", "review")
+            )
+            named = "unknown_model" if model is None else model[:64], title and title[:256]
+            run_id = int(f"{at:%Y%m%d%H%M%S}")
+            expected.append((payload["payload_id"], index, run_id, *named, *rest, at))
+    highest = max(row["review_id"] for row in records(data_dir, "reviews"))
+    numbered = [(number, *row) for number, row in enumerate(expected, highest + 1)]
+    assert_rows(intake.ingest_review_payloads(spark, data_dir), numbered)
+
+
+def test_equal_ids_lose_no_review_and_a_split_batch_is_one_run(spark, warehouse):
+    for request_id, hour in ((7, 12), (8, 13)):
+        answer = (request_id, 1, "m", "Tide", "{}", None, datetime(2025, 9, 1, hour))
+        ingest.ingest_review_responses(warehouse, frame(spark, "review_responses", [answer]))
+    payload = frame(spark, "review_payloads", [(7, "[{}]", datetime(2025, 9, 1, 14))])
+    ingest.ingest_review_payloads(warehouse, payload)
+    assert_rows(
+        warehouse.reviews().read().select("request_id", "payload_id", "run_id"),
+        [(7, None, 20250901120000), (8, None, 20250901120000), (None, 7, 20250901140000)],
+    )
+
+
+def test_review_cycle_scores_models_against_critics_despite_stops(spark, warehouse):
+    # Made-up reviews and answers.
+    stored = [(1, "A", " TIDE\n", "8/10"), (2, "A", "Tide", "none"), (3, "B", "Other", "2")]
+    names = ("review_id", "model", "movie_title", "rating_raw")
+    warehouse.reviews(frame(spark, "reviews", [dict(zip(names, row)) for row in stored]))
+    texts = ['Sure: {"movie": "tide", "ratings": "4/5"}', "I cannot.", None]
+    asked = [(n, 1, "A", "Tide", text, None, datetime(2025, 9, 1)) for n, text in enumerate(texts)]
+    films = [("m/remake", "Tide", 9), ("m/first", "tide ", 2), ("m/other", "Other", 3)]
+    scores = [("m/first", "3/5"), ("m/first", "4"), ("m/remake", "1"), ("m/other", "B+")]
+    inputs = (
+        frame(spark, "review_responses", asked * 2),
+        frame(spark, "link string, movie_title string, ordinal bigint", films),
+        frame(spark, "link string, review_score string", scores),
+    )
+    for table in ("review_responses_quarantine", "reviews", "review_scorecard"):
+        with stop_at_commit(table, after=True), pytest.raises(Stopped):
+            ingest.review_run_cycle(warehouse, *inputs)
+    scorecard = ingest.review_run_cycle(warehouse, *inputs)
+
+    assert_rows(scorecard, [("A", 3, 1, 6.0, 1, 2, 2.5), ("B", 1, 0, 2.0, 0, 0, None)])
+    flagged = warehouse.table("flagged_ratings").read().select("rating_raw", "rating_class")
+    assert_rows(flagged, [("8/10", "out_of_range"), ("none", "non_numeric")])
+    assert warehouse.quarantine("review_responses").read().count() == 2
+
+
+def test_the_published_leaderboard_moves_with_an_ingest(spark, data_dir):
+    stages = {"before": records(data_dir, "generated_prices"), "after": merged_prices(data_dir)[0]}
+    truth, expected = plain.true_prices(data_dir), []
+    for stage, prices in stages.items():
+        paired = (row for row in prices if (row["area"], row["month"]) in truth)
+        for model, rows in plain.grouped(paired, lambda row: row["model"]).items():
+            priced = [row for row in rows if row["price_usd"] is not None]
+            errors = [abs(r["price_usd"] / truth[r["area"], r["month"]] - 1) for r in priced]
+            mape = (20_000 * sum(errors) / len(errors) + 1) // 2 / 100 if errors else None
+            expected.append((stage, model, len({row["run_id"] for row in rows}), len(rows), mape))
+    assert_rows(governance.live_kpi_views(spark, data_dir), expected)
+
+
 def test_run_cycle_scores_the_touched_runs(spark, data_dir):
     (prices, touched), truth = merged_prices(data_dir), plain.true_prices(data_dir)
     expected = []
@@ -121,7 +211,7 @@ def test_replayed_review_answers_add_nothing(spark, warehouse, awkward_dir):
     added = ingest.ingest_review_responses(warehouse, answers).count()
 
     assert ingest.ingest_review_responses(warehouse, answers).count() == 0
-    assert_rows(reviews.read().where("request_id IS NULL").drop("request_id"), tuples(stored))
+    assert_rows(reviews.read().where("request_id IS NULL").select(stored.columns), tuples(stored))
     assert reviews.read().count() == stored.count() + added
     rejected = warehouse.quarantine("review_responses").read().count()
     assert added + rejected == len(plain.once_each(awkward_dir, "review_responses"))

@@ -1,6 +1,7 @@
 """Loading, reporting, auditing and exchanging tables with a database."""
 
 import csv
+import shutil
 import uuid
 from decimal import Decimal
 from unittest import mock
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.awkward_tables import RATINGS, TEXTS
-from tests.support import Stopped, assert_rows, frame, stop_at_commit, tuples
+from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop_at_commit, tuples
 from veragauge.jobs import audit, database_sync, loading, reporting
-from veragauge.operators import cleaning, critics, kpis, ratings, truth
+from veragauge.operators import cleaning, critics, kpi_definitions, kpis, truth
+from veragauge.plans import kpis_sql
 from veragauge.plans.governance import recent_audit
 from veragauge.sources.csv_files import read_csv, read_price_sheet
 from veragauge.sources.database import Database
 from veragauge.sources.inputs import read_prices, read_table
 
 
-def write_csv(path, rows) -> str:
+def write_csv(path, rows, line_end="\n") -> str:
     with open(path, "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows(rows)
+        csv.writer(file, lineterminator=line_end).writerows(rows)
     return str(path)
 
 
@@ -62,8 +64,18 @@ def test_ground_truth_is_loaded_with_a_report(spark, warehouse, awkward_dir, she
 
 
 def test_one_series_of_the_sheet(spark, sheet):
-    series = truth.select_series(read_price_sheet(spark, sheet, "Mon-Yr"), "n.e. coast", "Coast")
-    assert_rows(series, [(1, "Coast", "2023-01", 200_000), (2, "Coast", "2023-02", 99_999)])
+    cells = read_price_sheet(spark, sheet, "Mon-Yr")
+    assert_rows(
+        truth.select_series(cells, "n.e. coast", "Coast"),
+        [
+            (1, "Coast", "2023-01", 2023, 1, 200_000.0),
+            (2, "Coast", "2023-02", 2023, 2, 99_999.0),
+            (3, "Coast", "2023-03", 2023, 3, None),
+            (4, "Coast", "2023-03", 2023, 3, None),
+        ],
+    )
+    with pytest.raises(ValueError, match="no price column"):
+        truth.select_series(cells, "NORTH", "North")
 
 
 def test_csv_types_are_declared_or_guessed(spark, sheet):
@@ -71,12 +83,19 @@ def test_csv_types_are_declared_or_guessed(spark, sheet):
     assert read_csv(spark, sheet, "south double").dtypes == [("south", "double")]
 
 
-def test_critic_texts_survive_the_csv_file(warehouse, tmp_path):
-    movie_lines = [["movie_title", "link", "genres", "release_date"], ['A, "B"', "m/1", "", ""]]
-    review_lines = [["link", "review_score", "review_text"], *(["m/1", "8/10", t] for t in TEXTS)]
-    paths = write_csv(tmp_path / "m.csv", movie_lines), write_csv(tmp_path / "c.csv", review_lines)
-    expected = [(i + 1, "m/1", 'A, "B"', "8/5", 8.0, text or None) for i, text in enumerate(TEXTS)]
-    assert_rows(loading.load_critic_benchmark(warehouse, *paths), expected)
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r\n", "\n", "\r"]])
+def test_critic_texts_survive_the_csv_files(warehouse, tmp_path, line_ends):
+    texts = [*TEXTS, "a\r\nb", "a\nb", "a\rb", "ends\r", "\r\n", " plain "]
+    movies = write_csv(tmp_path / "m.csv", [["title", "url"], ['A, "B"', "m/1"]], line_ends[0])
+    lines = [["url", "review_score", "words"], *(["m/1", "8/10", text] for text in texts)]
+    (folder := tmp_path / "critic reviews").mkdir()
+    for number, line_end in enumerate(line_ends):
+        write_csv(folder / f"{number}.csv", lines, line_end)
+
+    headers = {"title": "movie_title", "url": "link", "words": "review_text"}
+    numbered = enumerate(texts * len(line_ends), 1)
+    expected = [(number, "m/1", 'A, "B"', "8/5", 8.0, text or None) for number, text in numbered]
+    assert_rows(loading.load_critic_benchmark(warehouse, movies, str(folder), headers), expected)
 
 
 @pytest.mark.parametrize("rescale", [False, True])
@@ -95,16 +114,17 @@ def test_one_film_is_found_by_its_title(spark):
     assert cleaning.match_title(movies, " TIDE\n").count() == 3
 
 
-def test_kpi_report_replaces_its_reports_and_logs_once(spark, warehouse, awkward_dir, sheet):
+def test_kpi_report_replaces_its_reports_and_logs_once(warehouse, awkward_dir, sheet, tmp_path):
     for _ in range(2):
         reporting.kpi_report(warehouse, awkward_dir, sheet, "Mon-Yr")
 
-    generated = read_table(spark, awkward_dir, "generated_prices")
-    expected = kpis.all_kpis(generated, warehouse.table("actual_prices").read())
-    expected["block_bias"] = kpis.block_bias(expected["kpi_monthly_accuracy"])
-    for name, report in expected.items():
-        assert_rows(warehouse.table(name).read(), tuples(report))
-    assert warehouse.audit_log().read().count() == 2 * expected["kpi_run_quality"].count()
+    shutil.copy(f"{awkward_dir}/generated_prices.parquet", tmp_path)
+    warehouse.table("actual_prices").read().write.parquet(str(tmp_path / "actual_prices.parquet"))
+    for name in [*kpi_definitions.all_kpis("prices", "truth"), "block_bias"]:
+        statement = getattr(kpis_sql, name.upper())
+        assert_matches_sql(warehouse.table(name).read(), str(tmp_path), statement)
+    series = warehouse.table("kpi_run_quality").read().count()
+    assert warehouse.audit_log().read().count() == 2 * series
 
 
 def test_kpi_report_checks_its_inputs_first(warehouse, tmp_path, sheet):
@@ -113,11 +133,13 @@ def test_kpi_report_checks_its_inputs_first(warehouse, tmp_path, sheet):
     assert not warehouse.table("actual_prices").exists()
 
 
-def test_rating_analysis_writes_both_lists(spark, warehouse, awkward_dir):
-    reviews = read_table(spark, awkward_dir, "reviews")
-    reporting.rating_analysis(warehouse, reviews)
-    for name in ("out_of_scale_ratings", "outlier_ratings"):
-        assert_rows(warehouse.table(name).read(), tuples(getattr(ratings, name)(reviews)))
+def test_rating_analysis_writes_both_lists(spark, warehouse):
+    # The quartiles are 4 and 5, so the fences are 2.5 and 6.5.
+    raw = ["2", "4", "4", "4", "4/5", "5", "5", "6", "8/10", "none"]
+    rows = [{"review_id": i, "model": "m", "rating_raw": text} for i, text in enumerate(raw)]
+    reporting.rating_analysis(warehouse, frame(spark, "reviews", rows))
+    for name, listed in (("out_of_scale_ratings", [7, 8]), ("outlier_ratings", [0, 8])):
+        assert_rows(warehouse.table(name).read().select("review_id"), zip(listed))
 
 
 def test_every_price_ends_up_trusted_or_quarantined(spark, warehouse, awkward_dir):
@@ -168,6 +190,33 @@ def test_database_reads_are_balanced_across_gaps_in_the_ids(spark, database):
     assert [size for _, size in tuples(per_task)] == [100, 100, 100]
 
 
+def test_one_huge_run_is_read_over_several_connections(spark, database):
+    month = "if(id = 0, NULL, format_string('2023-%02d', id % 12 + 1)) AS month"
+    database.replace_table("prices", spark.range(120).selectExpr("7L AS run_id", month))
+    per_task = database.read_table("prices", "run_id", "month").groupBy(F.spark_partition_id())
+    assert sorted(size for _, size in tuples(per_task.count())) == [59, 61]
+
+
+def test_checks_logged_on_both_sides_all_survive(spark, warehouse, awkward_dir, database):
+    generated, actual = read_prices(spark, awkward_dir)
+    names = {"generated_prices": "their_prices", "quality_audit": "their_log"}
+    read_table(spark, awkward_dir, "reviews").limit(3).write.jdbc(database.url, "reviews")
+    generated.where("area = 'Flat'").write.jdbc(database.url, "their_prices")
+    database_sync.sync_database_tables(warehouse, database, actual, names)
+
+    their_own = {"log_id": database.count("their_log") + 1, "run_id": 1, "check_name": "manual"}
+    frame(spark, "quality_audit", [their_own]).write.jdbc(database.url, "their_log", "append")
+    generated.where("area <> 'Flat'").write.jdbc(database.url, "their_prices", "append")
+    audit.audit_runs(warehouse.audit_log(), generated)
+    database_sync.sync_database_tables(warehouse, database, actual, names)
+
+    due = 2 * kpis.run_quality(generated).count()
+    theirs, ours = database.read_table("their_log", "log_id"), warehouse.audit_log().read()
+    assert_rows(theirs.drop("log_id"), tuples(ours.drop("log_id")))
+    for log in (theirs, ours):
+        assert_rows(log.select("log_id"), zip(range(1, due + 2)))
+
+
 def test_rows_loaded_twice_never_reach_the_database_table(spark, database):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 
@@ -176,7 +225,7 @@ def test_rows_loaded_twice_never_reach_the_database_table(spark, database):
             write(writer, url, table, mode, properties)
 
     with mock.patch.object(DataFrameWriter, "jdbc", write_with_one_retry):
-        database.append_missing("runs", spark.range(5), "id")
+        database.append_missing("runs", spark.range(5).selectExpr("id", "id AS run"), ["run"], "id")
     assert database.count("runs") == 5
 
 
@@ -190,8 +239,8 @@ def test_syncing_twice_with_a_database_repeats_nothing(spark, warehouse, awkward
     summary = database_sync.sync_database_tables(warehouse, database, actual)
 
     assert all(row.database_rows == row.warehouse_rows > 0 for row in summary.collect())
-    assert_rows(warehouse.prices().read(), tuples(generated))
-    assert_rows(warehouse.reviews().read().drop("request_id"), tuples(reviews))
+    assert_rows(warehouse.prices().read().select(generated.columns), tuples(generated))
+    assert_rows(warehouse.reviews().read().select(reviews.columns), tuples(reviews))
     assert_rows(database.query("SELECT * FROM actual_prices"), tuples(actual))
     pushed_log = database.read_table("quality_audit", split_by="log_id")
     assert_rows(pushed_log, tuples(warehouse.audit_log().read()))

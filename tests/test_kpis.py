@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, frame, tuples
+from veragauge.jobs.audit import migrate_audit_log
 from veragauge.operators import kpis
 from veragauge.operators.audit import audit_checks
 from veragauge.operators.cleaning import slice_report
@@ -143,26 +144,37 @@ def test_audit_rates_round_half_to_even(spark):
     )
 
 
-def test_published_views_follow_their_tables(spark, tmp_path, generated, actual):
+def test_published_views_follow_what_the_jobs_write(spark, warehouse, generated, actual):
     tables = {"generated_prices": generated, "actual_prices": actual}
-    catalog.publish_schema(spark, "published", str(tmp_path), tables)
+    catalog.publish_schema(warehouse, "published", tables)
     for name, report in kpis.all_kpis(generated, actual).items():
         assert_rows(spark.table(f"published.vw_{name}"), tuples(report))
 
-    spark.sql(
-        "INSERT INTO published.generated_prices (run_id, area, month) VALUES (9, 'Bay', '2023-01')"
-    )
-    catalog.publish_schema(spark, "published", str(tmp_path), tables)
+    def predictions(session) -> list[tuple]:
+        question = "SELECT total_predictions FROM vw_kpi_model_leaderboard WHERE model = :model"
+        return tuples(catalog.ask(session, "published", question, {"model": "C"}))
+
+    other_session = spark.newSession()
+    assert predictions(other_session) == []
+    batch = in_one_area(spark, [(1, "C", "2023-01", 1), (9, "C", "2023-02", 1)])
+    warehouse.prices().upsert(batch, ["run_id", "area", "month"])
+    assert predictions(spark) == predictions(other_session) == [(2,)]
+    warehouse.truth().replace(actual.where("month = '2023-01'"))
+    assert predictions(spark) == [(1,)]
+    migrate_audit_log(warehouse.audit_log())
+    assert "version" in spark.table("published.quality_audit").columns
+
+    catalog.publish_schema(warehouse, "published", tables)
     counts = {name: rows for name, _, rows in tuples(catalog.list_objects(spark, "published"))}
     assert len(counts) == 11
     assert (counts["generated_prices"], counts["vw_kpi_model_leaderboard"]) == (9, 3)
-    assert spark.table("published.generated_prices").where("run_id = 9").first().inserted_at
 
 
-def test_a_new_catalog_adopts_the_stored_rows(spark, tmp_path, generated):
-    catalog.publish_schema(spark, "first_session", str(tmp_path), {"generated_prices": generated})
-    catalog.publish_schema(spark, "second_session", str(tmp_path))
-    assert_rows(spark.table("second_session.generated_prices"), tuples(generated))
+def test_a_new_catalog_adopts_the_stored_rows(spark, warehouse, generated):
+    catalog.publish_schema(warehouse, "first_session", {"generated_prices": generated})
+    catalog.publish_schema(warehouse, "second_session")
+    adopted = spark.table("second_session.generated_prices").select(generated.columns)
+    assert_rows(adopted, tuples(generated))
 
 
 def test_view_questions_take_any_area_as_a_parameter(spark, awkward_dir):

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import data_folder, frame
-from veragauge.operators import grouping
+from tests.support import assert_rows, data_folder, frame, tuples
+from veragauge.operators import critics, grouping
 from veragauge.plans.index import PLANS
 
 
@@ -56,7 +57,81 @@ def test_two_passes_share_one_scan(plan_of):
     assert plan_of("error_histogram").count("generated_prices.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("rating_analysis", "reviews", 1),
+        ("rating_iqr_outliers", "reviews", 2),
+        ("serving_accuracy", "generated_prices", 1),
+    ],
+)
+def test_the_large_table_is_scanned_sparingly(spark, plan_of, monkeypatch, name, table, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note(rows) -> None:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+
+    def note_and_write(writer, *arguments):
+        note(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    note(PLANS[name](spark, data_folder("sf0.001")))
+    assert "".join(plans).count(f"/{table}.parquet") == scans
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Call this to make every lookup count as too large, and every crowded partition as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+
+    def switch() -> None:
+        monkeypatch.setattr(grouping, "BROADCAST_BYTES", -1)
+        for setting in settings.items():
+            spark.conf.set(*setting)
+
+    yield switch
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "align_rating_entries",
+        "classify_prices",
+        "ingest_review_responses",
+        "price_run_cycle",
+        "quarantine_unreliable_runs",
+    ],
+)
+def test_lookups_work_without_a_broadcast(spark, awkward_dir, without_broadcasts, name):
+    expected = tuples(PLANS[name](spark, awkward_dir))
+    without_broadcasts()
+    assert_rows(PLANS[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("join", [critics.critic_benchmark, critics.critic_reviews_for])
+def test_a_much_reviewed_film_is_split_over_tasks(spark, without_broadcasts, join):
+    without_broadcasts()
+    movies = spark.range(50).selectExpr("string(id) link", "string(id) movie_title", "id ordinal")
+    link = "string(if(id % 10 = 0, id % 49, 0)) AS link"
+    columns = "id AS ordinal", link, "'4' AS review_score", "'' AS review_text"
+    reviews = spark.range(20_000).selectExpr(*columns)
+    joined = join(movies, reviews)
+    assert "skew=true" in final_plan(joined) and joined.count() == 20_000
+
+
 def test_a_large_lookup_is_not_marked_for_broadcast(spark):
     small, large = frame(spark, "id bigint", [(1,)]), spark.range(10**9)
     assert grouping.broadcast_if_small(small) is not small
     assert grouping.broadcast_if_small(large) is large
+
+
+def test_model_names_reach_the_driver_only_in_checked_numbers(spark):
+    with pytest.raises(ValueError, match="model names"):
+        grouping.gather_models(spark.range(10**9))

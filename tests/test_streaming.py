@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,12 +16,10 @@ from tests.support import (
     assert_rows,
     records,
     stop_at_commit,
-    tuples,
 )
-from veragauge.operators import accuracy, kpis, ratings
-from veragauge.operators.ordering import rank_by
 from veragauge.plans.intake_sql import FALLBACK_OUTAGES
-from veragauge.sources.inputs import read_arrivals, read_prices, read_table
+from veragauge.plans.kpis_sql import KPI_RUN_QUALITY
+from veragauge.sources.inputs import read_arrivals, read_table
 from veragauge.streaming import ingest, monitors
 
 
@@ -67,33 +66,46 @@ def test_review_ingest(run_with_a_stop, awkward_dir):
     assert_records(stored, expected)
 
 
-def test_run_alerts(spark, run_with_a_stop, awkward_dir):
-    alerts = run_with_a_stop(monitors.watch_run_quality, "generated_prices", "run_alerts")
-    quality = kpis.run_quality(read_table(spark, awkward_dir, "generated_prices"))
-    assert_rows(alerts, tuples(quality.where("quality_gate <> 'PASS'").select(*alerts.columns)))
+def test_run_alerts(run_with_a_stop, awkward_dir):
+    alerts = run_with_a_stop(monitors.watch_run_quality, "generated_prices", "run_counters")
+    wanted = ", ".join(alerts.columns)
+    failing = f"SELECT {wanted} FROM ({KPI_RUN_QUALITY}) WHERE quality_gate <> 'PASS'"
+    assert_matches_sql(alerts, awkward_dir, failing)
 
 
 def test_area_leaderboard(spark, run_with_a_stop, awkward_dir):
-    generated, actual = read_prices(spark, awkward_dir)
-
     def start(warehouse, prices):
+        actual = read_table(spark, awkward_dir, "actual_prices")
         return monitors.watch_model_accuracy(warehouse, prices, actual)
 
-    expected = rank_by(accuracy.area_accuracy(generated, actual), "mape_pct", "rank", by=["area"])
-    assert_rows(run_with_a_stop(start, "generated_prices", "area_leaderboard"), tuples(expected))
-
-
-def test_rating_windows(spark, run_with_a_stop, awkward_dir):
-    windows = run_with_a_stop(monitors.watch_ratings, "reviews", "rating_windows")
-    daily = ratings.daily_totals(read_table(spark, awkward_dir, "reviews"))
-    assert_rows(windows, tuples(ratings.rating_windows(daily)))
-    counted = sum(window.review_count for window in windows.collect())
-    assert counted == 7 * len(records(awkward_dir, "reviews"))
+    series = plain.grouped(plain.pairs(awkward_dir), lambda pair: (pair["area"], pair["model"]))
+    mapes = {key: fmean(map(plain.pct_error, pairs)) for key, pairs in series.items()}
+    expected = []
+    for key, pairs in series.items():
+        bias = fmean(pair["a"] - pair["g"] for pair in pairs)
+        latest = max(pair["inserted_at"] for pair in pairs)
+        better = sum(of == key[0] and mape < mapes[key] - 1e-9 for (of, _), mape in mapes.items())
+        expected.append((*key, len(pairs), mapes[key], bias, latest, better + 1))
+    assert_rows(run_with_a_stop(start, "generated_prices", "area_leaderboard"), expected)
+
+
+def test_rating_windows(run_with_a_stop, awkward_dir):
+    spread = [
+        (row["model"], row["inserted_at"].date() - timedelta(back), row["rating_raw"])
+        for row in records(awkward_dir, "reviews")
+        for back in range(7)
+    ]
+    expected = []
+    for window, rows in plain.grouped(spread, lambda row: row[:2]).items():
+        given = [rating for *_, raw in rows if (rating := plain.first_number(raw)) is not None]
+        off_scale, mean = sum(not 1 <= r <= 5 for r in given), fmean(given) if given else None
+        expected.append((*window, len(rows), len(rows) - len(given), off_scale, mean))
+    assert_rows(run_with_a_stop(monitors.watch_ratings, "reviews", "rating_windows"), expected)
 
 
 def test_fallback_outages(run_with_a_stop, awkward_dir):
     watch = monitors.watch_fallback_outages
-    outages = run_with_a_stop(watch, "price_responses", "fallback_outages")
+    outages = run_with_a_stop(watch, "price_responses", "fallback_requests")
     assert_matches_sql(outages, awkward_dir, FALLBACK_OUTAGES)
 
 
@@ -116,7 +128,9 @@ def test_a_late_request_unites_two_outages(deliver, warehouse):
             for at in minutes
         ]
         live = monitors.watch_fallback_outages(warehouse, deliver("price_responses", rows))
-        return [outage.requests for outage in live.wait().collect()]
+        outages = live.wait().collect()
+        assert live.query.lastProgress.stateOperators == []
+        return [outage.requests for outage in outages]
 
     assert outages_after(0, 60) == [1, 1]
     assert outages_after(30, 60) == [3]

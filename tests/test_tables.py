@@ -40,8 +40,50 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     (shared,) = set(before.inputFiles()) & set(table.read().inputFiles())
     assert "202402" in shared
     assert before.count() == 3
-    unused = [Path(path).name for path in table.unused_paths()]
-    assert unused == ["_period=202401", "000000000001.json"]
+    unused = [Path(path).parent.name for path in table.unused_paths()]
+    assert set(unused) == {"_period=202401", "versions"}
+
+
+@pytest.fixture
+def month_of_many_files(spark, warehouse):
+    rows = spark.range(JANUARY, JANUARY + 1200, numPartitions=12).toDF("run_id")
+    rows = rows.withColumns({"name": F.md5(F.col("run_id").cast("string")), "value": F.lit(1)})
+    return warehouse.table("many", partition_by="run_id").create(SCHEMA, rows)
+
+
+def test_an_upsert_costs_what_it_changes(spark, month_of_many_files):
+    table = month_of_many_files
+    files, row = set(table.read().inputFiles()), table.read().where(f"run_id = {JANUARY + 450}")
+    table.upsert(row, KEY)
+    table.upsert(row.withColumn("value", F.lit(0)), KEY, newest_by=["value"])
+    assert len(files) == 12 and table.unused_paths() == []
+
+    table.upsert(row.withColumn("value", F.lit(2)), KEY)
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().groupBy("value").count(), [(1, 1199), (2, 1)])
+
+
+def test_a_lookup_is_bounded_by_the_range_of_its_keys(spark, month_of_many_files):
+    batch = frame(spark, SCHEMA, [(JANUARY + 3, "x", 0), (JANUARY + 5, "y", 0)])
+    assert month_of_many_files.read(around=batch, key="run_id").count() == 3
+    plan = month_of_many_files.unseen(batch, KEY)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(run_id,{JANUARY + 3})" in plan
+
+
+def test_compacting_leaves_large_files_alone(spark, month_of_many_files):
+    table = month_of_many_files
+    large = set(table.read().inputFiles())
+    for name in "xyz":
+        table.append(frame(spark, SCHEMA, [(JANUARY, name, 0)]))
+    table.compact(small_bytes=2500)
+    assert large < set(table.read().inputFiles())
+    assert (len(table.read().inputFiles()), table.read().count()) == (13, 1203)
+
+
+def test_writers_may_leave_out_columns_with_defaults(spark, warehouse):
+    price = spark.sql("SELECT 'a' AS area, '2023-01' AS month, 1 AS actual_price_usd")
+    stored = warehouse.truth().append(price).first()
+    assert stored.data_source == "median price sheet" and stored.loaded_at
 
 
 def test_upserting_new_keys_rewrites_nothing(spark, table):

@@ -1,6 +1,7 @@
 """The command line: every job, stream and report, run on input and output locations."""
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -11,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.jobs import audit, database_sync, generation, ingest, loading, reporting, training
-from veragauge.operators import cleaning
-from veragauge.operators.inference import Endpoints
+from veragauge.operators import cleaning, prompts
+from veragauge.operators.inference import CONNECTION_ERRORS, Endpoints
 from veragauge.plans.index import PLANS
 from veragauge.session import build_session
 from veragauge.sources import catalog, inputs
@@ -22,6 +23,18 @@ from veragauge.sources.warehouse import Warehouse
 from veragauge.streaming import ingest as live_ingest
 from veragauge.streaming import monitors
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PAIRS = {"nargs": "+", "default": [], "type": _assignment}
+_PACE = generation.Pace()
+_GENERATION = (
+    *("input", "primary", "fallback", "connection-errors", "template"),
+    *("tasks", "concurrency", "commit-calls", "commit-seconds"),
+)
 _OPTIONS = {
     "input": {"required": True, "help": "folder of the input tables"},
     "output": {"required": True, "help": "folder of the warehouse to write to"},
@@ -34,6 +47,16 @@ _OPTIONS = {
     "reuse": {"action": "store_true", "help": "use what an earlier run learned"},
     "primary": {"required": True, "help": "endpoint function, as module:name"},
     "fallback": {"help": "endpoint function for when the primary cannot be reached"},
+    "connection-errors": {"nargs": "+", "default": [], "help": "further ones, as module:Class"},
+    "template": {"type": Path, "help": "file with the prompt, in which {column} is filled in"},
+    "tasks": {"type": int, "help": "tasks that call at once; by default one per core"},
+    "concurrency": {"type": int, "default": _PACE.concurrency, "help": "calls in flight per task"},
+    "commit-calls": {"type": int, "default": _PACE.commit_calls, "help": "per task and commit"},
+    "commit-seconds": {"type": float, "default": _PACE.commit_seconds, "help": "for fast calls"},
+    "rename": {**_PAIRS, "metavar": "THEIRS=OURS", "help": "other names of film or critic columns"},
+    "tables": {**_PAIRS, "metavar": "OURS=THEIRS", "help": "what the database calls the tables"},
+    "param": {**_PAIRS, "metavar": "NAME=VALUE"},
+    "query": {"required": True, "help": "SQL, in which :name stands for a --param"},
     "url": {"required": True, "help": "JDBC address of the database"},
     "properties": {"type": Path, "help": "JSON file of connection properties"},
     "database": {"default": "veragauge", "help": "catalog database to publish in"},
@@ -41,7 +64,7 @@ _OPTIONS = {
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
     "name": {"required": True, "choices": sorted(PLANS), "metavar": "REPORT"},
     "table": {"required": True, "help": "name of a table in the warehouse"},
-    "where": {"nargs": "+", "default": [], "metavar": "COLUMN=VALUE"},
+    "where": {**_PAIRS, "metavar": "COLUMN=VALUE"},
     "year": {"help": "only the months of this year"},
     "title": {"help": "only this film, in any case and padding"},
     "order-by": {"nargs": "+", "metavar": "KEY", "help": 'such as model or "month desc"'},
@@ -75,7 +98,15 @@ class _Run:
 
     def endpoints(self) -> Endpoints:
         names = (self.args.primary, self.args.fallback)
-        return Endpoints(*(pkgutil.resolve_name(name) for name in names if name))
+        errors = (*CONNECTION_ERRORS, *map(pkgutil.resolve_name, self.args.connection_errors))
+        return Endpoints(*map(pkgutil.resolve_name, filter(None, names)), connection_errors=errors)
+
+    def calling(self, default_template: str) -> tuple[Endpoints, str, generation.Pace]:
+        """Whom a generation job asks, with which prompt, and how fast."""
+        args = self.args
+        template = args.template.read_text() if args.template else default_template
+        pace = generation.Pace(args.tasks, args.concurrency, args.commit_calls, args.commit_seconds)
+        return self.endpoints(), template, pace
 
 
 def _command(*options: str) -> Callable:
@@ -86,17 +117,19 @@ def _command(*options: str) -> Callable:
     return register
 
 
-@_command("input", "primary", "fallback")
+@_command(*_GENERATION)
 def generate_prices(run: _Run) -> None:
     """Send the requests in price_specs to a model endpoint and store the answers."""
-    generation.generate_price_responses(run.warehouse, run.read("price_specs"), run.endpoints())
+    calling = run.calling(prompts.PRICE_TEMPLATE)
+    generation.generate_price_responses(run.warehouse, run.read("price_specs"), *calling)
 
 
-@_command("input", "primary", "fallback")
+@_command(*_GENERATION)
 def generate_reviews(run: _Run) -> None:
     """Ask every review model about every film and store the answers."""
     movies, registry = run.read("movies"), run.read("model_registry")
-    generation.generate_review_responses(run.warehouse, movies, registry, run.endpoints())
+    calling = run.calling(prompts.REVIEW_TEMPLATE)
+    generation.generate_review_responses(run.warehouse, movies, registry, *calling)
 
 
 @_command("input")
@@ -134,6 +167,17 @@ def price_run_cycle(run: _Run) -> None:
     ingest.price_run_cycle(run.warehouse, run.read("price_responses"), run.read("actual_prices"))
 
 
+@_command("input", "rename")
+def review_run_cycle(run: _Run) -> None:
+    """Ingest raw review answers, list odd ratings and score each model against the critics."""
+    folder, films = run.args.input, ("movies", "critic_reviews")
+    inputs.require_inputs(run.spark, folder, ["review_responses", *films])
+    written = (inputs.read_table(run.spark, folder, name, as_written=True) for name in films)
+    movies, critics = (table.withColumnsRenamed(dict(run.args.rename)) for table in written)
+    run.warehouse.reviews(run.history("reviews"))
+    ingest.review_run_cycle(run.warehouse, run.read("review_responses"), movies, critics)
+
+
 @_command("input", "sheet", "month-column")
 def load_ground_truth(run: _Run) -> None:
     """Replace the true prices with the valid cells of a CSV sheet."""
@@ -141,10 +185,11 @@ def load_ground_truth(run: _Run) -> None:
     loading.load_ground_truth(run.warehouse, run.args.sheet, area_map, run.args.month_column)
 
 
-@_command("movies", "critics")
+@_command("movies", "critics", "rename")
 def load_critic_benchmark(run: _Run) -> None:
     """Replace the critic benchmark with the repaired scores in two CSV inputs."""
-    loading.load_critic_benchmark(run.warehouse, run.args.movies, run.args.critics)
+    args = run.args
+    loading.load_critic_benchmark(run.warehouse, args.movies, args.critics, dict(args.rename))
 
 
 @_command("input")
@@ -207,18 +252,29 @@ def blend_prices(run: _Run) -> None:
 
 @_command("input", "database")
 def publish_kpi_views(run: _Run) -> None:
-    """Create the catalog tables and KPI views, and list them."""
-    tables = {name: run.history(name) for name in catalog.TABLE_DEFAULTS}
-    catalog.publish_schema(run.spark, run.args.database, f"{run.args.output}/catalog", tables)
+    """Show the warehouse's tables and the KPI views in Spark's catalog, and list them."""
+    tables = {name: run.history(name) for name in catalog.PUBLISHED_TABLES}
+    catalog.publish_schema(run.warehouse, run.args.database, tables)
     catalog.list_objects(run.spark, run.args.database).show(truncate=False)
 
 
-@_command("input", "url", "properties")
+@_command("query", "param", "database", "rows")
+def sql(run: _Run) -> None:
+    """Run your SQL on the warehouse's tables and the KPI views, and print the result."""
+    args = run.args
+    # Spark's default catalog lasts only as long as the application.
+    catalog.publish_schema(run.warehouse, args.database)
+    answer = catalog.ask(run.spark, args.database, args.query, dict(args.param))
+    answer.show(args.rows, truncate=False)
+
+
+@_command("input", "url", "properties", "tables")
 def sync_database(run: _Run) -> None:
     """Pull prices and reviews from a SQL database, and push the truth and audit log to it."""
     properties = json.loads(run.args.properties.read_text()) if run.args.properties else {}
     database = Database(run.spark, run.args.url, properties)
-    database_sync.sync_database_tables(run.warehouse, database, run.read("actual_prices")).show()
+    actual, names = run.read("actual_prices"), dict(run.args.tables)
+    database_sync.sync_database_tables(run.warehouse, database, actual, names).show()
 
 
 @_command("arrivals", "every")
@@ -261,17 +317,24 @@ def stream_fallback_outages(run: _Run) -> None:
     monitors.watch_fallback_outages(run.warehouse, answers, run.args.every).wait()
 
 
-@_command("name", "input")
+@_command("name", "input", "param")
 def report(run: _Run) -> None:
-    """Compute one of the ready-made reports and store it under its name."""
-    run.warehouse.table(run.args.name).replace(PLANS[run.args.name](run.spark, run.args.input))
+    """Compute a ready-made report and store it. Parameters other than text are given as JSON."""
+    plan = PLANS[run.args.name]
+    accepted = dict(list(inspect.signature(plan).parameters.items())[2:])
+    arguments = {}
+    for name, value in run.args.param:
+        if name not in accepted:
+            raise SystemExit(f"{run.args.name} has no parameter {name}; it has {list(accepted)}")
+        arguments[name] = value if isinstance(accepted[name].default, str) else json.loads(value)
+    run.warehouse.table(run.args.name).replace(plan(run.spark, run.args.input, **arguments))
 
 
 @_command("table", "where", "year", "title", "order-by", "rows", "last")
 def show(run: _Run) -> None:
     """Print the first or last rows of a slice of a stored table."""
     args = run.args
-    equal_to = dict(condition.split("=", 1) for condition in args.where)
+    equal_to = dict(args.where)
     rows = cleaning.slice_report(run.warehouse.table(args.table).read(), equal_to, args.year)
     if args.title:
         rows = cleaning.match_title(rows, args.title)

@@ -11,7 +11,8 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
@@ -29,6 +30,10 @@ class Files:
         """The names of the files and folders that match a glob."""
         return [match.getPath().getName() for match in self._glob(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches a glob, by its path."""
+        return {match.getPath().toString(): match.getLen() for match in self._glob(pattern)}
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the matches of a glob."""
         matches = self._glob(pattern)
@@ -42,6 +47,16 @@ class Files:
         finally:
             stream.close()
 
+    def head(self, path: str, count: int) -> bytes:
+        """The first ``count`` bytes of a file, which may be compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._settings).getCodec(self._path(path))
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._path(path), False)
@@ -54,10 +69,7 @@ class Files:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{folder}/_{uuid.uuid4().hex}"
         self.write_bytes(draft, text.encode())
-        self.publish(draft, f"{folder}/{name}")
-
-    def publish(self, draft: str, target: str) -> None:
-        """Give a finished file or folder its final name, which must still be free."""
+        target = f"{folder}/{name}"
         if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"{target} was written by another job")
 

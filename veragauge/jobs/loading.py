@@ -1,5 +1,7 @@
 """Loading the real data that generated data is judged against."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +10,20 @@ from veragauge.operators import truth
 from veragauge.operators.critics import critic_benchmark
 from veragauge.scratch import materialize
 from veragauge.sources.csv_files import read_csv, read_price_sheet
-from veragauge.sources.schemas import SCHEMAS, conform
+from veragauge.sources.schemas import SCHEMAS, SHEET_SOURCE, conform
 from veragauge.sources.warehouse import Warehouse
 
+# All that the benchmark needs from its two inputs.
+_FILM_COLUMNS = "link string, movie_title string"
+_CRITIC_COLUMNS = "ordinal bigint, link string, review_score string, review_text string"
+
 
 def load_ground_truth(
     warehouse: Warehouse,
     sheet_path: str,
     area_map: DataFrame,
     month_column: str = "mon_yr",
-    source: str = truth.SHEET_SOURCE,
+    source: str = SHEET_SOURCE,
 ) -> DataFrame:
     """Replace ``actual_prices`` with the valid cells of a CSV price sheet, and return it.
 
@@ -36,10 +42,20 @@ def load_ground_truth(
     return warehouse.replace_tables(tables)["actual_prices"]
 
 
-def load_critic_benchmark(warehouse: Warehouse, movies_path: str, critics_path: str) -> DataFrame:
-    """Replace ``critic_benchmark`` with the repaired and titled reviews in two CSV inputs."""
-    movies, critics = (
-        read_csv(warehouse.spark, path, SCHEMAS[name], order_column="ordinal")
-        for name, path in (("movies", movies_path), ("critic_reviews", critics_path))
+def load_critic_benchmark(
+    warehouse: Warehouse,
+    movies_path: str,
+    critics_path: str,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace ``critic_benchmark`` with the repaired and titled reviews in two CSV inputs.
+
+    Films need ``link`` and ``movie_title``; reviews need ``link``, ``review_score`` and
+    ``review_text``. ``renames`` maps other headers, in either input, to these names.
+    """
+    spark = warehouse.spark
+    movies = read_csv(spark, movies_path, _FILM_COLUMNS, renames=renames)
+    critics = read_csv(
+        spark, critics_path, _CRITIC_COLUMNS, renames=renames, order_column="ordinal"
     )
     return warehouse.table("critic_benchmark").replace(critic_benchmark(movies, critics))

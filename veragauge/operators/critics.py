@@ -22,6 +22,7 @@ from veragauge.operators.grouping import broadcast_if_small
 from veragauge.operators.ordering import with_position
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
+from veragauge.scratch import materialize
 
 # Two means closer than this only differ by the order in which they were added up.
 _SAME_MEAN = 1e-9
@@ -71,7 +72,8 @@ def critic_benchmark(movies: DataFrame, critics: DataFrame) -> DataFrame:
 def critic_reviews_for(movies: DataFrame, critics: DataFrame, *titles: str) -> DataFrame:
     """The critics' reviews of the films with exactly these titles, or of every title if none."""
     wanted = movies.where(F.col("movie_title").isin(*titles)) if titles else movies
-    return critics.join(broadcast_if_small(_first_links(wanted, F.col("movie_title"))), "link")
+    links = materialize(_first_links(wanted, F.col("movie_title")))
+    return critics.join(broadcast_if_small(links), "link")
 
 
 def critic_validation(movies: DataFrame, critics: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -114,6 +116,34 @@ def critic_agreement(movies: DataFrame, critics: DataFrame, reviews: DataFrame)
     )
 
 
+def review_scorecard(movies: DataFrame, critics: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per model, its reviews, its ratings as written, and how far they lie above the critics'.
+
+    ``new_reviews`` came from a request. ``benchmarked`` are the rated reviews of films that critics
+    scored, and ``critic_delta`` is their mean distance from the film's mean score.
+    """
+    key = title_key(F.col("movie_title"))
+    scores = repair_critic_scores(critics).groupBy("link").agg(F.avg("val_rating").alias("score"))
+    by_film = clean_ratings(reviews).groupBy("model", key.alias("movie_title"))
+    by_film = by_film.agg(
+        F.count("*").alias("reviews"),
+        F.count("request_id").alias("new"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("total"),
+        F.count_if(~RATING_SCALE.holds("rating")).alias("off_scale"),
+    )
+    films = by_film.join(_first_links(movies, key).join(scores, "link"), "movie_title", "left")
+    benchmarked = "sum(nvl2(score, rated, 0))"
+    return films.groupBy("model").agg(
+        F.sum("reviews").alias("review_count"),
+        F.sum("new").alias("new_reviews"),
+        F.expr("try_divide(sum(total), sum(rated)) AS mean_rating"),
+        F.sum("off_scale").alias("out_of_scale"),
+        F.expr(f"{benchmarked} AS benchmarked"),
+        F.expr(f"try_divide(sum(total - rated * score), {benchmarked}) AS critic_delta"),
+    )
+
+
 def align_entries(movies: DataFrame, critics: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each title's critic scores and generated ratings side by side, by ``entry_index`` from 0.
 

@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 OUTAGE_GAP = "30 minutes"
 
 
-def fallback_slots(responses: DataFrame, gap: str = OUTAGE_GAP) -> DataFrame:
-    """Each model's distinct fallback requests per time slot. Takes a stream too."""
-    return (
-        responses.where("NOT source_used")
-        .selectExpr("request_id", "model", "received_at", "call_error IS NOT NULL AS failed")
-        .dropDuplicates(["request_id"])
-        .groupBy("model", F.window("received_at", gap))
-        .agg(
-            F.min("received_at").alias("started_at"),
-            F.max("received_at").alias("ended_at"),
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("failed_calls"),
-        )
-        .drop("window")
+def fallback_requests(responses: DataFrame, gap: str = OUTAGE_GAP) -> DataFrame:
+    """The requests that went to the fallback, each with the start of its time ``slot``."""
+    fallbacks = responses.where("NOT source_used").withColumn("slot", F.window("received_at", gap))
+    failed = F.col("call_error").isNotNull().alias("failed")
+    slot = F.col("slot.start").alias("slot")
+    return fallbacks.select("request_id", "model", "received_at", failed, slot)
+
+
+def count_slots(requests: DataFrame) -> DataFrame:
+    """One row per model and slot for distinct :func:`fallback_requests`."""
+    return requests.groupBy("model", "slot").agg(
+        F.min("received_at").alias("started_at"),
+        F.max("received_at").alias("ended_at"),
+        F.count("*").alias("requests"),
+        F.count_if("failed").alias("failed_calls"),
     )
 
 
+def fallback_slots(responses: DataFrame, gap: str = OUTAGE_GAP) -> DataFrame:
+    """Each model's distinct fallback requests per time slot."""
+    return count_slots(fallback_requests(responses, gap).dropDuplicates(["request_id"]))
+
+
 def join_slots(slots: DataFrame, gap: str = OUTAGE_GAP) -> DataFrame:
     """One row per outage: the slots of a model whose requests lie at most ``gap`` apart."""
     in_order = Window.partitionBy("model").orderBy("started_at")

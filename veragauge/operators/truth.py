@@ -14,7 +14,6 @@ from veragauge.operators.grouping import one_per_key
 from veragauge.operators.ordering import rank_by
 from veragauge.rules import PRICE_RANGE, Bounds
 
-SHEET_SOURCE = "median price sheet"
 
 _LINE_COLUMNS = ("line_no", "mon_yr")
 
@@ -33,10 +32,21 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
 
 
 def select_series(sheet: DataFrame, sheet_column: str, area: str) -> DataFrame:
-    """One column of the sheet as the series of ``area``, without range checks."""
+    """One column of the sheet as the series of ``area``: a row for each line with a readable month.
+
+    A cell that is no plain number gives a null price. Prices are neither checked nor rounded.
+    """
+    if sheet_column not in price_columns(sheet):
+        raise ValueError(f"The sheet has no price column {sheet_column!r}")
     cells = sheet_cells(sheet.select(*_LINE_COLUMNS, _literally(sheet_column)))
-    price = plain_decimal(F.col("cell")).alias("actual_price")
-    return cells.select("line_no", F.lit(area).alias("area"), "month", price).dropna()
+    return cells.dropna(subset="month").select(
+        "line_no",
+        F.lit(area).alias("area"),
+        "month",
+        F.substring("month", 1, 4).cast("int").alias("year"),
+        F.substring("month", 6, 2).cast("int").alias("month_num"),
+        plain_decimal(F.col("cell")).alias("actual_price"),
+    )
 
 
 def validate_cells(sheet: DataFrame, area_map: DataFrame, valid: Bounds = PRICE_RANGE) -> DataFrame:

@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.jobs import audit as audit_jobs
-from veragauge.jobs import reporting
+from veragauge.jobs import ingest, reporting
 from veragauge.operators import audit
-from veragauge.scratch import scratch_folder
+from veragauge.scratch import materialize
 from veragauge.sources import catalog
-from veragauge.sources.inputs import read_prices, read_table
+from veragauge.sources.inputs import read_prices, read_table, read_texts
 from veragauge.sources.warehouse import Warehouse
 
+LEADERBOARD_QUESTION = """
+    SELECT :stage AS stage, model, total_runs, total_predictions, overall_mape_pct
+    FROM vw_kpi_model_leaderboard
+"""
+
 
 def audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that auditing every stored run adds to the log."""
@@ -49,7 +54,22 @@ def quarantine_unreliable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tables and seven views of a newly published database, with their row counts."""
-    database = f"veragauge_{uuid.uuid4().hex}"
-    tables = {name: read_table(spark, data_dir, name) for name in catalog.TABLE_DEFAULTS}
-    catalog.publish_schema(spark, database, scratch_folder(spark, "catalog"), tables)
+    database = _published(Warehouse.temporary(spark), data_dir, *catalog.PUBLISHED_TABLES)
     return catalog.list_objects(spark, database)
+
+
+def live_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One published leaderboard view, read before and after the raw price answers are ingested."""
+    warehouse = Warehouse.temporary(spark)
+    database = _published(warehouse, data_dir, "generated_prices", "actual_prices")
+    before = materialize(catalog.ask(spark, database, LEADERBOARD_QUESTION, {"stage": "before"}))
+    ingest.ingest_price_responses(warehouse, read_texts(spark, data_dir, "price_responses"))
+    return before.union(catalog.ask(spark, database, LEADERBOARD_QUESTION, {"stage": "after"}))
+
+
+def _published(warehouse: Warehouse, data_dir: str, *filled: str) -> str:
+    """Publish ``warehouse`` in a new database, starting the ``filled`` tables from the input."""
+    database = f"veragauge_{uuid.uuid4().hex}"
+    tables = {name: read_table(warehouse.spark, data_dir, name) for name in filled}
+    catalog.publish_schema(warehouse, database, tables)
+    return database

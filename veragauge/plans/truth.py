@@ -18,7 +18,10 @@ def sheet_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_area_series(
-    spark: SparkSession, data_dir: str, sheet_column: str = "statewide", area: str = "Statewide"
+    spark: SparkSession,
+    data_dir: str,
+    sheet_column: str = "port_halvane",
+    area: str = "Port Halvane",
 ) -> DataFrame:
     """One column of the sheet as a monthly series under an area's name."""
     return truth.select_series(read_table(spark, data_dir, "wide_prices"), sheet_column, area)

@@ -47,8 +47,9 @@ SHEET_LOAD_REPORT = f"""
 
 SHEET_AREA_SERIES = f"""
     WITH {CELLS}
-    SELECT line_no, 'Statewide' AS area, month, CAST(price AS DOUBLE) AS actual_price
-    FROM cells WHERE sheet_column = 'statewide' AND month IS NOT NULL AND price IS NOT NULL"""
+    SELECT line_no, 'Port Halvane' AS area, month, CAST(month[1:4] AS INT) AS year,
+           CAST(month[6:7] AS INT) AS month_num, CAST(price AS DOUBLE) AS actual_price
+    FROM cells WHERE sheet_column = 'port_halvane' AND month IS NOT NULL"""
 
 VOLATILITY_RANKING = """
     SELECT *, CAST(rank() OVER (ORDER BY round(cv_pct, 10) DESC) AS INT) AS volatility_rank

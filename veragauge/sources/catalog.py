@@ -1,26 +1,23 @@
 """Publishing the tables and the KPI views in Spark's catalog, for ad-hoc SQL."""
 
-import uuid
 from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veragauge.files import Files
 from veragauge.operators.kpi_definitions import all_kpis
 from veragauge.operators.kpis import run_definition
-from veragauge.operators.truth import SHEET_SOURCE
-from veragauge.sources.schemas import SCHEMAS, as_struct, conform, no_rows
-
-_NOW = "convert_timezone('UTC', localtimestamp())"
-
-# The catalog tables, with the values that an INSERT may leave out.
-TABLE_DEFAULTS = {
-    "generated_prices": {"inserted_at": _NOW},
-    "actual_prices": {"data_source": f"'{SHEET_SOURCE}'", "loaded_at": _NOW},
-    "reviews": {"inserted_at": _NOW},
-    "quality_audit": {"severity": "'info'", "logged_at": _NOW},
+from veragauge.sources.external import literal, quoted
+from veragauge.sources.schemas import no_rows
+from veragauge.sources.warehouse import Warehouse
+
+# The tables that are published, and how each is created in a warehouse.
+PUBLISHED_TABLES = {
+    "generated_prices": Warehouse.prices,
+    "actual_prices": Warehouse.truth,
+    "reviews": Warehouse.reviews,
+    "quality_audit": Warehouse.audit_log,
 }
 
 
@@ -34,51 +31,38 @@ def register_kpi_views(
 
 
 def publish_schema(
-    spark: SparkSession,
-    database: str,
-    location: str,
-    start_from: Mapping[str, DataFrame] | None = None,
+    warehouse: Warehouse, database: str, start_from: Mapping[str, DataFrame | None] | None = None
 ) -> None:
-    """Create the four tables in ``database`` where absent, and replace the seven KPI views.
+    """Show a warehouse's four tables in ``database``, and replace the seven KPI views over them.
 
-    A new table starts with its rows in ``start_from``; an existing one is left as it is. The views
-    are stored as SQL over the tables, so they always show the current rows.
+    A table that the warehouse lacks is created, with its rows in ``start_from``. Nothing is copied:
+    SQL reads the very files that the jobs write, so the views show every later ingest and reload.
+    The catalog tables are for reading; rows are added through the jobs or the warehouse.
     """
-    schema = _quoted(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {_literal(location)}")
-    for name in TABLE_DEFAULTS:
-        ensure_table(spark, database, name, f"{location}/{name}", (start_from or {}).get(name))
+    spark, schema = warehouse.spark, quoted(database)
+    location = literal(f"{warehouse.root}/catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {location}")
+    for name, open_table in PUBLISHED_TABLES.items():
+        open_table(warehouse, (start_from or {}).get(name)).show_in_catalog(database, name)
     for name, sql in all_kpis(f"{schema}.generated_prices", f"{schema}.actual_prices").items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.vw_{name} AS {sql}")
 
 
-def ensure_table(
-    spark: SparkSession, database: str, name: str, folder: str, rows: DataFrame | None = None
-) -> None:
-    """Create one of the four tables with its declared schema and defaults, unless it exists.
-
-    A ``folder`` that is already there is adopted with its rows, since Spark's default catalog
-    forgets its tables when the application ends.
-    """
-    table, files = f"{_quoted(database)}.{name}", Files(spark, folder)
-    if spark.catalog.tableExists(table):
-        return
-    declared = as_struct(SCHEMAS[name])
-    if not files.exists(folder):
-        draft = f"{folder}-{uuid.uuid4().hex}"
-        conform(no_rows(spark, declared) if rows is None else rows, declared).write.parquet(draft)
-        files.publish(draft, folder)
-    defaults = {column: f"DEFAULT {value}" for column, value in TABLE_DEFAULTS[name].items()}
-    columns = ", ".join(
-        f"{field.name} {field.dataType.simpleString()} {defaults.get(field.name, '')}"
-        for field in declared
-    )
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_literal(folder)}")
+def ask(
+    spark: SparkSession, database: str, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run ``sql`` in ``database``, with ``parameters`` for its ``:name`` markers."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(quoted(database))
+    try:
+        return spark.sql(sql, args=dict(parameters or {}))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def list_objects(spark: SparkSession, database: str) -> DataFrame:
     """The stored tables and views of ``database`` with their row counts, as a schema check."""
-    schema = _quoted(database)
+    schema = quoted(database)
 
     def stored(kind: str) -> set[str]:
         listed = spark.sql(f"SHOW {kind} IN {schema}").collect()
@@ -86,18 +70,10 @@ def list_objects(spark: SparkSession, database: str) -> DataFrame:
 
     views = stored("VIEWS")
     counts = [
-        spark.table(f"{schema}.{_quoted(name)}").select(
+        spark.table(f"{schema}.{quoted(name)}").select(
             F.lit(name), F.lit("VIEW" if name in views else "BASE TABLE"), F.count("*")
         )
         for name in sorted(stored("TABLES") - views) + sorted(views)
     ]
     nothing = no_rows(spark, "object_name string, object_type string, row_count bigint")
     return reduce(DataFrame.union, counts, nothing)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,15 +1,22 @@
 """Reading headered CSV files, as spreadsheets and public data sets write them (RFC 4180)."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veragauge.files import Files
 from veragauge.operators.ordering import with_position
 from veragauge.sources.schemas import conform
 
 # A quote inside a cell is doubled, and no other character is special. All headers must agree.
 _DIALECT = {"header": True, "enforceSchema": False, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FIRST_LINE_END = re.compile(rb'(?:[^"\r\n]|"[^"]*")*+(\r\n|\r|\n)')
+_HEADER_BYTES = 256 * 1024
 
 
 def read_csv(
@@ -19,7 +26,7 @@ def read_csv(
     *,
     renames: Mapping[str, str] | None = None,
     order_column: str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     infer_types: bool = False,
 ) -> DataFrame:
     """Read one CSV file or a folder of them. Empty cells are null.
@@ -30,16 +37,24 @@ def read_csv(
         renames: New names for header names.
         order_column: A column that holds the order of the lines. If the files lack it, lines are
             numbered from 1 by file name and place in the file.
-        multi_line: Whether quoted cells may hold line breaks. Such a file is read by one task, so
-            large inputs should come as many files. In a CRLF file those breaks are read as LF.
+        multi_line: Whether quoted cells hold line breaks, which are kept as they are. Such a file
+            is read by one task, so large ones should come in parts. By default a first pass finds
+            out.
         infer_types: Guess the types in a second pass over the files, for exploring new data.
     """
-    lines = spark.read.csv(path, multiLine=multi_line, inferSchema=infer_types, **_DIALECT)
-    lines = lines.withColumnsRenamed(dict(renames or {}))
+    options = {**_DIALECT, "inferSchema": infer_types}
+    if _has_open_quotes(spark, path) if multi_line is None else multi_line:
+        # Unless it is told the line end, the parser also rewrites those inside cells.
+        groups = _files_by_line_end(spark, path).items()
+        parts = [spark.read.csv(of, multiLine=True, lineSep=end, **options) for end, of in groups]
+    else:
+        parts = [spark.read.csv(path, **options)]
+    parts = [part.withColumnsRenamed(dict(renames or {})) for part in parts]
+    lines = reduce(DataFrame.unionByName, parts)
     if order_column in lines.columns:
         lines = lines.withColumn(order_column, F.col(order_column).cast("bigint"))
     elif order_column:
-        lines = _number_lines(lines, order_column)
+        lines = _number_lines(parts, order_column)
     return conform(lines, schema) if schema else lines
 
 
@@ -48,10 +63,24 @@ def read_price_sheet(spark: SparkSession, path: str, month_column: str = "mon_yr
     return read_csv(spark, path, renames={month_column: "mon_yr"}, order_column="line_no")
 
 
-def _number_lines(lines: DataFrame, name: str) -> DataFrame:
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    store, groups = Files(spark, path), defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        header = _FIRST_LINE_END.match(store.head(file, _HEADER_BYTES))
+        groups[header[1].decode() if header else "\n"].append(file)
+    return groups
+
+
+def _number_lines(parts: list[DataFrame], name: str) -> DataFrame:
     place = {
         "_file": F.input_file_name(),
         "_block": F.input_file_block_start(),
         "_line": F.monotonically_increasing_id(),
     }
-    return with_position(lines.withColumns(place), list(place), name=name).drop(*place)
+    lines = reduce(DataFrame.unionByName, (part.withColumns(place) for part in parts))
+    return with_position(lines, list(place), name=name).drop(*place)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.files import Files
-from veragauge.sources.schemas import OTHER_NAMES, SCHEMAS
+from veragauge.sources.schemas import OTHER_NAMES, SCHEMAS, conform
 from veragauge.sources.tables import StoredTable
 
 # Compressed text below the first size is not worth a task of its own. Above the second size per
@@ -37,7 +37,8 @@ def read_table(
     declared = name in SCHEMAS and not as_written
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists():
-        return stored.read().withColumnsRenamed(OTHER_NAMES if declared else {})
+        rows = stored.read()
+        return conform(rows.withColumnsRenamed(OTHER_NAMES), SCHEMAS[name]) if declared else rows
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet(table_path(data_dir, name))
 

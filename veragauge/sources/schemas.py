@@ -56,6 +56,23 @@ OTHER_NAMES = {
     "ratings": "rating_raw",
 }
 
+SHEET_SOURCE = "median price sheet"
+
+# Stored prices and reviews also remember where they came from, which makes replays harmless.
+ORIGINS = {
+    "generated_prices": "request_id bigint, payload_id bigint",
+    "reviews": "request_id bigint, batch_id bigint, payload_id bigint, element_index int",
+}
+
+_NOW = "convert_timezone('UTC', localtimestamp())"
+# The columns that a writer may leave out.
+_DEFAULTS = {
+    "data_source": f"'{SHEET_SOURCE}'",
+    "severity": "'info'",
+    **dict.fromkeys(["inserted_at", "loaded_at", "logged_at"], _NOW),
+    **dict.fromkeys(["request_id", "batch_id", "payload_id", "element_index"], "NULL"),
+}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """``schema`` parsed, if it is DDL text."""
@@ -63,8 +80,13 @@ def as_struct(schema: StructType | str) -> StructType:
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """Return exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(schema)))
+    """Return exactly the columns of ``schema``, in its order and with its types.
+
+    An absent time, source label, severity or origin gets its default.
+    """
+    absent = {name: value for name, value in _DEFAULTS.items() if name not in rows.columns}
+    filled = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in absent.items()))
+    return filled.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(schema)))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Parquet tables whose changes are all or nothing.
 
 Spark cannot merge into Parquet, and overwriting a folder loses its rows if the job stops midway.
-So each change is written to a new folder under ``data/``, and takes effect only when a small
-numbered file under ``versions/`` lists the folders that now make up the table. Nothing is ever
-overwritten or deleted, and a DataFrame keeps reading the version it was made from.
+So each change is written under ``data/`` as new pieces, each a folder with one file, and takes
+effect only when a small numbered file under ``versions/`` lists the pieces that now make up the
+table. Nothing is ever overwritten or deleted, and a DataFrame keeps reading the version it was made
+from.
 
 A table expects one writer at a time.
 """
@@ -13,9 +14,10 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
+import re
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,10 @@ from pyspark.sql.types import StructType
 
 from veragauge.files import Files
 from veragauge.functions.months import clock_stamp
-from veragauge.operators.grouping import join_null_safe, one_per_key
+from veragauge.operators.grouping import join_null_safe
 from veragauge.operators.ordering import with_position
 from veragauge.scratch import cached
+from veragauge.sources import external
 from veragauge.sources.schemas import as_struct, conform, no_rows
 
 # What a yyyyMMddHHmmss stamp is divided by to name its period.
@@ -33,7 +36,11 @@ GRAINS = {"month": 10**8, "day": 10**6, "hour": 10**4}
 # Run ids outside this range are no clock times. They share period 0 instead of one folder each.
 _CLOCK_IDS = (1970_01_01_000000, 2099_12_31_235959)
 
-_PERIOD = "_period"
+# Compaction leaves pieces of this size alone.
+SMALL_PIECE_BYTES = 32 * 1024 * 1024
+
+_PERIOD, _TASK = "_period", "_task"
+_PIECE_OF_FILE = r"(data/[^/]+/[^/]+/[^/]+)/[^/]+$"
 
 _log = logging.getLogger(__name__)
 
@@ -44,7 +51,7 @@ class _Version:
     schema: StructType | None
     partition_by: str | None
     grain: str
-    folders: Sequence[str] = ()
+    pieces: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
     def period(self, rows: DataFrame) -> Column:
         if self.partition_by is None:
@@ -54,20 +61,13 @@ class _Version:
         stamp = clock_stamp(moment) if is_time else F.when(moment.between(*_CLOCK_IDS), moment)
         return F.coalesce(F.floor(stamp / GRAINS[self.grain]), F.lit(0))
 
-    def folders_around(self, rows: DataFrame) -> Sequence[str]:
-        """The folders of the periods in which ``rows`` fall, or all if that cannot be told."""
-        if not self.folders or self.partition_by not in rows.columns:
-            return self.folders
-        periods = {str(row[0]) for row in rows.select(self.period(rows)).distinct().collect()}
-        return [folder for folder in self.folders if _period_of(folder) in periods]
-
 
 class StoredTable:
     """The table at ``path``.
 
     Args:
         partition_by: A run id or timestamp that splits the table into periods, so that a change
-            reads and rewrites only the periods it touches. Rows with one key must agree on it.
+            looks only at the periods it touches. Rows with one key must agree on it.
         grain: The length of a period: ``month``, ``day`` or ``hour``.
 
     Both are fixed when the table is first written; an existing table keeps its own.
@@ -87,19 +87,22 @@ class StoredTable:
         """Whether the table has been written."""
         return self._current().schema is not None
 
-    def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``around``, only the periods in which those rows fall."""
+    def read(self, around: DataFrame | None = None, key: str | None = None) -> DataFrame:
+        """The table's rows, or only those that could match the rows ``around``.
+
+        These lie in the same periods and, if a ``key`` column is named, within their range of it.
+        """
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        folders = version.folders if around is None else version.folders_around(around)
-        return self._scan(version.schema, folders)
+        pieces, in_range = _near(version, around, key)
+        return self._scan(version.schema, pieces).where(in_range)
 
     def create(self, schema: StructType | str, rows: DataFrame | None = None) -> StoredTable:
         """Create the table with ``schema`` and its first ``rows``, unless it exists."""
         if not self.exists():
             if rows is None:
-                self._publish(self._unwritten, as_struct(schema), [])
+                self._publish(self._unwritten, as_struct(schema), {})
             else:
                 self.replace(conform(rows, schema))
         return self
@@ -112,13 +115,16 @@ class StoredTable:
         version = self._current()
         if version.partition_by not in rows.columns:
             version = dataclasses.replace(version, partition_by=None)
-        return self._commit(version, rows, superseded=version.folders, in_time_order=True)
+        return self._commit(version, rows, superseded=version.pieces)
 
     def append(self, rows: DataFrame, in_time_order: bool = False) -> DataFrame:
         """Add ``rows`` and return them as stored. Rows ``in_time_order`` need no shuffle."""
         version = self._current()
         fitted = conform(rows, version.schema or rows.schema)
-        return self._commit(version, fitted, in_time_order=in_time_order)
+        if version.partition_by and not in_time_order:
+            # Rebalancing gathers a small period in one file and splits a large one over many tasks.
+            fitted = fitted.withColumn(_PERIOD, version.period(fitted)).hint("rebalance", _PERIOD)
+        return self._commit(version, fitted.drop(_PERIOD))
 
     def append_numbered(self, rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
         """Add ``rows`` under ids that follow the highest stored one without gaps, in ``order``."""
@@ -130,9 +136,10 @@ class StoredTable:
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet, which makes a replayed append harmless."""
         version = self._current()
-        if not version.folders:
+        pieces, in_range = _near(version, rows, keys[0])
+        if not pieces:
             return rows
-        stored = self._scan(version.schema, version.folders_around(rows))
+        stored = self._scan(version.schema, pieces).where(in_range)
         return join_null_safe(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
     def upsert(
@@ -140,99 +147,121 @@ class StoredTable:
         rows: DataFrame,
         keys: Sequence[str],
         *,
-        newest_by: Sequence[str] = (),
+        newest_by: Sequence[str | Column] = (),
         keep: Column | None = None,
     ) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same key.
 
-        Only the folders that hold such a key are rewritten, so new keys are merely appended.
+        Only the files in which a row really changes are rewritten, so new keys are merely appended
+        and a replay writes nothing. New files are ordered by key, which lets later batches skip
+        them.
 
         Args:
             newest_by: If given, a stored row stays where it is greater in these columns.
             keep: If given, a key whose new row fails this condition leaves the table.
         """
+        version = self.create(rows.schema)._current()
+        keep = F.lit(True) if keep is None else keep
+        with cached(conform(rows, version.schema)) as batch:
+            pieces, in_range = _near(version, batch, keys[0])
+            file = F.col("_metadata.file_path") if pieces else F.lit("")
+            row, age = F.struct(*batch.columns), F.struct(*newest_by or [F.lit(0)])
+            stored = self._scan(version.schema, pieces).where(in_range)
+            stored = stored.select(*keys, row.alias("_row"), age.alias("_age"), file.alias("_file"))
+            is_stored = F.col("_file").isNotNull()
+            differs = F.when(keep, ~row.eqNullSafe(F.col("_row"))).otherwise(is_stored)
+            wins = ~is_stored | (age >= F.col("_age"))
+            changes = join_null_safe(batch, stored, keys, "left").where(differs & wins)
+            with cached(changes.drop("_row", "_age")) as changes:
+                self._apply(version, changes, keys, keep)
+
+    def compact(self, above: int = 1, small_bytes: int = SMALL_PIECE_BYTES) -> None:
+        """Merge the small pieces of each period that has more than ``above`` of them."""
         version = self._current()
-        schema = version.schema or rows.schema
-        with cached(conform(rows, schema)) as batch:
-            batch_keys = batch.select(*keys)
-            outdated = self._folders_holding(version, batch_keys, version.folders_around(batch))
-            stored = self._scan(schema, outdated)
-            winners = batch
-            if newest_by and outdated:
-                rivals = join_null_safe(stored, batch_keys, keys, "left_semi")
-                both = rivals.withColumn("_new", F.lit(0)).union(batch.withColumn("_new", F.lit(1)))
-                winners = one_per_key(both, keys, [*newest_by, "_new"]).drop("_new")
-            if keep is not None:
-                winners = winners.where(keep)
-            merged = join_null_safe(stored, batch_keys, keys, "left_anti").unionByName(winners)
-            self._commit(version, merged, superseded=outdated)
-
-    def compact(self, above: int = 1) -> None:
-        """Rewrite the periods that changes have scattered over more than ``above`` folders."""
+        small = [piece for piece, size in version.pieces.items() if size < small_bytes]
+        per_period = Counter(map(_period_of, small))
+        if scattered := [piece for piece in small if per_period[_period_of(piece)] > above]:
+            rows = self._scan(version.schema, scattered)
+            files = sum(version.pieces[piece] for piece in scattered) // (4 * small_bytes) + 1
+            order = [version.partition_by or rows.columns[0], F.xxhash64(*rows.columns)]
+            self._commit(version, rows.repartitionByRange(files, *order), superseded=scattered)
+
+    def show_in_catalog(self, database: str, name: str) -> None:
+        """Offer the table to SQL as ``database.name``, which follows every later change."""
+        note = f"{uuid.uuid5(uuid.NAMESPACE_URL, f'{database}/{name}').hex}.json"
+        if not self._files.exists(f"{self.path}/catalog/{note}"):
+            self._files.publish_text(f"{self.path}/catalog", note, json.dumps([database, name]))
         version = self._current()
-        per_period = Counter(map(_period_of, version.folders))
-        scattered = [folder for folder in version.folders if per_period[_period_of(folder)] > above]
-        if scattered:
-            self._commit(version, self._scan(version.schema, scattered), superseded=scattered)
+        external.point_at(self._spark, database, name, self.path, version.schema, version.pieces)
 
     def unused_paths(self) -> list[str]:
         """What only older versions or stopped jobs use, for a retention job to remove.
 
         Ask while no job is writing, as a change under way is not part of the table yet.
         """
-        changes = self._files.names(f"{self.path}/data/*")
-        written = {folder for change in changes for folder in self._written_folders(change)}
         older = sorted(self._files.names(f"{self.path}/versions/*.json"))[:-1]
-        unused = sorted(written.difference(self._current().folders))
+        unused = sorted(self._written_pieces("*").keys() - self._current().pieces.keys())
         unused += [f"versions/{name}" for name in older]
         return [f"{self.path}/{name}" for name in unused]
 
-    def _folders_holding(
-        self, version: _Version, keys: DataFrame, candidates: Sequence[str]
-    ) -> list[str]:
-        if not candidates:
-            return []
-        folder = F.regexp_extract("file", r"(data/[^/]+/[^/]+)/[^/]+$", 1)
-        stored = self._scan(version.schema, candidates).selectExpr("*", "_metadata.file_path file")
-        files = join_null_safe(stored, keys, keys.columns, "left_semi").select("file").distinct()
-        return files.agg(F.collect_set(folder)).first()[0]
-
-    def _scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _apply(self, base: _Version, changes: DataFrame, keys: Sequence[str], keep: Column) -> None:
+        """Write the ``changes`` together with the other rows of each ``_file`` that they touch."""
+        files = [file for (file,) in changes.select("_file").distinct().collect()]
+        if not files:
+            self._update_catalog(base.schema, base.pieces)
+            return
+        outdated = [_piece_of(file) for file in files if file]
+        others = self._scan(base.schema, outdated)
+        others = join_null_safe(others, changes.select(*keys), keys, "left_anti")
+        merged = others.unionByName(changes.drop("_file").where(keep))
+        self._commit(base, merged.repartitionByRange(*keys), superseded=outdated, order=keys)
+
+    def _scan(self, schema: StructType | str, pieces: Collection[str]) -> DataFrame:
+        if not pieces:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in pieces))
 
     def _commit(
         self,
         base: _Version,
         rows: DataFrame,
-        superseded: Sequence[str] = (),
-        in_time_order: bool = False,
+        superseded: Collection[str] = (),
+        order: Sequence[str] = (),
     ) -> DataFrame:
         change = uuid.uuid4().hex
-        placed = rows.withColumn(_PERIOD, base.period(rows))
-        if base.partition_by and not in_time_order:
-            # Rebalancing gathers a small period in one file and splits a large one over many tasks.
-            placed = placed.hint("rebalance", _PERIOD)
-        placed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{change}")
-        written = self._written_folders(change)
-        self._publish(base, rows.schema, sorted({*base.folders, *written}.difference(superseded)))
+        placed = rows.withColumns({_PERIOD: base.period(rows), _TASK: F.spark_partition_id()})
+        placed = placed.sortWithinPartitions(_PERIOD, _TASK, *order)
+        placed.write.partitionBy(_PERIOD, _TASK).parquet(f"{self.path}/data/{change}")
+        written = self._written_pieces(change)
+        staying = {piece: base.pieces[piece] for piece in base.pieces.keys() - superseded}
+        self._publish(base, rows.schema, staying | written)
         return self._scan(rows.schema, written)
 
-    def _written_folders(self, change: str) -> list[str]:
-        names = self._files.names(f"{self.path}/data/{change}/{_PERIOD}=*")
-        return [f"data/{change}/{name}" for name in names]
+    def _written_pieces(self, change: str) -> Counter:
+        """The bytes in each piece that a change wrote."""
+        pieces = Counter()
+        files = f"{self.path}/data/{change}/{_PERIOD}=*/{_TASK}=*/*.parquet"
+        for file, size in self._files.sizes(files).items():
+            pieces[_piece_of(file)] += size
+        return pieces
 
-    def _publish(self, base: _Version, schema: StructType, folders: list[str]) -> None:
+    def _publish(self, base: _Version, schema: StructType, pieces: Mapping[str, int]) -> None:
         listing = {
             "schema": schema.jsonValue(),
             "partition_by": base.partition_by,
             "grain": base.grain,
-            "folders": folders,
+            "pieces": dict(sorted(pieces.items())),
         }
         name = f"{base.number + 1:012d}.json"
         self._files.publish_text(f"{self.path}/versions", name, json.dumps(listing))
         _log.info("%s is now at version %d", self.path, base.number + 1)
+        self._update_catalog(schema, pieces)
+
+    def _update_catalog(self, schema: StructType, pieces: Collection[str]) -> None:
+        for note in self._files.names(f"{self.path}/catalog/*.json"):
+            database, name = json.loads(self._files.read_text(f"{self.path}/catalog/{note}"))
+            if external.shows(self._spark, database, name, self.path):
+                external.point_at(self._spark, database, name, self.path, schema, pieces)
 
     def _current(self) -> _Version:
         name = self._files.last_name(f"{self.path}/versions/*.json")
@@ -243,5 +272,23 @@ class StoredTable:
         return _Version(int(name.removesuffix(".json")), **listing)
 
 
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _near(version: _Version, rows: DataFrame | None, key: str | None) -> tuple[list[str], Column]:
+    """The pieces in the periods of ``rows``, and a scan filter on their range of ``key``."""
+    if rows is None or not version.pieces:
+        return list(version.pieces), F.lit(True)
+    dated = version.partition_by in rows.columns
+    period, value = version.period(rows) if dated else F.lit(0), F.col(key) if key else F.lit(0)
+    # The ends travel as text, so that no time zone is applied to them on the way.
+    ends = (end(value).cast("string") for end in (F.min, F.max))
+    periods, *texts = rows.agg(F.collect_set(period), *ends).first()
+    low, high = (F.lit(text).cast(rows.select(value).dtypes[0][1]) for text in texts)
+    pieces = [piece for piece in version.pieces if not dated or _period_of(piece) in periods]
+    return pieces, value.between(low, high) | value.isNull()
+
+
+def _piece_of(file: str) -> str:
+    return re.search(_PIECE_OF_FILE, file)[1]
+
+
+def _period_of(piece: str) -> int:
+    return int(re.search(rf"{_PERIOD}=(-?\d+)", piece)[1])

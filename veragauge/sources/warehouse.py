@@ -8,10 +8,9 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veragauge.scratch import scratch_folder
-from veragauge.sources.schemas import SCHEMAS
+from veragauge.sources.schemas import ORIGINS, SCHEMAS
 from veragauge.sources.tables import StoredTable
 
 
@@ -19,8 +18,8 @@ from veragauge.sources.tables import StoredTable
 class Warehouse:
     """The stored tables under ``root``.
 
-    ``grain`` is the period by which new growing tables are partitioned. Replacing a stored row
-    may rewrite its whole period, so choose ``day`` or ``hour`` once a month is too much for that.
+    ``grain`` is the period by which new growing tables are partitioned. A change looks at the files
+    of the periods it touches, so choose ``day`` or ``hour`` once a month has too many for that.
     """
 
     spark: SparkSession
@@ -56,7 +55,11 @@ class Warehouse:
     def prices(self, start_from: DataFrame | None = None) -> StoredTable:
         """The generated prices, created from ``start_from`` if absent."""
         table = self.table("generated_prices", partition_by="run_id")
-        return table.create(SCHEMAS["generated_prices"], start_from)
+        return table.create(_with_origin("generated_prices"), start_from)
+
+    def truth(self, start_from: DataFrame | None = None) -> StoredTable:
+        """The true prices, created from ``start_from`` if absent."""
+        return self.table("actual_prices").create(SCHEMAS["actual_prices"], start_from)
 
     def audit_log(self, start_from: DataFrame | None = None) -> StoredTable:
         """The log of checks on price runs, created from ``start_from`` if absent."""
@@ -64,15 +67,14 @@ class Warehouse:
         return table.create(SCHEMAS["quality_audit"], start_from)
 
     def reviews(self, start_from: DataFrame | None = None) -> StoredTable:
-        """The generated reviews, created from ``start_from`` if absent.
-
-        Each ingested review remembers its ``request_id``, so that none is appended twice.
-        """
-        if start_from is not None and "request_id" not in start_from.columns:
-            start_from = start_from.withColumn("request_id", F.lit(None))
+        """The generated reviews, created from ``start_from`` if absent."""
         table = self.table("reviews", partition_by="inserted_at")
-        return table.create(f"{SCHEMAS['reviews']}, request_id bigint", start_from)
+        return table.create(_with_origin("reviews"), start_from)
 
     def quarantine(self, name: str) -> StoredTable:
         """Where the unusable rows of the input ``name`` are kept, each with a reason."""
         return self.table(f"{name}_quarantine", partition_by="received_at")
+
+
+def _with_origin(name: str) -> str:
+    return f"{SCHEMAS[name]}, {ORIGINS[name]}"

@@ -1,28 +1,53 @@
-"""Streams that watch quality. They run the batch operators as stateful aggregations."""
+"""Streams that watch quality.
+
+No row is dropped for being late, so nothing may be forgotten. What grows with runs or requests is
+therefore kept in stored tables, of which a batch touches only its own part. Spark's state store
+holds only totals by model and area or day.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veragauge.operators import accuracy, kpis, outages, ratings
+from veragauge.operators.grouping import join_null_safe
 from veragauge.operators.ordering import rank_by
+from veragauge.rules import QUALITY_GATE
+from veragauge.scratch import cached
 from veragauge.sources.warehouse import Warehouse
 from veragauge.streaming.runner import LiveTable, maintain
 
+_SERIES = ["run_id", "model", "area"]
+_COUNTERS = ["total_records", "null_prices", "out_of_range", "valid_records"]
+
 
 def watch_run_quality(
     warehouse: Warehouse, prices: DataFrame, every: str | None = None
 ) -> LiveTable:
     """Keep ``run_alerts``: the series that miss the quality gate, withdrawn once they pass.
 
-    The state is a few counters per series. A batch rewrites only alerts near its own.
+    ``run_counters`` holds each series' counts and the last batch that they include, so a replayed
+    batch is not counted again.
     """
-    changed = kpis.run_quality(prices).drop("valid_records", "validity_rate_pct")
-    alerts = warehouse.table("run_alerts", partition_by="run_id").create(changed.schema)
-
-    def refresh(batch: DataFrame) -> None:
-        alerts.upsert(batch, ["run_id", "model", "area"], keep=F.col("quality_gate") != "PASS")
-
-    return maintain(alerts, changed, refresh, "update", every)
+    layout = kpis.run_quality(prices).drop("validity_rate_pct")
+    alerts = warehouse.table("run_alerts", "run_id").create(layout.drop("valid_records").schema)
+    counted = layout.selectExpr("*", "0L AS batch").schema
+    counters = warehouse.table("run_counters", "run_id").create(counted)
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        with cached(kpis.run_quality(batch).select(*_SERIES, *_COUNTERS)) as added:
+            stored = counters.read(around=added, key="run_id")
+            stored = stored.select(*_SERIES, F.struct(*_COUNTERS, "batch").alias("old"))
+            totals = join_null_safe(added, stored, _SERIES, "left").selectExpr(
+                *_SERIES,
+                *(f"nvl(old.{c}, 0) + if(old.batch = {number}, 0, {c}) AS {c}" for c in _COUNTERS),
+                f"{number} AS batch",
+            )
+            gate = F.expr(QUALITY_GATE.sql("valid_records", "total_records"))
+            with cached(totals.withColumn("quality_gate", gate)) as gated:
+                counters.upsert(gated, _SERIES)
+                alerts.upsert(gated, _SERIES, keep=F.col("quality_gate") != "PASS")
+
+    return maintain(alerts, prices, refresh, "append", every, [counters])
 
 
 def watch_model_accuracy(
@@ -35,7 +60,7 @@ def watch_model_accuracy(
 
     totals = accuracy.area_accuracy(prices, actual)
     board = warehouse.table("area_leaderboard").create(ranked(totals).schema)
-    return maintain(board, totals, lambda batch: board.replace(ranked(batch)), "complete", every)
+    return maintain(board, totals, lambda batch, _: board.replace(ranked(batch)), "complete", every)
 
 
 def watch_ratings(warehouse: Warehouse, reviews: DataFrame, every: str | None = None) -> LiveTable:
@@ -46,7 +71,7 @@ def watch_ratings(warehouse: Warehouse, reviews: DataFrame, every: str | None =
     daily = ratings.daily_totals(reviews)
     table = warehouse.table("rating_windows").create(ratings.rating_windows(daily).schema)
 
-    def refresh(batch: DataFrame) -> None:
+    def refresh(batch: DataFrame, _number: int) -> None:
         table.replace(ratings.rating_windows(batch))
 
     return maintain(table, daily, refresh, "complete", every)
@@ -57,12 +82,27 @@ def watch_fallback_outages(
 ) -> LiveTable:
     """Keep ``fallback_outages``: the periods in which a model was served by the fallback.
 
-    The state holds time slots, not outages, so a late request can still unite two outages.
+    ``fallback_requests`` holds each request once, and ``fallback_slots`` their counts by time slot.
+    A batch recounts the slots that it touches, so a replay is harmless and a late request can still
+    unite two outages. Only the outages that change are written.
     """
-    slots = outages.fallback_slots(answers)
-    table = warehouse.table("fallback_outages").create(outages.join_slots(slots).schema)
-
-    def refresh(batch: DataFrame) -> None:
-        table.replace(outages.join_slots(batch))
-
-    return maintain(table, slots, refresh, "complete", every)
+    slot, outage = ["model", "slot"], ["model", "started_at"]
+    arrivals = outages.fallback_requests(answers)
+    layout = outages.count_slots(arrivals)
+    requests = warehouse.table("fallback_requests", "slot").create(arrivals.schema)
+    slots = warehouse.table("fallback_slots", "slot").create(layout.schema)
+    table = warehouse.table("fallback_outages", "started_at")
+    table.create(outages.join_slots(layout).schema)
+
+    def refresh(batch: DataFrame, _number: int) -> None:
+        with cached(batch.dropDuplicates(["request_id"])) as arrived:
+            requests.append(requests.unseen(arrived, ["request_id"]))
+            touched = arrived.select(*slot).distinct()
+            nearby = join_null_safe(requests.read(touched, "slot"), touched, slot, "left_semi")
+            slots.upsert(outages.count_slots(nearby), slot)
+        with cached(outages.join_slots(slots.read())) as current:
+            united = join_null_safe(table.read(), current.select(*outage), outage, "left_anti")
+            changes = current.unionByName(united.withColumn("requests", F.lit(0)))
+            table.upsert(changes, outage, keep=F.col("requests") > 0)
+
+    return maintain(table, arrivals, refresh, "append", every, [requests, slots])
