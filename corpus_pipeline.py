@@ -2,9 +2,9 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage takes
-all that the one before kept. All but the last return some of their input rows unchanged, whatever
-columns those have, and an empty input gives an empty output.
+``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage
+takes all that the one before kept. All but the last return some of their input rows unchanged,
+whatever columns those have, and an empty input gives an empty output.
 """
 
 import argparse
@@ -34,8 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the languages that the documents' ``lang`` names.
 
-    A row with a null ``lang`` is judged by its text like any other, and a text without letters goes.
-    If no row names a language, nothing can be learned and nothing is dropped.
+    A row with a null ``lang`` is judged by its text like any other, and a text without letters
+    goes. If no row names a language, nothing can be learned and nothing is dropped.
     """
     classifier = train_language_classifier(docs)
     return keep_identified(docs, classifier) if classifier.languages else docs

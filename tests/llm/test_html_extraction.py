@@ -30,7 +30,8 @@ NOTICE = "<p>We use cookies to improve this site.</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header>{HEADLINE}
         <p>By a writer</p></header>{PARAGRAPHS}<footer>Filed under news</footer></article>
-        <section id="comments"><article>{REMARKS}</article></section></main><aside>{REMARKS}</aside>""",
+        <section id="comments"><article>{REMARKS}</article></section></main>
+        <aside>{REMARKS}</aside>""",
     "class names": f"""<body class="has-sidebar"><div class="topNav">{MENU}</div>
         <div class="cookie-notice">{NOTICE}</div><div class="content sidebar-right">
         <div class="post"><div class="post-header">{HEADLINE}</div>{PARAGRAPHS}</div>
@@ -45,7 +46,12 @@ LAYOUTS = {
         <tr><td>© {prose(6, 12)}</table></form>""",
     "divs": f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>{prose(6, 9)}</div>",
     "flat": f"<div>{MENU}</div>{STORY}<div>© A publisher, <a href='/'>imprint</a></div>",
-    "interrupted": f"""<article>{HEADLINE}{"<div class=ad>Buy.</div>".join(f"<p>{x}" for x in LINES)}
+    "title alone": f"""<title>The headline | Site</title><div><h1>Site</h1></div>
+        <div>{STORY.replace("h1>", "h2>")}</div><div>{REMARKS * 2}</div>""",
+    "captioned": f"""<div>{HEADLINE}<span class="ad">Buy now.</span>{PARAGRAPHS}
+        <div><h3>4 comments</h3>{REMARKS}</div></div>""",
+    "interrupted": f"""<article>{HEADLINE}
+        {"<div class=ad>Buy.</div>".join(f"<p>{x}" for x in LINES)}
         {MENU}<form><label>Your mail</label><button>Go</button></form><p hidden>Secret</article>""",
 }
 

@@ -90,7 +90,7 @@ def test_pairs_are_listed_once_and_the_threshold_is_inclusive(spark):
 
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
-    staying = [(1, first), (4, second), (5, third), (None, prose(4, 9)), (6, ""), (7, ""), (8, None)]
+    staying = [(1, first), (4, second), (5, third), (None, "a b"), (6, ""), (7, ""), (8, None)]
     leaving = [(2, first), (5, edited(first, 0, 1)), (None, first), (4, second), (4, second)]
     corpus = documents(spark, staying + leaving)
     kept = drop_near_duplicates(corpus)
@@ -98,6 +98,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
+def test_skipping_tiles_within_a_component_loses_no_link(spark, rows):
+    firsts = [(doc_id,) for doc_id, _, first, _ in expected_groups(rows) if doc_id == first]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardJoin(block_rows=2))
+    assert_rows(kept.select("doc_id"), firsts)
+
+
 def test_no_documents(spark):
     assert tuples(drop_near_duplicates(documents(spark, []))) == []
 

@@ -73,14 +73,16 @@ def test_the_first_matching_rule_is_named_and_its_documents_go(spark):
         "symbols_per_word > 0.2",
         "base rules",
     ]
-    assert_rows(keep_good_documents(corpus, [symbols, shouting]), tuples(corpus.where("doc_id = 0")))
+    kept = keep_good_documents(corpus, [symbols, shouting])
+    assert_rows(kept, tuples(corpus.where("doc_id = 0")))
 
 
 def test_learned_rules_hold_on_unseen_labels(spark):
     folder = data_folder("sf0.01")
     corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(corpus, labels.where("doc_id % 3 > 0"))
-    kept = dict(tuples(assess_quality(corpus, rules).where("n_words >= 20").select("doc_id", "kept")))
+    judged = assess_quality(corpus, rules).where("n_words >= 20")
+    kept = dict(tuples(judged.select("doc_id", "kept")))
     unseen = [row for row in records(folder, "labels") if row["doc_id"] % 3 == 0]
     right = [kept[row["doc_id"]] == row["quality"] for row in unseen if row["doc_id"] in kept]
     assert rules and np.mean(right) > 0.97
@@ -88,6 +90,7 @@ def test_learned_rules_hold_on_unseen_labels(spark):
 
 def test_empty_tables_and_useless_labels(spark):
     labels = frame(spark, "doc_id long, quality int", [(1, None), (None, 0), (2, 0), (2, 1)])
-    assert learn_quality_rules(documents(spark, [(1, prose(1, 30)), (2, prose(2, 30))]), labels) == []
+    corpus = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30))])
+    assert learn_quality_rules(corpus, labels) == []
     assert learn_quality_rules(documents(spark, []), labels.limit(0)) == []
     assert tuples(assess_quality(documents(spark, []), [])) == []

@@ -44,7 +44,8 @@ def test_communities_of_a_fully_linked_corpus_are_found(spark):
     links += [(doc_id, doc_id + 1) for doc_id in range(0, 240, 8)]
     odd_links = [(1, 1), (None, 2), (3, 9999), *links[:5]]
     given = frame(spark, "one long, other long", links + odd_links)
-    placed = assign_shards(documents(spark, rows), given, Sharding(4, rounds=4, slack=0.6)).collect()
+    sharding = Sharding(shards=4, rounds=4, slack=0.6)
+    placed = assign_shards(documents(spark, rows), given, sharding).collect()
     check_layout(placed, rows, 4)
     shard = {row.doc_id: row.shard for row in placed}
     # Dealing by hash would cut three links in four.

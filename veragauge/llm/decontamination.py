@@ -4,8 +4,8 @@ An item is cut into windows of consecutive words; a shorter item is one window.
 shingles, each at its place. A stretch of a document matches if it contains enough of them:
 
 1. Shingles are ordered by their frequency in all documents, rarest first.
-2. If k of a window's m shingles are needed, one of its m - k + 1 rarest must occur. Only this prefix
-   is joined with the documents' shingles.
+2. If k of a window's m shingles are needed, one of its m - k + 1 rarest must occur. Only this
+   prefix is joined with the documents' shingles.
 3. The shingle's place fixes where the window would lie. Documents shorter than the window, and
    places at which it would stick out of the document, are discarded.
 4. What is left is verified shingle by shingle over the whole window.
@@ -81,10 +81,11 @@ def find_contamination(
 ) -> DataFrame:
     """Match every document against the ``item_id, text`` rows of ``benchmark``.
 
-    Returns ``doc_id, n_words, n_hit, item_ids, spans``. A word is hit if it lies in an occurrence of
-    a window; ``spans`` are the stretches of hit words, from ``start`` up to ``stop`` and counted from
-    0. ``item_ids`` are the items that occur, as sorted strings; one with a null id hits words but
-    is not listed. Rows equal in id and text, null or not, are one document and are reported once.
+    Returns ``doc_id, n_words, n_hit, item_ids, spans``. A word is hit if it lies in an occurrence
+    of a window; ``spans`` are the stretches of hit words, from ``start`` up to ``stop`` and counted
+    from 0. ``item_ids`` are the items that occur, as sorted strings; one with a null id hits words
+    but is not listed. Rows equal in id and text, null or not, are one document and are reported
+    once.
     """
     return _matches(documents, benchmark, search).drop("text_key")
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # A comment, a declaration, or a tag with its slash, name and attributes. None needs to be closed.
 _MARKUP = re.compile(
@@ -22,6 +23,7 @@ _RAW_TEXT_END = {
 }
 
 # Elements by how they are rendered.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template "
@@ -45,7 +47,8 @@ _ENDED_BY = {
 # Tags, ARIA roles, and words in class names and ids, by the part of a page that they announce.
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
@@ -97,8 +100,16 @@ class Block:
     link_share: float
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """All elements and all blocks, in page order. Unbalanced markup is repaired, never refused."""
+class Page(NamedTuple):
+    """A page's title, and all its elements and blocks in order."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Parse a whole page. Unbalanced markup is repaired, never refused."""
     reader, position = _BlockReader(), 0
     while markup := _MARKUP.search(html, position):
         reader.add_text(html[position : markup.start()])
@@ -110,9 +121,14 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
             reader.close_element(tag)
         elif tag in _RAW_TEXT_END:
             position = _RAW_TEXT_END[tag].search(html, position).start()
+            reader.add_text(html[markup.end() : position])
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.elements, reader.blocks
+    return Page(reader.title, reader.elements, reader.blocks)
+
+
+def _decoded(source: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", source))
 
 
 @lru_cache(4096)
@@ -127,8 +143,7 @@ def _announced_part(tag: str, role: str, names: str) -> Part:
     words = {word.lower() for word in _NAME_WORD.findall(telling)}
     if tag == "form" or words & _FURNITURE_WORDS:
         return Part.LIKELY_FURNITURE
-    is_heading = tag[0] == "h" and tag[1:].isdigit()
-    if tag == "header" or words & _HEADER_WORDS and not is_heading:
+    if tag == "header" or words & _HEADER_WORDS and tag not in HEADINGS:
         return Part.HEADER
     if "article" in (tag, role):
         return Part.ARTICLE
@@ -140,7 +155,7 @@ class _BlockReader:
         self.open = Element("", "", Part.UNSAID)
         self.open.box = self.open
         self.open_tags = Counter()
-        self.elements, self.blocks = [self.open], []
+        self.title, self.elements, self.blocks = "", [self.open], []
         self.pieces, self.link_length = [], 0
 
     def open_element(self, tag: str, attributes: str) -> None:
@@ -153,12 +168,14 @@ class _BlockReader:
             return
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         classes, parent = given.get("class", ""), self.open
-        part = _announced_part(tag, given.get("role", ""), f"{classes} {given.get('id', '')}")
+        # A heading's id only repeats its words.
+        names = classes if tag in HEADINGS else f"{classes} {given.get('id', '')}"
+        part = _announced_part(tag, given.get("role", ""), names)
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         self.open = element = Element(tag, classes, part, parent, parent.box, parent.depth + 1)
         element.unseen = parent.unseen or hidden or tag in _UNSEEN
         element.linked = parent.linked or tag == "a" and "href" in given
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or part is Part.LIKELY_FURNITURE and self._between_blocks():
             element.box = element
         self.open_tags[tag] += 1
         self.elements.append(element)
@@ -172,8 +189,10 @@ class _BlockReader:
             self.open = self.open.parent
 
     def add_text(self, source: str) -> None:
-        if source and not self.open.unseen:
-            self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
+        if self.open.tag == "title" and not self.title:
+            self.title = " ".join(_decoded(source).split())
+        elif not self.open.unseen and (self.pieces or source.strip()):
+            self.pieces.append(_decoded(source))
             if self.open.linked:
                 self.link_length += len(self.pieces[-1].strip())
 
@@ -181,3 +200,8 @@ class _BlockReader:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(text, self.open.box, min(self.link_length / len(text), 1)))
         self.pieces, self.link_length = [], 0
+
+    def _between_blocks(self) -> bool:
+        """Whether an inline element here stands by itself, and is no part of a sentence or code."""
+        in_code = self.open_tags["pre"] or self.open_tags["code"]
+        return not (self.pieces or in_code or self.open.box.tag == "p")

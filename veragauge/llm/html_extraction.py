@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veragauge.llm.html_blocks import Block, Element, Part, read_blocks
+from veragauge.llm.html_blocks import Block, Element, Part, read_page
 from veragauge.llm.html_features import Features, describe
 from veragauge.llm.min_cut import source_side
 from veragauge.llm.tasks import map_texts, ship_library
@@ -63,7 +63,7 @@ def fit_block_classifier(
 
 
 def extract_main_text(pages: DataFrame, weights: Features = PRIOR_WEIGHTS) -> DataFrame:
-    """One row per row of ``page_id, url, html``: ``page_id, url``, the ``text`` and its ``n_chars``.
+    """Turn each row of ``page_id, url, html`` into ``page_id, url, text, n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds in page order. Null or empty html, and a page of boilerplate alone, give an
@@ -81,14 +81,14 @@ def extract_main_text(pages: DataFrame, weights: Features = PRIOR_WEIGHTS) -> Da
 
 def main_text(html: str, weights: Features = PRIOR_WEIGHTS) -> str:
     """The blocks of one page that lie on the content side of its minimum cut."""
-    elements, blocks = read_blocks(html)
-    if not blocks:
+    page = read_page(html)
+    if not page.blocks:
         return ""
-    features = describe(elements, blocks)
+    features = describe(page)
     log_odds = np.array(features, float) @ weights
     pulls = np.rint(log_odds * _CAPACITY_STEPS).astype(int).tolist()
-    is_content = source_side(pulls, _smoothness(blocks, features))
-    return "\n".join(block.text for block, wanted in zip(blocks, is_content) if wanted)
+    is_content = source_side(pulls, _smoothness(page.blocks, features))
+    return "\n".join(block.text for block, wanted in zip(page.blocks, is_content) if wanted)
 
 
 def _smoothness(blocks: list[Block], features: list[Features]) -> Iterator[tuple[int, int, int]]:
@@ -121,12 +121,12 @@ def _examples(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """The label and then the features, blind to markup, of each block of pages with an article."""
     examples = []
     for html in chunk["text"].to_pylist():
-        elements, blocks = read_blocks(html or "")
-        if any(element.part is Part.ARTICLE for element in elements):
-            labels = [f.in_body_text and not f.in_furniture for f in describe(elements, blocks)]
-            for element in elements:
+        page = read_page(html or "")
+        if any(element.part is Part.ARTICLE for element in page.elements):
+            labels = [f.in_body_text and not f.in_furniture for f in describe(page)]
+            for element in page.elements:
                 element.part = Part.UNSAID
-            blind = describe(elements, blocks)
+            blind = describe(page)
             examples += [np.array([label, *row], float) for label, row in zip(labels, blind)]
     return pa.record_batch({"example": pa.array(examples, pa.list_(pa.float64()))})
 

@@ -6,9 +6,9 @@ from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from veragauge.llm.html_blocks import Block, Element, Part
+from veragauge.llm.html_blocks import HEADINGS, Block, Element, Page, Part
 
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_WHOLE_PAGE = ("", "html", "body")
 _PROSE = set("blockquote p pre".split())
 _LISTS = set("dd dl dt li ol ul".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
@@ -18,6 +18,13 @@ _STOCK_PHRASE = re.compile(
     r"|reply|share this|sign in|sign up|sponsored|subscribe|terms of)\b",
     re.IGNORECASE,
 )
+# Captions under which comments, teasers and adverts follow.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? )?comments?|replies|responses|leave a \w+|advertisement|sponsored"
+    r"|related(?: articles| posts| stories)?|most (?:read|popular)|you (?:may|might) also like)"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 _LONGEST_STOCK_BLOCK = 200
 _FULL_LENGTH = 400
 # How much of a block's text counts for its container and for the elements above that.
@@ -41,12 +48,15 @@ class Features(NamedTuple):
     in_furniture: float
 
 
-def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
+def describe(page: Page) -> list[Features]:
     """The features of each block of one page."""
+    title, elements, blocks = page
     content = _within(elements, (e for e in elements if e.part in (Part.ARTICLE, Part.CONTENT)))
     furniture = _furniture(elements, blocks, content)
+    headline = _headline(title, [block for block in blocks if block.element not in furniture])
+    furniture |= _within(elements, _captioned_boxes(elements, blocks, headline))
     candidates = [block for block in blocks if block.element not in furniture]
-    body_text = _within(elements, _body_containers(elements, candidates))
+    body_text = _within(elements, _body_containers(elements, candidates, headline))
     return [
         Features(
             constant=1,
@@ -54,8 +64,8 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
             link_share=block.link_share,
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             is_prose=block.element.tag in _PROSE,
-            is_heading=block.element.tag in _HEADINGS,
-            is_headline=block.element.tag == "h1",
+            is_heading=block.element.tag in HEADINGS,
+            is_headline=block is headline,
             stock_phrase=len(block.text) <= _LONGEST_STOCK_BLOCK
             and bool(_STOCK_PHRASE.search(block.text)),
             in_body_text=block.element in body_text,
@@ -75,9 +85,9 @@ def _within(elements: list[Element], tops: Iterable[Element]) -> set[Element]:
     return inside
 
 
-def _holding(members: Iterable[Element]) -> set[Element]:
-    """``members`` and everything above them."""
-    above = set()
+def _holding(members: Iterable[Element], above: set[Element] | None = None) -> set[Element]:
+    """``members`` and everything above them, added to an earlier such set if one is given."""
+    above = set() if above is None else above
     for element in members:
         while element and element not in above:
             above.add(element)
@@ -128,10 +138,42 @@ def _furniture(elements: list[Element], blocks: list[Block], content: set[Elemen
         ),
     )
     headers = _within(elements, (element for element in elements if element.part is Part.HEADER))
-    return apart | {element for element in headers if element.tag not in _HEADINGS}
+    return apart | {element for element in headers if element.tag not in HEADINGS}
+
+
+def _headline(title: str, blocks: list[Block]) -> Block | None:
+    """The block that repeats most of the page's title, or else the last top-level heading."""
+
+    def repeated(block: Block) -> int:
+        if block.link_share > 0.5 and block.element.tag not in HEADINGS:
+            return 0
+        if block.text.startswith(title):
+            return len(title)
+        return len(block.text) if block.element.tag in HEADINGS and block.text in title else 0
+
+    best = max(blocks, key=repeated, default=None)
+    if best and 3 * repeated(best) > len(title):
+        return best
+    return next((block for block in reversed(blocks) if block.element.tag == "h1"), None)
+
+
+def _captioned_boxes(
+    elements: list[Element], blocks: list[Block], headline: Block | None
+) -> list[Element]:
+    """The elements that open with a caption such as "3 comments" and lack the headline."""
+    articles = [element for element in elements if element.part is Part.ARTICLE]
+    ruled_out, boxes = _holding([headline.element] if headline else articles), []
+    for block in blocks:
+        box = block.element.parent
+        if box and box.tag not in _WHOLE_PAGE and box not in ruled_out:
+            boxes += [box] if _FURNITURE_CAPTION.fullmatch(block.text) else []
+        _holding([block.element], ruled_out)
+    return boxes
 
 
-def _body_containers(elements: list[Element], blocks: list[Block]) -> list[Element]:
+def _body_containers(
+    elements: list[Element], blocks: list[Block], headline: Block | None
+) -> list[Element]:
     """The element that holds the running text, with its siblings of the same kind.
 
     That is the fullest article, or else the element with most text close below it. Either way, one
@@ -141,7 +183,7 @@ def _body_containers(elements: list[Element], blocks: list[Block]) -> list[Eleme
     scores = Counter({e: text for e, text in below.items() if e.part is Part.ARTICLE and text})
     for block in () if scores else blocks:
         holder = block.element
-        if holder.tag in _HEADINGS:
+        if holder.tag in HEADINGS:
             continue
         while holder.tag in _PROSE or holder.tag in _LISTS:
             holder = holder.parent.box
@@ -155,11 +197,10 @@ def _body_containers(elements: list[Element], blocks: list[Block]) -> list[Eleme
     if not scores:
         return elements[:1]
 
-    headline = next((block for block in reversed(blocks) if block.element.tag == "h1"), None)
     around = headline and headline.element
     while around and not scores[around]:
         around = around.parent
-    if around and around.tag not in ("", "html", "body"):
+    if around and around.tag not in _WHOLE_PAGE:
         scores[around] *= _HEADLINE_FACTOR
     best = max(scores, key=scores.get)
     if best.part is Part.ARTICLE or not (best.classes or best.tag == "section"):

@@ -5,6 +5,10 @@ two documents. Only the tiles of that product that can hold a link are computed:
 have a leader in common (see ``incidence``), and a large meeting is cut into blocks of bounded size.
 Each tile accumulates overlaps and discards the pairs below the bound that their sizes demand.
 
+Counting or listing links needs every tile, so it is quadratic in the size of a group of near
+copies. Components alone do not: neighbouring blocks are multiplied first, and rows that are then
+known to be connected are not compared with each other again.
+
 Words lie between ASCII white space, with A to Z lower-cased, and are compared by 64-bit hashes. A
 document's set is its distinct n-grams. A shorter text is one n-gram as a whole; a null or blank
 text has an empty set and links to nothing. A pair exactly at the threshold is linked.
@@ -18,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veragauge.llm.arrays import Ragged, bounded_slices, ranges, run_offsets
@@ -33,6 +37,9 @@ _DENSE_FROM_SHARE = 1 / 256
 _PANEL_COLUMNS = 512
 _PRODUCTS_AT_ONCE = 2**20
 
+_PAIRS = "one long, other long, overlap long, jaccard double"
+_STARS = "row long, hub long, links long"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -77,7 +84,18 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     never listed. A repeated row is a copy like any other. A row with a null id takes part too, and
     its ``component_id`` is null only if no id is in reach.
     """
-    return _grouped(documents, join).select("doc_id", "n_shingles", "component_id", "n_links")
+    matrix = build_incidence(documents, join.width, join.bound, join.part_entries)
+    stars = materialize(_multiply(_all_tiles(matrix, join), join, _as_stars, _STARS))
+    links = stars.groupBy("row").agg(F.sum("links").alias("links"))
+    sets = _linked_sets(matrix, connected_components(stars.select("row", "hub")))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    sets = sets.join(links, "row", "left").withColumn("n_links", n_links)
+    sets = materialize(sets.select("set_key", "first_id", "root", "n_links"))
+    names = materialize(sets.groupBy("root").agg(F.min("first_id").alias("name")))
+    labelled = matrix.documents.join(broadcast_if_small(sets), "set_key", "left")
+    labelled = labelled.join(broadcast_if_small(names), "root", "left").fillna({"n_links": 0})
+    component_id = F.coalesce("name", "doc_id").alias("component_id")
+    return labelled.select("doc_id", "n_shingles", component_id, "n_links")
 
 
 def similar_pairs(
@@ -89,7 +107,7 @@ def similar_pairs(
     represented by the smallest id that has it; a document with an empty set represents itself.
     """
     matrix = build_incidence(documents, join.width, join.bound, join.part_entries)
-    pairs = _multiply(matrix, join, _as_pairs, "one long, other long, overlap long, jaccard double")
+    pairs = _multiply(_all_tiles(matrix, join), join, _as_pairs, _PAIRS)
     for end in ("one", "other"):
         ids = matrix.sets.select(F.col("row").alias(end), F.col("first_id").alias(f"{end}_id"))
         pairs = pairs.join(broadcast_if_small(ids), end)
@@ -103,10 +121,12 @@ def similar_pairs(
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep one row of each group of linked documents: the one with the smallest id.
 
-    Null ids come last, and equal ids are decided by a hash of the text. Of a repeated row one stays.
-    Null and blank texts link to nothing, so they all stay.
+    Null ids come last, and equal ids are decided by a hash of the text. Of a repeated row one
+    stays. Null and blank texts link to nothing, so they all stay.
     """
-    linked = _grouped(documents, join).where(F.col("n_links") > 0)
+    matrix = build_incidence(documents, join.width, join.bound, join.part_entries)
+    sets = materialize(_linked_sets(matrix, _roots(matrix, join)).select("set_key", "root"))
+    linked = matrix.documents.join(broadcast_if_small(sets), "set_key")
     linked = materialize(linked.groupBy("root", "doc_id", "text_key").count())
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     firsts = materialize(linked.groupBy("root").agg(F.min(precedence).alias("first")))
@@ -119,49 +139,84 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _grouped(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each document with its links and component, which is also named by a ``root`` row."""
-    matrix = build_incidence(documents, join.width, join.bound, join.part_entries)
-    found = materialize(_multiply(matrix, join, _as_stars, "row long, hub long, links long"))
-    roots = connected_components(found.select("row", "hub")).withColumnRenamed("node", "row")
-    linked = found.groupBy("row").agg(F.sum("links").alias("links")).join(roots, "row")
-    sets = matrix.sets.join(linked, "row", "left").select(
-        "set_key",
-        "first_id",
-        F.coalesce("root", "row").alias("root"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+def _linked_sets(matrix: Incidence, roots: DataFrame) -> DataFrame:
+    """The sets that have a link or several documents, with the ``root`` row of their component."""
+    sets = matrix.sets.join(roots.withColumnRenamed("node", "row"), "row", "left")
+    sets = sets.where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    return sets.withColumn("root", F.coalesce("root", "row"))
+
+
+def _roots(matrix: Incidence, join: JaccardJoin) -> DataFrame:
+    """The components of the rows, without the tiles that could only confirm them."""
+    members, own, blocks = _in_blocks(_members(matrix), join), F.col("own"), F.col("blocks")
+    ring = F.array_distinct(F.array(own, F.pmod(own - 1, blocks), F.pmod(own + 1, blocks)))
+    stars = _multiply(members.withColumn("facing", ring), join, _as_stars, _STARS)
+    roots = connected_components(stars.select("row", "hub"))
+
+    # The ring has covered every tile of a meeting of up to three blocks.
+    large = members.where(blocks > 3).drop("own", "blocks")
+    if large.isEmpty():
+        return roots
+    large = large.join(roots.withColumnRenamed("node", "row"), "row", "left")
+    stars = _multiply(_tiles_with_outsiders(large, join), join, _as_stars, _STARS)
+    return connected_components(stars.select("row", "hub").union(roots))
+
+
+def _members(matrix: Incidence) -> DataFrame:
+    return matrix.rows.withColumn("leader", F.explode("leaders"))
+
+
+def _block_count(join: JaccardJoin, among: Column) -> Column:
+    """An aggregate: how many blocks it takes to hold the rows for which ``among`` is true."""
+    rows, entries = F.count_if(among), F.sum(F.when(among, F.octet_length("columns") / 8))
+    needed = F.greatest(rows / join.block_rows, 2 * entries / join.part_entries)
+    return F.least(F.ceil(needed), rows)
+
+
+def _in_blocks(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The members of meetings of two or more, with the meeting's ``blocks`` and their ``own``."""
+    blocks = _block_count(join, F.lit(True)).alias("blocks")
+    meetings = members.groupBy("leader").agg(F.count("*").alias("members"), blocks)
+    meetings = materialize(meetings.where(F.col("members") > 1).drop("members"))
+    placed = members.join(broadcast_if_small(meetings), "leader")
+    return placed.withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")))
+
+
+def _all_tiles(matrix: Incidence, join: JaccardJoin) -> DataFrame:
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return _in_blocks(_members(matrix), join).withColumn("facing", every_block)
+
+
+def _tiles_with_outsiders(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Put the rows outside a meeting's largest component in blocks of their own, which face all."""
+    sizes = members.dropna(subset="root").groupBy("leader", "root").count()
+    largest = sizes.groupBy("leader").agg(F.max_by("root", "count").alias("largest"))
+    members = members.join(broadcast_if_small(materialize(largest)), "leader", "left")
+    inside = (F.col("root") == F.col("largest")).eqNullSafe(True)
+    outer, inner = F.col("outer"), F.col("inner")
+    meetings = members.groupBy("leader").agg(
+        _block_count(join, ~inside).alias("outer"), _block_count(join, inside).alias("inner")
     )
-    sets = materialize(sets.where(F.col("n_links") > 0))
-    names = materialize(sets.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    labelled = matrix.documents.join(broadcast_if_small(sets), "set_key", "left")
-    labelled = labelled.join(broadcast_if_small(names), "root", "left").fillna({"n_links": 0})
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    members = members.join(broadcast_if_small(materialize(meetings.where(outer > 0))), "leader")
+    lot = F.xxhash64("row")
+    own = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    facing = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    return members.withColumns({"own": own, "facing": facing})
 
 
 def _multiply(
-    matrix: Incidence, join: JaccardJoin, report: Callable[[_Links], pa.Table], schema: str
+    members: DataFrame, join: JaccardJoin, report: Callable[[_Links], pa.Table], schema: str
 ) -> DataFrame:
-    """Send each row to the tiles of its meetings, and ``report`` the links of each tile."""
-    members = matrix.rows.withColumn("leader", F.explode("leaders"))
-    entries = F.sum(F.octet_length("columns") / 8)
-    blocks = F.ceil(F.greatest(F.count("*") / join.block_rows, 2 * entries / join.part_entries))
-    meetings = members.groupBy("leader").agg(
-        F.count("*").alias("members"), F.least(blocks, F.count("*")).alias("blocks")
-    )
-    meetings = materialize(meetings.where(F.col("members") > 1).drop("members"))
-    placed = members.join(broadcast_if_small(meetings), "leader")
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")))
-    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = placed.select(
+    """Multiply each row's ``own`` block with those ``facing`` it, and ``report`` the links."""
+    tiles = members.withColumn("facing", F.explode("facing")).select(
         "leader",
         F.least("own", "facing").alias("low"),
         F.greatest("own", "facing").alias("high"),
         *("own", "row", "size", "copies", "columns", "weights"),
         F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier"),
     )
-    bound = join.bound
     return tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: report(_tile_links(tile, bound)), schema
+        lambda tile: report(_tile_links(tile, join.bound)), schema
     )
 
 

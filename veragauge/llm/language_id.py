@@ -57,7 +57,7 @@ class NgramHashing:
 
 @dataclass(frozen=True, eq=False)
 class LanguageClassifier:
-    """The learned ``languages``, their log priors, and log probabilities by language and feature."""
+    """The learned ``languages``, their log priors and log probabilities by language and feature."""
 
     hashing: NgramHashing
     languages: list[str]

@@ -22,7 +22,8 @@ class LicenseRule(NamedTuple):
 class LicenseCatalog:
     """Known ``sentences`` as patterns by identifier, and ``rules`` in the order they are tried.
 
-    Every known sentence must contain one of the ``cues``; other sentences are not looked at closely.
+    Every known sentence must contain one of the ``cues``; other sentences are not looked at
+    closely.
     """
 
     sentences: Mapping[str, str]
@@ -73,7 +74,7 @@ _SENTENCES = {
     "COMMONS_3": f"{_COMMONS}[a-z ]{{0,40}} 3 0",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "this permission notice shall be included in all copies",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the above copyright notice",

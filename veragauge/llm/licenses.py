@@ -2,7 +2,8 @@
 
 A text is cut into sentences. Each is normalised and mapped to the identifiers of the known licence
 sentences that it holds. The resulting sequence is matched against the catalog's rules in order, and
-each rule uses up the sentences that it matches, so a long licence is not also taken for a shorter one.
+each rule uses up the sentences that it matches, so a long licence is not also taken for a shorter
+one.
 """
 
 from functools import reduce
@@ -57,12 +58,14 @@ def _identifiers(text: Column, catalog: LicenseCatalog) -> Column:
     """The identifiers of each sentence in turn, or a dash for a sentence that has none."""
 
     def normalised(sentence: Column) -> Column:
-        spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+        padded = F.concat(F.lit(" "), sentence, F.lit(" "))
+        spaced = F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
         respelled = F.replace(spaced, F.lit("licenc"), F.lit("licens"))
         return F.when(_has_cue(sentence, catalog), respelled)
 
     def identified(sentence: Column) -> Column:
-        tests = (F.when(sentence.rlike(f" {form} "), key) for key, form in catalog.sentences.items())
+        known = catalog.sentences.items()
+        tests = (F.when(sentence.rlike(f" {pattern} "), key) for key, pattern in known)
         keys = F.when(sentence.isNotNull(), F.concat_ws(" ", *tests)).otherwise("")
         return F.split(F.regexp_replace(keys, "^$", _UNKNOWN), " ")
 

@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences of several permitted lengths.
 
 This is best-fit decreasing for bins of different sizes and costs. From the longest piece down, each
-goes into the open sequence that it fills most tightly. If none has room, a sequence is opened at the
-length that costs least per token among those that hold the piece. In the end every sequence is
+goes into the open sequence that it fills most tightly. If none has room, a sequence is opened at
+the length that costs least per token among those that hold the piece. In the end every sequence is
 downsized to the cheapest length that holds its contents.
 
 Only a document longer than the longest sequence is cut. Pieces are dealt by hash into pools of
@@ -44,8 +44,8 @@ def sequence_costs(
 ) -> dict[int, float]:
     """What training on one sequence of each length costs, in tokens.
 
-    There is a fixed ``overhead`` per sequence, and attention doubles the cost of a token at a length
-    of ``attention_span``. With the defaults, 2,048 is the cheapest length per token.
+    There is a fixed ``overhead`` per sequence, and attention doubles the cost of a token at a
+    length of ``attention_span``. With the defaults, 2,048 is the cheapest length per token.
     """
     return {length: overhead + length * (1 + length / attention_span) for length in lengths}
 
@@ -53,8 +53,8 @@ def sequence_costs(
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
     """The bin of each of ``sizes``, and the capacity of each bin.
 
-    Equal sizes are placed in their given order. Equal fits go to the earlier bin, and equal costs to
-    the larger capacity when opening and to the smaller when downsizing.
+    Equal sizes are placed in their given order. Equal fits go to the earlier bin, and equal costs
+    to the larger capacity when opening and to the smaller when downsizing.
     """
     to_open = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))
     to_close = sorted(costs, key=lambda capacity: (costs[capacity], capacity))

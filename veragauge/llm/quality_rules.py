@@ -1,7 +1,8 @@
 """Rejecting junk by text statistics: two fixed base rules, then a learned decision list.
 
-Statistics and verdicts are built-in expressions over whole texts, with no shuffle. Words lie between
-ASCII white space and keep their case. A null text counts as empty, so it has no words and fails.
+Statistics and verdicts are built-in expressions over whole texts, with no shuffle. Words lie
+between ASCII white space and keep their case. A null text counts as empty, so it has no words and
+fails.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,8 +49,8 @@ def learn_quality_rules(
     holds. Documents that fail the base rules teach nothing. Without examples there are no rules.
 
     Args:
-        most_examples: The most labelled documents, drawn by a hash of their id, whose statistics are
-            brought to the driver to fit the rules.
+        most_examples: The most labelled documents, drawn by a hash of their id, whose statistics
+            are brought to the driver to fit the rules.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     grades = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
@@ -66,8 +67,8 @@ def assess_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row, null ids and repeats included: ``doc_id``, statistics and verdict.
 
     ``base_failed`` marks fewer than :data:`MIN_WORDS` words, or more than
-    :data:`MOST_REPEATED_PERCENT` of them in 8-word windows that occur twice or more. ``rejected_by``
-    states the first rule that applies, and a document is ``kept`` if none does.
+    :data:`MOST_REPEATED_PERCENT` of them in 8-word windows that occur twice or more.
+    ``rejected_by`` states the first rule that applies, and a document is ``kept`` if none does.
     """
     judged = _measured(documents, F.col("doc_id")).withColumn("rejected_by", _rejection(rules))
     return judged.withColumn("kept", F.isnull("rejected_by"))
@@ -92,9 +93,7 @@ def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
         "words": F.regexp_extract_all(text, F.lit(r"\S+"), 0),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
         "windows": _window_hashes(words, _DOUBLINGS),
-        "counts": F.struct(
-            *(count.cast("long").alias(name) for name, count in _counts(text, words, lines, windows))
-        ),
+        "counts": _counts(text, words, lines, windows),
     }
     for name, step in steps.items():
         rows = rows.withColumn(name, evaluated_once(step))
@@ -106,16 +105,17 @@ def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
     return rows.select(*kept, "counts.*").withColumns({**ratios, "base_failed": base_failed})
 
 
-def _counts(text: Column, words: Column, lines: Column, windows: Column) -> list[tuple[str, Column]]:
+def _counts(text: Column, words: Column, lines: Column, windows: Column) -> Column:
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return [
-        ("n_words", F.size(words)),
-        ("word_chars", F.length(F.array_join(words, ""))),
-        ("n_lines", F.size(lines)),
-        ("n_dup_lines", F.size(lines) - F.size(F.array_distinct(lines))),
-        ("n_repeat_words", F.when(any_repeat, _words_in_repeats(windows)).otherwise(0)),
-        *((name, F.regexp_count(text, F.lit(kind))) for name, kind in _CHARACTER_CLASSES.items()),
-    ]
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.when(any_repeat, _words_in_repeats(windows)).otherwise(0),
+        **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _CHARACTER_CLASSES.items()},
+    }
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _window_hashes(pieces: Column, shifts: Sequence[int]) -> Column:

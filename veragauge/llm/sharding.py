@@ -1,10 +1,10 @@
 """Cutting a corpus into shards of even size that keep linked documents together.
 
-This is balanced label propagation (after Ugander and Backstrom, 2013). Linked documents start in the
-shard of their id's hash. In each round a join counts every document's neighbours by shard, and it
-asks to move where it has more of them. A shard's free capacity is its quota, granted to the moves that
-save most cut links per byte. At the end, documents without links, and whatever a shard holds beyond
-its share, are poured into the remaining room.
+This is balanced label propagation (after Ugander and Backstrom, 2013). Linked documents start in
+the shard of their id's hash. In each round a join counts every document's neighbours by shard, and
+it asks to move where it has more of them. A shard's free capacity is its quota, granted to the
+moves that save most cut links per byte. At the end, documents without links, and whatever a shard
+holds beyond its share, are poured into the remaining room.
 
 Only one number per shard ever reaches the driver. Quotas, pouring and slots use range-partitioned
 running totals, so neither a shard nor the neighbours of a hub pass through one task.
@@ -51,9 +51,9 @@ def assign_shards(
 ) -> DataFrame:
     """One row per input row: ``doc_id, text_key, text_crc32, size, shard, slot``.
 
-    ``size`` is the text's UTF-8 bytes, none if it is null, plus :data:`ROW_OVERHEAD_BYTES`. A shard's
-    total differs from the mean by about one document. Slots run from 0 in each shard, in the order of
-    the ids' hashes. Linked documents that outgrow a shard are split.
+    ``size`` is the text's UTF-8 bytes, none if it is null, plus :data:`ROW_OVERHEAD_BYTES`. A
+    shard's total differs from the mean by about one document. Slots run from 0 in each shard, in
+    the order of the ids' hashes. Linked documents that outgrow a shard are split.
 
     Args:
         links: Pairs of ids in two columns. Direction, repeats, loops, nulls and unknown ids are
@@ -87,8 +87,9 @@ def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> No
 def _equal_text_links(rows: DataFrame) -> DataFrame:
     """A link from each copy of a text to its first document: a star, not all pairs."""
     same_text = ["text_key", "size"]
-    groups = rows.groupBy(*same_text).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    groups = materialize(groups.where(F.col("rows") > 1))
+    first, copies = F.min("doc_id").alias("first"), F.count("*").alias("copies")
+    groups = rows.groupBy(*same_text).agg(first, copies)
+    groups = materialize(groups.where(F.col("copies") > 1))
     return rows.join(broadcast_if_small(groups), same_text).select("doc_id", "first")
 
 

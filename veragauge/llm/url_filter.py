@@ -32,11 +32,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     entries on one day, ``block`` beats ``allow`` beats ``remove``, and then the category that sorts
     last wins. Entries without a host or a known action are ignored.
     """
-    strength = F.array_position(F.lit(_ACTIONS), F.lower("action"))
+    action = F.lower("action")
+    strength = F.array_position(F.lit(_ACTIONS), action)
     parsed = entries.select(
         _pattern(_labels(F.col("pattern")), _segments(F.col("pattern"))).alias("pattern"),
         F.coalesce(F.col("listed_on").cast("date"), F.lit(_FIRST_DAY)).alias("valid_from"),
-        F.struct(strength.alias("rank"), F.lower("action").alias("action"), "category").alias("say"),
+        F.struct(strength.alias("rank"), action.alias("action"), "category").alias("say"),
     )
     usable = parsed.where((F.col("say.rank") > 0) & ~F.col("pattern").startswith("/"))
     # One row per pattern and day, so the calendar bounds each window.
@@ -52,9 +53,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every row of ``captures``, which has a ``url`` and a ``fetched_at``, with its verdict.
 
     Adds, or replaces, ``blocked`` and the deciding ``list_entry``, a row of
-    :func:`validity_intervals`. Among the active entries the longest host decides, and then the longest
-    path. Without an active entry, as for a null or unreadable URL, ``list_entry`` is null and the
-    capture is not blocked. A capture without a time is judged by the list's final state.
+    :func:`validity_intervals`. Among the active entries the longest host decides, and then the
+    longest path. Without an active entry, as for a null or unreadable URL, ``list_entry`` is null
+    and the capture is not blocked. A capture without a time is judged by the list's final state.
     """
     day = F.coalesce(captures["fetched_at"].cast("date"), F.lit(_LAST_DAY))
     lookups = captures.select("url", day.alias("day"))
@@ -76,10 +77,8 @@ def _deciding_entries(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     pattern, first, last = F.col("pattern"), F.col("valid_from"), F.col("valid_until")
     quarters = [row[0] for row in lookups.select(_quarter(F.col("day"))).distinct().collect()]
-    touched = F.filter(
-        F.lit(quarters).cast("array<int>"),
-        lambda quarter: (quarter >= _quarter(first)) & (last.isNull() | (quarter <= _quarter(last))),
-    )
+    span = _quarter(first), _quarter(F.coalesce(last, F.lit(_LAST_DAY)))
+    touched = F.filter(F.lit(quarters).cast("array<int>"), lambda quarter: quarter.between(*span))
     host_depth = F.size(F.split(F.substring_index(pattern, "/", 1), r"\."))
     path_depth = F.regexp_count(pattern, F.lit("/[^/]"))
     listed = intervals.select(
