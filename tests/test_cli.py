@@ -60,13 +60,13 @@ def test_the_review_cycle_reads_the_callers_columns(warehouse, awkward_dir, tmp_
 
 
 def test_generation_takes_a_template_and_a_pace(warehouse, awkward_dir, tmp_path):
-    (template := tmp_path / "prompt.txt").write_text("Judge {movie_title}!")
+    (template := tmp_path / "prompt.txt").write_text("Rate {movie_title}!")
     places = ["--input", awkward_dir, "--output", warehouse.root, "--template", str(template)]
     calling = ["--primary", "json:dumps", "--connection-errors", "builtins:TimeoutError"]
     main(["generate-reviews", *places, *calling, "--concurrency", "2", "--commit-calls", "20"])
     answers = warehouse.table("review_responses").read().collect()
     assert len(answers) == warehouse.table("review_requests").read().count()
-    assert all(json.loads(row.response)["prompt"] == f"Judge {row.movie_title}!" for row in answers)
+    assert all(json.loads(row.response)["prompt"] == f"Rate {row.movie_title}!" for row in answers)
 
 
 def test_missing_locations_are_named(capsys):

@@ -132,6 +132,6 @@ def test_a_large_lookup_is_not_marked_for_broadcast(spark):
     assert grouping.broadcast_if_small(large) is large
 
 
-def test_model_names_reach_the_driver_only_in_checked_numbers(spark):
+def test_model_names_are_collected_only_in_checked_numbers(spark):
     with pytest.raises(ValueError, match="model names"):
         grouping.gather_models(spark.range(10**9))

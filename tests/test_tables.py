@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, frame, stop_at_commit
 from veragauge.files import Files
-from veragauge.scratch import scratch_folder
+from veragauge.scratch import materialize, scratch_folder, scratch_scope
 from veragauge.sources import inputs
 
 SCHEMA = "run_id bigint, name string, value int"
@@ -139,6 +139,13 @@ def test_a_warehouse_serves_as_an_input_folder(spark, warehouse, table):
         inputs.require_inputs(spark, warehouse.root, ["t", "movies"], [sheet])
 
 
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = materialize(earlier).inputFiles()[0]
+    assert not Files(spark, inner).exists(inner) and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None

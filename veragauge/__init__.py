@@ -5,4 +5,4 @@ DataFrames, ``sources`` reads and stores tables, ``jobs`` and ``streaming`` keep
 to date, and ``plans`` binds all of that to a folder of input tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,6 +13,7 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._settings)
+        self._temporary: list[str] = []
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
@@ -82,7 +83,15 @@ class Files:
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        self._temporary.append(folder)
         return folder
 
+    def remove_temporary_folders(self) -> None:
+        """Remove now the temporary folders that were made through this very object."""
+        while self._temporary:
+            folder = self._path(self._temporary.pop())
+            self._fs.delete(folder, True)
+            self._fs.cancelDeleteOnExit(folder)
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

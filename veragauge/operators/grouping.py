@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The largest lookup, in stored bytes, that is copied to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
-# The most models that a fit or a comparison keeps a few numbers for on the driver.
+# The most models that a fit or a comparison collects a few numbers for.
 MOST_MODELS = 10_000
 
 
@@ -24,7 +24,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def gather_models(per_model: DataFrame, most: int = MOST_MODELS) -> pa.Table:
-    """Bring a table with one row per model to the driver, refusing more than ``most`` rows.
+    """Collect a table with one row per model, refusing more than ``most`` rows.
 
     A model's name can be free text from an answer, so their number is not bounded by itself.
     """

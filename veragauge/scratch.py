@@ -3,16 +3,34 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veragauge.files import Files
 
+_scope: ContextVar[Files | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder for this application under the cluster's ``spark.checkpoint.dir``."""
     root = _shared_root(spark)
-    return Files(spark, root).temporary_folder(root, f"veragauge-{purpose}")
+    return (_scope.get() or Files(spark, root)).temporary_folder(root, f"veragauge-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in a block when it ends, not when Spark does.
+
+    DataFrames built in the block may read those folders, so store their results before leaving it.
+    """
+    files = Files(spark, _shared_root(spark))
+    outer = _scope.set(files)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        files.remove_temporary_folders()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

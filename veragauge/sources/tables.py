@@ -164,15 +164,11 @@ class StoredTable:
         keep = F.lit(True) if keep is None else keep
         with cached(conform(rows, version.schema)) as batch:
             pieces, in_range = _near(version, batch, keys[0])
-            file = F.col("_metadata.file_path") if pieces else F.lit("")
-            row, age = F.struct(*batch.columns), F.struct(*newest_by or [F.lit(0)])
+            if not pieces:
+                self._commit(version, batch.where(keep), clustered_by=keys)
+                return
             stored = self._scan(version.schema, pieces).where(in_range)
-            stored = stored.select(*keys, row.alias("_row"), age.alias("_age"), file.alias("_file"))
-            is_stored = F.col("_file").isNotNull()
-            differs = F.when(keep, ~row.eqNullSafe(F.col("_row"))).otherwise(is_stored)
-            wins = ~is_stored | (age >= F.col("_age"))
-            changes = join_null_safe(batch, stored, keys, "left").where(differs & wins)
-            with cached(changes.drop("_row", "_age")) as changes:
+            with cached(_changes(batch, stored, keys, newest_by, keep)) as changes:
                 self._apply(version, changes, keys, keep)
 
     def compact(self, above: int = 1, small_bytes: int = SMALL_PIECE_BYTES) -> None:
@@ -214,7 +210,7 @@ class StoredTable:
         others = self._scan(base.schema, outdated)
         others = join_null_safe(others, changes.select(*keys), keys, "left_anti")
         merged = others.unionByName(changes.drop("_file").where(keep))
-        self._commit(base, merged.repartitionByRange(*keys), superseded=outdated, order=keys)
+        self._commit(base, merged, superseded=outdated, clustered_by=keys)
 
     def _scan(self, schema: StructType | str, pieces: Collection[str]) -> DataFrame:
         if not pieces:
@@ -226,11 +222,12 @@ class StoredTable:
         base: _Version,
         rows: DataFrame,
         superseded: Collection[str] = (),
-        order: Sequence[str] = (),
+        clustered_by: Sequence[str] = (),
     ) -> DataFrame:
         change = uuid.uuid4().hex
-        placed = rows.withColumns({_PERIOD: base.period(rows), _TASK: F.spark_partition_id()})
-        placed = placed.sortWithinPartitions(_PERIOD, _TASK, *order)
+        placed = rows.repartitionByRange(*clustered_by) if clustered_by else rows
+        placed = placed.withColumns({_PERIOD: base.period(rows), _TASK: F.spark_partition_id()})
+        placed = placed.sortWithinPartitions(_PERIOD, _TASK, *clustered_by)
         placed.write.partitionBy(_PERIOD, _TASK).parquet(f"{self.path}/data/{change}")
         written = self._written_pieces(change)
         staying = {piece: base.pieces[piece] for piece in base.pieces.keys() - superseded}
@@ -286,6 +283,24 @@ def _near(version: _Version, rows: DataFrame | None, key: str | None) -> tuple[l
     return pieces, value.between(low, high) | value.isNull()
 
 
+def _changes(
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    newest_by: Sequence[str | Column],
+    keep: Column,
+) -> DataFrame:
+    """The rows of ``batch`` that alter the table, with the ``_file`` of the row each replaces."""
+    row, recency = F.struct(*batch.columns), F.struct(*newest_by or [F.lit(0)])
+    file = F.col("_metadata.file_path").alias("_file")
+    stored = stored.select(*keys, row.alias("_row"), recency.alias("_recency"), file)
+    is_stored = F.col("_file").isNotNull()
+    differs = F.when(keep, ~row.eqNullSafe(F.col("_row"))).otherwise(is_stored)
+    wins = ~is_stored | (recency >= F.col("_recency"))
+    compared = join_null_safe(batch, stored, keys, "left")
+    return compared.where(differs & wins).drop("_row", "_recency")
+
+
 def _piece_of(file: str) -> str:
     return re.search(_PIECE_OF_FILE, file)[1]
 
