@@ -17,7 +17,7 @@ from veragauge.llm.language_id import keep_identified, train_language_classifier
 from veragauge.llm.packing import pack_documents
 from veragauge.llm.quality_rules import keep_good_documents, learn_quality_rules
 from veragauge.llm.tokenizer import Tokenizer
-from veragauge.scratch import materialize
+from veragauge.scratch import materialize, scratch_folder, scratch_scope
 from veragauge.session import build_session
 from veragauge.sources.inputs import read_table, read_texts, require_inputs
 
@@ -66,12 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet and read again by the next."""
+    """Apply all stages to ``documents``, each written as Parquet and read again by the next.
+
+    Only the last stage's files are kept, until the application ends.
+    """
     require_inputs(spark, sf_dir, ["documents", "labels", "benchmark"])
-    docs = read_texts(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    docs, result = read_texts(spark, sf_dir, "documents"), f"{scratch_folder(spark, 'corpus')}/rows"
+    *filters, last = (stage for _, stage in STAGES)
+    with scratch_scope(spark):
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 if __name__ == "__main__":

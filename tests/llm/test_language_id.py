@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, with_clashes
@@ -58,6 +60,12 @@ def test_scores_are_naive_bayes_posteriors(spark, classifier):
     assert_rows(found, expected, tolerance=1e-4)
 
 
+def test_every_ngram_of_a_very_long_text_is_counted_once():
+    summands = list(NgramHashing().counts(pa.array(["ab " * 200_000]), np.zeros(1, int)))
+    assert len(summands) > 1
+    assert sum(count.sum() for _, _, count in summands) == sum(range(599_998, 600_002))
+
+
 def test_unclear_and_unwanted_documents_go(spark, classifier):
     corpus = documents(spark, enumerate(["the mat", "le chat", "кошка", "漢", None]))
     kept = keep_identified(corpus, classifier, wanted=["en", "ru"], min_score=0.99)

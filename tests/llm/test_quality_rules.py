@@ -77,6 +77,15 @@ def test_the_first_matching_rule_is_named_and_its_documents_go(spark):
     assert_rows(kept, tuples(corpus.where("doc_id = 0")))
 
 
+def test_stuttering_is_told_from_prose_by_one_threshold(spark):
+    stuttered = [" ".join(f"{word} " * 5 for word in prose(seed, 8).split()) for seed in range(6)]
+    texts = [*stuttered, *(prose(seed, 40) for seed in range(60))]
+    labels = frame(spark, "doc_id long, quality int", [(n, int(n >= 6)) for n in range(66)])
+    rules = learn_quality_rules(documents(spark, enumerate(texts)), labels)
+    # Midway between 32 of 40 words, and the one repeat that chance puts into a prose text.
+    assert list(map(str, rules)) == ["stutter_share > 0.4125"]
+
+
 def test_learned_rules_hold_on_unseen_labels(spark):
     folder = data_folder("sf0.01")
     corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from zlib import crc32
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame, tuples
@@ -11,6 +12,7 @@ from veragauge.llm.sharding import Sharding, assign_shards, write_shards
 def check_layout(placed, rows, shards):
     sizes = [(doc_id, len((text or "").encode()) + 16) for doc_id, text in rows]
     assert Counter((row.doc_id, row.size) for row in placed) == Counter(sizes)
+    assert {row.text_crc32 for row in placed} == {crc32((text or "").encode()) for _, text in rows}
     mean, largest = sum(size for _, size in sizes) / shards, max(size for _, size in sizes)
     for shard in range(shards):
         own = [row for row in placed if row.shard == shard]
@@ -24,7 +26,7 @@ def test_copies_stay_together_unless_they_outgrow_a_shard(spark, tmp_path):
     rows = [*enumerate([*singles, *singles[:20] * 2, *[hot] * 170, *ODD_TEXTS[:-1]])]
     rows += [(None, "no id"), (None, None), rows[50]]
     corpus = documents(spark, rows)
-    assignment = assign_shards(corpus, sharding=Sharding(shards=5, rounds=3))
+    assignment = assign_shards(corpus, sharding=Sharding(shards=5, passes=3))
     placed = assignment.collect()
     check_layout(placed, rows, 5)
 
@@ -44,7 +46,7 @@ def test_communities_of_a_fully_linked_corpus_are_found(spark):
     links += [(doc_id, doc_id + 1) for doc_id in range(0, 240, 8)]
     odd_links = [(1, 1), (None, 2), (3, 9999), *links[:5]]
     given = frame(spark, "one long, other long", links + odd_links)
-    sharding = Sharding(shards=4, rounds=4, slack=0.6)
+    sharding = Sharding(shards=4, passes=4, slack=0.6)
     placed = assign_shards(documents(spark, rows), given, sharding).collect()
     check_layout(placed, rows, 4)
     shard = {row.doc_id: row.shard for row in placed}

@@ -118,7 +118,7 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits of its hash. That leaves almost nothing for the exact sort that follows.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
     order = (tagged & low_bits).view(np.int64)
     nearly = hashes[order]

@@ -11,9 +11,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` at either end of the two-column ``edges`` with its ``root``, the smallest node
     that it can reach. A node whose only edges are loops is left out.
 
-    In each round a node takes its smallest neighbour as parent. The edge to the parent jumps to the
+    In each pass a node takes its smallest neighbour as parent. The edge to the parent jumps to the
     grandparent, and any other edge moves to the parents of its ends (after Liu and Tarjan, 2019).
-    Paths halve, so rounds are few, and no step gathers the neighbours of a node in one task.
+    Paths halve, so passes are few, and no step gathers the neighbours of a node in one task.
     """
     edges = materialize(_downwards(edges, *map(F.col, edges.columns), F.lit(True)))
     while not edges.where("moved").isEmpty():

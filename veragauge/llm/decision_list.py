@@ -91,7 +91,8 @@ def _smoothed_share(hits: np.ndarray) -> float:
 def _pays_off(rule: Rule, covered: np.ndarray, examples: np.ndarray, target: np.ndarray) -> bool:
     explained = target[covered].sum() * np.log2(target[covered].mean() / target.mean())
     choice, length = np.log2(2 * len(examples.dtype.names)), len(rule.thresholds)
-    return explained > length * choice + (length - 1) * np.log2(len(target)) + _MARGIN_BITS
+    stated = length * choice + (length - 1) * np.log2(len(target))
+    return target[covered].sum() > 1 and explained > stated + _MARGIN_BITS
 
 
 def _grow(examples: np.ndarray, target: np.ndarray) -> tuple[Threshold, ...]:

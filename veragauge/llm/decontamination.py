@@ -123,7 +123,7 @@ class _Windows:
             shingle_at[places] = hash_ngrams(words.values, own_width)[places]
         self.shingles, number_at = np.unique(shingle_at, return_inverse=True)
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
-        self._sieve[self.shingles >> 64 - _SIEVE_BITS] = True
+        self._sieve[self.shingles >> (64 - _SIEVE_BITS)] = True
 
         per_item = np.where(length > 0, words.lengths - length + 1, 0)
         starts = ranges(words.offsets[:-1], per_item)
@@ -145,7 +145,7 @@ class _Windows:
     def occurrences(self, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``words`` a shingle of this width begins, and which one."""
         hashes = hash_ngrams(words, width)
-        likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
+        likely = np.flatnonzero(self._sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
         found, numbers = find_sorted(self.shingles, hashes[likely])
         return likely[found], numbers
 

@@ -50,7 +50,7 @@ def fit_block_classifier(
 
     Args:
         sample_pages: About how many pages are drawn, by a hash of their ``html``.
-        most_blocks: The most labelled blocks that are brought to the driver.
+        most_blocks: The most labelled blocks that are collected for the fit.
         pull: The strength of the ridge penalty that draws the weights towards the prior.
     """
     draw = F.xxhash64("html")

@@ -35,24 +35,32 @@ class NgramHashing:
     longest: int = 4
     bits: int = 17
 
-    def counts(self, texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sparse matrix in which text ``i`` adds to row ``rows[i]``: row, feature and count.
+    def counts(self, texts: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The sparse matrix in which text ``i`` adds to row ``rows[i]``, in bounded summands.
 
-        Entries are sorted by row. A text without a letter adds nothing.
+        Each is given as row, feature and count, sorted by row. A text without a letter adds
+        nothing.
         """
         characters, text = _letters(texts)
         cell_type = np.uint32 if int(rows.max()) < 2 ** (32 - self.bits) else np.uint64
-        row_base = (rows.astype(cell_type) << self.bits)[text]
-        hashes, cells = np.zeros(len(characters) + 1, np.uint32), []
-        for back in range(min(self.longest, len(characters))):
-            hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + characters[back:]) * _MULTIPLIER
-            in_one_text = text[back:] == text[: len(hashes)]
-            cells.append((row_base[back:] | hashes >> 32 - self.bits)[in_one_text])
-        cells = np.concatenate([row_base[:0], *cells])
-        cells.sort()
-        runs = run_offsets(cells)
-        cells = cells[runs[:-1]].astype(np.int64)
-        return cells >> self.bits, cells & 2**self.bits - 1, np.diff(runs)
+        row_bases = rows.astype(cell_type) << self.bits
+        for start in range(0, len(characters), _CHUNK_BYTES):
+            with_overhang = slice(start, start + _CHUNK_BYTES + self.longest - 1)
+            cells = self._cells(characters[with_overhang], text[with_overhang], row_bases)
+            cells.sort()
+            runs = run_offsets(cells)
+            cells = cells[runs[:-1]].astype(np.int64)
+            yield cells >> self.bits, cells & (2**self.bits - 1), np.diff(runs)
+
+    def _cells(self, characters: np.ndarray, text: np.ndarray, row_bases: np.ndarray) -> np.ndarray:
+        """Row and feature in one number, for each n-gram that begins before the overhang."""
+        row_base, hashes, cells = row_bases[text], np.zeros(len(characters) + 1, np.uint32), []
+        for ahead in range(min(self.longest, len(characters))):
+            hashes = ((hashes[:-1] ^ (hashes[:-1] >> 15)) + characters[ahead:]) * _MULTIPLIER
+            counted = text[ahead:] == text[: len(hashes)]
+            counted[_CHUNK_BYTES:] = False
+            cells.append((row_base[ahead:] | (hashes >> (32 - self.bits)))[counted])
+        return np.concatenate(cells)
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,15 +83,15 @@ class LanguageClassifier:
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts that have a letter, and their joint log probability with each language."""
-        row, feature, count = self.hashing.counts(texts, np.arange(len(texts)))
+        """Which texts have a letter, and their joint log probability with each language."""
         evidence = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        step = max(1, _CELLS_AT_ONCE // len(self.languages))
-        for part in (slice(start, start + step) for start in range(0, len(row), step)):
-            firsts = run_offsets(row[part])[:-1]
-            terms = self.log_probabilities.take(feature[part], axis=1) * count[part]
-            evidence[:, row[part][firsts]] += np.add.reduceat(terms, firsts, axis=1)
-        lettered = row[run_offsets(row)[:-1]]
+        lettered, step = np.zeros(len(texts), bool), _CELLS_AT_ONCE // len(self.languages) + 1
+        for row, feature, count in self.hashing.counts(texts, np.arange(len(texts))):
+            for part in (slice(start, start + step) for start in range(0, len(row), step)):
+                firsts = run_offsets(row[part])[:-1]
+                terms = self.log_probabilities.take(feature[part], axis=1) * count[part]
+                evidence[:, row[part][firsts]] += np.add.reduceat(terms, firsts, axis=1)
+                lettered[row[part][firsts]] = True
         return lettered, evidence[:, lettered]
 
 
@@ -112,8 +120,8 @@ def train_language_classifier(
         totals = np.zeros(len(places) * features, np.int64)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             rows = np.array([places[language] for language in chunk["lang"].to_pylist()])
-            row, feature, count = hashing.counts(chunk["text"], rows)
-            totals[row * features + feature] += count
+            for row, feature, count in hashing.counts(chunk["text"], rows):
+                totals[row * features + feature] += count
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "seen": totals[cells]})
 

@@ -29,6 +29,7 @@ _RATIOS = {
     "digit_share": ("n_digits", "word_chars"),
     "stops_per_word": ("n_stops", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
+    "stutter_share": ("n_stutters", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
 }
@@ -50,7 +51,7 @@ def learn_quality_rules(
 
     Args:
         most_examples: The most labelled documents, drawn by a hash of their id, whose statistics
-            are brought to the driver to fit the rules.
+            are collected to fit the rules.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     grades = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
@@ -107,9 +108,11 @@ def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
 
 def _counts(text: Column, words: Column, lines: Column, windows: Column) -> Column:
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
+    stutters = F.filter(words, lambda word, place: word == F.get(words, place - 1))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
+        "n_stutters": F.size(stutters),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.when(any_repeat, _words_in_repeats(windows)).otherwise(0),

@@ -1,12 +1,12 @@
 """Cutting a corpus into shards of even size that keep linked documents together.
 
 This is balanced label propagation (after Ugander and Backstrom, 2013). Linked documents start in
-the shard of their id's hash. In each round a join counts every document's neighbours by shard, and
+the shard of their id's hash. In each pass a join counts every document's neighbours by shard, and
 it asks to move where it has more of them. A shard's free capacity is its quota, granted to the
 moves that save most cut links per byte. At the end, documents without links, and whatever a shard
 holds beyond its share, are poured into the remaining room.
 
-Only one number per shard ever reaches the driver. Quotas, pouring and slots use range-partitioned
+Only a few numbers per shard are ever collected. Quotas, pouring and slots use range-partitioned
 running totals, so neither a shard nor the neighbours of a hub pass through one task.
 """
 
@@ -31,14 +31,14 @@ class Sharding:
     """How many ``shards`` to make, and how hard to try.
 
     Attributes:
-        rounds: Propagation ends when no move is left, or after so many rounds. Every document has a
-            shard and sizes are even either way; further rounds only cut fewer links.
+        passes: Propagation ends when no move is left, or after so many passes. Every document has a
+            shard and sizes are even either way; further passes only cut fewer links.
         slack: How far linked documents may overfill a shard while they move, as a share of its
             size. It matters only if nearly all documents have links.
     """
 
     shards: int = 40
-    rounds: int = 20
+    passes: int = 20
     slack: float = 0.2
 
     def __post_init__(self):
@@ -59,8 +59,9 @@ def assign_shards(
         links: Pairs of ids in two columns. Direction, repeats, loops, nulls and unknown ids are
             ignored, and rows that share an id move as one. By default, equal texts are linked.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.octet_length(content).cast("long") + ROW_OVERHEAD_BYTES
+    checksum = F.crc32(content).alias("text_crc32")
     rows = id_and_text(documents).select("doc_id", text_key(), checksum, size.alias("size"))
     rows = materialize(rows)
     total, mean_size = rows.agg(F.sum("size"), F.avg("size")).first()
@@ -107,10 +108,10 @@ def _propagate(
     loads = _loads(nodes, sharding.shards)
     capacity = max(share, sum(loads) / sharding.shards + sharding.slack * share)
 
-    # A round moves documents only towards smaller ids, or only towards larger ones, so that two
+    # A pass moves documents only towards smaller ids, or only towards larger ones, so that two
     # neighbours never trade places.
     to_smaller = False
-    for _ in range(sharding.rounds):
+    for _ in range(sharding.passes):
         rooms = [capacity - load for load in loads]
         wishes = materialize(_wishes(nodes, edges, F.lit(rooms)))
         demands = wishes.groupBy("to_smaller", "target").agg(F.sum("size").alias("bytes")).collect()

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
@@ -33,7 +34,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/{_PACKAGE.name}-sources.zip"
+    # Executors that join later fetch it too, so it must outlive any scratch scope.
+    folder = Context().run(scratch_folder, spark, "library")
+    path = f"{folder}/{_PACKAGE.name}-sources.zip"
     Files(spark, path).write_bytes(path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
