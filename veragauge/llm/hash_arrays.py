@@ -1,33 +1,73 @@
 """Tables of counters by 64-bit hash: summed by Spark, stored sorted, and memory-mapped to be read.
 
-A table is cut into shards by hash range. A shard is one Arrow file with its sorted keys, its
-distinct rows of counters, and for each key the number of its row. Most n-grams have the same few
-small counts, so an entry takes nine or ten bytes.
+A table is cut into shards by hash range, and a shard into buckets of a few keys. A bucket stands
+for the high bits of its keys, so of the sorted keys only the low 32 bits are stored, and a search
+reads one bucket. It mistakes an absent key for a stored one about twice in a billion times. Most
+n-grams have the same few small counts, which are stored once, so an entry takes about six bytes.
 """
 
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from typing import NamedTuple, Self
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from veragauge.llm.arrays import (
-    GOLDEN,
-    find_sorted,
-    hash_range,
-    offsets_of,
-    run_offsets,
-    sort_hashes,
-)
+from veragauge.llm.arrays import GOLDEN, hash_range, offsets_of, run_offsets, sort_hashes
 
 PARTIAL_SUMS = "shard int, entries int, block binary"
 
 _MAPPED_SHARDS = 2**14
+_KEYS_PER_BUCKET = 8
+
+
+class _Shard(NamedTuple):
+    """The arrays of one shard's file.
+
+    Attributes:
+        starts: Where each bucket begins, and where the last one ends.
+        tails: The low bits of each key, and then as many zeros as the fullest bucket has keys.
+        codes: For each key, which of the distinct combinations of ``counters`` it has.
+        counters: Those combinations, counter by counter.
+    """
+
+    starts: np.ndarray
+    tails: np.ndarray
+    codes: np.ndarray
+    counters: np.ndarray
+
+    @classmethod
+    def build(cls, keys: np.ndarray, counters: np.ndarray, shards: int) -> Self:
+        """The arrays for the sorted ``keys`` of one out of ``shards`` hash ranges."""
+        signature = np.zeros(len(keys), np.uint64)
+        for counter in counters:
+            signature = signature * GOLDEN + counter.view(np.uint64)
+        encoded = pa.array(signature).dictionary_encode()
+        codes, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        example[codes] = np.arange(len(keys))
+        buckets = min(len(keys) // _KEYS_PER_BUCKET + 1, 2**32 // shards)
+        sizes = np.bincount(_bucket_of(keys, shards, buckets), minlength=buckets)
+        return cls(
+            offsets_of(sizes).astype(np.int32),
+            np.pad(keys.astype(np.uint32), (0, sizes.max())),
+            codes.astype(np.min_scalar_type(len(example))),
+            counters[:, example].ravel(),
+        )
+
+    def find(self, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys``, all from this shard's range, are stored, and their codes."""
+        bucket = _bucket_of(keys, shards, len(self.starts) - 1)
+        first, tails = self.starts[bucket].astype(np.intp), keys.astype(np.uint32)
+        windows = sliding_window_view(self.tails, len(self.tails) - len(self.codes))
+        place = first + (windows[first] == tails[:, None]).argmax(axis=1)
+        found = np.flatnonzero((self.tails[place] == tails) & (place < self.starts[bucket + 1]))
+        return found, self.codes[place[found]]
 
 
 def partial_sums(keys: np.ndarray, amounts: Iterable[np.ndarray], shards: int) -> pa.RecordBatch:
@@ -69,18 +109,11 @@ def total_sums(blocks: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.array([np.rint(column) for column in sums], np.int64)
 
 
-def write_shard(folder: str, keys: np.ndarray, counters: np.ndarray) -> str:
+def write_shard(folder: str, keys: np.ndarray, counters: np.ndarray, shards: int) -> str:
     """Store a shard under a new name, so that a repeated task never touches another's file."""
-    signature = np.zeros(len(keys), np.uint64)
-    for counter in counters:
-        signature = signature * GOLDEN + counter.view(np.uint64)
-    encoded = pa.array(signature).dictionary_encode()
-    codes, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-    example[codes] = np.arange(len(keys))
-    arrays = keys, codes.astype(np.min_scalar_type(len(example))), counters[:, example].T.ravel()
+    arrays = _Shard.build(keys, counters, shards)
     cells = [pa.LargeListArray.from_arrays([0, len(values)], values) for values in arrays]
-    shard = pa.record_batch(cells, ["keys", "codes", "counters"])
-
+    shard = pa.record_batch(cells, _Shard._fields)
     name = f"{uuid.uuid4().hex}.arrow"
     store, path = _file_system(folder)
     with store.open_output_stream(f"{path}/{name}") as stream:
@@ -99,30 +132,35 @@ def offer_to_workers(spark: SparkSession, folder: str, files: Sequence[str | Non
 def look_up(folder: str, files: Sequence[str | None], keys: np.ndarray, width: int) -> np.ndarray:
     """``width`` rows with the counters of ``keys`` in the table whose shards are ``files``.
 
-    An absent key has zeros. Each distinct key is searched once, in ascending order.
+    An absent key has zeros. Keys are searched in ascending order, so each file is swept once.
     """
-    ordered, order = sort_hashes(keys)
-    runs = run_offsets(ordered)
-    wanted = ordered[runs[:-1]]
-    shard = hash_range(wanted, len(files))
-    edges = run_offsets(shard)
-    counters = np.zeros((len(wanted), width), np.int64)
+    wanted, order = sort_hashes(keys)
+    shard_of = hash_range(wanted, len(files))
+    edges = run_offsets(shard_of)
+    combinations, known = [np.zeros((width, 1), np.int64)], 1
+    choice = np.zeros(len(keys), np.intp)
     for start, stop in zip(edges[:-1], edges[1:]):
-        if name := files[shard[start]]:
-            stored, codes, rows = _mapped_shard(folder, name)
-            found, places = find_sorted(stored, wanted[start:stop])
-            counters[start + found] = rows.reshape(-1, width).take(codes[places], axis=0)
-    run_of = np.empty(len(keys), np.int64)
-    run_of[order] = np.repeat(np.arange(len(wanted)), np.diff(runs))
-    return counters.take(run_of, axis=0).T
+        if name := files[shard_of[start]]:
+            shard = _mapped_shard(folder, name)
+            found, codes = shard.find(wanted[start:stop], len(files))
+            in_use = np.bincount(codes) > 0
+            choice[order[start + found]] = (known - 1 + np.cumsum(in_use))[codes]
+            combinations.append(shard.counters.reshape(width, -1)[:, np.flatnonzero(in_use)])
+            known += combinations[-1].shape[1]
+    return np.concatenate(combinations, axis=1).take(choice, axis=1)
 
 
 @lru_cache(_MAPPED_SHARDS)
-def _mapped_shard(folder: str, name: str) -> list[np.ndarray]:
+def _mapped_shard(folder: str, name: str) -> _Shard:
     path = f"{urlparse(folder).path}/{name}" if _is_mounted(folder) else SparkFiles.get(name)
     with pa.memory_map(path) as mapped:
-        shard = pa.ipc.open_file(mapped).get_batch(0)
-    return [column.values.to_numpy() for column in shard.columns]
+        arrays = pa.ipc.open_file(mapped).get_batch(0)
+    return _Shard(*(column.values.to_numpy() for column in arrays.columns))
+
+
+def _bucket_of(keys: np.ndarray, shards: int, buckets: int) -> np.ndarray:
+    overall = hash_range(keys, shards * buckets)
+    return overall - overall[0] // buckets * buckets
 
 
 def _is_mounted(folder: str) -> bool:

@@ -190,7 +190,7 @@ def _count(
         adjusted = counters[min(1, width - 1)]
         spectrum = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
         totals = [*spectrum, counters[0].sum(), adjusted.sum()]
-        name = hash_arrays.write_shard(folder, keys, counters)
+        name = hash_arrays.write_shard(folder, keys, counters, shards)
         return pa.table({"shard": blocks["shard"][:1], "file": [name], "totals": [totals]})
 
     blocks = map_texts(texts, count_chunk, hash_arrays.PARTIAL_SUMS, _CHUNK_BYTES).groupBy("shard")
