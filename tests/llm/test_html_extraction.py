@@ -50,6 +50,7 @@ LAYOUTS = {
         <div>{STORY.replace("h1>", "h2>")}</div><div>{REMARKS * 2}</div>""",
     "captioned": f"""<div>{HEADLINE}<span class="ad">Buy now.</span>{PARAGRAPHS}
         <div><h3>4 comments</h3>{REMARKS}</div></div>""",
+    "uncaptioned": f"<div>{HEADLINE}<div>{PARAGRAPHS}</div><div>{REMARKS}</div></div>",
     "interrupted": f"""<article>{HEADLINE}
         {"<div class=ad>Buy.</div>".join(f"<p>{x}" for x in LINES)}
         {MENU}<form><label>Your mail</label><button>Go</button></form><p hidden>Secret</article>""",

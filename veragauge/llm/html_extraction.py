@@ -29,6 +29,7 @@ PRIOR_WEIGHTS = Features(
     is_heading=0.3,
     is_headline=3.5,
     stock_phrase=-2.5,
+    in_record=-7.0,
     in_body_text=5.5,
     in_content=0.5,
     in_furniture=-15.0,

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from veragauge.llm.html_blocks import HEADINGS, Block, Element, Page, Part
 
 _WHOLE_PAGE = ("", "html", "body")
 _PROSE = set("blockquote p pre".split())
+_RECORD_TAGS = set("article div li".split())
 _LISTS = set("dd dl dt li ol ul".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 # Wording that is typical of notices, adverts and comment forms.
@@ -26,6 +27,7 @@ _FURNITURE_CAPTION = re.compile(
     re.IGNORECASE,
 )
 _LONGEST_STOCK_BLOCK = 200
+_LONGEST_LABEL = 60
 _FULL_LENGTH = 400
 # How much of a block's text counts for its container and for the elements above that.
 _CREDIT_BY_LEVEL = (1, 0.55, 0.3)
@@ -43,6 +45,7 @@ class Features(NamedTuple):
     is_heading: float
     is_headline: float
     stock_phrase: float
+    in_record: float
     in_body_text: float
     in_content: float
     in_furniture: float
@@ -56,6 +59,8 @@ def describe(page: Page) -> list[Features]:
     headline = _headline(title, [block for block in blocks if block.element not in furniture])
     furniture |= _within(elements, _captioned_boxes(elements, blocks, headline))
     candidates = [block for block in blocks if block.element not in furniture]
+    records = _within(elements, _records(elements, candidates, headline))
+    candidates = [block for block in candidates if block.element not in records]
     body_text = _within(elements, _body_containers(elements, candidates, headline))
     return [
         Features(
@@ -68,6 +73,7 @@ def describe(page: Page) -> list[Features]:
             is_headline=block is headline,
             stock_phrase=len(block.text) <= _LONGEST_STOCK_BLOCK
             and bool(_STOCK_PHRASE.search(block.text)),
+            in_record=block.element in records,
             in_body_text=block.element in body_text,
             in_content=block.element in content,
             in_furniture=block.element in furniture,
@@ -171,6 +177,34 @@ def _captioned_boxes(
     return boxes
 
 
+def _records(elements: list[Element], blocks: list[Block], headline: Block | None) -> list[Element]:
+    """Like siblings after the running text that each open with a label, such as a name or a link.
+
+    That is how comments and teasers are laid out. The sections of an article open with headings.
+    """
+    first, last, alike = {}, {}, defaultdict(list)
+    places = range(len(blocks))
+    for ends, order in ((first, places), (last, reversed(places))):
+        for place in order:
+            element = blocks[place].element
+            while element and element not in ends:
+                ends[element], element = place, element.parent
+
+    def is_labelled(element: Element) -> bool:
+        label, body = blocks[first[element]], blocks[last[element]]
+        is_name = label.element.tag not in HEADINGS and len(label.text) <= _LONGEST_LABEL
+        looks = {(block.element.tag, block.element.classes) for block in (label, body)}
+        return len(looks) > 1 and (is_name or label.link_share > 0.5)
+
+    for element in elements:
+        if element.tag in _RECORD_TAGS and element in first:
+            alike[element.parent, element.tag, element.classes].append(element)
+    start = next((place for place in places if blocks[place] is headline), 0)
+    lead = next((place for place in places[start:] if blocks[place].element.tag not in HEADINGS), 0)
+    groups = (group for group in alike.values() if len(group) > 1 and first[group[0]] > lead)
+    return [element for group in groups if all(map(is_labelled, group)) for element in group]
+
+
 def _body_containers(
     elements: list[Element], blocks: list[Block], headline: Block | None
 ) -> list[Element]:
