@@ -68,8 +68,14 @@ def test_null_and_repeated_ids_lose_no_link(spark, rows):
     assert_rows(near_duplicate_groups(documents(spark, odd)), expected_groups(odd))
 
 
+def test_a_copy_without_an_id_loses_no_link(spark, rows):
+    odd = rows[:40] + [(None, text) for _, text in rows[:40]]
+    assert_rows(near_duplicate_groups(documents(spark, odd, partitions=1)), expected_groups(odd))
+
+
 def test_crowded_columns_change_nothing(spark, monkeypatch):
     rows = [(seed, edited(prose(2, 40), seed, 1 + seed % 2)) for seed in range(900)]
+    rows += rows[:60]
     spotted, spot = [], incidence._crowded_columns
     monkeypatch.setattr(incidence, "_CROWDED_FROM_SIGHTINGS", 1)
     monkeypatch.setattr(

@@ -55,6 +55,13 @@ def test_repeated_rows_and_null_ids_are_all_packed_and_spread(spark, tokenizer):
     assert max(len(row.doc_ids) for row in packed) < 300
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer):
+    # Corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    (sequence,) = pack_documents(broken, tokenizer).collect()
+    assert tokenizer.encoding.decode(sequence.token_ids[:-1]) == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_a_very_long_run_of_spaces_survives(tokenizer):
     text = f"a{' ' * 1_100_000}b"
     assert tokenizer.encoding.decode(tokenizer.encode(text)[:-1].tolist()) == text

@@ -50,8 +50,10 @@ from veragauge.scratch import materialize
 
 _CANDIDATES_AT_ONCE = 2**17
 _SIEVE_BITS = 22
-_SPANS = "array<struct<start: long, stop: long>>"
-_MATCHES = f"doc_id long, text_key long, n_words long, item_ids array<string>, spans {_SPANS}"
+_MATCHES = (
+    "doc_id long, text_key long, n_words long, item_ids array<string>, starts array<long>, "
+    "stops array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -171,26 +173,26 @@ def _matches(documents: DataFrame, benchmark: DataFrame, search: OverlapSearch)
         for block in range(blocks)
     ]
     merged = reduce(DataFrame.union, found).groupBy("doc_id", "text_key", "n_words")
+    reports = F.collect_set(F.struct("item_ids", "starts", "stops"))
     merged = merged.agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        _joined_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
+        *(F.sort_array(F.flatten(reports[of])).alias(of) for of in ("item_ids", "starts", "stops"))
     )
+    merged = merged.withColumn("spans", _joined_spans(F.col("starts"), F.col("stops")))
     nothing = F.lit(0).cast("long")
     n_hit = F.aggregate("spans", nothing, lambda hit, span: hit + span["stop"] - span["start"])
-    item_ids = F.array_compact("item_ids").alias("item_ids")
+    item_ids = F.array_distinct(F.array_compact("item_ids")).alias("item_ids")
     return merged.select("doc_id", "text_key", "n_words", n_hit.alias("n_hit"), item_ids, "spans")
 
 
-def _joined_spans(spans: Column) -> Column:
-    """``spans`` in order, with those that touch or overlap made one."""
+def _joined_spans(starts: Column, stops: Column) -> Column:
+    """The union of spans whose ends are each sorted. It has a gap where all begun have stopped."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last["stop"], span["stop"]))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span["start"] <= last["stop"], extended).otherwise(F.array_append(done, span))
+    def gap_after(place: Column) -> Column:
+        return F.coalesce(F.get(stops, place) < F.get(starts, place + 1), F.lit(True))
 
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    opening = F.filter(starts, lambda _, place: gap_after(place - 1)).alias("start")
+    closing = F.filter(stops, lambda _, place: gap_after(place)).alias("stop")
+    return F.arrays_zip(opening, closing)
 
 
 def _match_block(texts: DataFrame, windows: _Windows, with_clean: bool) -> DataFrame:
@@ -208,7 +210,7 @@ def _match_block(texts: DataFrame, windows: _Windows, with_clean: bool) -> DataF
 
     prefixes = context.broadcast(windows.prefixes(frequencies))
     found = map_texts(texts, lambda chunk: _match(chunk, shared.value, prefixes.value), _MATCHES)
-    found = materialize(found if with_clean else found.where(F.size("spans") > 0))
+    found = materialize(found if with_clean else found.where(F.size("starts") > 0))
     shared.destroy()
     prefixes.destroy()
     return found
@@ -268,13 +270,14 @@ def _match(chunk: pa.RecordBatch, windows: _Windows, prefixes: Ragged) -> pa.Rec
     hit_in = np.searchsorted(words.offsets, hits, "right") - 1
     runs = run_offsets(hits - np.arange(len(hits)), hit_in)
     start = (hits - words.offsets[hit_in])[runs[:-1]]
-    spans = pa.StructArray.from_arrays([start, start + np.diff(runs)], ["start", "stop"])
+    first_spans = np.searchsorted(hit_in[runs[:-1]], documents)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "text_key": chunk["text_key"],
             "n_words": words.lengths,
             "item_ids": item_ids.to_list(),
-            "spans": Ragged(spans, np.searchsorted(hit_in[runs[:-1]], documents)).to_list(),
+            "starts": Ragged(start, first_spans).to_list(),
+            "stops": Ragged(start + np.diff(runs), first_spans).to_list(),
         }
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from veragauge.llm.html_blocks import Block, Element, Part, read_page
 from veragauge.llm.html_features import Features, describe
 from veragauge.llm.min_cut import source_side
-from veragauge.llm.tasks import map_texts, ship_library
+from veragauge.llm.tasks import decodable, map_texts, ship_library
 
 # What is assumed before any page is seen, in log odds of being content.
 PRIOR_WEIGHTS = Features(
@@ -56,7 +56,7 @@ def fit_block_classifier(
     """
     draw = F.xxhash64("html")
     sample = pages.where(draw % (pages.count() // sample_pages + 1) == 0)
-    sample = sample.select(F.col("html").cast("string").alias("text")).distinct()
+    sample = sample.select(decodable("html")).distinct()
     examples = map_texts(sample, _examples, "example array<double>")
     examples = examples.orderBy(F.xxhash64("example")).limit(most_blocks).toArrow()["example"]
     table = examples.combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) + 1)
@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, weights: Features = PRIOR_WEIGHTS) -> Da
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", weights) for html in sources), pa.string())
 
-    extracted = pages.select("page_id", "url", extract(F.col("html").cast("string")).alias("text"))
+    extracted = pages.select("page_id", "url", extract(decodable("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

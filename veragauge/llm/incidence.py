@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veragauge.llm.arrays import Ragged, find_sorted, hash_range, mix, run_offsets, sort_hashes
@@ -80,7 +80,7 @@ def build_incidence(
     name = F.col("doc_id") if ids_are_keys else F.lit(None).cast("long")
     sets = materialize(
         filled.groupBy("set_key").agg(
-            F.coalesce(F.min(name), F.col("set_key")).alias("row"),
+            F.min(F.coalesce(name, F.col("set_key"))).alias("row"),
             F.max("n_shingles").alias("size"),
             F.count("*").alias("copies"),
             F.min("doc_id").alias("first_id"),
@@ -98,7 +98,7 @@ def build_incidence(
     by_row = by_column.groupBy("part").applyInArrow(
         lambda blocks: _row_blocks(blocks, parts, crowded.value), _ROW_BLOCKS
     )
-    wanted = sets.select(F.pmod("row", F.lit(parts)).cast("int").alias("part"), "*")
+    wanted = sets.select(_part_of_row(F.col("row"), parts).cast("int").alias("part"), "*")
     rows = by_row.groupBy("part").cogroup(wanted.groupBy("part"))
     rows = rows.applyInArrow(lambda blocks, heads: _assemble(blocks, heads, threshold), _ROWS)
     return Incidence(profiles.drop("scouted"), sets, materialize(rows))
@@ -135,6 +135,12 @@ def _crowded_columns(profiles: DataFrame) -> _Crowded:
     return _Crowded(ngrams, seen[order] * _SCOUTED_ONE_IN, leaders[order])
 
 
+def _part_of_row[Names: (np.ndarray, Column)](row: Names, parts: int) -> Names:
+    """A step of Lehmer's generator: it scatters ids of any stride, alike in NumPy and in Spark."""
+    prime, multiplier = 2**31 - 1, 742_938_285
+    return (row % prime + prime) * multiplier % prime % parts
+
+
 def _in_blocks(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per ``part``, with its share of each column packed into a cell."""
     order = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
@@ -162,7 +168,7 @@ def _column_blocks(
         sets = sets.take(due)
         rows, part = np.repeat(names[due], sets.lengths), hash_range(sets.values, parts)
         salted, _ = find_sorted(crowded.ngrams, sets.values)
-        part[salted] = hash_range(mix(rows[salted].view(np.uint64)), parts)
+        part[salted] = _part_of_row(rows[salted], parts)
         yield _in_blocks(part, row=rows, ngram=sets.values)
 
 
@@ -170,7 +176,9 @@ def _row_blocks(blocks: pa.Table, parts: int, crowded: _Crowded) -> pa.Table:
     """Describe the shared columns of one part, and deal their entries back by row."""
     rows = Ragged.from_binary(blocks["row"], np.int64).values
     ngrams, order = sort_hashes(Ragged.from_binary(blocks["ngram"], np.uint64).values)
-    salted, known = find_sorted(crowded.ngrams, ngrams)
+    salted, _ = find_sorted(crowded.ngrams, ngrams)
+    salted_ngrams, salted_rows = _distinct_entries(ngrams[salted], rows[order[salted]])
+    known = np.searchsorted(crowded.ngrams, salted_ngrams)
 
     same_as_next = ngrams[1:] == ngrams[:-1]
     repeated = np.append(same_as_next, False) | np.append(False, same_as_next)
@@ -179,23 +187,29 @@ def _row_blocks(blocks: pa.Table, parts: int, crowded: _Crowded) -> pa.Table:
     column_of = holders.owners()
 
     entries = {
-        "row": (holders.values, rows[order[salted]]),
-        "column": (columns[column_of], ngrams[salted]),
-        "weight": (weights[column_of], np.ones(len(salted), np.int64)),
+        "row": (holders.values, salted_rows),
+        "column": (columns[column_of], salted_ngrams),
+        "weight": (weights[column_of], np.ones_like(salted_rows)),
         "height": (holders.lengths[column_of], crowded.heights[known]),
         "leader": (holders.values[holders.offsets[column_of]], crowded.leaders[known]),
     }
     entries = {name: np.concatenate(pieces) for name, pieces in entries.items()}
-    return pa.table(_in_blocks(entries["row"] % parts, **entries))
+    return pa.table(_in_blocks(_part_of_row(entries["row"], parts), **entries))
 
 
-def _merged_columns(ngrams: np.ndarray, rows: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The distinct columns with two or more entries: their sorted rows, a key and a weight."""
+def _distinct_entries(ngrams: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries by n-gram and row, each once although several tasks may have sent it."""
     by_row = np.argsort(rows, kind="stable")
     ngrams, order = sort_hashes(ngrams[by_row])
     rows = rows[by_row[order]]
     once = run_offsets(ngrams, rows)[:-1]
-    holders = Ragged(rows[once], run_offsets(ngrams[once]))
+    return ngrams[once], rows[once]
+
+
+def _merged_columns(ngrams: np.ndarray, rows: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The distinct columns with two or more entries: their sorted rows, a key and a weight."""
+    ngrams, rows = _distinct_entries(ngrams, rows)
+    holders = Ragged(rows, run_offsets(ngrams))
     holders = holders.take(holders.lengths > 1)
     keys = Ragged(mix(~mix(holders.values.view(np.uint64))), holders.offsets).sums()
     keys, order = sort_hashes(keys)

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veragauge.llm.arrays import offsets_of, run_offsets
-from veragauge.llm.tasks import MEGABYTE, map_batches, ship_library, text_chunks, text_slices
+from veragauge.llm.tasks import (
+    MEGABYTE,
+    decodable,
+    map_batches,
+    ship_library,
+    text_chunks,
+    text_slices,
+)
 
 UNDETERMINED = "und"
 
@@ -104,8 +111,8 @@ def train_language_classifier(
     counts, so a dominant language causes no skew. The matrix has one row per language; if it would
     outgrow 128 MB, a ``ValueError`` asks for fewer hash bits.
     """
-    labelled = documents.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select(decodable("text"), F.col("lang").cast("string"))
     features = 2**hashing.bits
     most = _MOST_CELLS // features
     sizes = dict(sorted(labelled.groupBy("lang").count().limit(most + 1).collect()))
@@ -173,7 +180,7 @@ def _prediction(spark: SparkSession, classifier: LanguageClassifier) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predict(F.col("text").cast("string"))
+    return predict(decodable("text"))
 
 
 @cache

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from veragauge.llm.arrays import Ragged, offsets_of, ranges
 from veragauge.llm.tasks import (
     MEGABYTE,
+    decodable,
     id_and_text,
     map_batches,
     text_bytes,
@@ -97,8 +98,8 @@ def pack_documents(
     costs = sequence_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive.")
-    texts = id_and_text(documents, text_key())
-    pools = max(1, math.ceil(text_bytes(texts) / pool_bytes))
+    texts = id_and_text(documents, text_key()).withColumn("text", decodable("text"))
+    pools = max(1, math.ceil(text_bytes(documents) / pool_bytes))
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     pieces = map_batches(texts, lambda rows: _pieces(rows, shared.value, max(costs)), _PIECES)
     pool = F.pmod(F.xxhash64("doc_id", "text_key", "repeat", "start"), F.lit(pools))

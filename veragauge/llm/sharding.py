@@ -63,7 +63,8 @@ def assign_shards(
     size = F.octet_length(content).cast("long") + ROW_OVERHEAD_BYTES
     checksum = F.crc32(content).alias("text_crc32")
     rows = id_and_text(documents).select("doc_id", text_key(), checksum, size.alias("size"))
-    rows = materialize(rows)
+    # A serial number breaks all ties, so that even identical rows can be sorted by several tasks.
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     total, mean_size = rows.agg(F.sum("size"), F.avg("size")).first()
     share = (total or 0) / sharding.shards
 
@@ -72,9 +73,9 @@ def assign_shards(
     nodes, loads = _propagate(rows, materialize(edges.distinct()), share, sharding)
     settled = _without_overflow(nodes, loads, share).select("doc_id", "anchor", "shard")
     placed = _pour(rows.join(broadcast_if_small(settled), "doc_id", "left"), mean_size, sharding)
-    order = [F.xxhash64("doc_id"), "doc_id", "text_key"]
+    order = [F.xxhash64("doc_id"), "doc_id", "text_key", "serial"]
     numbered = with_position(placed.select(*rows.columns, "shard"), order, ["shard"])
-    return numbered.select(*rows.columns, "shard", (F.col("position") - 1).alias("slot"))
+    return numbered.withColumn("slot", F.col("position") - 1).drop("serial", "position")
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -166,7 +167,7 @@ def _pour(rows: DataFrame, mean_size: float | None, sharding: Sharding) -> DataF
     """Give a shard to the rows that lack one: first the large rows, then the small to level off."""
     rows = materialize(rows.withColumn("large", F.col("size") > (mean_size or 0)))
     settled = rows.where(F.col("shard").isNotNull())
-    order = [F.xxhash64(F.coalesce("anchor", "doc_id")), "doc_id", "text_key"]
+    order = [F.xxhash64(F.coalesce("anchor", "doc_id")), "doc_id", "text_key", "serial"]
     loose = running_totals(rows.where(F.isnull("shard")), {"end": F.col("size")}, order, ["large"])
     middle = F.col("end") - F.col("size") / 2
     for large in (True, False):

@@ -47,6 +47,11 @@ def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def decodable(column: str) -> Column:
+    """A text column that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias("text")
+
+
 def text_key() -> Column:
     """A hash that tells apart documents whose ``doc_id`` is the same or null."""
     return F.xxhash64("text").alias("text_key")
