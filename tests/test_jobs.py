@@ -217,6 +217,16 @@ def test_checks_logged_on_both_sides_all_survive(spark, warehouse, awkward_dir,
         assert_rows(log.select("log_id"), zip(range(1, due + 2)))
 
 
+def test_a_pulled_review_never_replaces_an_ingested_one(spark, warehouse, awkward_dir, database):
+    generated, actual = read_prices(spark, awkward_dir)
+    review = frame(spark, "reviews", [{"review_id": 1}])
+    warehouse.reviews(start_from=review.withColumn("request_id", F.lit(7)))
+    generated.limit(0).write.jdbc(database.url, "generated_prices")
+    review.write.jdbc(database.url, "reviews")
+    with pytest.raises(ValueError, match="reuses the ids"):
+        database_sync.sync_database_tables(warehouse, database, actual)
+
+
 def test_rows_loaded_twice_never_reach_the_database_table(spark, database):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 
