@@ -57,7 +57,8 @@ def rows():
     return [(place * 37 % 1009 - 50, text) for place, text in enumerate(texts)]
 
 
-def test_groups_match_all_pairs(spark, rows):
+def test_groups_match_all_pairs(spark, rows, monkeypatch):
+    monkeypatch.setattr(incidence, "_MOST_COPIED_SETS", 2)
     found = near_duplicate_groups(documents(spark, rows), SMALL_BLOCKS)
     assert_rows(found, expected_groups(rows))
 

@@ -32,6 +32,9 @@ from veragauge.scratch import materialize
 _SCOUTED_ONE_IN = 256
 _CROWDED_FROM_SIGHTINGS = 8
 _MOST_CROWDED_COLUMNS = 2**18
+# Tasks are told of this many copied sets, whose copies they need not send. Those of any further
+# sets are sent, and dropped when the rows are put together.
+_MOST_COPIED_SETS = 2**20
 
 _COLUMN_BLOCKS = "part int, row binary, ngram binary"
 _ROW_BLOCKS = "part int, row binary, column binary, weight binary, height binary, leader binary"
@@ -62,6 +65,13 @@ class _Crowded(NamedTuple):
     leaders: np.ndarray
 
 
+class _Copied(NamedTuple):
+    """Sets that several documents have, by ascending key, with the name of their row."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+
+
 def build_incidence(
     documents: DataFrame, width: int, threshold: Fraction, part_entries: int
 ) -> Incidence:
@@ -89,10 +99,11 @@ def build_incidence(
 
     context = documents.sparkSession.sparkContext
     crowded = context.broadcast(_crowded_columns(profiles))
+    copied = context.broadcast(_most_copied_sets(sets))
     parts = max(1, math.ceil((profiles.agg(F.sum("n_shingles")).first()[0] or 0) / part_entries))
     by_column = map_batches(
         id_and_text(documents).select(name.alias("name"), "text"),
-        lambda batches: _column_blocks(batches, width, parts, crowded.value),
+        lambda batches: _column_blocks(batches, width, parts, crowded.value, copied.value),
         _COLUMN_BLOCKS,
     )
     by_row = by_column.groupBy("part").applyInArrow(
@@ -135,6 +146,13 @@ def _crowded_columns(profiles: DataFrame) -> _Crowded:
     return _Crowded(ngrams, seen[order] * _SCOUTED_ONE_IN, leaders[order])
 
 
+def _most_copied_sets(sets: DataFrame) -> _Copied:
+    spared = (F.col("copies") - 1) * F.col("size")
+    costliest = sets.where(spared > 0).orderBy(spared.desc(), "set_key").limit(_MOST_COPIED_SETS)
+    listed = costliest.select("set_key", "row").toArrow().sort_by("set_key")
+    return _Copied(*(column.to_numpy() for column in listed.columns))
+
+
 def _part_of_row[Names: (np.ndarray, Column)](row: Names, parts: int) -> Names:
     """A step of Lehmer's generator: it scatters ids of any stride, alike in NumPy and in Spark."""
     prime, multiplier = 2**31 - 1, 742_938_285
@@ -150,7 +168,7 @@ def _in_blocks(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _column_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, parts: int, crowded: _Crowded
+    batches: Iterator[pa.RecordBatch], width: int, parts: int, crowded: _Crowded, copied: _Copied
 ) -> Iterator[pa.RecordBatch]:
     """Deal out the entries by column, and those of crowded columns by row.
 
@@ -160,8 +178,10 @@ def _column_blocks(
     for chunk in text_chunks(batches, 4 * MEGABYTE):
         sets, keys = _sets_of(chunk, width)
         names = pc.coalesce(chunk["name"], pa.array(keys)).to_numpy()
-        due = []
-        for name, key, place in sorted(zip(names.tolist(), keys.tolist(), range(len(keys)))):
+        listed, known = find_sorted(copied.keys, keys)
+        mere_copies = listed[names[listed] != copied.rows[known]]
+        places, due = np.delete(np.arange(len(keys)), mere_copies), []
+        for name, key, place in sorted(zip(names[places].tolist(), keys[places].tolist(), places)):
             if name < sent_as.get(key, math.inf):
                 sent_as[key] = name
                 due.append(place)
