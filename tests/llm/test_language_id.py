@@ -17,6 +17,7 @@ from veragauge.llm.language_id import (
     keep_identified,
     train_language_classifier,
 )
+from veragauge.sources.inputs import read_table
 
 LESSONS = [("the cat", "en"), ("The hat, the mat", "en"), ("le chat", "fr"), ("кошка", "ru")]
 USELESS = [("il gatto", None), (None, "it"), ("123", "it")]
@@ -38,16 +39,18 @@ def ngrams(text):
 
 
 def posterior(text):
-    evidence = {}
+    evidence, likelihood = {}, {}
     for language in ("en", "fr", "ru"):
         texts = [lesson for lesson, of in LESSONS if of == language]
         seen = sum(map(ngrams, texts), Counter())
-        evidence[language] = math.log(len(texts)) + sum(
+        likelihood[language] = sum(
             math.log((seen[gram] + 0.1) / (seen.total() + 0.1 * 2**20))
             for gram in ngrams(text).elements()
         )
+        evidence[language] = math.log(len(texts)) + likelihood[language]
     best = max(evidence, key=evidence.get)
-    return best, 1 / sum(math.exp(value - evidence[best]) for value in evidence.values())
+    score = 1 / sum(math.exp(value - evidence[best]) for value in evidence.values())
+    return best, score, 20 + likelihood[best] / math.log(2) / ngrams(text).total()
 
 
 def test_scores_are_naive_bayes_posteriors(spark, classifier):
@@ -55,7 +58,7 @@ def test_scores_are_naive_bayes_posteriors(spark, classifier):
     rows = [*enumerate(texts), (None, "the"), (0, "c")]
     without_letters = [(10, None), (11, ""), (12, "12 + 3 🙂"), (13, "́")]
     expected = [(doc_id, *posterior(text)) for doc_id, text in rows]
-    expected += [(doc_id, "und", 0.0) for doc_id, _ in without_letters]
+    expected += [(doc_id, "und", 0.0, 0.0) for doc_id, _ in without_letters]
     found = identify_languages(documents(spark, rows + without_letters), classifier)
     assert_rows(found, expected, tolerance=1e-4)
 
@@ -73,15 +76,26 @@ def test_unclear_and_unwanted_documents_go(spark, classifier):
     assert_rows(kept.select("doc_id"), [(0,), (2,)])
 
 
+def test_a_script_that_was_not_learned_goes_despite_its_posterior(spark):
+    sample = read_table(spark, data_folder("sf0.001"), "documents")
+    learned = train_language_classifier(sample)
+    foreign = ["Η γάτα κάθεται στο χαλί και κοιτάζει τον κήπο. " * 9, "猫坐在垫子上看着花园里的鸟。" * 30]
+    native = sample.where("n_chars > 1500").orderBy("doc_id").first().text
+    corpus = documents(spark, enumerate([native, *foreign]))
+    assert all(row.score > 0.99 for row in identify_languages(corpus, learned).collect())
+    assert tuples(keep_identified(corpus, learned).select("doc_id")) == [(0,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_classifier(lessons(spark, [("same", "nn"), ("same", "nb")]))
-    assert tuples(identify_languages(documents(spark, [(1, "same")]), twins)) == [(1, "nb", 0.5)]
+    found = identify_languages(documents(spark, [(1, "same")]), twins)
+    assert tuples(found.drop("familiarity")) == [(1, "nb", 0.5)]
 
 
 def test_empty_tables(spark, classifier):
     assert tuples(identify_languages(documents(spark, []), classifier)) == []
     blank = train_language_classifier(lessons(spark, []))
-    assert tuples(identify_languages(documents(spark, [(1, "a")]), blank)) == [(1, "und", 0.0)]
+    assert tuples(identify_languages(documents(spark, [(1, "a")]), blank)) == [(1, "und", 0.0, 0.0)]
 
 
 def test_the_matrix_size_is_checked(spark):

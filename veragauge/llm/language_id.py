@@ -80,26 +80,32 @@ class LanguageClassifier:
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's most probable language and its posterior probability."""
-        choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """Each text's most probable language, its posterior probability and the familiarity."""
+        choice = np.full(len(texts), len(self.languages))
+        score, familiarity = np.zeros((2, len(texts)))
         for part in text_slices(texts, _CHUNK_BYTES) if self.languages else ():
-            lettered, evidence = self._evidence(texts[part])
-            choice[part][lettered] = evidence.argmax(axis=0)
+            ngrams, likelihoods = self._likelihoods(texts[part])
+            lettered = np.flatnonzero(ngrams)
+            evidence = likelihoods[:, lettered] + self.log_priors[:, None]
+            choice[part][lettered] = best = evidence.argmax(axis=0)
             score[part][lettered] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            bits_per_ngram = -likelihoods[best, lettered] / ngrams[lettered] / np.log(2)
+            familiarity[part][lettered] = self.hashing.bits - bits_per_ngram
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        found = {"lang_pred": names, "score": score, "familiarity": familiarity}
+        return pa.record_batch(found).to_struct_array()
 
-    def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which texts have a letter, and their joint log probability with each language."""
-        evidence = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        lettered, step = np.zeros(len(texts), bool), _CELLS_AT_ONCE // len(self.languages) + 1
+    def _likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of n-grams, and their log probability in each language."""
+        likelihoods = np.zeros((len(self.languages), len(texts)))
+        ngrams, step = np.zeros(len(texts), np.int64), _CELLS_AT_ONCE // len(self.languages) + 1
         for row, feature, count in self.hashing.counts(texts, np.arange(len(texts))):
             for part in (slice(start, start + step) for start in range(0, len(row), step)):
                 firsts = run_offsets(row[part])[:-1]
                 terms = self.log_probabilities.take(feature[part], axis=1) * count[part]
-                evidence[:, row[part][firsts]] += np.add.reduceat(terms, firsts, axis=1)
-                lettered[row[part][firsts]] = True
-        return lettered, evidence[:, lettered]
+                likelihoods[:, row[part][firsts]] += np.add.reduceat(terms, firsts, axis=1)
+                ngrams[row[part][firsts]] += np.add.reduceat(count[part], firsts)
+        return ngrams, likelihoods
 
 
 def train_language_classifier(
@@ -142,9 +148,13 @@ def train_language_classifier(
 
 
 def identify_languages(documents: DataFrame, classifier: LanguageClassifier) -> DataFrame:
-    """One row per input row: ``doc_id, lang_pred`` and its posterior probability ``score``.
+    """One row per input row: ``doc_id, lang_pred, score, familiarity``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
+    ``score`` is the posterior probability among the learned languages, so it is near 1 for most
+    long texts, even foreign ones. ``familiarity`` tells those apart: it is the bits per n-gram that
+    the predicted language saves over uniform noise, and is negative if noise fits the text better.
+
+    A text that is null or has no letter is ``und`` with both at 0, as is every text if nothing was
     learned. A tie goes to the language that sorts first. Null ids are handed on.
     """
     prediction = _prediction(documents.sparkSession, classifier).alias("prediction")
@@ -156,17 +166,19 @@ def keep_identified(
     classifier: LanguageClassifier,
     wanted: Collection[str] | None = None,
     min_score: float = 0.65,
+    min_familiarity: float = 0.0,
 ) -> DataFrame:
     """Keep the documents identified with at least ``min_score`` as one of the ``wanted`` languages.
 
-    By default all learned languages are wanted; ``und`` never is.
+    By default all learned languages are wanted; ``und`` never is. Texts below ``min_familiarity``
+    go as well, which by default are those in a script that was not learned.
     """
     wanted = F.lit(list(classifier.languages if wanted is None else wanted)).cast("array<string>")
 
     def is_accepted(found: Column) -> Column:
         language = found["lang_pred"]
         is_wanted = (language != UNDETERMINED) & F.array_contains(wanted, language)
-        return is_wanted & (found["score"] >= min_score)
+        return is_wanted & (found["score"] >= min_score) & (found["familiarity"] >= min_familiarity)
 
     prediction = _prediction(documents.sparkSession, classifier)
     return documents.where(F.exists(F.array(prediction), is_accepted))
@@ -176,7 +188,7 @@ def _prediction(spark: SparkSession, classifier: LanguageClassifier) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(classifier)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
