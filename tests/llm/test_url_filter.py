@@ -85,6 +85,23 @@ def test_odd_captures(spark):
     assert_rows(judged.select("url", "fetched_at", "blocked"), verdicts)
 
 
+def test_other_spellings_of_an_address_get_its_verdict(spark):
+    log = [("bad.example/shop", "block", None, MAY), ("bad.example/shop/help", "allow", None, MAY)]
+    verdicts = [
+        ("https://bad.example/news/../shop/cart", True),
+        ("https://bad.example/../.././shop", True),
+        ("https://bad.example/shop/help/%2e%2E/cart", True),
+        ("https://b%61d.example/sh\top", True),
+        ("https:\\\\bad.example\\shop", True),
+        ("https://bad.example" + "/deep/.." * 20_000 + "/shop", True),
+        ("https://bad.example/shop/..help", True),
+        ("https://bad.example/shop/../news", False),
+        ("https://good.example\\@bad.example/shop", False),
+    ]
+    fetched = captures(spark, [(url, None) for url, _ in verdicts])
+    assert_rows(judge_captures(fetched, entries(spark, log)).select("url", "blocked"), verdicts)
+
+
 def test_empty_tables(spark):
     log = entries(spark, [("a.example", "block", None, MAY)])
     assert tuples(judge_captures(captures(spark, []), log)) == []

@@ -5,7 +5,9 @@ which also covers its subdomains, and may go on with a path, which covers everyt
 action is ``block``, ``allow`` or ``remove``. Only built-in functions are used.
 
 In patterns and URLs alike, the scheme, user, port, query and fragment are ignored, hosts are
-lower-cased, and paths are percent-decoded and compared by whole segments.
+lower-cased, and paths are compared by whole segments. Spellings that a browser takes for the same
+address are the same here: percent escapes, backslashes for slashes, tabs and line breaks anywhere,
+and the segments ``.`` and ``..``.
 """
 
 from datetime import date
@@ -21,6 +23,7 @@ from veragauge.scratch import materialize
 # From the weakest to the strongest among entries of one day.
 _ACTIONS = ["remove", "allow", "block"]
 _URL = r"^(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/:?#]*)[^/?#]*([^?#]*)"
+_HOST, _PATH = 1, 2
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date.max
 
 
@@ -111,13 +114,24 @@ def _covering_patterns(lookups: DataFrame, most_labels: int, most_segments: int)
 
 
 def _labels(url: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(strip(url), _URL, 1)), r"\."), "")
+    return F.array_remove(F.split(F.lower(_decoded_part(url, _HOST)), r"\."), "")
 
 
 def _segments(url: Column) -> Column:
-    path = F.regexp_extract(strip(url), _URL, 2)
-    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.array_remove(F.split(F.coalesce(decoded, path), "/"), "")
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    path = _decoded_part(url, _PATH)
+    written = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    resolved = F.aggregate(written, F.array().cast("array<string>"), follow)
+    return F.when(path.contains("/.."), resolved).otherwise(written)
+
+
+def _decoded_part(url: Column, group: int) -> Column:
+    """The host or path of a URL. One with a broken percent escape stays as it is written."""
+    part = F.regexp_extract(F.translate(strip(url), "\\\t\n\r", "/"), _URL, group)
+    return F.coalesce(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), part)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
