@@ -88,3 +88,10 @@ def test_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert tuples(score_documents(documents(spark, []), model)) == []
     assert_rows(score_documents(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
+
+
+def test_a_model_folder_may_have_any_name(spark, tmp_path):
+    corpus, folder = documents(spark, [(1, "a b a")]), tmp_path / "model #1 (100%)"
+    model = train_language_model(corpus, order=2, folder=str(folder))
+    assert len(list(folder.glob("*.arrow"))) == 2
+    assert score_documents(corpus, model).first().n_known == 4

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple, Self
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +151,7 @@ def look_up(folder: str, files: Sequence[str | None], keys: np.ndarray, width: i
 
 @lru_cache(_MAPPED_SHARDS)
 def _mapped_shard(folder: str, name: str) -> _Shard:
-    path = f"{urlparse(folder).path}/{name}" if _is_mounted(folder) else SparkFiles.get(name)
+    path = f"{_mount_path(folder)}/{name}" if _is_mounted(folder) else SparkFiles.get(name)
     with pa.memory_map(path) as mapped:
         arrays = pa.ipc.open_file(mapped).get_batch(0)
     return _Shard(*(column.values.to_numpy() for column in arrays.columns))
@@ -164,13 +163,18 @@ def _bucket_of(keys: np.ndarray, shards: int, buckets: int) -> np.ndarray:
 
 
 def _is_mounted(folder: str) -> bool:
-    return urlparse(folder).scheme == "file"
+    return folder.startswith("file:")
+
+
+def _mount_path(folder: str) -> str:
+    """A Hadoop address is not escaped like a URL: all after the scheme is the path, even a #."""
+    return folder.removeprefix("file:")
 
 
 def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's access to a folder that is given by its full Hadoop address."""
     if _is_mounted(folder):
-        return pyarrow.fs.LocalFileSystem(), urlparse(folder).path
+        return pyarrow.fs.LocalFileSystem(), _mount_path(folder)
     return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
