@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--stages-dir FOLDER]
 
 ``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage
 takes all that the one before kept. All but the last return some of their input rows unchanged,
@@ -8,16 +8,19 @@ whatever columns those have, and an empty input gives an empty output.
 """
 
 import argparse
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veragauge.files import Files
 from veragauge.llm.decontamination import drop_contaminated
 from veragauge.llm.jaccard_join import drop_near_duplicates
 from veragauge.llm.language_id import keep_identified, train_language_classifier
 from veragauge.llm.packing import pack_documents
 from veragauge.llm.quality_rules import keep_good_documents, learn_quality_rules
 from veragauge.llm.tokenizer import Tokenizer
-from veragauge.scratch import materialize, scratch_folder, scratch_scope
+from veragauge.scratch import scratch_folder, scratch_scope
 from veragauge.session import build_session
 from veragauge.sources.inputs import read_table, read_texts, require_inputs
 
@@ -34,8 +37,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the languages that the documents' ``lang`` names.
 
-    A row with a null ``lang`` is judged by its text like any other, and a text without letters
-    goes. If no row names a language, nothing can be learned and nothing is dropped.
+    A row with a null ``lang`` is judged by its text like any other. A text without letters goes,
+    and so does one in a script that was not learned. If no row names a language, nothing can be
+    learned and nothing is dropped.
     """
     classifier = train_language_classifier(docs)
     return keep_identified(docs, classifier) if classifier.languages else docs
@@ -66,23 +70,40 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet and read again by the next.
+    """Apply all stages to ``documents``, in a scratch folder that lasts until Spark exits."""
+    return run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))
 
-    Only the last stage's files are kept, until the application ends.
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply all stages, each written as Parquet under ``folder`` and read again by the next.
+
+    A finished stage leaves a receipt, ``NAME.json``, that names its files. Called again, the job
+    goes on after the last receipt and ignores what an interrupted stage wrote. The input tables
+    must not change in between, and a folder begun for other tables raises a ``ValueError``.
     """
     require_inputs(spark, sf_dir, ["documents", "labels", "benchmark"])
-    docs, result = read_texts(spark, sf_dir, "documents"), f"{scratch_folder(spark, 'corpus')}/rows"
-    *filters, last = (stage for _, stage in STAGES)
-    with scratch_scope(spark):
-        for stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(result)
-    return spark.read.parquet(result)
+    docs, source = read_texts(spark, sf_dir, "documents"), Files(spark, sf_dir).address(sf_dir)
+    files = Files(spark, folder)
+    for name, stage in STAGES:
+        if not files.exists(f"{folder}/{name}.json"):
+            rows = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{rows}")
+            files.publish_text(folder, f"{name}.json", json.dumps({"source": source, "rows": rows}))
+        receipt = json.loads(files.read_text(f"{folder}/{name}.json"))
+        if receipt["source"] != source:
+            raise ValueError(f"{name} in {folder} was made from {receipt['source']}, not {source}")
+        source = receipt["rows"]
+        docs = spark.read.parquet(f"{folder}/{source}")
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("output_dir", help="a new folder for the sequences")
+    parser.add_argument("--stages-dir", help="keep each stage here, so that a stopped job resumes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    session = build_session()
+    stages_dir = arguments.stages_dir or scratch_folder(session, "corpus")
+    run_stages(session, arguments.data_dir, stages_dir).write.parquet(arguments.output_dir)

@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING
-from tests.support import data_folder, records
+from tests.support import assert_rows, data_folder, records
 from veragauge.llm import plans
 from veragauge.sources.inputs import read_table
 
@@ -43,6 +43,28 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path):
     assert len(good.intersection(ids)) > 0.7 * len(good)
 
 
+def test_a_stopped_job_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    sample, calls = data_folder("sf0.001"), []
+
+    def keep_long(spark, docs, data_dir):
+        calls.append("long")
+        return docs.where("n_chars > 1000")
+
+    def fail_once(spark, docs, data_dir):
+        calls.append("ids")
+        return docs.selectExpr("doc_id" if len(calls) > 2 else "int(raise_error('lost')) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("long", keep_long), ("ids", fail_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_stages(spark, sample, str(tmp_path))
+    resumed = corpus_pipeline.run_stages(spark, sample, str(tmp_path))
+    assert calls == ["long", "ids", "ids"]
+    rows = records(sample, "documents")
+    assert_rows(resumed, [(row["doc_id"],) for row in rows if row["n_chars"] > 1000])
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_stages(spark, data_folder("sf0.01"), str(tmp_path))
+
+
 @pytest.mark.parametrize("name", ["quality_rules", "language_id", "decontamination", "packing"])
 def test_a_stage_takes_an_empty_table(spark, name):
     sample = data_folder("sf0.001")
