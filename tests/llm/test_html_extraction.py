@@ -54,6 +54,16 @@ LAYOUTS = {
     "interrupted": f"""<article>{HEADLINE}
         {"<div class=ad>Buy.</div>".join(f"<p>{x}" for x in LINES)}
         {MENU}<form><label>Your mail</label><button>Go</button></form><p hidden>Secret</article>""",
+    "teaser article": f"""<div>{STORY}</div>
+        <div><article><h3><a href='/y'>Elsewhere</a></h3><p>{prose(7, 15)}.</p></article></div>""",
+    "own header": f"<nav>{MENU}</nav><div><header>{HEADLINE}</header>{PARAGRAPHS}</div>",
+    "wrapped in a form": f"""<title>The headline | Site</title><form><div class="menu">{MENU}</div>
+        <div>{STORY.replace("h1>", "h2>")}</div><div class="footer">{prose(6, 9)}</div></form>""",
+    "misleading class": f"""<title>The headline | Site</title><div class="layout sidebar-right">
+        <div class="post">{STORY.replace("h1>", "h2>")}</div><div class="side">{REMARKS}</div>""",
+    "hidden by style": f"""<article>{STORY}<p style="DISPLAY : none">{prose(8, 20)}.</p>
+        <p style="color:red;visibility:hidden">{prose(9, 20)}.</p></article>""",
+    "bare copyright": f"{STORY}<div>© {prose(6, 8)}.</div>",
 }
 
 

@@ -17,6 +17,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Eight digits are already beyond Unicode, and thousands would be refused as a number.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
@@ -171,7 +172,7 @@ class _BlockReader:
         # A heading's id only repeats its words.
         names = classes if tag in HEADINGS else f"{classes} {given.get('id', '')}"
         part = _announced_part(tag, given.get("role", ""), names)
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         self.open = element = Element(tag, classes, part, parent, parent.box, parent.depth + 1)
         element.unseen = parent.unseen or hidden or tag in _UNSEEN
         element.linked = parent.linked or tag == "a" and "href" in given

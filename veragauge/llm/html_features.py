@@ -26,6 +26,7 @@ _FURNITURE_CAPTION = re.compile(
     r"(?: \(\d+\))?:?",
     re.IGNORECASE,
 )
+_COPYRIGHT_LINE = re.compile(r"(?:©|copyright (?:©|\(c\)|\d{4})).{0,200}", re.IGNORECASE)
 _LONGEST_STOCK_BLOCK = 200
 _LONGEST_LABEL = 60
 _FULL_LENGTH = 400
@@ -55,7 +56,7 @@ def describe(page: Page) -> list[Features]:
     """The features of each block of one page."""
     title, elements, blocks = page
     content = _within(elements, (e for e in elements if e.part in (Part.ARTICLE, Part.CONTENT)))
-    furniture = _furniture(elements, blocks, content)
+    furniture = _furniture(page, content)
     headline = _headline(title, [block for block in blocks if block.element not in furniture])
     furniture |= _within(elements, _captioned_boxes(elements, blocks, headline))
     candidates = [block for block in blocks if block.element not in furniture]
@@ -76,7 +77,8 @@ def describe(page: Page) -> list[Features]:
             in_record=block.element in records,
             in_body_text=block.element in body_text,
             in_content=block.element in content,
-            in_furniture=block.element in furniture,
+            in_furniture=block.element in furniture
+            or (block.element not in content and _is_copyright_line(block)),
         )
         for block in blocks
     ]
@@ -105,6 +107,20 @@ def _plain_length(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _is_copyright_line(block: Block) -> bool:
+    return block.element.tag not in _PROSE and bool(_COPYRIGHT_LINE.fullmatch(block.text))
+
+
+def _first_places(blocks: list[Block], places: Iterable[int]) -> dict[Element, int]:
+    """For each element with text, the first of ``places`` at which a block lies in or below it."""
+    firsts = {}
+    for place in places:
+        element = blocks[place].element
+        while element and element not in firsts:
+            firsts[element], element = place, element.parent
+    return firsts
+
+
 def _text_below(elements: list[Element], blocks: list[Block]) -> Counter:
     totals = Counter()
     for block in blocks:
@@ -115,11 +131,14 @@ def _text_below(elements: list[Element], blocks: list[Block]) -> Counter:
     return totals
 
 
-def _furniture(elements: list[Element], blocks: list[Block], content: set[Element]) -> set[Element]:
+def _furniture(page: Page, content: set[Element]) -> set[Element]:
     """What the markup sets apart from the article. An article's own headline is part of it."""
+    title, elements, blocks = page
     below = _text_below(elements, blocks)
     with_main = _holding(e for e in elements if e.tag == "main")
-    with_headline = _holding(e for e in elements if e.tag == "h1")
+    titled = _headline(title, [block for block in blocks if block.element.tag in HEADINGS])
+    headlines = [e for e in elements if e.tag == "h1"] + ([titled.element] if titled else [])
+    with_headline = _holding(headlines)
     with_article = _holding(e for e in with_headline if e.part in (Part.ARTICLE, Part.CONTENT))
     with_furniture = _holding(e for e in elements if e.part is Part.FURNITURE)
 
@@ -133,13 +152,19 @@ def _furniture(elements: list[Element], blocks: list[Block], content: set[Elemen
             or (has_all_text and element in with_furniture)
         )
 
+    with_paragraphs = {e.parent for e in elements if e.tag == "p"} - with_furniture - with_article
+
+    def heads_a_story(header: Element) -> bool:
+        leads_paragraphs = header.parent in with_paragraphs and header.parent.tag not in _WHOLE_PAGE
+        return header in content or leads_paragraphs
+
     apart = _within(
         elements,
         (
             element
             for element in elements
             if element.part is Part.FURNITURE
-            or (element.part is Part.HEADER and element not in content)
+            or (element.part is Part.HEADER and not heads_a_story(element))
             or (element.part is Part.LIKELY_FURNITURE and not wraps_the_page(element))
         ),
     )
@@ -182,13 +207,8 @@ def _records(elements: list[Element], blocks: list[Block], headline: Block | Non
 
     That is how comments and teasers are laid out. The sections of an article open with headings.
     """
-    first, last, alike = {}, {}, defaultdict(list)
-    places = range(len(blocks))
-    for ends, order in ((first, places), (last, reversed(places))):
-        for place in order:
-            element = blocks[place].element
-            while element and element not in ends:
-                ends[element], element = place, element.parent
+    places, alike = range(len(blocks)), defaultdict(list)
+    first, last = _first_places(blocks, places), _first_places(blocks, reversed(places))
 
     def is_labelled(element: Element) -> bool:
         label, body = blocks[first[element]], blocks[last[element]]
@@ -211,10 +231,19 @@ def _body_containers(
     """The element that holds the running text, with its siblings of the same kind.
 
     That is the fullest article, or else the element with most text close below it. Either way, one
-    that holds the headline is favoured.
+    that holds the headline is favoured. An article that lacks the headline and opens with a linked
+    heading only advertises another page, and does not count as one.
     """
-    below = _text_below(elements, blocks)
-    scores = Counter({e: text for e, text in below.items() if e.part is Part.ARTICLE and text})
+    below, first = _text_below(elements, blocks), _first_places(blocks, range(len(blocks)))
+    with_headline = _holding([headline.element] if headline else elements)
+
+    def is_teaser(article: Element) -> bool:
+        opening = blocks[first[article]]
+        leads_away = opening.element.tag in HEADINGS and opening.link_share > 0.5
+        return leads_away and article not in with_headline
+
+    articles = (e for e, text in below.items() if e.part is Part.ARTICLE and text)
+    scores = Counter({article: below[article] for article in articles if not is_teaser(article)})
     for block in () if scores else blocks:
         holder = block.element
         if holder.tag in HEADINGS:
