@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veragauge.llm.arrays import Ragged, find_sorted, hash_range, mix, run_offsets, sort_hashes
-from veragauge.llm.tasks import MEGABYTE, id_and_text, map_batches, map_texts, text_chunks, text_key
+from veragauge.llm.tasks import (
+    MEGABYTE,
+    id_and_text,
+    map_batches,
+    map_groups,
+    map_texts,
+    text_chunks,
+    text_key,
+)
 from veragauge.llm.words import hash_words, shingle_sets
 from veragauge.scratch import materialize
 
@@ -35,6 +43,9 @@ _MOST_CROWDED_COLUMNS = 2**18
 # Tasks are told of this many copied sets, whose copies they need not send. Those of any further
 # sets are sent, and dropped when the rows are put together.
 _MOST_COPIED_SETS = 2**20
+# Spark hands a task thousands of rows at once, so a block is kept about as small as a document.
+_BLOCK_BYTES = 2048
+_PARTS_PER_TASK = 8
 
 _COLUMN_BLOCKS = "part int, row binary, ngram binary"
 _ROW_BLOCKS = "part int, row binary, column binary, weight binary, height binary, leader binary"
@@ -106,12 +117,20 @@ def build_incidence(
         lambda batches: _column_blocks(batches, width, parts, crowded.value, copied.value),
         _COLUMN_BLOCKS,
     )
-    by_row = by_column.groupBy("part").applyInArrow(
-        lambda blocks: _row_blocks(blocks, parts, crowded.value), _ROW_BLOCKS
+    tasks = parts // _PARTS_PER_TASK
+    by_row = map_groups(
+        by_column,
+        ["part"],
+        lambda blocks: _row_blocks(blocks, parts, crowded.value),
+        _ROW_BLOCKS,
+        tasks,
     )
-    wanted = sets.select(_part_of_row(F.col("row"), parts).cast("int").alias("part"), "*")
-    rows = by_row.groupBy("part").cogroup(wanted.groupBy("part"))
-    rows = rows.applyInArrow(lambda blocks, heads: _assemble(blocks, heads, threshold), _ROWS)
+    wanted = sets.select(
+        _part_of_row(F.col("row"), parts).cast("int").alias("part"),
+        F.struct("row", "size", "copies").alias("head"),
+    )
+    rows = by_row.unionByName(wanted, allowMissingColumns=True)
+    rows = map_groups(rows, ["part"], lambda part: _assemble(part, threshold), _ROWS, tasks)
     return Incidence(profiles.drop("scouted"), sets, materialize(rows))
 
 
@@ -160,9 +179,10 @@ def _part_of_row[Names: (np.ndarray, Column)](row: Names, parts: int) -> Names:
 
 
 def _in_blocks(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``part``, with its share of each column packed into a cell."""
+    """Rows of one ``part`` each, with a bounded share of each column packed into a cell."""
     order = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
-    offsets = run_offsets(part[order])
+    most = _BLOCK_BYTES // sum(values.itemsize for values in columns.values())
+    offsets = np.union1d(run_offsets(part[order]), np.arange(0, len(part), most))
     cells = {name: Ragged(values[order], offsets).to_binary() for name, values in columns.items()}
     return pa.record_batch({"part": part[order[offsets[:-1]]].astype(np.int32), **cells})
 
@@ -237,14 +257,15 @@ def _merged_columns(ngrams: np.ndarray, rows: np.ndarray) -> tuple[Ragged, np.nd
     return holders.take(order[alike[:-1]]), keys[alike[:-1]], np.diff(alike)
 
 
-def _assemble(blocks: pa.Table, heads: pa.Table, threshold: Fraction) -> pa.Table:
-    """Put together the rows named in ``heads``, and keep those that can reach the threshold.
+def _assemble(part: pa.Table, threshold: Fraction) -> pa.Table:
+    """Put together the rows that have a ``head``, and keep those that can reach the threshold.
 
     A row of size n needs an overlap of at least ``ceil(threshold * n)``. With columns in order of
     rarity, the first one it shares with a partner must thus have that much weight from there to the
     row's end. The leaders of the columns that do are where its partners will be looked for.
     """
-    heads = heads.sort_by("row")
+    blocks = part.filter(part["head"].is_null())
+    heads = pa.Table.from_struct_array(part["head"].combine_chunks().drop_null()).sort_by("row")
     names, sizes = heads["row"].to_numpy(), heads["size"].to_numpy()
     found, owner = find_sorted(names, Ragged.from_binary(blocks["row"], np.int64).values)
     column, weight, height, leader = (

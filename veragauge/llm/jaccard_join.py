@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from veragauge.llm.arrays import Ragged, bounded_slices, ranges, run_offsets
 from veragauge.llm.components import connected_components
 from veragauge.llm.incidence import Incidence, build_incidence
-from veragauge.llm.tasks import match_documents
+from veragauge.llm.tasks import map_groups, match_documents
 from veragauge.operators.grouping import broadcast_if_small
 from veragauge.scratch import materialize
 
@@ -215,8 +215,8 @@ def _multiply(
         *("own", "row", "size", "copies", "columns", "weights"),
         F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier"),
     )
-    return tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: report(_tile_links(tile, join.bound)), schema
+    return map_groups(
+        tiles, ["leader", "low", "high"], lambda tile: report(_tile_links(tile, join.bound)), schema
     )
 
 

@@ -2,9 +2,12 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
+from tempfile import SpooledTemporaryFile
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veragauge.files import Files
-from veragauge.llm.arrays import bounded_slices
+from veragauge.llm.arrays import bounded_slices, run_offsets
 from veragauge.operators.grouping import broadcast_if_small
 from veragauge.scratch import scratch_folder
 
@@ -21,6 +24,8 @@ MEGABYTE = 1024 * 1024
 
 # What a row costs beyond its text, so that many empty texts count as work too.
 _ROW_BYTES = 64
+# A task's results wait in memory up to this size, and in a temporary file beyond it.
+_HELD_IN_MEMORY = 8 * MEGABYTE
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
 
@@ -88,9 +93,33 @@ def map_batches(
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package."""
+    """``mapInArrow`` for a function that needs this package.
+
+    A task answers only once it has read all its input. Both travel over one socket, which can stall
+    for good if a large answer is written while unread input fills the other direction.
+    """
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: _held_back(work(batches)), schema)
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], pa.Table],
+    schema: str,
+    least_tasks: int = 1,
+) -> DataFrame:
+    """``applyInArrow`` by way of :func:`map_batches`, for whole-number ``keys`` without nulls."""
+    if least_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        dealt = rows.repartition(least_tasks, *keys)
+    else:
+        dealt = rows.repartition(*keys)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_key_runs(batches, keys), itemgetter(0)):
+            yield from work(pa.Table.from_batches([run for _, run in runs])).to_batches()
+
+    return map_batches(dealt.sortWithinPartitions(*keys), each_group, schema)
 
 
 def map_texts(
@@ -101,3 +130,26 @@ def map_texts(
 ) -> DataFrame:
     """Apply ``work`` to each of the :func:`text_chunks` of ``rows``."""
     return map_batches(rows, lambda batches: map(work, text_chunks(batches, budget)), schema)
+
+
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, but none before the last has been made."""
+    first = next(batches, None)
+    if first is None:
+        return
+    with SpooledTemporaryFile(_HELD_IN_MEMORY) as held:
+        with pa.ipc.new_stream(held, first.schema) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held)
+
+
+def _key_runs(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Each batch, cut wherever the ``keys`` change, with their values."""
+    for batch in batches:
+        columns = [batch[key].to_numpy() for key in keys]
+        for start, stop in pairwise(run_offsets(*columns).tolist()):
+            yield [column[start] for column in columns], batch[start:stop]
