@@ -48,6 +48,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "review_text" not in plan_of("critic_validation")
 
 
+def test_the_changes_of_all_series_are_never_held_at_once(plan_of):
+    plan = plan_of("series_realism_check")
+    grouped_by = re.findall(r"Aggregate\(keys?=\[(.*?)\]", re.sub(r"#\d+L?", "", plan))
+    assert set(grouped_by) == {"run_id, area"}
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_texts_are_parsed_once(plan_of):
     assert plan_of("price_hallucination_rate").count("from_json(") == 1
     assert "Filter ((rating" in plan_of("out_of_scale_ratings")

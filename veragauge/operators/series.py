@@ -55,14 +55,17 @@ def realism_check(generated: DataFrame) -> DataFrame:
     # Malformed months are not limited by the calendar, so they are scattered over many lanes.
     lane = F.when(F.col("index").isNull(), F.pmod(F.hash("month"), F.lit(1024)))
     dated = generated.withColumn("index", index).withColumn("lane", lane)
-    in_order = Window.partitionBy(*_SERIES, "lane").orderBy("index")
+    whole_lane = Window.partitionBy(*_SERIES, "lane")
+    in_order = whole_lane.orderBy("index")
     change = F.col("price_usd").cast("decimal(20, 0)") - _month_before("price_usd", in_order)
+    # A window holds one series' changes at a time; a distinct aggregate would hold a whole task's.
+    distinct = F.size(F.collect_set("change").over(whole_lane)).cast("long")
     counts = {
         "changes": F.count("change"),
         "rises": F.count_if(F.col("change") > 0),
         "falls": F.count_if(F.col("change") < 0),
         "flats": F.count_if(F.col("change") == 0),
-        "distinct_changes": F.count_distinct("change"),
+        "distinct_changes": F.max("distinct"),
     }
     pattern = (
         F.when(F.col("changes") < _FEWEST_CHANGES, "too_short")
@@ -72,10 +75,9 @@ def realism_check(generated: DataFrame) -> DataFrame:
     )
     return (
         dated.withColumn("change", change)
-        .groupBy(*_SERIES, "lane")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("distinct", distinct)
         .groupBy(*_SERIES)
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .withColumn("pattern", pattern)
     )
 
