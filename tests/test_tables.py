@@ -4,12 +4,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, frame, stop_at_commit
 from veragauge.files import Files
 from veragauge.scratch import materialize, scratch_folder, scratch_scope
-from veragauge.sources import inputs
+from veragauge.sources import catalog, inputs, tables
 
 SCHEMA = "run_id bigint, name string, value int"
 JANUARY, FEBRUARY = 20240115000000, 20240215000000
@@ -63,6 +64,34 @@ def test_an_upsert_costs_what_it_changes(spark, month_of_many_files):
     assert_rows(table.read().groupBy("value").count(), [(1, 1199), (2, 1)])
 
 
+def test_an_upsert_moves_rows_only_in_bounded_key_ranges(spark, month_of_many_files, monkeypatch):
+    table, plans, write = month_of_many_files, [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", 200)
+    table.upsert(table.read().where("run_id % 100 = 0").withColumn("value", F.lit(2)), KEY)
+
+    (plan,) = plans
+    assert "Join" not in plan and "hashpartitioning" not in plan
+    assert len(table.read().inputFiles()) == 7
+    assert_rows(table.read().groupBy("value").count(), [(1, 1188), (2, 12)])
+
+
+def test_published_views_broadcast_a_small_truth(spark, warehouse, awkward_dir):
+    generated, actual = inputs.read_prices(spark, awkward_dir)
+    catalog.publish_schema(warehouse, "small_truth", {"generated_prices": generated})
+    warehouse.truth().replace(actual)
+
+    truth = spark.table("small_truth.actual_prices")
+    assert truth._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > 0
+    ranking = catalog.ask(spark, "small_truth", "SELECT * FROM vw_kpi_model_leaderboard")
+    assert "BroadcastHashJoin" in ranking._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_a_lookup_is_bounded_by_the_range_of_its_keys(spark, month_of_many_files):
     batch = frame(spark, SCHEMA, [(JANUARY + 3, "x", 0), (JANUARY + 5, "y", 0)])
     assert month_of_many_files.read(around=batch, key="run_id").count() == 3
