@@ -277,3 +277,23 @@ def test_wording_models_stay_neutral_without_training_rows(spark):
     assert wording.rating_from_text(reviews).first().text_rating == 3
     no_critics = frame(spark, "critic_reviews", [])
     assert wording.human_likeness(reviews, no_critics).first().human_score == 0.5
+
+
+def test_wording_is_learned_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Made-up reviews of one word.
+    ids = ["id AS review_id", "id AS run_id", "id AS ordinal"]
+    rows = spark.range(240, numPartitions=1).selectExpr(*ids, "string(id % 4 + 1) AS rating_raw")
+    reviews = rows.withColumns({"model": F.lit("m"), "review_text": F.lit("fine")})
+    largest, fit = [], wording._converged_fit
+
+    def note_and_fit(learner, examples):
+        per_task = examples.groupBy(F.spark_partition_id()).count()
+        largest.append(max(size for _, size in tuples(per_task)))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(wording, "_TEXTS_PER_TASK", 20)
+    monkeypatch.setattr(wording, "_converged_fit", note_and_fit)
+    critics = rows.withColumn("review_text", F.lit("dull"))
+    assert wording.human_likeness(reviews, critics, features=64).count() == 480
+    assert wording.rating_from_text(reviews, features=64).count() == 240
+    assert largest == [16, 16]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from veragauge.operators.ratings import clean_ratings
 from veragauge.rules import RATING_SCALE
-from veragauge.scratch import materialize
+from veragauge.scratch import materialize_in_tasks
 
 HOLD_OUT_EVERY = 5
 # Tokens are hashed into this many ``features`` by default. More keep a larger vocabulary apart, and
@@ -31,12 +31,14 @@ _LIKENESS_PENALTY = 0.05
 # A fit ends when its loss or gradient changes by less than this, and fails if it never does.
 _TOLERANCE = 1e-6
 _MOST_ITERATIONS = 1000
+# A task keeps the vectors of its texts unpacked, and reads them again in every iteration.
+_TEXTS_PER_TASK = 2**17
 
 
 def rating_from_text(reviews: DataFrame, features: int = HASHED_TOKENS) -> DataFrame:
     """The ``text_rating`` that each review's wording implies, and the ``gap`` to its own rating."""
     rated = clean_ratings(reviews).select("review_id", _held_out("run_id"), "rating", "review_text")
-    texts = materialize(_bag_of_tokens(rated, features))
+    texts = materialize_in_tasks(_bag_of_tokens(rated, features), _TEXTS_PER_TASK)
 
     training = texts.where(~F.col("held_out") & RATING_SCALE.holds("rating"))
     if not training.isEmpty():
@@ -58,7 +60,7 @@ def human_likeness(
     generated = (F.lit("generated"), "review_id", "model", _held_out("run_id"), "review_text")
     human = (F.lit("critic"), "ordinal", F.lit(None), _held_out("ordinal"), "review_text")
     both = reviews.select(*generated).union(critics.select(*human)).toDF(*columns, "review_text")
-    texts = materialize(_bag_of_tokens(both, features, binary=True))
+    texts = materialize_in_tasks(_bag_of_tokens(both, features, binary=True), _TEXTS_PER_TASK)
 
     training = texts.where("NOT held_out").selectExpr("*", "double(origin = 'critic') AS label")
     if training.select("label").distinct().count() < 2:
