@@ -67,5 +67,14 @@ def test_a_very_long_run_of_spaces_survives(tokenizer):
     assert tokenizer.encoding.decode(tokenizer.encode(text)[:-1].tolist()) == text
 
 
+def test_pools_are_packed_in_enough_tasks_that_answer_last(spark, tokenizer):
+    rows = [(doc_id, "x" * 36) for doc_id in range(400)]
+    packed = pack_documents(documents(spark, rows), tokenizer, pool_bytes=500)
+    plan = packed._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 2 and "FlatMapGroups" not in plan
+    assert packed.rdd.getNumPartitions() == 10
+    assert sorted(doc_id for row in packed.collect() for doc_id in row.doc_ids) == list(range(400))
+
+
 def test_no_documents(spark, tokenizer):
     assert tuples(pack_documents(documents(spark, []), tokenizer)) == []

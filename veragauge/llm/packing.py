@@ -25,12 +25,15 @@ from veragauge.llm.tasks import (
     decodable,
     id_and_text,
     map_batches,
+    map_groups,
     text_bytes,
     text_chunks,
     text_key,
 )
 from veragauge.llm.tokenizer import Tokenizer
 
+_POOLS_PER_TASK = 8
+
 _PIECES = "doc_id long, text_key long, repeat long, start long, tokens binary"
 _SEQUENCES = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, doc_starts array<long>, "
@@ -103,9 +106,11 @@ def pack_documents(
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     pieces = map_batches(texts, lambda rows: _pieces(rows, shared.value, max(costs)), _PIECES)
     pool = F.pmod(F.xxhash64("doc_id", "text_key", "repeat", "start"), F.lit(pools))
-    pooled = pieces.withColumn("pool", pool).drop("repeat").groupBy("pool")
-    id_type = tokenizer.id_type
-    return pooled.applyInArrow(lambda pieces: _pack_pool(pieces, costs, id_type), _SEQUENCES)
+    pooled = pieces.withColumn("pool", pool).drop("repeat")
+    id_type, tasks = tokenizer.id_type, pools // _POOLS_PER_TASK
+    return map_groups(
+        pooled, ["pool"], lambda pieces: _pack_pool(pieces, costs, id_type), _SEQUENCES, tasks
+    )
 
 
 def _pieces(
